@@ -1,63 +1,91 @@
 """Repeatable random samples of an exact size per airline."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.execution import checkpoint, measure
 from flightmill.functions.rows import row_hash
 
 # Copies of one row are numbered in blocks of this size, which can go to different tasks.
-COPIES_PER_BLOCK = 10_000
+COPIES_PER_BLOCK = 100_000
 
 
-def stratified_sample(flights: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    flights: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 7.0
+) -> DataFrame:
     """From each airline's n rows, exactly ``ceil(n / one_in)``, drawn without replacement.
 
     Every row gets a ticket that depends only on the seed, its values and which copy it is, and the
     lowest tickets win. The sample thus does not depend on how the input is ordered or split.
 
-    No airline is sorted. Tickets are counted per band; bands under the quota are taken whole, and
-    only the one band in which the quota ends is ranked. With about the square root of the row count
-    as the number of bands, both the counts and that band stay small.
+    No airline is sorted. The last winning ticket is known beforehand to within ``margin`` standard
+    deviations, so only the tickets in that narrow band are ranked (Meng, 2013). If the band turns
+    out to have missed it, a wider one is tried; the margin never changes the sample.
     """
-    if one_in < 1:
-        raise ValueError("one_in must be at least 1")
-    bands = math.isqrt(flights.count()) + 1
-    tickets = _with_tickets(flights, seed).withColumn("band", F.pmod("ticket", F.lit(bands)))
-
-    airline = Window.partitionBy("airline")
-    quota = F.ceil(F.sum("count").over(airline) / one_in)
-    before = F.sum("count").over(airline.orderBy("open_band")) - F.col("count")
-    open_bands = checkpoint(
-        tickets.groupBy(F.col("airline_code").alias("airline"), F.col("band").alias("open_band"))
-        .count()
-        .withColumn("places", quota - before)
-        .where(F.col("places") > 0)
-    )
-    same_airline = F.col("airline_code").eqNullSafe(F.col("airline"))
-    place = F.row_number().over(Window.partitionBy("airline_code", "band").orderBy("ticket"))
-    return (
-        tickets.join(
-            measure(open_bands).join_side(), same_airline & (F.col("band") == F.col("open_band"))
+    if one_in < 1 or margin <= 0:
+        raise ValueError("one_in must be at least 1, and margin positive")
+    candidates = _candidates(flights, _quotas(flights, one_in, margin), seed)
+    is_sure = F.col("ticket") < F.col("low")
+    tallies = checkpoint(
+        candidates.groupBy("airline_code").agg(
+            (F.max("quota") - F.count_if(is_sure)).alias("places"),
+            F.count_if(~is_sure).alias("waiting"),
         )
+    )
+    if not tallies.where(~F.col("places").between(0, F.col("waiting"))).isEmpty():
+        return stratified_sample(flights, one_in, seed, 4 * margin)
+
+    places = tallies.select(F.col("airline_code").alias("tallied"), "places")
+    place = F.row_number().over(Window.partitionBy("airline_code").orderBy("ticket"))
+    from_band = (
+        candidates.where(~is_sure)
         .withColumn("place", place)
+        .join(places, F.col("airline_code").eqNullSafe(F.col("tallied")))
         .where(F.col("place") <= F.col("places"))
-        .select(*flights.columns)
     )
+    return candidates.where(is_sure).select(flights.columns).union(from_band.select(flights.columns))
 
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """The rows with a random ``ticket`` each; equal rows get independent ones."""
-    blocks = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BLOCK))))
+def _quotas(flights: DataFrame, one_in: int, margin: float) -> DataFrame:
+    """Each airline's ``quota``, and the band from ``low`` to ``high`` in which it should fill."""
+    quota = F.ceil(F.col("count") / one_in)
+    slack = margin * (F.sqrt(quota) + margin / 2)
+    return checkpoint(
+        flights.groupBy("airline_code")
+        .count()
+        .select(
+            "airline_code",
+            quota.alias("quota"),
+            ((quota - slack) / F.col("count")).alias("low"),
+            ((quota + slack) / F.col("count")).alias("high"),
+        )
     )
-    is_flood = F.col("copies") > COPIES_PER_BLOCK
-    spread = blocks.where(~is_flood).union(blocks.where(is_flood).repartition(*blocks.columns))
+
+
+def _candidates(flights: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """The rows whose ``ticket`` is below ``high``, and one row without a ticket per airline.
+
+    The latter makes an airline show in the tally even if none of its tickets was low enough.
+    """
+    bands = measure(quotas).join_side().withColumnRenamed("airline_code", "airline")
+    hopeful = (F.col("copies") > 1) | (_ticket(F.lit(1)) < F.col("high"))
     last = F.least(F.col("first") + (COPIES_PER_BLOCK - 1), F.col("copies"))
-    return spread.withColumn("copy", F.explode(F.sequence("first", last))).select(
-        *rows.columns, row_hash([*rows.columns, "copy"], seed).alias("ticket")
+    return checkpoint(
+        flights.groupBy(flights.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("fingerprint", row_hash(flights.columns, seed))
+        .join(bands, F.col("airline_code").eqNullSafe(F.col("airline")))
+        .where(hopeful)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BLOCK))))
+        .repartition(flights.sparkSession.sparkContext.defaultParallelism, "fingerprint", "first")
+        .withColumn("copy", F.explode(F.sequence("first", last)))
+        .withColumn("ticket", _ticket(F.col("copy")))
+        .where(F.col("ticket") < F.col("high"))
+        .select(*flights.columns, "quota", "low", "ticket")
+        .unionByName(quotas.drop("high"), allowMissingColumns=True)
     )
+
+
+def _ticket(copy: Column) -> Column:
+    """A number spread evenly from 0 to 1."""
+    return F.xxhash64("fingerprint", copy.cast("long")) / 2.0**64 + 0.5

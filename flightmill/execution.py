@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,14 +21,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_place(stored: DataFrame) -> DataFrame:
+    """Checkpointed rows in the partitions that they have, with their number known to the planner.
+
+    Large data is unaffected. Data so small that Spark has put it in a single partition is spared
+    its shuffles, which otherwise take most of an iterative job's time. Use it only ahead of steps
+    that do not multiply the rows.
+    """
+    return stored.coalesce(max(stored.rdd.getNumPartitions(), 1))
+
+
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of the block. A cache that the caller holds is left alone."""
+def persisted(rows: DataFrame, *, fill: bool = False) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of the block. A cache that the caller holds is left alone.
+
+    ``fill`` computes the cache at once, so that jobs which start together do not each compute it.
+    """
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     try:
-        yield rows.persist()
+        rows.persist()
+        if fill:
+            rows.select().write.format("noop").mode("overwrite").save()
+        yield rows
     finally:
         rows.unpersist()
 
@@ -47,30 +63,30 @@ class Measured:
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Count the rows and bytes of a flat DataFrame, which should be cached or checkpointed."""
+    """Count the rows and bytes of a flat DataFrame, which should be checkpointed."""
     width = F.lit(8 * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    [(row_count, byte_count)] = rows.agg(F.count("*"), F.sum(width)).collect()
+    [(row_count, byte_count)] = in_place(rows).agg(F.count("*"), F.sum(width)).collect()
     return Measured(rows, row_count, byte_count or 0)
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly per-row work.
+def on_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
+    """Spread scanned or checkpointed rows that fill too few cores, ahead of costly per-row work.
 
-    A scan that is large enough to fill the cluster is returned as it is, without a shuffle.
+    Rows that are many enough to fill the cluster are returned as they are, without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() <= cores else stored
 
 
-def run_together(actions: Iterable[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
     """Submit independent Spark actions at once, so that one's tail overlaps the next one's start.
 
     Every action runs to its end even if another fails; the first failure is then raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

@@ -20,6 +20,7 @@ from flightmill.schema import DAY
 
 HASHED_FEATURES = 1 << 14
 MILES_PER_BAND = 400
+MAX_PASSES = 15
 
 # Ridge penalties against the summed loss, which matter less as the data grows. A category seen in
 # only a few dozen flights keeps about half of its apparent effect.
@@ -93,6 +94,6 @@ def _fit(learner: Estimator, summary: DataFrame, features: list[str], penalty: f
         inputCols=features, categoricalCols=features, outputCol="features", numFeatures=HASHED_FEATURES
     )
     learner.setParams(
-        weightCol="weight", regParam=penalty / flight_count, standardization=False, tol=1e-4
+        weightCol="weight", regParam=penalty / flight_count, standardization=False, maxIter=MAX_PASSES
     )
     return PipelineModel([hasher, learner.fit(hasher.transform(examples))])

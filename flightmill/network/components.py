@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint
+from flightmill.execution import checkpoint, in_place
 from flightmill.functions.rows import all_present
 from flightmill.schema import DAY, ROUTE
 
@@ -48,7 +48,7 @@ def components(flights: DataFrame, network: Sequence[str] = ("airline_code", DAY
 
 def _distinct_links(rows: DataFrame, network: Sequence[str], *ends: str) -> DataFrame:
     undirected = rows.select(*network, F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return checkpoint(undirected.distinct())
+    return in_place(checkpoint(undirected.distinct()))
 
 
 def _leaders(links: DataFrame, network: Sequence[str], seed: int) -> DataFrame:

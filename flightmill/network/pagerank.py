@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint, measure
+from flightmill.execution import checkpoint, in_place, measure
 from flightmill.schema import ROUTE
 
 SOURCE, DESTINATION = ROUTE
@@ -27,13 +27,14 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    transfers = _transfers(flights, damping)
-    join_side = measure(transfers).join_side()
-    ranks = transfers.where("own").select(F.col(SOURCE).alias("airport"), F.lit(1.0).alias("rank_0"))
+    routes = checkpoint(flights.where(F.col(SOURCE) != F.col(DESTINATION)).groupBy(*ROUTE).count())
+    airports = checkpoint(routes.select(F.explode(F.array(*ROUTE)).alias("airport")).distinct())
+    transfers = measure(_transfers(routes, airports, damping)).join_side()
+    ranks = in_place(airports).withColumn("rank_0", F.lit(1.0))
     for _ in range(MAX_CYCLES):
         for step in range(STEPS):
-            ranks = _power_step(ranks, join_side, step)
-        history = checkpoint(ranks)
+            ranks = _power_step(ranks, transfers, step)
+        history = in_place(checkpoint(ranks))
         products, change, total = _progress(history)
         if change is None or change <= tolerance:
             return history.select("airport", (F.col(f"rank_{STEPS}") / total).alias("score"))
@@ -43,15 +44,13 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _transfers(flights: DataFrame, damping: float) -> DataFrame:
+def _transfers(routes: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its rank that an airport passes along each route.
 
     Each airport also gets an ``own`` row to itself with no share. It keeps airports without inbound
     flights in the result, and carries their earlier ranks through a step without a second join.
     """
-    routes = checkpoint(flights.where(F.col(SOURCE) != F.col(DESTINATION)).groupBy(*ROUTE).count())
     share = damping * F.col("count") / F.sum("count").over(Window.partitionBy(SOURCE))
-    airports = routes.select(F.explode(F.array(*ROUTE)).alias("airport")).distinct()
     return checkpoint(
         routes.select(*ROUTE, share.alias("share"), F.lit(False).alias("own")).union(
             airports.select("airport", "airport", F.lit(0.0), F.lit(True))

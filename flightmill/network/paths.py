@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint, measure
+from flightmill.execution import checkpoint, measure, on_all_cores
 from flightmill.schema import CODE_COLUMNS, ROUTE
 
 SOURCE, DESTINATION = ROUTE
 
+# Extending this many paths by all known ones costs less than the passes that it saves.
+FEW_PATHS = 100_000
+
 
 def fewest_legs(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Per listed airline, the fewest ``legs`` between the listed airports that it links."""
@@ -28,47 +31,57 @@ def shortest_distances(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return shortest_paths(links).withColumnRenamed("length", "total_distance")
 
 
-def shortest_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+def shortest_paths(
+    links: DataFrame, network: Sequence[str] = (), few_paths: int = FEW_PATHS
+) -> DataFrame:
     """The best path between every two airports of each network: least ``length``, then ``legs``.
 
     ``links`` has one row per ``network`` and route, with a positive ``length``.
 
     Once all best paths of up to ``reach`` legs are known, each longer one begins with a best path
     of exactly ``reach`` legs, so only those are extended. While they are many, they grow by one
-    link. When they are no more than the links, they grow by whole known paths at no higher cost,
-    which doubles the reach; a long chain of remote airports thus takes only a few passes.
+    link. When they are few, or no more than the links, they grow by whole known paths, which
+    doubles the reach; a long chain of remote airports thus takes only a few passes.
     """
     keys = [*network, *ROUTE]
     is_open = F.col(SOURCE) != F.col(DESTINATION)
-    known = checkpoint(links.where(is_open).select(*keys, "length", F.lit(1).alias("legs")))
+    links = checkpoint(links.where(is_open))
+    cost, radix = _link_cost(links)
+    known = links.select(*keys, cost.alias("cost"))
+    legs = F.col("cost") % radix
     direct = frontier = measure(known)
     reach = 1
     while frontier.row_count:
-        if frontier.row_count <= direct.row_count:
-            longer, reach = _extend(frontier.join_side(), known, network), 2 * reach
+        if frontier.row_count <= max(direct.row_count, few_paths):
+            longer = _extend(frontier.join_side(), on_all_cores(known, DESTINATION), network)
+            reach *= 2
         else:
-            longer, reach = _extend(frontier.rows, direct.join_side(), network), reach + 1
-        known = checkpoint(
-            known.unionByName(longer.where(is_open))
-            .groupBy(*keys, "legs")
-            .agg(F.min("length").alias("length"))
-            .groupBy(*keys)
-            .agg(F.min(F.struct("length", "legs")).alias("best"))
-            .select(*keys, "best.*")
-        )
-        frontier = measure(known.where(F.col("legs") == reach))
-    return known
+            longer = _extend(on_all_cores(frontier.rows, SOURCE), direct.join_side(), network)
+            reach += 1
+        candidates = known.unionByName(longer.where(is_open))
+        known = checkpoint(candidates.groupBy(*keys).agg(F.min("cost").alias("cost")))
+        frontier = measure(known.where(legs == reach))
+    length = F.call_function("div", F.col("cost"), F.lit(radix))
+    return known.select(*keys, length.alias("length"), legs.cast("int").alias("legs"))
+
+
+def _link_cost(links: DataFrame) -> tuple[Column, int]:
+    """Length and legs as the one number ``length * radix + legs``, and that radix.
+
+    The least of numbers is found by hashing, whereas the least of pairs would need a sort.
+    """
+    count, longest = links.agg(F.count("*"), F.max("length")).first()
+    # A best path uses no link twice, and a candidate joins two of them.
+    radix = 2 * count + 1
+    fits_long = ((longest or 0) + 1) * radix * radix < 2**63
+    return F.col("length").cast("long" if fits_long else "decimal(38)") * radix + 1, radix
 
 
 def _extend(heads: DataFrame, tails: DataFrame, network: Sequence[str]) -> DataFrame:
     heads = heads.withColumnRenamed(DESTINATION, "via")
-    tails = tails.withColumnsRenamed({SOURCE: "via", "length": "more_length", "legs": "more_legs"})
-    return heads.join(tails, [*network, "via"]).select(
-        *network,
-        *ROUTE,
-        (F.col("length") + F.col("more_length")).alias("length"),
-        (F.col("legs") + F.col("more_legs")).alias("legs"),
-    )
+    tails = tails.withColumnsRenamed({SOURCE: "via", "cost": "onward_cost"})
+    cost = F.col("cost") + F.col("onward_cost")
+    return heads.join(tails, [*network, "via"]).select(*network, *ROUTE, cost.alias("cost"))
 
 
 def _between_listed(links: DataFrame, airports: DataFrame) -> DataFrame:

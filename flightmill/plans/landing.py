@@ -1,6 +1,7 @@
 """The landing area: delivered lines, unchanged, under the shifted date of their file's name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, LANDING_SHIFT_DAYS, landing_date
@@ -17,7 +18,7 @@ LANDED_FLIGHT_SCHEMA = flight_fields(*FLIGHT_COLUMNS).add("landing_date", "strin
 
 def land_files(
     spark: SparkSession, source: str, landing_dir: str, days: int = LANDING_SHIFT_DAYS
-) -> Folder:
+) -> None:
     """Replace the landing area by the lines of ``source``, in one folder per landing date.
 
     Files that share a date are all kept, and undated ones get a folder of their own. Nothing is
@@ -26,7 +27,14 @@ def land_files(
     area = Folder(spark, landing_dir, LANDED_LINE_SCHEMA, ["landing_date"], TEXT)
     lines = deliveries.read_lines(spark, source)
     area.replace(lines.withColumn("landing_date", landing_date("file_name", days)), arranged=True)
-    return area
+
+
+def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every ``raw_line`` in the landing area, with its ``landing_date``."""
+    lines = spark.read.format(TEXT.name).options(**TEXT.options).load(landing_dir)
+    # An empty area has no subfolder from which Spark could learn of the column.
+    landed_on = F.col("landing_date") if "landing_date" in lines.columns else F.lit(None)
+    return lines.select(landed_on.cast("string"), "value").toDF(*LANDED_LINE_SCHEMA.names)
 
 
 def land_and_load(
@@ -41,8 +49,8 @@ def land_and_load(
 
     Returns the ``record_count`` that each landing date gave each published day.
     """
-    area = land_files(spark, source, landing_dir, landing_days)
-    landed = deliveries.read_flights(spark, area.path, LANDED_FLIGHT_SCHEMA)
+    land_files(spark, source, landing_dir, landing_days)
+    landed = deliveries.read_flights(spark, landing_dir, LANDED_FLIGHT_SCHEMA)
     flights = shift_dates(landed, flight_days)
     publish(flights.drop("landing_date"), destination)
     return flights.groupBy("landing_date", DAY).count().withColumnRenamed("count", "record_count")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmill.operators.counts import route_counts
 from flightmill.operators.queries import SHIFTED_FLIGHTS_SQL, shifted_flights
 from flightmill.operators.shift import shift_dates
-from flightmill.plans import corrections
+from flightmill.plans import corrections, etl, republish
 from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS, Warehouse
 from flightmill.sources import dataset
 
@@ -37,6 +37,31 @@ SELECT * EXCLUDE (change_id, changed_at) FROM ({LIVE_CHANGES_SQL})
 """
 
 
+def corrections_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all six outputs, carry the corrections into each, and sum them up per day."""
+    destination = etl.Destination.scratch(spark)
+    etl.publish(shifted_flights(spark, data_dir), destination)
+    republish.publish_corrections(shift_dates(dataset.changes(spark, data_dir)), destination)
+    return destination.daily_summary()
+
+
+def daily_outputs_sql(flights_sql: str) -> str:
+    """What the six outputs hold per day once these flights are published."""
+    return f"""
+SELECT unnest(['flights', 'flights.csv', 'flights.parquet', 'flights.json',
+               'count_total_flight_airlines_per_day', 'count_flight_travels_per_day']) AS output,
+       flight_date, unnest([flights, flights, flights, flights, airlines, routes]) AS row_count,
+       flights AS flight_count
+FROM (SELECT flight_date, count(*) AS flights, count(DISTINCT [airline_code]) AS airlines,
+             count(DISTINCT [source_airport, destination_airport]) AS routes
+      FROM ({flights_sql})
+      GROUP BY flight_date)
+"""
+
+
+CORRECTED_OUTPUTS_SQL = daily_outputs_sql(CORRECTED_FLIGHTS_SQL)
+
+
 def route_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the route counts, adjust them by the corrections and list the changed ones."""
     warehouse = Warehouse.scratch(spark)

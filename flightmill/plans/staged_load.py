@@ -35,10 +35,12 @@ def load_warehouse(
     }
     staged[FLIGHTS.name].replace(shift_dates(read_flights(spark, source), days))
     flights = staged[FLIGHTS.name].read()
-    run_together(partial(staged[name].replace, count(flights)) for name, count in SUMMARIES.items())
+    counting = [partial(staged[name].replace, count(flights)) for name, count in SUMMARIES.items()]
+    run_together(spark, counting)
 
     tables = {spec.name: warehouse.table(spec) for spec in PUBLISHED_TABLES}
-    run_together(partial(table.replace, staged[name].read()) for name, table in tables.items())
+    loading = [partial(table.replace, staged[name].read()) for name, table in tables.items()]
+    run_together(spark, loading)
 
     audits = (audit_load(name, staged[name].read(), table.read()) for name, table in tables.items())
     return reduce(DataFrame.unionByName, audits)

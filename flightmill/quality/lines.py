@@ -66,12 +66,13 @@ def quarantine_bad_lines(lines: DataFrame, quarantine_dir: str, accepted_dir: st
     is_bad = F.col("reason").isNotNull()
     # The text of good lines is not needed again, and would more than double the cache.
     checked = check_lines(lines).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
-    with persisted(checked):
+    with persisted(checked, fill=True):
         run_together(
+            lines.sparkSession,
             [
                 partial(quarantine.replace, checked.where(is_bad).hint("rebalance")),
                 partial(accepted.replace, checked.where(~is_bad).select(F.inline("records"))),
-            ]
+            ],
         )
     return quarantine.read()
 

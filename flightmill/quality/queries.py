@@ -162,7 +162,8 @@ HAVING count(*) > 1
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose content had already come under another name."""
-    return files.redelivered_files(dataset.listing(spark, data_dir), dataset.lines(spark, data_dir))
+    delivered = on_all_cores(dataset.lines(spark, data_dir))
+    return files.redelivered_files(dataset.listing(spark, data_dir), delivered)
 
 
 REDELIVERED_FILES_SQL = """
@@ -214,8 +215,8 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three exports, and show where what is read back differs from the source."""
     flights = shifted_flights(spark, data_dir)
     exports = standard_exports(spark, storage.new_folder(spark, "exports")).values()
-    with persisted(layout.file_per_day(flights)) as by_day:
-        run_together(partial(export.replace, by_day, arranged=True) for export in exports)
+    with persisted(layout.file_per_day(flights), fill=True) as by_day:
+        run_together(spark, [partial(export.replace, by_day, arranged=True) for export in exports])
     stored = {export.file_format.name: export.read() for export in exports}
     return reconciliation.reconcile(flights, stored)
 

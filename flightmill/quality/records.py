@@ -69,6 +69,8 @@ def repeated_ids(flights: DataFrame) -> DataFrame:
     """
     identified = flights.where(F.col("id").isNotNull())
     repeated = checkpoint(identified.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    # Spark splits a crowded id in a join only if no later step relies on its partitioning by id.
+    their_rows = checkpoint(identified.join(measure(repeated).join_side(), "id", "left_semi"))
 
     def varies(name: str) -> Column:
         sometimes_null = F.count(name).between(1, F.count("*") - 1)
@@ -76,8 +78,7 @@ def repeated_ids(flights: DataFrame) -> DataFrame:
 
     differing = names_where({name: varies(name) for name in FLIGHT_COLUMNS if name != "id"})
     return (
-        identified.join(measure(repeated).join_side(), "id", "left_semi")
-        .groupBy(*FLIGHT_COLUMNS)
+        their_rows.groupBy(*FLIGHT_COLUMNS)
         .count()
         .groupBy("id")
         .agg(

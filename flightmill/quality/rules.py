@@ -40,10 +40,11 @@ def quarantine_bad_flights(flights: DataFrame, quarantine_dir: str, accepted_dir
     is_bad = F.greatest(*violations().values())
     failing = flights.where(is_bad).withColumn("broken_rules", names_where(violations()))
     run_together(
+        flights.sparkSession,
         [
             partial(quarantine.replace, failing.hint("rebalance")),
             partial(accepted.replace, flights.where(~is_bad)),
-        ]
+        ],
     )
     return (
         quarantine.read()

@@ -31,6 +31,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Listing a local folder is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

@@ -49,6 +49,7 @@ class Folder:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
+        self._stream_log = f"{self.path}/_spark_metadata"
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in their declared order."""
@@ -67,11 +68,13 @@ class Folder:
         self._overwrite(rows if arranged else self.arrange(rows), "static")
         self.refresh()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into; the rows must come from elsewhere."""
+    def replace_partitions(self, rows: DataFrame, emptied: Partitions = ()) -> None:
+        """Replace the partitions that ``rows`` fall into, and leave the ``emptied`` without rows.
+
+        The rows must come from elsewhere, so that a stopped call can simply be repeated.
+        """
         self.recover()
-        self._overwrite(self.arrange(rows), "dynamic")
-        self.refresh()
+        self._overwrite_partitions(rows, emptied)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
@@ -83,6 +86,8 @@ class Folder:
         """A writer that appends a stream through Spark's file sink; the folder must be its own."""
         if storage.exists(self.spark, self.path) and not self._is_streamed():
             raise ValueError(f"{self.path} exists, and a stream would hide the rows in it")
+        storage.make_folder(self.spark, self._stream_log)
+        self.refresh()
         writer = self.arrange(stream.select(*self.schema.names)).writeStream
         writer = writer.format(self.file_format.name).partitionBy(*self.partition_by)
         return writer.options(path=self.path, **self.file_format.options)
@@ -132,20 +137,22 @@ class Folder:
         return self.partition_by[0]
 
     def _is_streamed(self) -> bool:
-        return storage.exists(self.spark, f"{self.path}/_spark_metadata")
+        return storage.exists(self.spark, self._stream_log)
 
     def _staged_rows(self, staged: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(staged)
 
     def _apply(self, change: dict) -> None:
-        rows = self._staged_rows(change["staged"])
+        self._overwrite_partitions(self._staged_rows(change["staged"]), change["emptied"])
+        self._journal.append({"step": change["step"]})
+
+    def _overwrite_partitions(self, rows: DataFrame, emptied: Partitions) -> None:
         self._overwrite(self.arrange(rows), "dynamic" if self.partition_by else "static")
-        for value in change["emptied"]:
-            no_rows = rows.drop(self._partition_column).limit(0)
+        for value in emptied:
+            no_rows = rows.select(*self.schema.names).drop(self._partition_column).limit(0)
             subfolder = f"{self.path}/{self._partition_column}={value or NULL_PARTITION}"
             no_rows.write.format(self.file_format.name).mode("overwrite").save(subfolder)
         self.refresh()
-        self._journal.append({"step": change["step"]})
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         # The scope is given per write, so that no session setting can leave a stale day behind.

@@ -1,5 +1,6 @@
 """Warehouse tables in Spark's catalog, and the definitions of the three published tables."""
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -80,7 +81,7 @@ class Table(Folder):
         storage.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._is_registered() or self._is_streamed():
             self.refresh()
         return self.spark.table(self.name).select(*self.schema.names)
 
@@ -91,13 +92,22 @@ class Table(Folder):
 
     def refresh(self) -> None:
         """Bring the catalog in line with the files."""
-        if not self.spark.catalog.tableExists(self.name):
+        if not self._is_registered():
             self._register()
         if self.partition_by and not self._is_streamed():
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(self.name)
 
+    def _is_registered(self) -> bool:
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        [(entry,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
+        location = json.loads(entry).get("location")
+        if location != self.path:
+            raise ValueError(f"the catalog has {self.name} at {location}, not at {self.path}")
+        return True
+
     def _register(self) -> None:
         if not storage.exists(self.spark, self.path):
             raise FileNotFoundError(f"table {self.name} has not been written to {self.path}")

@@ -15,7 +15,7 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``Path`` for a path or URI."""
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def file_system(spark: SparkSession, path: str):

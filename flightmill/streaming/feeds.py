@@ -1,6 +1,7 @@
 """Folders in which files keep arriving, read as streams with the declared schemas.
 
-``max_files`` bounds a batch, so that a backlog is worked off in steps; no file is skipped.
+Every column must be in the files themselves, not in a folder's name. ``max_files`` bounds a batch,
+so that a backlog is worked off in steps; no file is skipped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,5 +30,10 @@ def change_feed(spark: SparkSession, source: str, max_files: int = MAX_FILES_PER
 
 
 def _reader(spark: SparkSession, schema: StructType, max_files: int) -> DataStreamReader:
-    # By default Spark ignores a file that was modified a week before the newest that it has seen.
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=max_files,
+        # By default Spark ignores a file that was modified a week before the newest it has seen.
+        maxFileAge="36500d",
+        # Without this, one name with a bracket or star makes Spark read the files beside it twice.
+        recursiveFileLookup=True,
+    )

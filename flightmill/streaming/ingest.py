@@ -29,7 +29,7 @@ def ingest_flights(flights: DataFrame, warehouse: Warehouse, schedule: Schedule)
     """Append a stream of flights to the flights table, each exactly once.
 
     Spark's file sink lists the files of each finished batch, and Spark's readers go by that list.
-    The table therefore belongs to this stream alone. Refresh it to see the latest batches.
+    The table therefore belongs to this stream alone.
     """
     table = warehouse.table(FLIGHTS)
     return schedule.start(warehouse.spark, table.stream_writer(flights))

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightmill.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from flightmill.sinks.folder import Folder
 
 TABLES = ("flight_records", "flight_changes", "flight_lines", "flight_files", "airlines", "airports")
 
@@ -81,6 +83,27 @@ def data_files(folder: Path | str) -> dict[str, set[str]]:
     return found
 
 
+class Stopped(Exception):
+    """Stands for the loss of a job at a moment that the test chooses."""
+
+
+def stop_in_overwrite(of: str = "", losing: str = ""):
+    """Make overwrites of folders whose path ends in ``of`` stop at the worst moment.
+
+    The old files of the subfolder ``losing`` are gone by then, and no new one is in place.
+    """
+    overwrite = Folder._overwrite
+
+    def stop(folder: Folder, rows: DataFrame, scope: str) -> None:
+        if not folder.path.endswith(of):
+            return overwrite(folder, rows, scope)
+        for path in Path(folder.path.removeprefix("file:"), losing).glob("part-*"):
+            path.unlink()
+        raise Stopped
+
+    return patch.object(Folder, "_overwrite", stop)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:

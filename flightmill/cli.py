@@ -102,6 +102,7 @@ def parser() -> argparse.ArgumentParser:
         return sub
 
     publishing = ("--source", *TABLE_OPTIONS, "--bucket", *EXPORT_OPTIONS)
+    backfilling = ("--source", *TABLE_OPTIONS, "--first-day", "--last-day")
     add("preview", _preview, "--source", "--days")
     add("etl", _etl, *publishing, "--run-id")
     add("land", _land, "--source", "--landing", "--landing-days")
@@ -109,7 +110,8 @@ def parser() -> argparse.ArgumentParser:
     add("load-warehouse", _load_warehouse, "--source", *TABLE_OPTIONS, "--bucket", "--staging")
     add("load-new", _load_new, "--source", *TABLE_OPTIONS)
     add("load-latest", _load_latest, "--source", *TABLE_OPTIONS, "--listing")
-    add("backfill", _backfill, "--source", *TABLE_OPTIONS, "--first-day", "--last-day")
+    add("backfill", _backfill, *backfilling)
+    add("publish-backfill", _publish_backfill, *backfilling, *EXPORT_OPTIONS)
     add("merge-corrections", _merge_corrections, "--changes", *TABLE_OPTIONS)
     add("publish-corrections", _publish_corrections, "--changes", *TABLE_OPTIONS, *EXPORT_OPTIONS)
     add("compact", _compact, *EXPORT_OPTIONS, "--export")
@@ -134,7 +136,7 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show some shifted flights and the start of both daily counts."""
-    flights = shift_dates(deliveries.read_flights(spark, options.source), options.days)
+    flights = _flights(spark, options)
     counts.preview_flights(flights).show()
     return counts.preview_counts(flights)
 
@@ -143,8 +145,8 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Publish delivered files as three tables and three exports."""
     destination, progress = _destination(spark, options), None
     if options.run_id:
-        path = f"{options.exports}/_progress"
-        progress = RunProgress(spark, path, options.run_id, source=options.source, days=options.days)
+        settings = {"source": options.source, "days": options.days, "format": options.table_format}
+        progress = RunProgress(spark, f"{options.exports}/_progress", options.run_id, **settings)
     etl.run_etl(spark, options.source, destination, options.days, progress)
     return destination.run_summary(progress)
 
@@ -188,6 +190,12 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     loads.backfill_days(options.source, _warehouse(spark, options), *days, options.days)
 
 
+def _publish_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Reload a range of published days in all three tables and all three exports."""
+    days = options.first_day.isoformat(), options.last_day.isoformat()
+    republish.publish_backfill(_flights(spark, options), *days, _destination(spark, options))
+
+
 def _merge_corrections(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply corrections to the flights table."""
     corrections.merge_corrections(_changes(spark, options), _warehouse(spark, options))
@@ -232,6 +240,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _flights(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return shift_dates(deliveries.read_flights(spark, options.source), options.days)
+
+
 def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return shift_dates(spark.read.schema(CHANGE_SCHEMA).parquet(options.changes), options.days)
 

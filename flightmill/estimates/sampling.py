@@ -42,8 +42,9 @@ def stratified_sample(
         .withColumn("place", place)
         .join(places, F.col("airline_code").eqNullSafe(F.col("tallied")))
         .where(F.col("place") <= F.col("places"))
+        .select(flights.columns)
     )
-    return candidates.where(is_sure).select(flights.columns).union(from_band.select(flights.columns))
+    return candidates.where(is_sure).select(flights.columns).union(from_band)
 
 
 def _quotas(flights: DataFrame, one_in: int, margin: float) -> DataFrame:

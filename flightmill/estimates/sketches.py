@@ -22,7 +22,7 @@ SKETCH_BITS = 14
 
 
 def daily_service_sketches(flights: DataFrame) -> DataFrame:
-    """One HyperLogLog sketch per airport and day of the flight numbers, by airline, that left it."""
+    """One HyperLogLog sketch per airport and day of the airlines' flight numbers that left it."""
     return (
         flights.where(all_present("source_airport", DAY, *SERVICE))
         .groupBy("source_airport", DAY)

@@ -38,10 +38,11 @@ def route_norms(flights: DataFrame) -> DataFrame:
         .select(*ROUTE, *(value.alias(name) for name, value in traits().items()))
         .unpivot(list(ROUTE), list(traits()), "trait", "value")
     )
+    spread = (F.col("p75") - F.col("p25")) / NORMAL_QUARTILE_RANGE
     return (
         exact_percentiles(values, [*ROUTE, "trait"], "value", (25, 50, 75))
         .where(F.col("reported") >= MIN_ROUTE_VALUES)
-        .select(*ROUTE, "trait", F.col("p50").alias("centre"), _spread("p25", "p75").alias("spread"))
+        .select(*ROUTE, "trait", F.col("p50").alias("centre"), spread.alias("spread"))
     )
 
 
@@ -56,7 +57,7 @@ def score_flights(flights: DataFrame, norms: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("centre", [0.25, 0.5, 0.75])
     overall = norms.groupBy("trait").agg(
         quartiles[1].alias("centre"),
-        _spread(quartiles[0], quartiles[2]).alias("between_routes"),
+        ((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE).alias("between_routes"),
         F.greatest(F.percentile_approx("spread", 0.5), F.lit(1.0)).alias("within_route"),
     )
     by_route = checkpoint(
@@ -65,19 +66,18 @@ def score_flights(flights: DataFrame, norms: DataFrame) -> DataFrame:
         .agg(F.first("centre").alias("centre"), F.first("spread").alias("spread"))
     )
 
-    deviations = [F.struct(F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("reason"))]
+    deviations = {}
+    # One row per trait.
     for norm in overall.collect():
         centre = F.coalesce(f"{norm.trait}_centre", F.lit(norm.centre))
         spread = F.coalesce(f"{norm.trait}_spread", F.lit(norm.between_routes + norm.within_route))
-        score = F.abs(traits()[norm.trait] - centre) / F.greatest(spread, F.lit(norm.within_route))
-        deviation = F.struct(score.alias("score"), F.lit(norm.trait).alias("reason"))
-        deviations.append(F.when(score > 0, deviation))
+        spread = F.greatest(spread, F.lit(norm.within_route))
+        deviations[norm.trait] = F.abs(traits()[norm.trait] - centre) / spread
+    names = F.lit([None, *deviations]).cast("array<string>")
+    worst = F.array_position("deviations", F.col("score")).cast("int")
     return (
         flights.join(measure(by_route).join_side(), list(ROUTE), "left")
-        .withColumn("worst", F.array_max(F.array(*deviations)))
-        .select(*flights.columns, "worst.*")
+        .withColumn("deviations", F.array(F.lit(0.0), *deviations.values()))
+        .withColumn("score", F.array_max("deviations"))
+        .select(*flights.columns, "score", F.element_at(names, worst).alias("reason"))
     )
-
-
-def _spread(lower_quartile: Column | str, upper_quartile: Column | str) -> Column:
-    return F.try_subtract(upper_quartile, lower_quartile) / NORMAL_QUARTILE_RANGE

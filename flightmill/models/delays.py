@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint
+from flightmill.execution import checkpoint, persisted
 from flightmill.functions.clock import hour_of_day, is_late
 from flightmill.functions.rows import all_present
 from flightmill.schema import DAY
@@ -83,7 +83,9 @@ def _risk_features() -> dict[str, Column]:
     }
 
 
-def _fit(learner: Estimator, summary: DataFrame, features: list[str], penalty: float) -> PipelineModel:
+def _fit(
+    learner: Estimator, summary: DataFrame, features: list[str], penalty: float
+) -> PipelineModel:
     # Two rows without features act as a prior, so that a fit exists even with one class or no rows.
     prior = summary.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(1).alias("weight")
@@ -91,9 +93,16 @@ def _fit(learner: Estimator, summary: DataFrame, features: list[str], penalty: f
     examples = checkpoint(summary.unionByName(prior, allowMissingColumns=True))
     [(flight_count,)] = examples.agg(F.sum("weight")).collect()
     hasher = FeatureHasher(
-        inputCols=features, categoricalCols=features, outputCol="features", numFeatures=HASHED_FEATURES
+        inputCols=features,
+        categoricalCols=features,
+        outputCol="features",
+        numFeatures=HASHED_FEATURES,
     )
     learner.setParams(
-        weightCol="weight", regParam=penalty / flight_count, standardization=False, maxIter=MAX_PASSES
+        weightCol="weight",
+        regParam=penalty / flight_count,
+        standardization=False,
+        maxIter=MAX_PASSES,
     )
-    return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
+    with persisted(hasher.transform(examples).select("features", "label", "weight")) as hashed:
+        return PipelineModel([hasher, learner.fit(hashed)])

@@ -49,20 +49,20 @@ def forecast_volumes(flights: DataFrame, cutoff: str, horizon: int = 14) -> Data
 def _daily_counts(flights: DataFrame, first_day: Column, horizon: int) -> DataFrame:
     """Each airline's ``count`` on every ``day``, numbered from the cut-off; 0 if it did not fly."""
     in_view = F.col(DAY).between(first_day - HISTORY_DAYS, first_day + (horizon - 1))
-    flown = F.collect_list(F.struct(F.datediff(DAY, first_day), "count"))
-    return checkpoint(
-        airline_counts(flights.where(all_present("airline_code") & in_view))
-        .groupBy("airline_code")
-        # At most one entry for each day in view.
-        .agg(F.map_from_entries(flown).alias("flown"))
-        .withColumn("day", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(horizon - 1))))
-        .select(
-            "airline_code",
-            "day",
-            F.pmod("day", F.lit(7)).alias("weekday"),
-            F.coalesce(F.try_element_at("flown", "day"), F.lit(0)).alias("count"),
+    flown = checkpoint(
+        airline_counts(flights.where(all_present("airline_code") & in_view)).select(
+            "airline_code", F.datediff(DAY, first_day).alias("day"), "count"
         )
     )
+    days = F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(horizon - 1))).alias("day")
+    return checkpoint(
+        flown.select("airline_code")
+        .distinct()
+        .select("airline_code", days)
+        .join(flown, ["airline_code", "day"], "left")
+        .fillna(0, "count")
+        .withColumn("weekday", F.pmod("day", F.lit(7)))
+    )
 
 
 def _weekday_factors(history: DataFrame) -> DataFrame:

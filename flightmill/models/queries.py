@@ -19,7 +19,8 @@ def arrival_delay_model(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Train and save the arrival delay model, and score the later flights with the saved one."""
-    flights = dataset.flights(spark, data_dir).where(all_present("departure_delay", "arrival_delay"))
+    has_delays = all_present("departure_delay", "arrival_delay")
+    flights = dataset.flights(spark, data_dir).where(has_delays)
     model_dir = storage.new_folder(spark, "delay-model")
     delays.train_delay_model(flights.where(F.col(DAY) < cutoff), model_dir)
     return delays.predict_delays(flights.where(F.col(DAY) >= cutoff), model_dir).select(
@@ -27,7 +28,9 @@ def arrival_delay_model(
     )
 
 
-def late_arrival_risk(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def late_arrival_risk(
+    spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
     """Train and save the late arrival model, and score the later flights with the saved one."""
     flights = dataset.flights(spark, data_dir).where(all_present("arrival_delay"))
     model_dir = storage.new_folder(spark, "risk-model")

@@ -15,7 +15,7 @@ def components(flights: DataFrame, network: Sequence[str] = ("airline_code", DAY
 
     Direction is ignored. In each pass every airport merges into its best-connected neighbour, and
     only links between different merged airports remain. A hub swallows all its spokes at once and
-    a chain shrinks by a fixed share, so few passes are needed and each is far smaller than the last.
+    a chain shrinks by a fixed share, so there are few passes, each far smaller than the last.
     """
     usable = flights.where(all_present(*network, *ROUTE))
     links = _distinct_links(usable, network, *ROUTE)

@@ -56,7 +56,8 @@ def _improve(landings: DataFrame, best: DataFrame | None = None) -> DataFrame:
     arrival = [DAY, "airport", "arrival_minute"]
     candidates = landings.select(*arrival, F.lit(None).cast("long").alias("before"))
     if best is not None:
-        candidates = candidates.union(best.select(*arrival, F.col("arrival_minute").alias("before")))
+        so_far = best.select(*arrival, F.col("arrival_minute").alias("before"))
+        candidates = candidates.union(so_far)
     earliest = F.min("arrival_minute")
     improved = ~earliest.eqNullSafe(F.min("before"))
     return checkpoint(

@@ -1,7 +1,9 @@
 """PageRank of airports, with routes weighted by their flights."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flightmill.execution import checkpoint, in_place, measure
@@ -31,16 +33,20 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     airports = checkpoint(routes.select(F.explode(F.array(*ROUTE)).alias("airport")).distinct())
     transfers = measure(_transfers(routes, airports, damping)).join_side()
     ranks = in_place(airports).withColumn("rank_0", F.lit(1.0))
+    goal = math.inf
     for _ in range(MAX_CYCLES):
         for step in range(STEPS):
             ranks = _power_step(ranks, transfers, step)
         history = in_place(checkpoint(ranks))
-        products, change, total = _progress(history)
-        if change is None or change <= tolerance:
-            return history.select("airport", (F.col(f"rank_{STEPS}") / total).alias("score"))
-        weights = _extrapolation_weights(np.array(products))
-        blend = sum(F.col(f"rank_{step}") * weight for step, weight in enumerate(weights, 1))
-        ranks = history.select("airport", blend.alias("rank_0"))
+        progress, latest = _progress(history), F.col(f"rank_{STEPS}")
+        if progress.change is None or progress.change <= tolerance:
+            return history.select("airport", (latest / progress.total).alias("score"))
+        # Extrapolation can stall, but plain steps cannot; they take over until the goal is met.
+        if progress.residual <= goal:
+            goal = progress.residual * damping**STEPS
+            weights = _extrapolation_weights(np.array(progress.products))
+            latest = sum(F.col(f"rank_{step}") * weight for step, weight in enumerate(weights, 1))
+        ranks = history.select("airport", latest.alias("rank_0"))
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
@@ -68,14 +74,15 @@ def _power_step(ranks: DataFrame, transfers: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _progress(history: DataFrame) -> tuple:
-    """The inner products of the steps' moves, the last move's greatest share, and the rank sum."""
+def _progress(history: DataFrame) -> Row:
+    """The inner ``products`` of the steps' moves, the last move's size and the rank ``total``."""
     moves = [f"(rank_{step + 1} - rank_{step})" for step in range(STEPS)]
     products = (", ".join(f"sum({one} * {other})" for other in moves) for one in moves)
     return history.agg(
-        F.array(*(F.expr(f"array({row})") for row in products)),
-        F.expr(f"max(abs({moves[-1]}) / greatest(rank_{STEPS}, 1))"),
-        F.sum(f"rank_{STEPS}"),
+        F.array(*(F.expr(f"array({row})") for row in products)).alias("products"),
+        F.expr(f"max(abs({moves[-1]}) / greatest(rank_{STEPS}, 1)) AS change"),
+        F.expr(f"sum(abs({moves[-1]})) AS residual"),
+        F.expr(f"sum(rank_{STEPS}) AS total"),
     ).first()
 
 

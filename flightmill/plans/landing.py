@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightmill import storage
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, LANDING_SHIFT_DAYS, landing_date
 from flightmill.operators.shift import shift_dates
 from flightmill.plans.etl import Destination, publish
@@ -24,6 +25,7 @@ def land_files(
     Files that share a date are all kept, and undated ones get a folder of their own. Nothing is
     parsed or shuffled: each task copies the split that it reads.
     """
+    storage.require_outside(spark, source, landing_dir)
     area = Folder(spark, landing_dir, LANDED_LINE_SCHEMA, ["landing_date"], TEXT)
     lines = deliveries.read_lines(spark, source)
     area.replace(lines.withColumn("landing_date", landing_date("file_name", days)), arranged=True)
@@ -49,6 +51,8 @@ def land_and_load(
 
     Returns the ``record_count`` that each landing date gave each published day.
     """
+    for kept in (source, landing_dir):
+        storage.require_outside(spark, kept, *destination.paths)
     land_files(spark, source, landing_dir, landing_days)
     landed = deliveries.read_flights(spark, landing_dir, LANDED_FLIGHT_SCHEMA)
     flights = shift_dates(landed, flight_days)

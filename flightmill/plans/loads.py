@@ -1,8 +1,9 @@
-"""Loading delivered files into a day-partitioned table: whole, by range of days, or deduplicated."""
+"""Loading delivered files into a table: whole, for a range of days, or one record per id."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmill import storage
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS
 from flightmill.operators.shift import shift_dates
 from flightmill.operators.versions import latest_deliveries
@@ -21,6 +22,7 @@ LATEST_FLIGHTS = TableSpec(
 def load_flights(source: str, warehouse: Warehouse, days: int = FLIGHT_SHIFT_DAYS) -> Table:
     """Create or replace the flights table, and no other output, from the files in ``source``."""
     table = warehouse.table(FLIGHTS)
+    storage.require_outside(warehouse.spark, source, table.path)
     table.replace(shift_dates(deliveries.read_flights(warehouse.spark, source), days))
     return table
 
@@ -50,5 +52,6 @@ def load_latest_flights(
     """
     records = deliveries.read_flights_with_origin(warehouse.spark, source)
     table = warehouse.table(LATEST_FLIGHTS)
+    storage.require_outside(warehouse.spark, source, table.path)
     table.replace(shift_dates(latest_deliveries(records, listing), days))
     return table

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill import storage
 from flightmill.execution import run_together
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS
 from flightmill.functions.rows import row_hash
@@ -33,12 +34,16 @@ def load_warehouse(
         spec.name: Folder(spark, f"{staging_dir}/{spec.name}", spec.schema)
         for spec in PUBLISHED_TABLES
     }
+    tables = {spec.name: warehouse.table(spec) for spec in PUBLISHED_TABLES}
+    for name, table in tables.items():
+        storage.require_outside(spark, source, staged[name].path, table.path)
+        storage.require_outside(spark, staged[name].path, table.path)
+
     staged[FLIGHTS.name].replace(shift_dates(read_flights(spark, source), days))
     flights = staged[FLIGHTS.name].read()
     counting = [partial(staged[name].replace, count(flights)) for name, count in SUMMARIES.items()]
     run_together(spark, counting)
 
-    tables = {spec.name: warehouse.table(spec) for spec in PUBLISHED_TABLES}
     loading = [partial(table.replace, staged[name].read()) for name, table in tables.items()]
     run_together(spark, loading)
 

@@ -1,4 +1,4 @@
-"""Checks on whole deliveries: which were sent twice, which came late, and what they reach back to."""
+"""Checks on whole deliveries: which were sent twice, which came late, how far back they reach."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

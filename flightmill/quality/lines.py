@@ -27,7 +27,7 @@ _AS_SENT_SCHEMA = StructType([StructField(name, StringType()) for name in _TYPED
 
 # Possessive, so that a string of any length is matched without recursion.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_KIND_BY_FIRST_CHARACTER = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+_KIND_BY_START = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -116,6 +116,6 @@ def _values(array: Column) -> Column:
 
 def _value_kind(marked: Column) -> Column:
     kind = F.when(marked.isNull(), "null")
-    for character, name in _KIND_BY_FIRST_CHARACTER.items():
+    for character, name in _KIND_BY_START.items():
         kind = kind.when(marked.startswith(character), name)
-    return kind.when(marked.rlike(r"\A-?[0-9]+\z"), "integer").otherwise("decimal")
+    return kind.when(F.ltrim(marked, F.lit("-0123456789")) == "", "integer").otherwise("decimal")

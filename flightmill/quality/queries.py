@@ -1,18 +1,15 @@
 """The quality checks run over a dataset folder, each with its DuckDB equivalent."""
 
-from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmill import storage
-from flightmill.execution import on_all_cores, persisted, run_together
+from flightmill.execution import on_all_cores
 from flightmill.functions.clock import clock_time_sql
 from flightmill.operators.queries import SHIFTED_FLIGHTS_SQL, shifted_flights
-from flightmill.quality import files, lines, reconciliation, records, rules
-from flightmill.schema import CODE_COLUMNS, DAY, FLIGHT_COLUMNS
-from flightmill.sinks import layout
-from flightmill.sinks.exports import standard_exports
+from flightmill.quality import files, lines, reconciliation, records, repairs, rules
+from flightmill.schema import CODE_COLUMNS, DAY, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightmill.sinks.queries import TRIMMED_FLIGHTS_SQL
 from flightmill.sources import dataset
 from flightmill.sources.queries import (
@@ -213,12 +210,8 @@ GROUP BY file_date, lag_days
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three exports, and show where what is read back differs from the source."""
-    flights = shifted_flights(spark, data_dir)
-    exports = standard_exports(spark, storage.new_folder(spark, "exports")).values()
-    with persisted(layout.file_per_day(flights), fill=True) as by_day:
-        run_together(spark, [partial(export.replace, by_day, arranged=True) for export in exports])
-    stored = {export.file_format.name: export.read() for export in exports}
-    return reconciliation.reconcile(flights, stored)
+    export_root = storage.new_folder(spark, "exports")
+    return reconciliation.export_and_reconcile(shifted_flights(spark, data_dir), export_root)
 
 
 EXPORT_RECONCILIATION_SQL = f"""
@@ -234,3 +227,64 @@ SELECT unnest(['csv', 'parquet', 'json']) AS export_format, flight_date,
        unnest([lost_rows, 0, 0]) AS missing_rows, unnest([lost_rows, 0, 0]) AS extra_rows
 FROM days
 """
+
+
+def salvaged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered records whose mistyped or wrongly named fields can be recovered."""
+    return repairs.salvage_records(on_all_cores(json_lines(spark, data_dir)))
+
+
+def _recovered_sql(name: str) -> str:
+    text = f"[e.value FOR e IN entries IF lower(e.key) = '{name}' AND e.value IS NOT NULL][1]"
+    if name == DAY:
+        year_first = rf"regexp_replace({text}, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1')"
+        text = rf"regexp_extract({year_first}, '^(\d{{4}}-\d\d?-\d\d?)([T ].*)?$', 1)"
+    elif name not in CODE_COLUMNS:
+        text = rf"regexp_extract({text}, '^(-?\d+)(\.0+)?$', 1)"
+    return f"try_cast({text} AS {FLIGHT_SCHEMA[name].dataType.simpleString()})"
+
+
+_RESTORED_SQL = ", ".join(
+    f"coalesce({name}, {_recovered_sql(name)}) AS {name}" for name in FLIGHT_COLUMNS
+)
+_SALVAGED_SQL = ", ".join(
+    f"CASE WHEN loaded.{name} IS NULL AND {_recovered_sql(name)} IS NOT NULL THEN '{name}' END"
+    for name in FLIGHT_COLUMNS
+)
+SALVAGED_RECORDS_SQL = f"""
+SELECT file_name, line_no, {_RESTORED_SQL}, concat_ws(',', {_SALVAGED_SQL}) AS salvaged_fields
+FROM (SELECT *, {OBJECT_FIELDS_SQL},
+             [{{key: key, value: object ->> key}} FOR key IN json_keys(object)] AS entries
+      FROM ({LINE_OBJECTS_SQL})) AS loaded
+WHERE salvaged_fields <> ''
+"""
+
+
+def cleaned_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct flight records, with untidy codes repaired and impossible values made null."""
+    return repairs.clean_flights(
+        dataset.flights(spark, data_dir),
+        dataset.airlines(spark, data_dir),
+        dataset.airports(spark, data_dir),
+    )
+
+
+def _meant_code_sql(name: str, kind: str) -> str:
+    listed = f"(SELECT {kind}_code FROM {kind}s)"
+    tidied = f"translate(trim({name}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"if({name} NOT IN {listed} AND {tidied} IN {listed}, {tidied}, {name}) AS {name}"
+
+
+CLEANED_FLIGHTS_SQL = f"""
+SELECT *, count(*) AS copies
+FROM (SELECT * REPLACE (
+        {_meant_code_sql("airline_code", "airline")},
+        {_meant_code_sql("source_airport", "airport")},
+        {_meant_code_sql("destination_airport", "airport")},
+        if({clock_time_sql("departure_time")}, departure_time, NULL) AS departure_time,
+        if({clock_time_sql("arrival_time")}, arrival_time, NULL) AS arrival_time,
+        if(distance > 0, distance, NULL) AS distance,
+        if(airtime > 0, airtime, NULL) AS airtime)
+      FROM flight_records)
+GROUP BY ALL
+"""

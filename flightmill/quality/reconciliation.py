@@ -1,12 +1,24 @@
 """Comparing what was exported with its source, row for row."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightmill.execution import persisted, run_together
 from flightmill.schema import DAY, FLIGHT_COLUMNS
+from flightmill.sinks import layout
+from flightmill.sinks.exports import standard_exports
+
+
+def export_and_reconcile(flights: DataFrame, export_root: str) -> DataFrame:
+    """Replace the three exports from one shuffle, and reconcile what is read back from them."""
+    spark = flights.sparkSession
+    exports = standard_exports(spark, export_root).values()
+    with persisted(layout.file_per_day(flights), fill=True) as by_day:
+        run_together(spark, [partial(export.replace, by_day, arranged=True) for export in exports])
+    return reconcile(flights, {export.file_format.name: export.read() for export in exports})
 
 
 def reconcile(source: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -16,7 +28,7 @@ def reconcile(source: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
     counts each distinct row on every side, so the source is shuffled once for all exports.
     """
     sides = [source, *exports.values()]
-    tagged = (rows.select(*FLIGHT_COLUMNS, F.lit(at).alias("side")) for at, rows in enumerate(sides))
+    tagged = (rows.withColumn("side", F.lit(at)) for at, rows in enumerate(sides))
     copies = F.array(*(F.count_if(F.col("side") == at) for at in range(len(sides))))
 
     def comparison(side: int, export_format: str) -> Column:
@@ -32,7 +44,7 @@ def reconcile(source: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return (
-        reduce(DataFrame.union, tagged)
+        reduce(DataFrame.unionByName, tagged)
         .groupBy(*FLIGHT_COLUMNS)
         .agg(copies.alias("copies"))
         .groupBy(DAY)

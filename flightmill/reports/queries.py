@@ -9,7 +9,8 @@ from flightmill.operators.queries import (
     SHIFTED_FLIGHTS_SQL,
     shifted_flights,
 )
-from flightmill.reports import delays, timetable, traffic
+from flightmill.operators.shift import shift_dates
+from flightmill.reports import delays, restatements, timetable, traffic
 from flightmill.sources import dataset
 
 
@@ -304,3 +305,41 @@ SELECT DISTINCT ON (source_airport, flight_date) *
 FROM spans
 ORDER BY peak_departures DESC, peak_start
 """
+
+
+def airline_count_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and by how much, corrections changed each published daily airline count."""
+    changes = shift_dates(dataset.changes(spark, data_dir))
+    return restatements.airline_count_restatements(shifted_flights(spark, data_dir), changes)
+
+
+COUNT_RESTATEMENTS_SQL = f"""
+WITH closing AS (
+  SELECT id, changed_at::DATE AS restated_on, is_delete, flight_date + 753 AS flight_date,
+         airline_code
+  FROM flight_changes
+  WHERE id IS NOT NULL
+  QUALIFY 1 = row_number() OVER (
+    PARTITION BY id, restated_on ORDER BY changed_at DESC, change_id DESC)),
+states AS (
+  SELECT * FROM closing
+  UNION ALL
+  SELECT id, '-infinity'::DATE, false, flight_date, airline_code FROM ({SHIFTED_FLIGHTS_SQL})),
+replaced AS (
+  SELECT id, restated_on,
+         lag(restated_on, 1, '-infinity'::DATE) OVER (PARTITION BY id ORDER BY restated_on) AS since
+  FROM closing),
+moves AS (
+  SELECT flight_date, airline_code, restated_on, 1 AS move FROM states WHERE NOT is_delete
+  UNION ALL
+  SELECT flight_date, airline_code, replaced.restated_on, -1
+  FROM replaced JOIN states ON states.id = replaced.id AND states.restated_on = since
+  WHERE NOT is_delete)
+SELECT flight_date, airline_code, restated_on,
+       (sum(sum(move)) OVER history - sum(move))::BIGINT AS count_before,
+       (sum(sum(move)) OVER history)::BIGINT AS count_after
+FROM moves
+GROUP BY flight_date, airline_code, restated_on
+WINDOW history AS (PARTITION BY flight_date, airline_code ORDER BY restated_on)
+QUALIFY isfinite(restated_on) AND count_before <> count_after
+"""

@@ -46,12 +46,7 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 18
     board = ["airport", "airline_code", "arrival_date"]
 
     def departures_in_reach(*keys: str) -> Column:
-        def up_to(wait: int) -> Column:
-            timeline = Window.partitionBy(*keys).orderBy("minute")
-            so_far = F.sum("departures").over(timeline.rangeBetween(Window.unboundedPreceding, wait))
-            return F.coalesce(so_far, F.lit(0))
-
-        return up_to(max_wait) - up_to(min_wait - 1)
+        return _departures_up_to(max_wait, keys) - _departures_up_to(min_wait - 1, keys)
 
     return (
         _movements(flights, max_wait)
@@ -68,6 +63,13 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 18
     )
 
 
+def _departures_up_to(wait: int, keys: tuple[str, ...]) -> Column:
+    """The running total of departures, taken ``wait`` minutes after each row."""
+    timeline = Window.partitionBy(*keys).orderBy("minute")
+    so_far = F.sum("departures").over(timeline.rangeBetween(Window.unboundedPreceding, wait))
+    return F.coalesce(so_far, F.lit(0))
+
+
 def _movements(flights: DataFrame, max_wait: int) -> DataFrame:
     """Each flight's landing and take-off. An early take-off also ends the day before's board."""
 

@@ -23,7 +23,7 @@ ROLLUP_LEVELS = {
 
 
 def rollup(flights: DataFrame) -> DataFrame:
-    """Flight counts at all ``ROLLUP_LEVELS``; ``level`` tells an unused column from a null value."""
+    """Flight counts at all ``ROLLUP_LEVELS``; ``level`` tells an unused column from a null."""
     columns = ROLLUP_LEVELS["day_airline"]
     in_use = F.array(*(F.grouping(column) == 0 for column in columns))
     level = F.coalesce(
@@ -69,7 +69,7 @@ def busiest_routes(flights: DataFrame, per_day: int = 10) -> DataFrame:
 
 
 def rolling_week(flights: DataFrame) -> DataFrame:
-    """Each airline's daily flights, its last seven days' total, and the growth on the seven before."""
+    """Each airline's daily flights, their seven-day total, and its growth on the week before."""
     calendar = Window.partitionBy("airline_code").orderBy(F.unix_date(DAY))
 
     def total(first: int, last: int) -> Column:
@@ -96,9 +96,8 @@ def market_shares(flights: DataFrame) -> DataFrame:
     market = Window.partitionBy("airport_a", "airport_b")
     return (
         flights.where(all_present("airline_code") & (F.col(ROUTE[0]) != F.col(ROUTE[1])))
-        .groupBy(
-            F.least(*ROUTE).alias("airport_a"), F.greatest(*ROUTE).alias("airport_b"), "airline_code"
-        )
+        .withColumns({"airport_a": F.least(*ROUTE), "airport_b": F.greatest(*ROUTE)})
+        .groupBy("airport_a", "airport_b", "airline_code")
         .agg(F.count("*").alias("flight_count"))
         .withColumn("share", F.col("flight_count") / F.sum("flight_count").over(market))
         .withColumn("concentration", F.sum(F.col("share") * F.col("share")).over(market))

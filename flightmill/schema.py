@@ -34,7 +34,9 @@ CHANGE_SCHEMA = StructType(
     + FLIGHT_SCHEMA.fields
 )
 
-LINE_SCHEMA = StructType().add("file_name", "string").add("line_no", "long").add("raw_line", "string")
+LINE_SCHEMA = (
+    StructType().add("file_name", "string").add("line_no", "long").add("raw_line", "string")
+)
 LISTING_SCHEMA = StructType().add("file_name", "string").add("received_at", "timestamp_ntz")
 AIRLINE_SCHEMA = StructType().add("airline_code", "string").add("airline_name", "string")
 AIRPORT_SCHEMA = (

@@ -92,7 +92,9 @@ class Folder:
         writer = writer.format(self.file_format.name).partitionBy(*self.partition_by)
         return writer.options(path=self.path, **self.file_format.options)
 
-    def rewrite(self, rows: DataFrame, partitions: Partitions = (), step: str | None = None) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Partitions = (), step: str | None = None
+    ) -> None:
         """Replace some partitions, or all of an unpartitioned folder, by rows computed from them.
 
         An overwrite removes old files before the new ones are in place, so a stop at the wrong

@@ -81,13 +81,20 @@ class Table(Folder):
         storage.make_folder(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self._is_registered() or self._is_streamed():
+        """The rows as they are now, also if a stream or another session has written since."""
+        if self._is_registered():
+            self.spark.catalog.refreshTable(self.name)
+        else:
             self.refresh()
         return self.spark.table(self.name).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Create or replace the table, whatever schema and format it had before."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        """Create or replace the table, whatever schema and format it had before.
+
+        It is missing from the catalog meanwhile, so that nobody takes half a table for a whole one.
+        """
+        if self._is_registered():
+            self.spark.sql(f"DROP TABLE {self.name}")
         super().replace(rows, arranged=arranged)
 
     def refresh(self) -> None:

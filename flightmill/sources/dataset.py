@@ -1,40 +1,48 @@
 """The dataset folder: six Parquet tables, each a file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from flightmill import schema
 
+SCHEMAS = {
+    "flight_records": schema.FLIGHT_SCHEMA,
+    "flight_changes": schema.CHANGE_SCHEMA,
+    "flight_lines": schema.LINE_SCHEMA,
+    "flight_files": schema.LISTING_SCHEMA,
+    "airlines": schema.AIRLINE_SCHEMA,
+    "airports": schema.AIRPORT_SCHEMA,
+}
+
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded flight records, neither cleaned nor shifted. Any column may be null or repeat."""
-    return _table(spark, data_dir, "flight_records", schema.FLIGHT_SCHEMA)
+    return _table(spark, data_dir, "flight_records")
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later corrections to the flight records, possibly repeated and out of order."""
-    return _table(spark, data_dir, "flight_changes", schema.CHANGE_SCHEMA)
+    return _table(spark, data_dir, "flight_changes")
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of everything that was delivered, line by line."""
-    return _table(spark, data_dir, "flight_lines", schema.LINE_SCHEMA)
+    return _table(spark, data_dir, "flight_lines")
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and time of receipt of each delivered file."""
-    return _table(spark, data_dir, "flight_files", schema.LISTING_SCHEMA)
+    return _table(spark, data_dir, "flight_files")
 
 
 def airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of airline codes."""
-    return _table(spark, data_dir, "airlines", schema.AIRLINE_SCHEMA)
+    return _table(spark, data_dir, "airlines")
 
 
 def airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of airport codes."""
-    return _table(spark, data_dir, "airports", schema.AIRPORT_SCHEMA)
+    return _table(spark, data_dir, "airports")
 
 
-def _table(spark: SparkSession, data_dir: str, name: str, declared: StructType) -> DataFrame:
-    return spark.read.schema(declared).parquet(f"{data_dir}/{name}.parquet")
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

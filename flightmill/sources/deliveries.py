@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from flightmill.schema import FLIGHT_SCHEMA
 
@@ -91,7 +91,7 @@ def opens_with(line: Column, bracket: str) -> Column:
     return line.rlike(rf"\A{_JSON_SPACE}\{bracket}")
 
 
-def line_records(line: Column, schema: StructType = FLIGHT_SCHEMA) -> Column:
+def line_records(line: Column, schema: StructType | MapType = FLIGHT_SCHEMA) -> Column:
     """The array of records in one raw line: empty for a blank line, null for a broken one."""
     as_array = (
         F.when(opens_with(line, "{"), F.concat(F.lit("["), line, F.lit("]")))

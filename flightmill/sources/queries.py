@@ -78,7 +78,7 @@ FROM lines
 
 def _integer_field(name: str, sql_type: str = "BIGINT") -> str:
     is_integer = f"json_type(object, '$.{name}') IN ('BIGINT', 'UBIGINT')"
-    return f"CASE WHEN {is_integer} THEN try_cast(object ->> '$.{name}' AS {sql_type}) END AS {name}"
+    return f"if({is_integer}, try_cast(object ->> '$.{name}' AS {sql_type}), NULL) AS {name}"
 
 
 OBJECT_FIELDS_SQL = rf"""

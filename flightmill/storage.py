@@ -39,6 +39,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system(spark, path).mkdirs(hadoop_path(spark, path))
 
 
+def require_outside(spark: SparkSession, source: str, *replaced: str) -> None:
+    """Refuse a source that lies in a folder about to be replaced, which would destroy it."""
+    for folder in replaced:
+        if f"{absolute(spark, source)}/".startswith(f"{absolute(spark, folder)}/"):
+            raise ValueError(f"{source} lies in {folder}, which this job replaces")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

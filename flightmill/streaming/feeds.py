@@ -11,20 +11,20 @@ from pyspark.sql.types import StructType
 from flightmill.schema import CHANGE_SCHEMA, FLIGHT_SCHEMA
 from flightmill.sources.deliveries import JSON_OPTIONS
 
-MAX_FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 1000
 
 
-def delivery_feed(spark: SparkSession, source: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def delivery_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Flight records from arriving JSON Lines files, parsed as the batch job parses them."""
     return _reader(spark, FLIGHT_SCHEMA, max_files).options(**JSON_OPTIONS).json(source)
 
 
-def record_feed(spark: SparkSession, source: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def record_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Flight records from arriving Parquet files."""
     return _reader(spark, FLIGHT_SCHEMA, max_files).parquet(source)
 
 
-def change_feed(spark: SparkSession, source: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def change_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Corrections from arriving Parquet files."""
     return _reader(spark, CHANGE_SCHEMA, max_files).parquet(source)
 

@@ -35,7 +35,9 @@ def ingest_flights(flights: DataFrame, warehouse: Warehouse, schedule: Schedule)
     return schedule.start(warehouse.spark, table.stream_writer(flights))
 
 
-def ingest_corrections(changes: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
+def ingest_corrections(
+    changes: DataFrame, warehouse: Warehouse, schedule: Schedule
+) -> StreamingQuery:
     """Keep a table of each corrected flight's latest state, whatever order the changes come in.
 
     The stream's state holds each id's winning change, deletes included, so an older change that

@@ -11,18 +11,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from flightmill import schema
+from flightmill.sources.dataset import SCHEMAS
 from tests.support import NULL_FLIGHT, arrow_table
 
-SCHEMAS = {
-    "flight_records": schema.FLIGHT_SCHEMA,
-    "flight_changes": schema.CHANGE_SCHEMA,
-    "flight_lines": schema.LINE_SCHEMA,
-    "flight_files": schema.LISTING_SCHEMA,
-    "airlines": schema.AIRLINE_SCHEMA,
-    "airports": schema.AIRPORT_SCHEMA,
-}
-
 ODD_CODES = [
     *("", " ", " AA", "aa ", "aaa", "AA\t", "AA ", "A,B", 'A"B', '"', '""', "A\\B", "A,\\"),
     *("\\", '\\"', "A\nB", "\n", "#A", "1:A", "ß", "ıı", "Ａ", "\U0001f6eb", "null", "X" * 3000),
@@ -32,7 +23,10 @@ AIRPORTS = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
 DAYS = [date(2019, 1, 2), date(2020, 1, 12), date(2020, 1, 31), date(2020, 2, 1)] + [
     date(2020, 1, 19) + timedelta(weeks=week) for week in range(8)
 ]
-TIMES = [0, 1, 30, 59, 100, 244, 245, 259, 300, 800, 830, 844, 845, 859, 900, 1100, 1101, 2330, 2359]
+TIMES = [
+    *(0, 1, 30, 59, 100, 244, 245, 259, 300),
+    *(800, 830, 844, 845, 859, 900, 1100, 1101, 2330, 2359),
+]
 
 FILE_NAMES = [
     *("2020-01-12.json", "2020-01-12 (1).json", "_2020-01-19.json", ".2020-01-19.json"),

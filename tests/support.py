@@ -16,8 +16,7 @@ from pyspark.sql.types import StructType
 
 from flightmill.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightmill.sinks.folder import Folder
-
-TABLES = ("flight_records", "flight_changes", "flight_lines", "flight_files", "airlines", "airports")
+from flightmill.sources.dataset import SCHEMAS
 
 NULL_FLIGHT = dict.fromkeys(FLIGHT_COLUMNS)
 
@@ -107,7 +106,7 @@ def stop_in_overwrite(of: str = "", losing: str = ""):
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table()
 

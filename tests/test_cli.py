@@ -43,6 +43,8 @@ def test_publishing_correcting_and_backfilling(spark, run, ids, tmp_path, capsys
     assert ids("flights") == [0, 1, 1, 2]
     run("merge-corrections --changes {home}/changes {tables}")
     assert ids("flights") == [0, 2]
+    run("publish-backfill {source} {tables} {exports} --first-day 2022-01-01 --last-day 2022-01-31")
+    assert ids("flights") == [0, 1, 1, 2]
     run("compact {exports} --export flights.csv")
     assert "files_after" in capsys.readouterr().out
 

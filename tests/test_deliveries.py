@@ -29,6 +29,8 @@ DIRTY_LINES = {
     "": [],
 }
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+
 
 def from_files(spark, source):
     return deliveries.read_flights(spark, source)
@@ -72,7 +74,7 @@ def test_lines_are_numbered_across_splits_and_parts(spark, settings, tmp_path):
     deliver(tmp_path / "1" / "long.json", lines[:600])
     deliver(tmp_path / "2" / "long.json", lines[600:])
     deliver(tmp_path / "1" / "short.json", ["only"])
-    with settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(SMALL_SPLITS):
         numbered = deliveries.read_numbered_lines(spark, f"{tmp_path}/*/*.json").collect()
     expected = [("long.json", *line) for line in enumerate(lines, 1)] + [("short.json", 1, "only")]
     assert sorted(map(tuple, numbered)) == expected
@@ -81,6 +83,6 @@ def test_lines_are_numbered_across_splits_and_parts(spark, settings, tmp_path):
 def test_place_sorts_records_as_they_were_sent(spark, settings, tmp_path):
     pairs = [json.dumps([{"id": number}, {"id": number + 1}]) for number in range(0, 400, 2)]
     deliver(tmp_path / "pairs.json", pairs)
-    with settings({"spark.sql.files.maxPartitionBytes": "500"}):
-        records = deliveries.read_flights_with_origin(spark, str(tmp_path)).orderBy("place").collect()
-    assert [record.id for record in records] == list(range(400))
+    with settings(SMALL_SPLITS):
+        records = deliveries.read_flights_with_origin(spark, str(tmp_path))
+        assert [record.id for record in records.orderBy("place").collect()] == list(range(400))

@@ -32,8 +32,8 @@ def test_only_clock_times_have_a_minute_of_day(spark):
 
 
 def test_an_arrival_time_before_the_departure_is_on_the_next_day(spark):
-    flights = frame(spark, [flight(departure_time=2300, arrival_time=at) for at in (30, 2300, 2330)])
-    found = flights.select("arrival_time", clock.landing_minute())
+    flights = [flight(departure_time=2300, arrival_time=time) for time in (30, 2300, 2330)]
+    found = frame(spark, flights).select("arrival_time", clock.landing_minute())
     assert dict(found.collect()) == {30: 1470, 2300: 1380, 2330: 1410}
 
 

@@ -8,6 +8,7 @@ from flightmill.operators.counts import route_counts
 from flightmill.operators.versions import version_history
 from flightmill.plans import corrections, incremental, loads
 from flightmill.schema import CHANGE_SCHEMA, LISTING_SCHEMA
+from flightmill.sinks.folder import NULL_PARTITION
 from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS
 from flightmill.storage import Logbook
 from tests import awkward
@@ -74,8 +75,9 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, warehouse, tmp_path):
         loads.backfill_days(str(tmp_path / "inbox"), warehouse, "2020-01-02", "2020-01-04", days=0)
         reloaded = [on_day(day, id=2) for day in (2, 2, 4)]
         assert bag(table.read()) == bag([on_day(1), *reloaded, on_day(5), NULL_FLIGHT])
-    kept = [folder for folder, names in data_files(table.path).items() if before.get(folder) == names]
-    assert len(kept) == 3
+    after = data_files(table.path)
+    for day in ("2020-01-01", "2020-01-05", NULL_PARTITION):
+        assert after[f"flight_date={day}"] == before[f"flight_date={day}"]
 
 
 def test_the_latest_delivery_of_an_id_wins_whole(spark, warehouse, tmp_path):

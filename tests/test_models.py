@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from flightmill.models import anomalies, clusters, delays, queries
@@ -76,10 +77,10 @@ def test_the_forecast_follows_trends_stays_positive_and_ignores_later_days(spark
     history = flown("up", {day: 57 + day for day in range(-56, 0)})
     history += flown("down", {day: -day for day in range(-56, 0)}) + flown("gone", {-29: 5})
     later = flown("up", {0: 500}) + flown("new", {3: 5})
-    forecasts = [
-        {row[:2]: row.forecast for row in forecast_volumes(frame(spark, rows), str(CUTOFF)).collect()}
-        for rows in (history, history + later)
-    ]
+    forecasts = []
+    for flights in (history, history + later):
+        found = forecast_volumes(frame(spark, flights), str(CUTOFF)).collect()
+        forecasts.append({row[:2]: row.forecast for row in found})
     assert forecasts[0] == forecasts[1]
     assert len(forecasts[0]) == 28
     assert forecasts[0]["up", CUTOFF + timedelta(13)] == pytest.approx(70, abs=4)
@@ -118,6 +119,12 @@ def test_as_many_clusters_are_used_as_profiles_differ(spark, different):
     assert len({row.cluster for row in found}) == different
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, monkeypatch, medium_dir):
+    monkeypatch.setattr(clusters, "KMeans", lambda **options: KMeans(**options).setK(2))
+    found = queries.airport_profile_clusters(spark, medium_dir).collect()
+    assert {row.cluster for row in found} == set(range(5))
+
+
 def test_planted_records_get_the_highest_scores_and_the_right_reasons(spark):
     chance = random.Random(6)
 

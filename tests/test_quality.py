@@ -1,8 +1,8 @@
 from datetime import date
 
-from flightmill.quality import lines, rules
+from flightmill.quality import lines, repairs, rules
 from flightmill.quality.reconciliation import reconcile
-from flightmill.schema import LINE_SCHEMA
+from flightmill.schema import AIRLINE_SCHEMA, AIRPORT_SCHEMA, LINE_SCHEMA
 from tests import awkward
 from tests.support import NULL_FLIGHT, bag, flight, frame
 
@@ -76,3 +76,34 @@ def test_reconciliation_pairs_repeated_rows_one_to_one(spark):
         ("damaged", date(2020, 1, 2), 0, 1, 0, 1),
         ("damaged", None, 1, 0, 1, 0),
     }
+
+
+def test_only_values_beyond_doubt_are_salvaged(spark):
+    # Lines spoiled on purpose for the test.
+    texts = [
+        '[{"id": 1}, {"id": "2", "airtime": 70.0, "distance": 1.5, "flight_date": "02/01/2020"}]',
+        '{"id": 3, "ID": 4, "airline_code": null, "Airline_Code": " a"}',
+        '{"id": "NA", "flight_num": "3000000000", "flight_date": "30/02/2020"}',
+        '{"id": "5"',
+    ]
+    expected = [
+        (1, {"id": 2, "flight_date": date(2020, 1, 2), "airtime": 70}, "id,flight_date,airtime"),
+        (2, {"id": 3, "airline_code": " a"}, "airline_code"),
+    ]
+    assert set(bag(repairs.salvage_records(numbered(spark, texts)))) == {
+        ("a.json", line, *(NULL_FLIGHT | fields).values(), names)
+        for line, fields, names in expected
+    }
+
+
+def test_cleaning_merges_what_is_equal_after_repair(spark):
+    airlines = frame(spark, [{"airline_code": "AA"}], AIRLINE_SCHEMA)
+    airports = frame(spark, [{"airport_code": "AAA"}], AIRPORT_SCHEMA)
+    flights = [
+        flight(airline_code=" aa", airtime=0),
+        flight(source_airport="aaa", airtime=None),
+        flight(airline_code="zz", departure_time=2400),
+    ]
+    assert bag(repairs.clean_flights(frame(spark, flights), airlines, airports)) == bag(
+        [flight(airtime=None, copies=2), flight(airline_code="zz", departure_time=None, copies=1)]
+    )

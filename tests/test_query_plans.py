@@ -1,6 +1,7 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from flightmill.operators import queries as operators
 from flightmill.operators.versions import winning_changes
 from flightmill.plans.corrections import corrected_days
 from flightmill.quality import queries as quality
-from flightmill.quality.records import repeated_ids
+from flightmill.quality import records
 from flightmill.reports import queries as reports
 from flightmill.sources import dataset
 from tests.support import executed_plan
@@ -44,7 +45,7 @@ COLUMNS_READ = {
 
 
 @pytest.mark.parametrize("query", COLUMNS_READ, ids=lambda query: query.__name__)
-def test_flights_are_scanned_once_and_combined_before_the_shuffle(spark, settings, small_dir, query):
+def test_flights_are_read_once_and_combined_before_the_shuffle(spark, settings, small_dir, query):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(query(spark, small_dir))
     [scan] = re.finditer(r"FileScan .*flight_records.*ReadSchema: struct<(.*)>", plan)
@@ -59,17 +60,24 @@ def test_only_each_tasks_best_rows_are_shuffled_for_a_ranking(spark, small_dir):
         assert re.search("WindowGroupLimit .*Partial", executed_plan(ranking))
 
 
-@pytest.mark.parametrize("job", ["corrections", "repeated ids"])
-def test_a_crowded_id_is_split_when_nothing_can_be_broadcast(
-    spark, settings, monkeypatch, medium_dir, job
-):
+@pytest.fixture
+def crowded_flights(spark, monkeypatch, medium_dir):
+    """A third of the flights under one id, and nothing small enough to broadcast."""
     monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", -1)
     crowded_id = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
     flights = dataset.flights(spark, medium_dir).withColumn("id", crowded_id)
-    flights = execution.checkpoint(flights.repartition(8))
+    return execution.checkpoint(flights.repartition(8))
+
+
+def test_corrections_split_a_crowded_id(spark, settings, medium_dir, crowded_flights):
     with settings(AS_IF_LARGE):
-        if job == "corrections":
-            result, _ = corrected_days(flights, dataset.changes(spark, medium_dir))
-        else:
-            result = repeated_ids(flights)
-        assert "skew=true" in executed_plan(result)
+        corrected, _ = corrected_days(crowded_flights, dataset.changes(spark, medium_dir))
+        assert "skew=true" in executed_plan(corrected)
+
+
+def test_the_search_for_repeats_splits_a_crowded_id(settings, crowded_flights):
+    watch = patch.object(records, "checkpoint", wraps=execution.checkpoint)
+    with settings(AS_IF_LARGE), watch as checkpoint:
+        records.repeated_ids(crowded_flights)
+        [joined] = checkpoint.call_args.args
+        assert "skew=true" in executed_plan(joined)

@@ -1,10 +1,13 @@
 """Boundary cases of the reports, worked out by hand."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 
-from flightmill.reports import delays, timetable, traffic
+from flightmill.reports import delays, restatements, timetable, traffic
+from flightmill.schema import CHANGE_SCHEMA
+from tests import awkward
 from tests.support import bag, flight, frame
 
 START = date(2020, 1, 1)
@@ -69,3 +72,25 @@ def test_carryover_has_no_correlation_if_a_delay_never_varies(spark):
         leg("XY", 1100),
     ]
     assert tuple(delays.carryover(frame(spark, rotation)).first()) == ("AA", 2, 1, 1, None)
+
+
+def test_restatements_equal_a_full_recount_after_each_day_of_corrections(spark):
+    flights, changes = awkward.flights(), awkward.changes()
+    in_order = sorted(changes, key=lambda each: (each["changed_at"], each["change_id"]))
+
+    def counts_after(today: date) -> Counter:
+        made = [each for each in in_order if each["changed_at"].date() <= today]
+        winners = {each["id"]: each for each in made if each["id"] is not None}
+        rows = [each for each in flights if each["id"] not in winners]
+        rows += [each for each in winners.values() if not each["is_delete"]]
+        return Counter((each["flight_date"], each["airline_code"]) for each in rows)
+
+    expected = Counter()
+    for today in {each["changed_at"].date() for each in changes}:
+        before, after = counts_after(today - timedelta(1)), counts_after(today)
+        changed = [group for group in before | after if before[group] != after[group]]
+        expected.update((*group, today, before[group], after[group]) for group in changed)
+    found = restatements.airline_count_restatements(
+        frame(spark, flights), frame(spark, changes, CHANGE_SCHEMA)
+    )
+    assert bag(found) == expected

@@ -51,7 +51,8 @@ def test_a_staging_folder_goes_after_success_and_stays_after_failure(spark, tmp_
 def test_only_a_side_measured_as_small_is_broadcast(spark, settings):
     def plan(text_length: int) -> str:
         side = spark.range(40).withColumn("text", F.repeat(F.lit("x"), text_length))
-        return executed_plan(spark.range(5).join(execution.measure(side).join_side(), "id").select("id"))
+        joined = spark.range(5).join(execution.measure(side).join_side(), "id")
+        return executed_plan(joined.select("id"))
 
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in plan(10)
@@ -68,6 +69,7 @@ def test_a_cache_that_the_caller_holds_is_kept(spark):
 
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     finished = []
+    actions = [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())]
     with pytest.raises(ZeroDivisionError):
-        execution.run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
+        execution.run_together(spark, actions)
     assert finished == [3]

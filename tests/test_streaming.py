@@ -57,10 +57,9 @@ def run_stream(spark, warehouse, tmp_path):
 
 def departures(flights):
     for each in flights:
-        hour, minute = divmod(-1 if each["departure_time"] is None else each["departure_time"], 100)
-        if 0 <= hour < 24 and minute < 60 and None not in (each["source_airport"], each["flight_date"]):
-            moment = datetime.combine(each["flight_date"], time(hour, minute))
-            yield each["source_airport"], moment, each["departure_delay"]
+        airport, day, clock = each["source_airport"], each["flight_date"], each["departure_time"]
+        if None not in (airport, day, clock) and 0 <= clock < 2400 and clock % 100 < 60:
+            yield airport, datetime.combine(day, time(*divmod(clock, 100))), each["departure_delay"]
 
 
 def test_every_delivered_record_is_ingested_once(spark, warehouse, tmp_path):
@@ -98,7 +97,8 @@ def test_airline_counts_survive_a_stop_in_the_middle_of_a_write(spark, run_strea
     with pytest.raises(StreamingQueryException), stop_in_overwrite(losing="month=2020-01-01"):
         run_stream(*job, [[flight()]])
     found = run_stream(*job, WAVES[1:])
-    groups = Counter((each["flight_date"], each["airline_code"]) for each in [flight(), *FLIGHT_RECORDS])
+    sent = [flight(), *FLIGHT_RECORDS]
+    groups = Counter((each["flight_date"], each["airline_code"]) for each in sent)
     assert bag(found) == Counter((*group, count) for group, count in groups.items())
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
@@ -114,7 +114,7 @@ def test_the_latest_correction_wins_whenever_it_arrives(run_stream):
     far = 2**40
     waves = [
         [change(1, "2020-02-02", id=1), change(2, "2020-02-02", is_delete=True, id=2)],
-        [change(3, "2020-02-01", id=1), change(4, "2020-02-01", id=2), change(5, "2020-02-01", id=-3)],
+        [change(number, "2020-02-01", id=target) for number, target in [(3, 1), (4, 2), (5, -3)]],
         [change(6, "2020-02-01", is_delete=True, id=-3), change(7, "2020-02-01", id=None)]
         + [change(8, "2020-02-01", id=far)] * 2,
     ]
@@ -138,9 +138,10 @@ def test_every_departure_lies_in_two_windows(settings, run_stream):
 
 
 def episodes_of(flights) -> Counter:
-    episodes = []
-    for airport, moment, delay in sorted(each for each in departures(flights) if (each[2] or 0) >= 15):
-        if episodes and episodes[-1][0] == airport and moment - episodes[-1][2] <= timedelta(minutes=30):
+    episodes, gap = [], timedelta(minutes=30)
+    delayed = [each for each in flights if (each["departure_delay"] or 0) >= 15]
+    for airport, moment, delay in sorted(departures(delayed)):
+        if episodes and episodes[-1][0] == airport and moment - episodes[-1][2] <= gap:
             _, first, _, count, worst = episodes.pop()
             episodes.append((airport, first, moment, count + 1, max(worst, delay)))
         else:

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,19 +52,21 @@ OPTIONS = {
     "--staging": {"required": True, "help": "folder in which the tables are staged"},
     "--run-id": {"help": "name of this run; starting it again finishes only what is missing"},
     "--listing": {"required": True, "help": "Parquet table of file_name and received_at"},
-    "--first-day": {"required": True, "type": date.fromisoformat},
-    "--last-day": {"required": True, "type": date.fromisoformat},
+    "--first-day": {"required": True, "metavar": "YYYY-MM-DD"},
+    "--last-day": {"required": True, "metavar": "YYYY-MM-DD"},
     "--changes": {"required": True, "help": "Parquet table of corrections"},
     "--export": {"default": "flights.parquet", "choices": EXPORT_FORMATS},
     "--quarantine": {"required": True, "help": "folder for the bad lines"},
     "--accepted": {"required": True, "help": "folder for the records of all other lines"},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
     "--interval": {"help": "such as '1 minute'; without it the stream ends once it has caught up"},
+    "--state-partitions": {"type": int, "help": "fixed when the stream first starts"},
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "new folder for the whole result, as Parquet, instead of showing it"},
 }
 TABLE_OPTIONS = ("--warehouse", "--database", "--table-format", "--days")
 EXPORT_OPTIONS = ("--exports", "--max-rows-per-file")
+STREAM_OPTIONS = ("--checkpoint", "--interval", "--state-partitions")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -116,7 +117,7 @@ def parser() -> argparse.ArgumentParser:
     add("publish-corrections", _publish_corrections, "--changes", *TABLE_OPTIONS, *EXPORT_OPTIONS)
     add("compact", _compact, *EXPORT_OPTIONS, "--export")
     add("check-lines", _check_lines, "--source", "--quarantine", "--accepted")
-    stream = add("stream", _stream, "--source", *TABLE_OPTIONS, "--checkpoint", "--interval")
+    stream = add("stream", _stream, "--source", *TABLE_OPTIONS, *STREAM_OPTIONS)
     stream.add_argument("job", choices=STREAMS)
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=dataset_queries(), metavar="NAME", help="%(choices)s")
@@ -186,13 +187,13 @@ def _load_latest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload a range of published days in the flights table."""
-    days = options.first_day.isoformat(), options.last_day.isoformat()
+    days = options.first_day, options.last_day
     loads.backfill_days(options.source, _warehouse(spark, options), *days, options.days)
 
 
 def _publish_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload a range of published days in all three tables and all three exports."""
-    days = options.first_day.isoformat(), options.last_day.isoformat()
+    days = options.first_day, options.last_day
     republish.publish_backfill(_flights(spark, options), *days, _destination(spark, options))
 
 
@@ -222,7 +223,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from a folder in which files keep arriving."""
     feed, job, is_shifted = STREAMS[options.job]
     rows = shift_dates(feed(spark, options.source), options.days if is_shifted else 0)
-    schedule = Schedule(options.checkpoint, options.interval)
+    schedule = Schedule(options.checkpoint, options.interval, options.state_partitions)
     job(rows, _warehouse(spark, options), schedule).awaitTermination()
 
 

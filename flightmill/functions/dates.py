@@ -1,8 +1,12 @@
 """Calendar arithmetic on flight dates and on the dates in file names."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flightmill.schema import DAY
+
 # Default offsets in calendar days: one for the date inside a record, one for the date in a
 # file's name. They are independent, and no date gets both.
 FLIGHT_SHIFT_DAYS = 753
@@ -25,3 +29,11 @@ def landing_date(file_name: Column | str, days: int = LANDING_SHIFT_DAYS) -> Col
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")
+
+
+def flown_between(first_day: str, last_day: str) -> Column:
+    """Whether ``flight_date`` lies in a range of ``YYYY-MM-DD`` days, both ends included."""
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    if first > last:
+        raise ValueError(f"the first day, {first}, comes after the last, {last}")
+    return F.col(DAY).between(first, last)

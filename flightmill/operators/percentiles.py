@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,22 +15,26 @@ def exact_percentiles(
     Rows are first collapsed to a histogram, so a group costs as much as its distinct values,
     however many rows it has.
     """
+    return histogram_percentiles(histogram(rows, keys, value), keys, value, levels)
+
+
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The ``count`` of each group's non-null values."""
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+
+
+def histogram_percentiles(
+    counts: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int]
+) -> DataFrame:
+    """:func:`exact_percentiles` of values that come with their ``count``."""
     group = Window.partitionBy(*keys)
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .count()
-        .withColumns(
-            {
-                "so_far": F.sum("count").over(group.orderBy(value)),
-                "reported": F.sum("count").over(group),
-            }
-        )
-    )
-    percent = F.col("so_far") * 100
-    return histogram.groupBy(*keys, "reported").agg(
-        *(
-            F.min(F.when(percent >= F.col("reported") * level, F.col(value))).alias(f"p{level}")
-            for level in levels
-        )
+    rows = F.sum("count")
+    running = counts.withColumns(
+        {"so_far": rows.over(group.orderBy(value)), "reported": rows.over(group)}
     )
+
+    def percentile(level: int) -> Column:
+        is_reached = F.col("so_far") * 100 >= F.col("reported") * level
+        return F.min(F.when(is_reached, F.col(value))).alias(f"p{level}")
+
+    return running.groupBy(*keys, "reported").agg(*map(percentile, levels))

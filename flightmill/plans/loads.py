@@ -1,10 +1,9 @@
 """Loading delivered files into a table: whole, for a range of days, or one record per id."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flightmill import storage
-from flightmill.functions.dates import FLIGHT_SHIFT_DAYS
+from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, flown_between
 from flightmill.operators.shift import shift_dates
 from flightmill.operators.versions import latest_deliveries
 from flightmill.schema import DAY, FLIGHT_COLUMNS, flight_fields
@@ -37,7 +36,7 @@ def backfill_days(
     """
     table = warehouse.table(FLIGHTS)
     table.recover()
-    in_range = F.col(DAY).between(first_day, last_day)
+    in_range = flown_between(first_day, last_day)
     delivered = shift_dates(deliveries.read_flights(warehouse.spark, source), days)
     table.rewrite(delivered.where(in_range), partitions_of(table.read().where(in_range), DAY))
     return table

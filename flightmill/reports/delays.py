@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.functions.clock import hour_of_day, is_clock_time, is_late
@@ -55,7 +55,7 @@ def carryover(flights: DataFrame) -> DataFrame:
     rotation = ["airline_code", "flight_num", DAY]
     leg = ["departure_time", *ROUTE, "departure_delay", "arrival_delay"]
     legs = flights.where(all_present(*rotation, *ROUTE) & is_clock_time("departure_time"))
-    spreads = F.stddev_pop("delay_in") * F.stddev_pop("delay_out")
+    spreads = _spread("delay_in") * _spread("delay_out")
     return (
         in_sequence(legs.select(*rotation, *leg), rotation, leg)
         .where(F.col("next.source_airport") == F.col("destination_airport"))
@@ -73,3 +73,8 @@ def carryover(flights: DataFrame) -> DataFrame:
             F.try_divide(F.covar_pop("delay_in", "delay_out"), spreads).alias("correlation"),
         )
     )
+
+
+def _spread(column: str) -> Column:
+    """The standard deviation; null for a constant, where rounding would leave a trace above 0."""
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))

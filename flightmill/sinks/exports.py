@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from flightmill.functions.dates import flown_between
 from flightmill.schema import DAY, FLIGHT_SCHEMA
 from flightmill.sinks import layout
 from flightmill.sinks.folder import Folder
@@ -35,7 +36,7 @@ class Export(Folder):
 
     def read_days(self, first_day: str, last_day: str) -> DataFrame:
         """The flights of a range of days, both ends included. No other day's file is opened."""
-        return self.read().where(F.col(DAY).between(first_day, last_day))
+        return self.read().where(flown_between(first_day, last_day))
 
     def files_per_day(self) -> DataFrame:
         """Each stored day's ``row_count``, ``file_count`` and ``largest_file_rows``."""

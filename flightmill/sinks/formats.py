@@ -28,7 +28,6 @@ LOSSLESS_CSV = FileFormat(
     {
         **CSV.options,
         "nullValue": r"\N",
-        "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

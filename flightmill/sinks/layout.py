@@ -1,5 +1,7 @@
 """Shuffles that decide how many files each day of an export gets."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,19 +17,25 @@ def file_per_day(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE) -> DataFram
 
     A day above ``max_rows`` is salted over as many tasks as it needs instead. The salt includes
     the input split, so that even a flood of identical rows is spread.
+
+    The days are counted first, from that column alone; cache ``rows`` if they are costly to read.
     """
-    # Safe to broadcast: one number per oversized day, so never more rows than the calendar has.
-    oversized = F.broadcast(
-        rows.groupBy(F.col(DAY).alias("oversized_day"))
-        .agg(F.ceil(F.count("*") / max_rows).alias("tasks"))
-        .where(F.col("tasks") > 1)
-    )
-    salt = F.pmod(F.xxhash64("split", *rows.columns), F.col("tasks"))
+    spark = rows.sparkSession
+    day_number = F.unix_date(DAY)
+    # One number per day, so what is fetched and broadcast never outgrows the calendar.
+    sizes = dict(rows.groupBy(day_number).count().collect())
+    tasks = max(spark.sparkContext.defaultParallelism, 2 * sum(sizes.values()) // max_rows)
+    oversized = [(day, ceil(size / max_rows)) for day, size in sizes.items() if size > max_rows]
+    if not oversized:
+        return rows.repartition(tasks, DAY)
+
+    parts = F.broadcast(spark.createDataFrame(oversized, "oversized_day int, parts long"))
+    salt = F.pmod(F.xxhash64("split", *rows.columns), F.col("parts"))
     return (
         rows.withColumn("split", F.spark_partition_id())
-        .join(oversized, F.col(DAY).eqNullSafe(F.col("oversized_day")), "left")
+        .join(parts, day_number.eqNullSafe(F.col("oversized_day")), "left")
         .select(*rows.columns, salt.alias("salt"))
-        .repartition(DAY, "salt")
+        .repartition(tasks, DAY, "salt")
         .drop("salt")
     )
 

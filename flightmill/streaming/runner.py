@@ -1,14 +1,15 @@
 """Starting streams, and merging their batches into tables exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flightmill import storage
 from flightmill.execution import persisted
+from flightmill.session import overridden
 from flightmill.sinks.folder import Partitions, in_partitions, partitions_of
 from flightmill.sinks.warehouse import Table
 
@@ -29,16 +30,25 @@ class Schedule:
     """Where a stream keeps its progress, and how often it looks for new files.
 
     Without an ``interval``, such as "1 minute", it works off what has arrived and ends. Started
-    again with the same ``checkpoint_dir``, it resumes where it was.
+    again with the same ``checkpoint_dir``, it resumes where it was. That folder and the table
+    belong together: with a new folder, start a new table.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. Spark fixes it at the first
+    start, so choose it for the state that the stream will have in the end.
     """
 
     checkpoint_dir: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream whose sink has been chosen."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _by_default(spark, STATE_SETTINGS):
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream copies the session's settings when it starts.
+        with overridden(spark, settings):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)
 
 
@@ -53,9 +63,10 @@ def maintain(
     """
     [column] = table.partition_by
     table.create_if_absent()
+    stream = storage.absolute(table.spark, schedule.checkpoint_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch {batch_id} of {schedule.checkpoint_dir}"
+        step = f"batch {batch_id} of {stream}"
         # Even a replayed batch is computed in full, since that is what commits the stream's state.
         with persisted(batch):
             partitions = partitions_of(batch, column)
@@ -75,16 +86,3 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     same_keys = [F.col(f"stored.{key}").eqNullSafe(F.col(f"batch.{key}")) for key in keys]
     kept = stored.alias("stored").join(batch.alias("batch"), same_keys, "left_anti")
     return kept.unionByName(batch, allowMissingColumns=True)
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

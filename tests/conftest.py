@@ -1,10 +1,10 @@
 import os
 import uuid
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from flightmill.session import local_session
+from flightmill.session import local_session, overridden
 from flightmill.sinks.warehouse import Warehouse
 from tests import awkward
 
@@ -28,22 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of a block."""
-
-    @contextmanager
-    def changed(values):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(overridden, spark)
 
 
 @pytest.fixture

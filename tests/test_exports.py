@@ -19,7 +19,8 @@ FOLDERS = [
 FLIGHTS = [flight(id=number, flight_date=day) for day in DAYS for number in range(8)]
 
 # Every text of up to three awkward characters.
-TEXTS = [None, *("".join(text) for n in range(4) for text in product('a ,"\\\n\t#é', repeat=n))]
+CHARACTERS = 'a ,"\\\n\r\t\0#é'
+TEXTS = [None, *("".join(text) for n in range(4) for text in product(CHARACTERS, repeat=n))]
 
 
 def file_counts(path) -> dict[str, int]:
@@ -47,7 +48,7 @@ def test_lossless_formats_keep_every_text(spark, tmp_path, file_format):
 def test_plain_csv_loses_only_padding_and_empty_text(spark, tmp_path):
     export = Export(spark, str(tmp_path / "flights"), formats.CSV)
     export.replace(frame(spark, [flight(airline_code=text) for text in TEXTS]))
-    trimmed = [flight(airline_code=(text or "").strip(" \t\n") or None) for text in TEXTS]
+    trimmed = [flight(airline_code=(text or "").strip(" \n\r\t\0") or None) for text in TEXTS]
     assert bag(export.read()) == bag(trimmed)
 
 

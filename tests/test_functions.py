@@ -1,9 +1,10 @@
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightmill.functions import clock
-from flightmill.functions.dates import file_date, landing_date
+from flightmill.functions.dates import file_date, flown_between, landing_date
 from flightmill.functions.rows import row_hash
 from flightmill.functions.text import tidy_code
 from flightmill.schema import LISTING_SCHEMA
@@ -24,6 +25,12 @@ def test_the_first_date_in_a_name_decides_where_it_lands(spark):
     assert {name: tuple(dates) for name, *dates in found.collect()} == expected
 
 
+@pytest.mark.parametrize("days", [("2020-01-02", "2020-01-01"), ("2020-02-30", "2020-03-01")])
+def test_a_range_that_could_match_no_day_is_refused(days):
+    with pytest.raises(ValueError):
+        flown_between(*days)
+
+
 def test_only_clock_times_have_a_minute_of_day(spark):
     expected = {0: 0, 905: 545, 2359: 1439, 60: None, 1275: None, 2400: None, -1: None, 2**62: None}
     flights = frame(spark, [flight(departure_time=time) for time in expected])

@@ -74,6 +74,18 @@ def test_carryover_has_no_correlation_if_a_delay_never_varies(spark):
     assert tuple(delays.carryover(frame(spark, rotation)).first()) == ("AA", 2, 1, 1, None)
 
 
+def test_rounding_over_many_tasks_does_not_make_a_constant_delay_vary(spark, settings):
+    flights = [
+        each | {"airline_code": f"A{constant}", "flight_num": number}
+        for constant in range(1, 30)
+        for number in range(100)
+        for each in (leg("AB", 800, arrival_delay=number), leg("BC", 900, departure_delay=constant))
+    ]
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        found = delays.carryover(frame(spark, flights)).collect()
+    assert {row.correlation for row in found} == {None}
+
+
 def test_restatements_equal_a_full_recount_after_each_day_of_corrections(spark):
     flights, changes = awkward.flights(), awkward.changes()
     in_order = sorted(changes, key=lambda each: (each["changed_at"], each["change_id"]))

@@ -78,7 +78,7 @@ def on_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     Rows that are many enough to fill the cluster are returned as they are, without a shuffle.
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() <= cores else stored
+    return stored.repartition(cores, *keys) if stored.rdd.getNumPartitions() < cores else stored
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:

@@ -37,7 +37,8 @@ def in_sequence(
 def _within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column
 ) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
+    # Spark sorts fastest by its first key alone; a hash of all keys leaves that few ties to break.
+    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
         {"next": F.lead(F.struct(*order)).over(group), "ordinal": F.count_if(counted).over(so_far)}

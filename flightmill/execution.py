@@ -22,7 +22,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def in_place(stored: DataFrame) -> DataFrame:
-    """Checkpointed rows in the partitions that they have, with their number known to the planner.
+    """Stored rows in the partitions that they have, with their number known to the planner.
 
     Large data is unaffected. Data so small that Spark has put it in a single partition is spared
     its shuffles, which otherwise take most of an iterative job's time. Use it only ahead of steps
@@ -58,8 +58,8 @@ class Measured:
     byte_count: int
 
     def join_side(self) -> DataFrame:
-        """The rows, marked for broadcast if they are small; otherwise the join shuffles."""
-        return F.broadcast(self.rows) if self.byte_count <= MAX_BROADCAST_BYTES else self.rows
+        """The rows, marked for a broadcast if they are small and for a shuffle if they are not."""
+        return self.rows.hint("broadcast" if self.byte_count <= MAX_BROADCAST_BYTES else "merge")
 
 
 def measure(rows: DataFrame) -> Measured:

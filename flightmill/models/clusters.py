@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.execution import checkpoint
@@ -42,27 +42,25 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
         used = {cluster for (cluster,) in assigned.select("cluster").distinct().collect()}
         unused = sorted(set(range(clusters)) - used)
     for cluster in unused:
-        assigned = _found_cluster(assigned, cluster)
+        assigned = _fill_cluster(assigned, cluster)
     return _with_distances(assigned).select(
         "source_airport", "departures", "cluster", "centre_distance"
     )
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    def block(column: str, at: int) -> Column:
-        return F.col(column)[at]
-
+    profile, centre = F.col("profile"), F.col("centre")
     centres = assigned.groupBy("cluster").agg(
-        F.array(*(F.avg(block("profile", at)) for at in range(BLOCKS))).alias("centre")
+        F.array(*(F.avg(profile[at]) for at in range(BLOCKS))).alias("centre")
     )
-    squares = sum((block("profile", at) - block("centre", at)) ** 2 for at in range(BLOCKS))
+    squares = sum((profile[at] - centre[at]) ** 2 for at in range(BLOCKS))
     # Safe to broadcast: one row per cluster.
     return assigned.join(F.broadcast(centres), "cluster").withColumn(
         "centre_distance", F.sqrt(squares)
     )
 
 
-def _found_cluster(assigned: DataFrame, cluster: int) -> DataFrame:
+def _fill_cluster(assigned: DataFrame, cluster: int) -> DataFrame:
     """Give an empty cluster the worst-fitting profile whose own cluster can spare it."""
     varied = assigned.groupBy("cluster").agg(F.count_distinct("profile").alias("profiles"))
     worst = (

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint, in_place
+from flightmill import storage
+from flightmill.execution import Measured, checkpoint, in_place, measure
 from flightmill.functions.rows import all_present
 from flightmill.schema import DAY, ROUTE
 
@@ -17,24 +18,14 @@ def components(flights: DataFrame, network: Sequence[str] = ("airline_code", DAY
     only links between different merged airports remain. A hub swallows all its spokes at once and
     a chain shrinks by a fixed share, so there are few passes, each far smaller than the last.
     """
-    usable = flights.where(all_present(*network, *ROUTE))
-    links = _distinct_links(usable, network, *ROUTE)
-    merges = []
-    while True:
-        leaders = _leaders(links, network, seed=len(merges))
-        merges.append(leaders)
-        for end in ("a", "b"):
-            renamed = leaders.withColumnsRenamed({"airport": end, "leader": f"leader_{end}"})
-            links = links.join(renamed, [*network, end])
-        remaining = links.where(F.col("leader_a") != F.col("leader_b"))
-        links = _distinct_links(remaining, network, "leader_a", "leader_b")
-        if links.isEmpty():
-            break
+    spark = flights.sparkSession
+    with storage.staging_folder(spark, storage.shared_root(spark)) as folder:
+        merges = _merge_until_apart(flights.where(all_present(*network, *ROUTE)), network, folder)
 
-    members = merges.pop()
+    members = merges.pop().rows
     for leaders in reversed(merges):
         later = members.withColumnRenamed("leader", "last").withColumnRenamed("airport", "leader")
-        members = leaders.join(later, [*network, "leader"], "left").select(
+        members = leaders.rows.join(later, [*network, "leader"], "left").select(
             *network, "airport", F.coalesce("last", "leader").alias("leader")
         )
     component = Window.partitionBy(*network, "leader")
@@ -46,9 +37,26 @@ def components(flights: DataFrame, network: Sequence[str] = ("airline_code", DAY
     )
 
 
-def _distinct_links(rows: DataFrame, network: Sequence[str], *ends: str) -> DataFrame:
-    undirected = rows.select(*network, F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return in_place(checkpoint(undirected.distinct()))
+def _merge_until_apart(routes: DataFrame, network: Sequence[str], folder: str) -> list[Measured]:
+    """Each pass's ``leader`` per ``airport``, until no two merged airports are linked.
+
+    The links are written as files. A checkpoint would inherit its plan's size estimate, which each
+    pass raises to the third power, until planning takes longer than the work.
+    """
+    merges = []
+    while True:
+        links = routes.select(*network, F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b"))
+        path = f"{folder}/links-{len(merges)}"
+        links.distinct().write.parquet(path)
+        links = in_place(routes.sparkSession.read.schema(links.schema).parquet(path))
+        if merges and links.isEmpty():
+            return merges
+        leaders = measure(_leaders(links, network, seed=len(merges)))
+        merges.append(leaders)
+        for end, merged_end in zip(("a", "b"), ROUTE):
+            renamed = leaders.join_side().withColumnsRenamed({"airport": end, "leader": merged_end})
+            links = links.join(renamed, [*network, end])
+        routes = links.where(F.col(ROUTE[0]) != F.col(ROUTE[1]))
 
 
 def _leaders(links: DataFrame, network: Sequence[str], seed: int) -> DataFrame:

@@ -34,6 +34,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.buffer.pageSize": "2m",
+        # Both cost time in every plan, and serve only shared servers and notebooks.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Listing a local folder is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -72,6 +73,8 @@ STREAM_OPTIONS = ("--checkpoint", "--interval", "--state-partitions")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     options = parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("flightmill").setLevel(logging.INFO)
     settings = dict(options.conf)
     spark = local_session(options.local, settings) if options.local else cluster_session(settings)
     try:
@@ -136,8 +139,9 @@ def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Show some shifted flights and the start of both daily counts."""
+    """Show the schema, some shifted flights and the start of both daily counts."""
     flights = _flights(spark, options)
+    flights.printSchema()
     counts.preview_flights(flights).show()
     return counts.preview_counts(flights)
 

@@ -52,7 +52,7 @@ def land_and_load(
     Returns the ``record_count`` that each landing date gave each published day.
     """
     for kept in (source, landing_dir):
-        storage.require_outside(spark, kept, *destination.paths)
+        storage.require_outside(spark, kept, *destination.folders)
     land_files(spark, source, landing_dir, landing_days)
     landed = deliveries.read_flights(spark, landing_dir, LANDED_FLIGHT_SCHEMA)
     flights = shift_dates(landed, flight_days)

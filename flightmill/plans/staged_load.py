@@ -35,9 +35,10 @@ def load_warehouse(
         for spec in PUBLISHED_TABLES
     }
     tables = {spec.name: warehouse.table(spec) for spec in PUBLISHED_TABLES}
-    for name, table in tables.items():
-        storage.require_outside(spark, source, staged[name].path, table.path)
-        storage.require_outside(spark, staged[name].path, table.path)
+    table_folders = [table.path for table in tables.values() if isinstance(table, Folder)]
+    for folder in staged.values():
+        storage.require_outside(spark, source, folder.path, *table_folders)
+        storage.require_outside(spark, folder.path, *table_folders)
 
     staged[FLIGHTS.name].replace(shift_dates(read_flights(spark, source), days))
     flights = staged[FLIGHTS.name].read()

@@ -1,6 +1,8 @@
 """A folder of data files with a declared schema, and the ways in which jobs change it."""
 
+import logging
 import posixpath
+import time
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from flightmill import storage
 from flightmill.sinks.formats import PARQUET, FileFormat
 
+log = logging.getLogger(__name__)
+
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -122,6 +126,7 @@ class Folder:
         change = self._journal.last()
         if "staged" in change:
             self._apply(change)
+            log.warning("finished a stopped rewrite; %s is no longer needed", change["staged"])
         return change.get("step")
 
     def refresh(self) -> None:
@@ -157,8 +162,10 @@ class Folder:
         self.refresh()
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        start = time.monotonic()
         # The scope is given per write, so that no session setting can leave a stale day behind.
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
+        log.info("wrote %s in %.1f s", self.path, time.monotonic() - start)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)

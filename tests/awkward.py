@@ -33,6 +33,7 @@ FILE_NAMES = [
     *("2020-01-31T10:00;a.json", "a+b%20[x]{y}*?\\é=#.json", "2020-02-30_2020-02-01.json"),
     *("٢٠٢٠-٠١-٠١.json", "12020-02-025.json", "2020-02-09.JSON", "2020-02-09.json.tmp"),
 ]
+# Spoiled lines made up for the tests.
 ODD_LINES = [
     *("", "  ", "\t", "null", "7", '"text"', "[]", "{}", "[1, 2]", "] x", "no JSON", '{"id": 5,'),
     *('[{"id": 1}, {"id": 2}', '[{"id": 3, "airtime": "9"}, {"id": 3, "distance": 1.0}]'),

@@ -20,6 +20,9 @@ from flightmill.sources.dataset import SCHEMAS
 
 NULL_FLIGHT = dict.fromkeys(FLIGHT_COLUMNS)
 
+# A cut-off line, made up for the tests.
+BROKEN = '{"id": 1, "flight_'
+
 
 def flight(**fields) -> dict:
     """An ordinary flight record with some fields replaced; the date may be given as text."""

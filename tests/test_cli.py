@@ -6,12 +6,12 @@ import pytest
 
 from flightmill import cli
 from flightmill.schema import CHANGE_SCHEMA, LISTING_SCHEMA
-from tests.support import change, data_files, deliver, flight, frame
+from tests.support import BROKEN, change, data_files, deliver, flight, frame
 
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
-    deliver(tmp_path / "inbox" / "2020-01-01.json", [flight(id=1), flight(id=1), "{"])
+    deliver(tmp_path / "inbox" / "2020-01-01.json", [flight(id=1), flight(id=1), BROKEN])
     deliver(tmp_path / "inbox" / "2020-01-02.json", [flight(id=2, flight_date="2020-01-02")])
     places = {
         "home": tmp_path,

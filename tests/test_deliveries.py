@@ -7,7 +7,7 @@ from flightmill.schema import FLIGHT_COLUMNS
 from flightmill.sources import deliveries
 from tests.support import NULL_FLIGHT, bag, deliver, flight
 
-# Lines spoiled on purpose for the test, and the non-null fields of the records that each gives.
+# Spoiled lines made up for the test, and the non-null fields of the records that each gives.
 DIRTY_LINES = {
     '{"id": 1}': [{"id": 1}],
     '{"id": 2, "flight_num": "7"}': [{"id": 2}],
@@ -49,6 +49,7 @@ def test_dirty_lines_give_whatever_can_be_read(spark, tmp_path, read):
 
 @pytest.mark.parametrize("read", [from_files, from_raw_lines])
 def test_a_line_cut_off_anywhere_gives_one_null_record(spark, tmp_path, read):
+    # Records made up for the test, cut off at every length.
     whole = [json.dumps(value, default=str) for value in (flight(), [flight(), flight(id="x")])]
     cut = [line[:length] for line in whole for length in range(1, len(line))]
     deliver(tmp_path / "cut.json", cut)

@@ -96,7 +96,8 @@ def test_a_range_of_days_opens_no_other_file(spark, tmp_path):
     export.replace(frame(spark, FLIGHTS))
     for folder in FOLDERS[1:]:
         [other_file] = tmp_path.glob(f"flights/{folder}/part-*")
-        other_file.write_text("spoiled for the test, so that opening it fails")
+        # Content made up for the test, so that opening the file would fail.
+        other_file.write_text("not Parquet")
     assert bag(export.read_days("2019-12-01", "2020-01-01")) == bag(FLIGHTS[:8])
 
 

@@ -13,6 +13,7 @@ from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS
 from flightmill.storage import Logbook
 from tests import awkward
 from tests.support import (
+    BROKEN,
     NULL_FLIGHT,
     Stopped,
     bag,
@@ -35,7 +36,7 @@ def loaded(warehouse) -> list[tuple]:
 
 
 def test_loading_the_flights_table_shifts_the_dates(warehouse, tmp_path):
-    deliver(tmp_path / "inbox" / "a.json", [on_day(1), on_day(1), "{"])
+    deliver(tmp_path / "inbox" / "a.json", [on_day(1), on_day(1), BROKEN])
     table = loads.load_flights(str(tmp_path / "inbox"), warehouse, days=3)
     assert bag(table.read()) == bag([on_day(4), on_day(4), NULL_FLIGHT])
 
@@ -70,7 +71,7 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, warehouse, tmp_path):
     table = warehouse.table(FLIGHTS)
     table.replace(frame(spark, [*(on_day(day) for day in (1, 2, 3, 5)), NULL_FLIGHT]))
     before = data_files(table.path)
-    deliver(tmp_path / "inbox" / "a.json", [*(on_day(day, id=2) for day in (1, 2, 2, 4)), "{"])
+    deliver(tmp_path / "inbox" / "a.json", [*(on_day(day, id=2) for day in (1, 2, 2, 4)), BROKEN])
     for _ in range(2):
         loads.backfill_days(str(tmp_path / "inbox"), warehouse, "2020-01-02", "2020-01-04", days=0)
         reloaded = [on_day(day, id=2) for day in (2, 2, 4)]

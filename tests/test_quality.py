@@ -16,7 +16,7 @@ def numbered(spark, texts):
 
 
 def test_bad_lines_are_set_aside_and_the_rest_is_loaded(spark, tmp_path):
-    # Lines spoiled on purpose for the test.
+    # Spoiled lines made up for the test.
     bad = {
         '{"id": 1': ("broken", None),
         "[{}, null]": ("broken", None),
@@ -47,6 +47,7 @@ def test_drift_goes_by_how_a_value_was_written(spark):
         '{"nested": 1}': "object",
     }
     objects = [f'{{"{number}": {value}}}' for number, value in enumerate(kinds)]
+    # Spoiled lines made up for the test.
     not_one_object = ['{"a": 1} x', '{"a": 1},{"end": 0}', '[{"a": 1}]', "{'a': 1}", '{"a": "b']
     found = lines.schema_drift(numbered(spark, objects + not_one_object)).collect()
     assert {row.json_key: row.value_kind for row in found} == {
@@ -79,7 +80,7 @@ def test_reconciliation_pairs_repeated_rows_one_to_one(spark):
 
 
 def test_only_values_beyond_doubt_are_salvaged(spark):
-    # Lines spoiled on purpose for the test.
+    # Spoiled lines made up for the test.
     texts = [
         '[{"id": 1}, {"id": "2", "airtime": 70.0, "distance": 1.5, "flight_date": "02/01/2020"}]',
         '{"id": 3, "ID": 4, "airline_code": null, "Airline_Code": " a"}',

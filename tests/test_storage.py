@@ -34,6 +34,7 @@ def test_a_logbook_returns_its_records_newest_first(spark, tmp_path):
     for number in range(18):
         storage.Logbook(spark, str(tmp_path)).append({"number": number, "note": "é"})
         assert storage.Logbook(spark, str(tmp_path)).last() == {"number": number, "note": "é"}
+    # Half a record, made up for the test.
     (tmp_path / "draft-left-by-a-stop").write_text('{"numb')
     numbers = [record["number"] for record in storage.Logbook(spark, str(tmp_path)).newest_first()]
     assert numbers == list(reversed(range(18)))

@@ -14,6 +14,7 @@ from flightmill.streaming import counts, delays, feeds, ingest
 from flightmill.streaming.runner import STATE_SETTINGS, Schedule
 from tests import awkward
 from tests.support import (
+    BROKEN,
     NULL_FLIGHT,
     arrow_table,
     bag,
@@ -69,7 +70,7 @@ def test_every_delivered_record_is_ingested_once(spark, warehouse, tmp_path):
         ingest.ingest_flights(flights, warehouse, schedule).awaitTermination()
 
     table = warehouse.table(FLIGHTS)
-    deliver(tmp_path / "inbox" / "a.json", [flight(id=1), flight(id=1), "{"])
+    deliver(tmp_path / "inbox" / "a.json", [flight(id=1), flight(id=1), BROKEN])
     deliver(tmp_path / "inbox" / "b[1].json", [flight(id=2, flight_date="2020-01-02")])
     catch_up()
     assert table.read().count() == 4

@@ -8,6 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmill import storage
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, LANDING_SHIFT_DAYS
 from flightmill.operators import counts
 from flightmill.operators.shift import shift_dates
@@ -219,6 +220,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _check_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Set aside broken and mistyped lines, with their file and line number."""
+    storage.require_outside(spark, options.source, options.quarantine, options.accepted)
     lines = deliveries.read_numbered_lines(spark, options.source)
     return quarantine_bad_lines(lines, options.quarantine, options.accepted)
 

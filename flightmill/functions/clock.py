@@ -48,13 +48,3 @@ def departure_moment() -> Column:
     """The timetable departure as a timestamp without a zone."""
     since_midnight = F.make_dt_interval(mins=minute_of_day("departure_time"))
     return F.col("flight_date").cast("timestamp_ntz") + since_midnight
-
-
-def clock_time_sql(time: str) -> str:
-    """:func:`is_clock_time` for DuckDB."""
-    return f"({time} BETWEEN 0 AND 2359 AND {time} % 100 < 60)"
-
-
-def minute_of_day_sql(time: str) -> str:
-    """:func:`minute_of_day` for DuckDB, given a clock time."""
-    return f"({time} // 100 * 60 + {time} % 100)"

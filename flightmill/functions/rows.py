@@ -1,16 +1,16 @@
-"""Expressions over several columns of one row."""
+"""Expressions over several columns at once."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def all_present(*columns: str) -> Column:
+def all_present(*columns: Column | str) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
+    return reduce(operator.and_, map(F.isnotnull, columns))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -27,3 +27,11 @@ def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
     """
     parts = (part for column in columns for part in (F.isnull(column), F.col(column)))
     return F.xxhash64(F.lit(seed), *parts)
+
+
+def window_over(keys: Sequence[str]) -> WindowSpec:
+    """``Window.partitionBy`` for many small groups with several keys.
+
+    Spark sorts fastest by its first key alone; a hash of all keys leaves that few ties to break.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)

@@ -25,7 +25,8 @@ def forecast_volumes(flights: DataFrame, cutoff: str, horizon: int = 14) -> Data
     """
     first_day = F.lit(cutoff).cast("date")
     daily = _daily_counts(flights, first_day, horizon)
-    history = daily.where(F.col("day") < 0)
+    history = checkpoint(_without_spikes(daily.where(F.col("day") < 0)))
+    is_recent = F.col("day").between(-RECENT_DAYS, -1) & (F.col("count") > 0)
     factors = _weekday_factors(history)
     trends = _trends(history.join(factors, ["airline_code", "weekday"]))
 
@@ -35,8 +36,9 @@ def forecast_volumes(flights: DataFrame, cutoff: str, horizon: int = 14) -> Data
     median = F.greatest(F.floor(mean + 1 / 3), F.lit(0)).cast("double")
     return (
         daily.where(F.col("day") >= 0)
+        .join(daily.where(is_recent), "airline_code", "left_semi")
         .join(factors, ["airline_code", "weekday"])
-        .join(trends.where(F.col("level") > 0), "airline_code")
+        .join(trends, "airline_code")
         .select(
             "airline_code",
             F.date_add(first_day, "day").alias(DAY),
@@ -65,6 +67,17 @@ def _daily_counts(flights: DataFrame, first_day: Column, horizon: int) -> DataFr
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Hold each count near the median of its weekday in the surrounding weeks.
+
+    A closure, or a backlog stamped with one date, then bends neither the pattern nor the trend.
+    """
+    weeks = Window.partitionBy("airline_code", "weekday").orderBy("day").rowsBetween(-2, 2)
+    usual = F.percentile("count", 0.5).over(weeks)
+    leeway = usual / 4 + 3 * F.sqrt(usual + 1)
+    return history.withColumn("count", F.greatest(usual - leeway, F.least("count", usual + leeway)))
+
+
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each airline's weekday pattern, drawn towards that of all airlines if it has few flights."""
     everything = history.agg(F.sum("count")).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmill.execution import checkpoint
+from flightmill.functions.rows import window_over
 from flightmill.operators.frequent import MIN_HOT_ROWS, hot_key_test
 
 
@@ -37,8 +38,7 @@ def in_sequence(
 def _within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column
 ) -> DataFrame:
-    # Spark sorts fastest by its first key alone; a hash of all keys leaves that few ties to break.
-    group = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    group = window_over(keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns(
         {"next": F.lead(F.struct(*order)).over(group), "ordinal": F.count_if(counted).over(so_far)}

@@ -10,7 +10,7 @@ from flightmill.execution import persisted, run_together
 from flightmill.functions.rows import names_where
 from flightmill.schema import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightmill.sinks.folder import Folder
-from flightmill.sources.deliveries import JSON_OPTIONS, line_records, opens_with
+from flightmill.sources.deliveries import JSON_OPTIONS, line_objects, opens_with, with_records
 
 BAD_LINE_SCHEMA = (
     StructType()
@@ -25,8 +25,8 @@ BAD_LINE_SCHEMA = (
 _TYPED_COLUMNS = sorted(set(FLIGHT_COLUMNS) - set(CODE_COLUMNS))
 _AS_SENT_SCHEMA = StructType([StructField(name, StringType()) for name in _TYPED_COLUMNS])
 
-# Possessive, so that a string of any length is matched without recursion.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# Matches a string of any length, even a cut-off one, without recursion or backtracking.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _KIND_BY_START = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
@@ -35,24 +35,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     A line is 'broken' unless it is blank, an object or an array of objects. It is 'mistyped' if a
     field was sent with a value but the load's own parser makes it null. Only lines in which a
-    field came out null are parsed a second time, to see what was sent.
+    field came out null are parsed again, to see what was sent.
     """
     records, sent = F.col("records"), F.col("sent")
-    has_null = F.exists(
-        records, lambda record: F.greatest(*(record[name].isNull() for name in _TYPED_COLUMNS))
-    )
-    is_broken = records.isNull() | F.exists(records, F.isnull)
     mistyped = names_where(
         {name: _values(sent[name]) > _values(records[name]) for name in _TYPED_COLUMNS}
     )
-    bad_fields = F.when(sent.isNotNull() & ~is_broken, F.array_join(mistyped, ","))
-    reason = F.when(is_broken, "broken").when(F.col("bad_fields") != "", "mistyped")
+    as_sent = line_objects(F.col("raw_line"), _AS_SENT_SCHEMA)
+    reason = F.when(records.isNull(), "broken").when(F.col("bad_fields") != "", "mistyped")
     return (
-        lines.withColumn("records", line_records(F.col("raw_line")))
-        .withColumn("sent", F.when(has_null, line_records(F.col("raw_line"), _AS_SENT_SCHEMA)))
-        .withColumn("bad_fields", bad_fields)
+        with_records(lines)
+        .withColumn("sent", F.when(F.col("has_null") & records.isNotNull(), as_sent))
+        .withColumn("bad_fields", F.when(sent.isNotNull(), F.array_join(mistyped, ",")))
         .withColumns({"reason": reason, "bad_fields": F.nullif("bad_fields", F.lit(""))})
-        .drop("sent")
+        .drop("sent", "has_null")
     )
 
 
@@ -83,7 +79,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     Read as a map of text, "12" and 12 would look alike. So an "s" is put at the start of every
     string first, and one parse then gives each value's kind by its first character.
     """
-    marked = F.regexp_replace("raw_line", _JSON_STRING, '"s$1"')
+    marked = F.regexp_replace("raw_line", _JSON_STRING, '"s$1')
     # No marked line has the key "end", so it comes second only if one whole object came before it.
     objects = F.from_json(
         F.concat(F.lit("["), marked, F.lit(',{"end":0}]')),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmill import storage
 from flightmill.execution import on_all_cores
-from flightmill.functions.clock import clock_time_sql
 from flightmill.operators.queries import SHIFTED_FLIGHTS_SQL, shifted_flights
 from flightmill.quality import files, lines, reconciliation, records, repairs, rules
+from flightmill.reports.queries import clock_time_sql
 from flightmill.schema import CODE_COLUMNS, DAY, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightmill.sinks.queries import TRIMMED_FLIGHTS_SQL
 from flightmill.sources import dataset

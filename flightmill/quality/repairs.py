@@ -9,7 +9,7 @@ from flightmill.functions.clock import is_clock_time
 from flightmill.functions.rows import names_where
 from flightmill.quality.records import unknown_codes
 from flightmill.schema import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from flightmill.sources.deliveries import line_records
+from flightmill.sources.deliveries import line_objects, with_records
 
 
 def salvage_records(lines: DataFrame) -> DataFrame:
@@ -17,12 +17,9 @@ def salvage_records(lines: DataFrame) -> DataFrame:
 
     Recovered are keys in the wrong case, whole numbers that are quoted or end in ".0", and dates
     written as DD/MM/YYYY. ``salvaged_fields`` names them. Only lines in which the load leaves a
-    field null are parsed a second time.
+    field null are parsed again.
     """
-    has_null = F.exists(
-        "loaded", lambda record: F.greatest(*(record[name].isNull() for name in FLIGHT_COLUMNS))
-    )
-    as_sent = line_records(F.col("raw_line"), MapType(StringType(), StringType()))
+    as_sent = line_objects(F.col("raw_line"), MapType(StringType(), StringType()))
     restored = [
         F.coalesce(F.col("loaded")[field.name], _recover(field)).alias(field.name)
         for field in FLIGHT_SCHEMA
@@ -31,8 +28,8 @@ def salvage_records(lines: DataFrame) -> DataFrame:
         {name: F.isnull(f"loaded.{name}") & F.isnotnull(name) for name in FLIGHT_COLUMNS}
     )
     return (
-        lines.withColumn("loaded", line_records(F.col("raw_line")))
-        .withColumn("sent", F.when(has_null, as_sent))
+        with_records(lines)
+        .withColumns({"loaded": F.col("records"), "sent": F.when(F.col("has_null"), as_sent)})
         .select("file_name", "line_no", F.inline(F.arrays_zip("loaded", "sent")))
         # As a generator's output the fields are computed once, not again inside the filter below.
         .select("file_name", "line_no", "loaded", F.inline(F.array(F.struct(*restored))))

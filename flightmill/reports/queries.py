@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.functions.clock import clock_time_sql, minute_of_day_sql
 from flightmill.operators.queries import (
     AIRLINE_DAILY_COUNTS_SQL,
     ROUTE_DAILY_COUNTS_SQL,
@@ -14,6 +13,16 @@ from flightmill.reports import delays, restatements, timetable, traffic
 from flightmill.sources import dataset
 
 
+def clock_time_sql(time: str) -> str:
+    """The SQL condition that a column holds a clock time."""
+    return f"({time} BETWEEN 0 AND 2359 AND {time} % 100 < 60)"
+
+
+def minute_of_day_sql(time: str) -> str:
+    """The SQL for a clock time's minutes since midnight."""
+    return f"({time} // 100 * 60 + {time} % 100)"
+
+
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily airline counts, rolled up to months, airlines and a grand total."""
     return traffic.rollup(shifted_flights(spark, data_dir))

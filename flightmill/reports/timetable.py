@@ -10,14 +10,14 @@ from flightmill.functions.clock import (
     landing_minute,
     minute_of_day,
 )
-from flightmill.functions.rows import all_present
+from flightmill.functions.rows import all_present, window_over
 from flightmill.schema import CODE_COLUMNS, DAY
 
 
 def peak_hours(flights: DataFrame, span_minutes: int = 60) -> DataFrame:
     """For each airport and day, the earliest span with the most departures."""
     airport_day = ["source_airport", DAY]
-    span = Window.partitionBy(*airport_day).orderBy("minute").rangeBetween(0, span_minutes - 1)
+    span = window_over(airport_day).orderBy("minute").rangeBetween(0, span_minutes - 1)
     fullest_then_earliest = F.col("in_span") * MINUTES_PER_DAY - F.col("minute")
     return (
         flights.where(all_present(*airport_day) & is_clock_time("departure_time"))
@@ -37,37 +37,49 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 18
     """The same-airline connections that each airport offers, by the day on which they land.
 
     An arrival connects to the departures ``min_wait`` to ``max_wait`` minutes later, except those
-    back to where it came from. Both numbers are differences of running totals over the airport's
-    board, so no pair of flights is ever formed. A board has one row per minute and other airport,
-    however many flights there are.
+    back to where it came from. Both numbers are differences of running totals, so no pair of
+    flights is ever formed, and no window holds more than one row per minute, even at a hub.
     """
     if not 0 <= min_wait <= max_wait <= MINUTES_PER_DAY:
         raise ValueError("the waits must be in order and lie between 0 minutes and a day")
     board = ["airport", "airline_code", "arrival_date"]
-
-    def departures_in_reach(*keys: str) -> Column:
-        return _departures_up_to(max_wait, keys) - _departures_up_to(min_wait - 1, keys)
-
-    return (
+    by_other_airport = (
         _movements(flights, max_wait)
         .groupBy(*board, "minute", "other")
         .agg(F.count_if("lands").alias("arrivals"), F.count_if(~F.col("lands")).alias("departures"))
-        .withColumn("onward", departures_in_reach(*board))
-        .withColumn("onward", F.col("onward") - departures_in_reach(*board, "other"))
-        .where((F.col("arrivals") > 0) & (F.col("onward") > 0))
+        .withColumn("back", _departures_in_reach([*board, "other"], min_wait, max_wait))
+    )
+    by_minute = by_other_airport.groupBy(*board, "minute").agg(
+        F.sum("arrivals").alias("arrivals"),
+        F.sum("departures").alias("departures"),
+        F.sum(F.col("arrivals") * F.col("back")).alias("returns"),
+        F.max("back").alias("most_back"),
+        F.max_by("arrivals", "back").alias("arrivals_with_most_back"),
+    )
+    # Arrivals are stranded if all departures in reach lead back, which only one origin's can be.
+    is_stranded = F.col("most_back") == F.col("in_reach")
+    stranded = F.when(is_stranded, F.col("arrivals_with_most_back")).otherwise(0)
+    return (
+        by_minute.withColumn("in_reach", _departures_in_reach(board, min_wait, max_wait))
+        .where(F.col("in_reach") > 0)
         .groupBy(*board)
         .agg(
-            F.sum(F.col("arrivals") * F.col("onward")).alias("connections"),
-            F.sum("arrivals").alias("connected_arrivals"),
+            F.sum(F.col("arrivals") * F.col("in_reach") - F.col("returns")).alias("connections"),
+            F.sum(F.col("arrivals") - stranded).alias("connected_arrivals"),
         )
+        .where(F.col("connections") > 0)
     )
 
 
-def _departures_up_to(wait: int, keys: tuple[str, ...]) -> Column:
-    """The running total of departures, taken ``wait`` minutes after each row."""
-    timeline = Window.partitionBy(*keys).orderBy("minute")
-    so_far = F.sum("departures").over(timeline.rangeBetween(Window.unboundedPreceding, wait))
-    return F.coalesce(so_far, F.lit(0))
+def _departures_in_reach(keys: list[str], min_wait: int, max_wait: int) -> Column:
+    """The departures of each row's group that leave between the two waits after it."""
+    timeline = window_over(keys).orderBy("minute")
+
+    def up_to(wait: int) -> Column:
+        so_far = F.sum("departures").over(timeline.rangeBetween(Window.unboundedPreceding, wait))
+        return F.coalesce(so_far, F.lit(0))
+
+    return up_to(max_wait) - up_to(min_wait - 1)
 
 
 def _movements(flights: DataFrame, max_wait: int) -> DataFrame:

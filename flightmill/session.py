@@ -12,9 +12,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint every pass; let Spark drop the passes that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A filter pushed into the JSON parser judges a cut-off line by the fields before the cut,
-    # although the line is read as all nulls, so "IS NULL" would miss it.
-    "spark.sql.json.filterPushdown.enabled": "false",
 }
 
 

@@ -10,11 +10,13 @@ while the others stay, and unknown keys are ignored.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from flightmill.schema import FLIGHT_SCHEMA
+from flightmill.functions.rows import all_present
+from flightmill.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 
 JSON_OPTIONS = {
     # Otherwise a date such as "20200105" is taken for a number of days since 1970.
@@ -31,8 +33,33 @@ _JSON_SPACE = r"[ \t\r\n]*"
 def read_flights(
     spark: SparkSession, source: str | Sequence[str], schema: StructType = FLIGHT_SCHEMA
 ) -> DataFrame:
-    """The records in the delivered files."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS).json(source)
+    """The records in the delivered files. ``schema`` may add columns from the folders' names."""
+    return load_records(spark.read, source, schema)
+
+
+def load_records(
+    reader: DataFrameReader | DataStreamReader,
+    source: str | Sequence[str],
+    schema: StructType = FLIGHT_SCHEMA,
+) -> DataFrame:
+    """:func:`read_flights` through a given reader, for batches and streams alike.
+
+    The few lines in which Spark found a fault are checked again, so that no value comes from a
+    broken one. Such a line's array can, rarely, give a null record per element instead of one.
+    """
+    faulty_line = F.col("faulty_line")
+    records = reader.load(
+        source,
+        "json",
+        StructType([*schema, StructField("faulty_line", StringType())]),
+        columnNameOfCorruptRecord="faulty_line",
+        **JSON_OPTIONS,
+    )
+    return (
+        records.withColumn("is_whole", faulty_line.isNull() | _is_whole(faulty_line))
+        .withColumns({name: F.when(F.col("is_whole"), F.col(name)) for name in FLIGHT_COLUMNS})
+        .select(*schema.names)
+    )
 
 
 def read_flights_with_origin(spark: SparkSession, source: str) -> DataFrame:
@@ -91,8 +118,8 @@ def opens_with(line: Column, bracket: str) -> Column:
     return line.rlike(rf"\A{_JSON_SPACE}\{bracket}")
 
 
-def line_records(line: Column, schema: StructType | MapType = FLIGHT_SCHEMA) -> Column:
-    """The array of records in one raw line: empty for a blank line, null for a broken one."""
+def line_objects(line: Column, schema: StructType | MapType) -> Column:
+    """The array of objects in one raw line: empty for a blank line, null if parsing fails."""
     as_array = (
         F.when(opens_with(line, "{"), F.concat(F.lit("["), line, F.lit("]")))
         .when(opens_with(line, "["), line)
@@ -101,11 +128,31 @@ def line_records(line: Column, schema: StructType | MapType = FLIGHT_SCHEMA) ->
     return F.from_json(as_array, ArrayType(schema), JSON_OPTIONS)
 
 
+def with_records(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
+    """Add each line's ``records``, null if it is broken, and whether any field ``has_null``."""
+    line, records = F.col("raw_line"), F.col("records")
+    has_null = F.exists(records, lambda record: ~all_present(*map(record.getField, schema.names)))
+    return (
+        lines.withColumn("records", line_objects(line, schema))
+        .withColumn("has_null", has_null)
+        .withColumn("records", F.when(~F.col("has_null") | _is_whole(line), records))
+    )
+
+
 def parse_lines(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
     """Replace ``raw_line`` by its records, as :func:`read_flights` reads them from a file."""
     one_null_record = F.array(F.lit(None).cast(schema))
-    records = F.coalesce(line_records(F.col("raw_line"), schema), one_null_record)
-    return lines.select("*", F.inline(records)).drop("raw_line")
+    records = F.inline(F.coalesce("records", one_null_record))
+    return with_records(lines, schema).select(*lines.columns, records).drop("raw_line")
+
+
+def _is_whole(line: Column) -> Column:
+    """True unless the line is broken.
+
+    Spark takes a syntax error inside a declared field for a bad value, makes it null and reads on.
+    Parsing without any declared field lets no error pass.
+    """
+    return F.forall(line_objects(line, StructType()), F.isnotnull)
 
 
 def _read_text(spark: SparkSession, source: str) -> DataFrame:

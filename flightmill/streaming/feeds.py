@@ -6,31 +6,30 @@ so that a backlog is worked off in steps; no file is skipped.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from flightmill.schema import CHANGE_SCHEMA, FLIGHT_SCHEMA
-from flightmill.sources.deliveries import JSON_OPTIONS
+from flightmill.sources.deliveries import load_records
 
 FILES_PER_BATCH = 1000
 
 
 def delivery_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Flight records from arriving JSON Lines files, parsed as the batch job parses them."""
-    return _reader(spark, FLIGHT_SCHEMA, max_files).options(**JSON_OPTIONS).json(source)
+    return load_records(_reader(spark, max_files), source)
 
 
 def record_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Flight records from arriving Parquet files."""
-    return _reader(spark, FLIGHT_SCHEMA, max_files).parquet(source)
+    return _reader(spark, max_files).schema(FLIGHT_SCHEMA).parquet(source)
 
 
 def change_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Corrections from arriving Parquet files."""
-    return _reader(spark, CHANGE_SCHEMA, max_files).parquet(source)
+    return _reader(spark, max_files).schema(CHANGE_SCHEMA).parquet(source)
 
 
-def _reader(spark: SparkSession, schema: StructType, max_files: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).options(
+def _reader(spark: SparkSession, max_files: int) -> DataStreamReader:
+    return spark.readStream.options(
         maxFilesPerTrigger=max_files,
         # By default Spark ignores a file that was modified a week before the newest it has seen.
         maxFileAge="36500d",

@@ -87,6 +87,13 @@ def test_the_forecast_follows_trends_stays_positive_and_ignores_later_days(spark
     assert forecasts[0]["down", CUTOFF + timedelta(13)] == 0
 
 
+def test_one_flooded_day_does_not_bend_the_forecast(spark):
+    days = [*range(-56, 0)] * 20 + [-10] * 2000
+    flights = frame(spark, [flight(flight_date=CUTOFF + timedelta(day)) for day in days])
+    found = [row.forecast for row in forecast_volumes(flights, str(CUTOFF)).collect()]
+    assert found == pytest.approx([20] * 14, abs=3)
+
+
 def test_every_airport_is_nearest_to_its_own_centre(spark, medium_dir):
     flights, airports = dataset.flights(spark, medium_dir), dataset.airports(spark, medium_dir)
     listed = {row.airport_code for row in airports.collect()}

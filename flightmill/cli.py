@@ -124,7 +124,10 @@ def parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "--source", *TABLE_OPTIONS, *STREAM_OPTIONS)
     stream.add_argument("job", choices=STREAMS)
     query = add("query", _query, "--data", "--output")
-    query.add_argument("name", choices=dataset_queries(), metavar="NAME", help="%(choices)s")
+    queries = dataset_queries()
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:28}{function.__doc__}" for name, function in queries.items())
     return top
 
 

@@ -8,13 +8,13 @@ from flightmill import storage
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, LANDING_SHIFT_DAYS, landing_date
 from flightmill.operators.shift import shift_dates
 from flightmill.plans.etl import Destination, publish
-from flightmill.schema import DAY, FLIGHT_COLUMNS, flight_fields
+from flightmill.schema import DAY, flight_fields
 from flightmill.sinks.folder import Folder
 from flightmill.sinks.formats import TEXT
 from flightmill.sources import deliveries
+from flightmill.sources.parsing import parse_lines
 
 LANDED_LINE_SCHEMA = StructType().add("landing_date", "string").add("raw_line", "string")
-LANDED_FLIGHT_SCHEMA = flight_fields(*FLIGHT_COLUMNS).add("landing_date", "string")
 
 
 def land_files(
@@ -27,13 +27,13 @@ def land_files(
     """
     storage.require_outside(spark, source, landing_dir)
     area = Folder(spark, landing_dir, LANDED_LINE_SCHEMA, ["landing_date"], TEXT)
-    lines = deliveries.read_lines(spark, source)
+    lines = deliveries.read_lines(spark, source, **TEXT.options)
     area.replace(lines.withColumn("landing_date", landing_date("file_name", days)), arranged=True)
 
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every ``raw_line`` in the landing area, with its ``landing_date``."""
-    lines = spark.read.format(TEXT.name).options(**TEXT.options).load(landing_dir)
+    lines = spark.read.text(landing_dir)
     # An empty area has no subfolder from which Spark could learn of the column.
     landed_on = F.col("landing_date") if "landing_date" in lines.columns else F.lit(None)
     return lines.select(landed_on.cast("string"), "value").toDF(*LANDED_LINE_SCHEMA.names)
@@ -54,7 +54,7 @@ def land_and_load(
     for kept in (source, landing_dir):
         storage.require_outside(spark, kept, *destination.folders)
     land_files(spark, source, landing_dir, landing_days)
-    landed = deliveries.read_flights(spark, landing_dir, LANDED_FLIGHT_SCHEMA)
-    flights = shift_dates(landed, flight_days)
-    publish(flights.drop("landing_date"), destination)
-    return flights.groupBy("landing_date", DAY).count().withColumnRenamed("count", "record_count")
+    landed = landed_lines(spark, landing_dir)
+    publish(shift_dates(parse_lines(landed.select("raw_line")), flight_days), destination)
+    dates = shift_dates(parse_lines(landed, flight_fields(DAY)), flight_days)
+    return dates.groupBy("landing_date", DAY).agg(F.count("*").alias("record_count"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from flightmill.functions.dates import file_date
 from flightmill.schema import DAY, flight_fields
-from flightmill.sources.deliveries import parse_lines
 from flightmill.sources.listing import dated_files
+from flightmill.sources.parsing import parse_lines
 
 # A line's SHA-256 digest is cut into this many numbers of 15 hexadecimal digits.
 _DIGEST_PARTS = 4

@@ -10,7 +10,7 @@ from flightmill.execution import persisted, run_together
 from flightmill.functions.rows import names_where
 from flightmill.schema import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightmill.sinks.folder import Folder
-from flightmill.sources.deliveries import JSON_OPTIONS, line_objects, opens_with, with_records
+from flightmill.sources.parsing import JSON_OPTIONS, line_objects, opens_with, with_records
 
 BAD_LINE_SCHEMA = (
     StructType()
@@ -34,8 +34,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``records`` and, for a bad line, its ``reason`` and ``bad_fields``.
 
     A line is 'broken' unless it is blank, an object or an array of objects. It is 'mistyped' if a
-    field was sent with a value but the load's own parser makes it null. Only lines in which a
-    field came out null are parsed again, to see what was sent.
+    field was sent with a value but the load's own parser makes it null. Only the few lines that are
+    not plain are parsed again, to see what was sent.
     """
     records, sent = F.col("records"), F.col("sent")
     mistyped = names_where(
@@ -45,10 +45,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(records.isNull(), "broken").when(F.col("bad_fields") != "", "mistyped")
     return (
         with_records(lines)
-        .withColumn("sent", F.when(F.col("has_null") & records.isNotNull(), as_sent))
+        .withColumn("sent", F.when(~F.col("is_plain") & records.isNotNull(), as_sent))
         .withColumn("bad_fields", F.when(sent.isNotNull(), F.array_join(mistyped, ",")))
         .withColumns({"reason": reason, "bad_fields": F.nullif("bad_fields", F.lit(""))})
-        .drop("sent", "has_null")
+        .drop("sent", "is_plain")
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql.types import DateType, MapType, StringType, StructField
 
 from flightmill.execution import checkpoint, measure
 from flightmill.functions.clock import is_clock_time
-from flightmill.functions.rows import names_where
+from flightmill.functions.rows import all_present, names_where
 from flightmill.quality.records import unknown_codes
 from flightmill.schema import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from flightmill.sources.deliveries import line_objects, with_records
+from flightmill.sources.parsing import line_objects, with_records
 
 
 def salvage_records(lines: DataFrame) -> DataFrame:
@@ -19,6 +19,7 @@ def salvage_records(lines: DataFrame) -> DataFrame:
     written as DD/MM/YYYY. ``salvaged_fields`` names them. Only lines in which the load leaves a
     field null are parsed again.
     """
+    has_null = F.exists("records", lambda each: ~all_present(*map(each.getField, FLIGHT_COLUMNS)))
     as_sent = line_objects(F.col("raw_line"), MapType(StringType(), StringType()))
     restored = [
         F.coalesce(F.col("loaded")[field.name], _recover(field)).alias(field.name)
@@ -29,7 +30,7 @@ def salvage_records(lines: DataFrame) -> DataFrame:
     )
     return (
         with_records(lines)
-        .withColumns({"loaded": F.col("records"), "sent": F.when(F.col("has_null"), as_sent)})
+        .withColumns({"loaded": F.col("records"), "sent": F.when(has_null, as_sent)})
         .select("file_name", "line_no", F.inline(F.arrays_zip("loaded", "sent")))
         # As a generator's output the fields are computed once, not again inside the filter below.
         .select("file_name", "line_no", "loaded", F.inline(F.array(F.struct(*restored))))

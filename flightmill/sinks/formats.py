@@ -3,8 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from flightmill.sources.deliveries import TEXT_OPTIONS
-
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -17,7 +15,9 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 ORC = FileFormat("orc")
 JSON = FileFormat("json")
-TEXT = FileFormat("text", TEXT_OPTIONS)
+
+# Splitting at line feeds alone keeps carriage returns in the copy.
+TEXT = FileFormat("text", {"lineSep": "\n"})
 
 # Headerless. Text loses its padding, and empty text comes back as null.
 CSV = FileFormat("csv", {"multiLine": "true", "lineSep": "\n"})

@@ -2,75 +2,33 @@
 
 A ``source`` is a file, a folder or a glob such as ``inbox/*.json``. A delivery is known by its
 base name; files of the same name in different folders are its parts, in the order of their paths.
-
-Reading never fails on bad content. An object gives one record and an array one per object; a
-blank line gives none and a broken line one record of nulls. A missing or mistyped field is null
-while the others stay, and unknown keys are ignored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
-
-from flightmill.functions.rows import all_present
-from flightmill.schema import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-
-JSON_OPTIONS = {
-    # Otherwise a date such as "20200105" is taken for a number of days since 1970.
-    "enableDateTimeParsingFallback": "false",
-    "allowNonNumericNumbers": "false",
-}
-
-# Splitting at line feeds alone keeps a carriage return as part of its line.
-TEXT_OPTIONS = {"lineSep": "\n"}
-
-_JSON_SPACE = r"[ \t\r\n]*"
 
+from flightmill.sources.parsing import parse_lines
 
-def read_flights(
-    spark: SparkSession, source: str | Sequence[str], schema: StructType = FLIGHT_SCHEMA
-) -> DataFrame:
-    """The records in the delivered files. ``schema`` may add columns from the folders' names."""
-    return load_records(spark.read, source, schema)
+# The stretch of a file that a line was read from.
+_SPLIT = ("file_path", "file_block_start")
 
 
-def load_records(
-    reader: DataFrameReader | DataStreamReader,
-    source: str | Sequence[str],
-    schema: StructType = FLIGHT_SCHEMA,
-) -> DataFrame:
-    """:func:`read_flights` through a given reader, for batches and streams alike.
-
-    The few lines in which Spark found a fault are checked again, so that no value comes from a
-    broken one. Such a line's array can, rarely, give a null record per element instead of one.
-    """
-    faulty_line = F.col("faulty_line")
-    records = reader.load(
-        source,
-        "json",
-        StructType([*schema, StructField("faulty_line", StringType())]),
-        columnNameOfCorruptRecord="faulty_line",
-        **JSON_OPTIONS,
-    )
-    return (
-        records.withColumn("is_whole", faulty_line.isNull() | _is_whole(faulty_line))
-        .withColumns({name: F.when(F.col("is_whole"), F.col(name)) for name in FLIGHT_COLUMNS})
-        .select(*schema.names)
-    )
+def read_flights(spark: SparkSession, source: str) -> DataFrame:
+    """The records in the delivered files, with the declared schema."""
+    return parse_lines(read_lines(spark, source).select("raw_line"))
 
 
 def read_flights_with_origin(spark: SparkSession, source: str) -> DataFrame:
     """The records with their ``file_name`` and a ``place`` that sorts them as they were sent."""
-    place = F.struct(*_split(), F.monotonically_increasing_id().alias("row"))
-    return read_flights(spark, source).select("*", file_name(), place.alias("place"))
+    place = F.struct(*_SPLIT, F.monotonically_increasing_id().alias("row"))
+    return parse_lines(_scan(spark, source)).withColumn("place", place).drop(*_SPLIT)
 
 
-def read_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Every ``raw_line`` as it was sent, with its ``file_name``."""
-    return _read_text(spark, source).select(file_name(), F.col("value").alias("raw_line"))
+def read_lines(spark: SparkSession, source: str | Sequence[str], **options: str) -> DataFrame:
+    """Every ``raw_line`` as it was sent, with its ``file_name``; options go to the text reader."""
+    return _scan(spark, source, **options).select("file_name", "raw_line")
 
 
 def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -79,33 +37,21 @@ def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     A large file stays split over many tasks: a first scan counts the lines of each split, which
     tells the second scan where each split's numbers start.
     """
-    split = ["file_name", "file_path", "file_block_start"]
-    lines = _read_text(spark, source).select(
-        file_name(), *_split(), F.monotonically_increasing_id().alias("row"), "value"
-    )
-    in_file_order = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
+    split = ["file_name", *_SPLIT]
+    lines = _scan(spark, source).withColumn("row", F.monotonically_increasing_id())
+    in_file_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
     offsets = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select(*split, (F.sum("lines").over(in_file_order) - F.col("last_row")).alias("offset"))
     )
-    return lines.join(offsets, split).select(
-        "file_name",
-        (F.col("row") + F.col("offset")).alias("line_no"),
-        F.col("value").alias("raw_line"),
-    )
+    line_no = (F.col("row") + F.col("offset")).alias("line_no")
+    return lines.join(offsets, split).select("file_name", line_no, "raw_line")
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``file_name`` and ``path`` of every file that is not empty. No content is read."""
-    return spark.read.format("binaryFile").load(source).select(file_name(), "path")
-
-
-def file_name() -> Column:
-    """The base name of the file that a scanned row came from."""
-    # Spark gives the name URI-encoded, where "+" stands for itself and not for a space.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    return spark.read.format("binaryFile").load(source).select(_file_name(), "path")
 
 
 def json_files_only(rows: DataFrame) -> DataFrame:
@@ -113,51 +59,13 @@ def json_files_only(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("file_name").endswith(".json"))
 
 
-def opens_with(line: Column, bracket: str) -> Column:
-    """Whether the line's first character other than white space is this bracket."""
-    return line.rlike(rf"\A{_JSON_SPACE}\{bracket}")
+def _scan(spark: SparkSession, source: str | Sequence[str], **options: str) -> DataFrame:
+    split = (f"_metadata.{name}" for name in _SPLIT)
+    lines = spark.read.text(source, **options)
+    return lines.select(_file_name(), *split, F.col("value").alias("raw_line"))
 
 
-def line_objects(line: Column, schema: StructType | MapType) -> Column:
-    """The array of objects in one raw line: empty for a blank line, null if parsing fails."""
-    as_array = (
-        F.when(opens_with(line, "{"), F.concat(F.lit("["), line, F.lit("]")))
-        .when(opens_with(line, "["), line)
-        .when(line.rlike(rf"\A{_JSON_SPACE}\z"), "[]")
-    )
-    return F.from_json(as_array, ArrayType(schema), JSON_OPTIONS)
-
-
-def with_records(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
-    """Add each line's ``records``, null if it is broken, and whether any field ``has_null``."""
-    line, records = F.col("raw_line"), F.col("records")
-    has_null = F.exists(records, lambda record: ~all_present(*map(record.getField, schema.names)))
-    return (
-        lines.withColumn("records", line_objects(line, schema))
-        .withColumn("has_null", has_null)
-        .withColumn("records", F.when(~F.col("has_null") | _is_whole(line), records))
-    )
-
-
-def parse_lines(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
-    """Replace ``raw_line`` by its records, as :func:`read_flights` reads them from a file."""
-    one_null_record = F.array(F.lit(None).cast(schema))
-    records = F.inline(F.coalesce("records", one_null_record))
-    return with_records(lines, schema).select(*lines.columns, records).drop("raw_line")
-
-
-def _is_whole(line: Column) -> Column:
-    """True unless the line is broken.
-
-    Spark takes a syntax error inside a declared field for a bad value, makes it null and reads on.
-    Parsing without any declared field lets no error pass.
-    """
-    return F.forall(line_objects(line, StructType()), F.isnotnull)
-
-
-def _read_text(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.format("text").options(**TEXT_OPTIONS).load(source)
-
-
-def _split() -> list[Column]:
-    return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")]
+def _file_name() -> Column:
+    # Spark gives the name URI-encoded, where "+" stands for itself and not for a space.
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

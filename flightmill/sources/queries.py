@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmill.functions.dates import file_date, landing_date
 from flightmill.sources import dataset, deliveries
 from flightmill.sources.listing import dated_files
+from flightmill.sources.parsing import parse_lines
 
 FILE_DATE_SQL = "try_cast(regexp_extract(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)"
 LANDING_DATE_SQL = f"strftime({FILE_DATE_SQL} + 723, '%Y-%m-%d')"
@@ -57,7 +58,7 @@ GROUP BY file_name
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record with the file and line that it came from."""
-    return deliveries.parse_lines(json_lines(spark, data_dir))
+    return parse_lines(json_lines(spark, data_dir))
 
 
 # One row per JSON object in a line; a broken line gives one row with a null object.

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from flightmill.schema import CHANGE_SCHEMA, FLIGHT_SCHEMA
-from flightmill.sources.deliveries import load_records
+from flightmill.sources.parsing import parse_lines
 
 FILES_PER_BATCH = 1000
 
 
 def delivery_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Flight records from arriving JSON Lines files, parsed as the batch job parses them."""
-    return load_records(_reader(spark, max_files), source)
+    return parse_lines(_reader(spark, max_files).text(source).toDF("raw_line"))
 
 
 def record_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:

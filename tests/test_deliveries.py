@@ -1,9 +1,8 @@
+import codecs
+import gzip
 import json
 from datetime import date
 
-import pytest
-
-from flightmill.schema import FLIGHT_COLUMNS
 from flightmill.sources import deliveries
 from tests.support import NULL_FLIGHT, bag, deliver, flight
 
@@ -32,34 +31,32 @@ DIRTY_LINES = {
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
 
 
-def from_files(spark, source):
-    return deliveries.read_flights(spark, source)
-
-
-def from_raw_lines(spark, source):
-    return deliveries.parse_lines(deliveries.read_lines(spark, source)).select(*FLIGHT_COLUMNS)
-
-
-@pytest.mark.parametrize("read", [from_files, from_raw_lines])
-def test_dirty_lines_give_whatever_can_be_read(spark, tmp_path, read):
+def test_dirty_lines_give_whatever_can_be_read(spark, tmp_path):
     deliver(tmp_path / "dirty.json", DIRTY_LINES)
     expected = [NULL_FLIGHT | fields for records in DIRTY_LINES.values() for fields in records]
-    assert bag(read(spark, str(tmp_path))) == bag(expected)
+    assert bag(deliveries.read_flights(spark, str(tmp_path))) == bag(expected)
 
 
-@pytest.mark.parametrize("read", [from_files, from_raw_lines])
-def test_a_line_cut_off_anywhere_gives_one_null_record(spark, tmp_path, read):
+def test_a_line_cut_off_anywhere_gives_one_null_record(spark, tmp_path):
     # Records made up for the test, cut off at every length.
     whole = [json.dumps(value, default=str) for value in (flight(), [flight(), flight(id="x")])]
     cut = [line[:length] for line in whole for length in range(1, len(line))]
     deliver(tmp_path / "cut.json", cut)
-    assert bag(read(spark, str(tmp_path))) == bag([NULL_FLIGHT] * len(cut))
+    assert bag(deliveries.read_flights(spark, str(tmp_path))) == bag([NULL_FLIGHT] * len(cut))
 
 
 def test_the_pattern_chooses_the_files(spark, tmp_path):
     for number, name in enumerate(["a.json", "b.JSON", "c.json.tmp", "d (1).json"]):
         deliver(tmp_path / name, [flight(id=number)])
-    assert bag(from_files(spark, f"{tmp_path}/*.json")) == bag([flight(id=0), flight(id=3)])
+    chosen = deliveries.read_flights(spark, f"{tmp_path}/*.json")
+    assert bag(chosen) == bag([flight(id=0), flight(id=3)])
+
+
+def test_compressed_files_and_other_line_endings_are_read(spark, tmp_path):
+    (tmp_path / "a.json").write_bytes(codecs.BOM_UTF8 + b'{"id": 1}\r\n{"id": 2}\r{"id": 3}')
+    (tmp_path / "b.json.gz").write_bytes(gzip.compress(b'{"id": 4}\n'))
+    records = deliveries.read_flights(spark, str(tmp_path)).collect()
+    assert sorted(record.id for record in records) == [1, 2, 3, 4]
 
 
 def test_file_names_come_back_exactly(spark, tmp_path):

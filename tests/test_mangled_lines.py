@@ -1,4 +1,4 @@
-"""The readers and line checks against Python's own JSON parser, on randomly damaged lines."""
+"""The reader and line checks against Python's own JSON parser, on randomly damaged lines."""
 
 import json
 import random
@@ -39,7 +39,7 @@ def mangled_lines() -> list[str]:
 
 
 def has_trailing_text(line: str) -> bool:
-    """Whether text follows a whole value. The load reads the value; the checks call it broken."""
+    """Whether text follows a whole value, which Spark ignores and Python does not."""
     try:
         return json.JSONDecoder().raw_decode(line.strip())[1] < len(line.strip())
     except ValueError:
@@ -69,7 +69,7 @@ def strictly_read(lines: list[str]) -> Counter:
 
 # Made up for the test: a tab stands in place of a closing quote, and Spark reads on after it.
 UNCLOSED_TEXT = '{"id": 1, "airline_code": "A\t, "airtime": 2}'
-LINES = [*mangled_lines(), UNCLOSED_TEXT]
+LINES = [*mangled_lines(), UNCLOSED_TEXT, f"[{UNCLOSED_TEXT}, {{}}]"]
 
 
 @pytest.fixture(scope="module")
@@ -79,11 +79,6 @@ def source(tmp_path_factory):
     return str(path)
 
 
-def test_parsed_lines_agree_with_a_strict_parser(spark, source):
-    records = deliveries.parse_lines(deliveries.read_lines(spark, source))
-    assert bag(records.select(*FIELDS)) == strictly_read(LINES)
-
-
 def test_the_file_reader_agrees_with_a_strict_parser(spark, source):
     assert bag(deliveries.read_flights(spark, source).select(*FIELDS)) == strictly_read(LINES)
 
@@ -93,21 +88,6 @@ def test_a_filter_for_nulls_finds_every_broken_line(spark, source):
     assert deliveries.read_flights(spark, source).where("id IS NULL").count() == without_id
 
 
-@pytest.fixture
-def unclosed_text_in_array(spark, tmp_path):
-    deliver(tmp_path / "broken.json", [f"[{UNCLOSED_TEXT}, {{}}]"])
-    return deliveries.read_flights(spark, str(tmp_path))
-
-
-def test_no_value_comes_from_an_array_that_spark_reads_past_an_error(unclosed_text_in_array):
-    assert unclosed_text_in_array.dropna(how="all").isEmpty()
-
-
-@pytest.mark.xfail(strict=True, reason="Spark's file reader has already given a row per element")
-def test_such_an_array_gives_a_single_record(unclosed_text_in_array):
-    assert len(unclosed_text_in_array.collect()) == 1
-
-
 def test_the_line_check_agrees_with_a_strict_parser(spark, source):
     def verdict(line: str) -> tuple:
         records = objects_in(line)

@@ -14,6 +14,7 @@ from flightmill.quality import queries as quality
 from flightmill.quality import records
 from flightmill.reports import queries as reports
 from flightmill.sources import dataset
+from flightmill.sources import queries as sources
 from tests.support import executed_plan
 
 # With these, a few thousand rows are planned as terabytes would be.
@@ -54,6 +55,11 @@ def test_flights_are_read_once_and_combined_before_the_shuffle(spark, settings,
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+def test_a_filter_on_records_does_not_make_spark_parse_lines_again(spark, small_dir):
+    records = sources.record_lineage(spark, small_dir).where("airtime > 100 OR id IS NULL")
+    assert executed_plan(records).count("from_json(StructField") == 1
+
+
 def test_only_each_tasks_best_rows_are_shuffled_for_a_ranking(spark, small_dir):
     winners = winning_changes(dataset.changes(spark, small_dir))
     for ranking in (winners, reports.busiest_routes_per_day(spark, small_dir)):

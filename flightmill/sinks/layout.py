@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint
+from flightmill.execution import checkpoint, measure
 from flightmill.schema import DAY
 
 # About a gigabyte of CSV, which is as much as one task should write.
@@ -53,15 +53,15 @@ def full_files(rows: DataFrame, max_rows: int) -> DataFrame:
         )
     )
     so_far = F.sum("rows").over(Window.partitionBy("share_day").orderBy("share_split"))
-    shares = (
+    shares = checkpoint(
         numbered.groupBy(F.col(DAY).alias("share_day"), F.col("split").alias("share_split"))
         .agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
-        .withColumn("offset", so_far - F.col("last_row") - 1)
+        .select("share_day", "share_split", (so_far - F.col("last_row") - 1).alias("offset"))
     )
     own_share = F.col(DAY).eqNullSafe(F.col("share_day")) & (F.col("split") == F.col("share_split"))
     lot = F.floor((F.col("row") + F.col("offset")) / max_rows)
     return (
-        numbered.join(shares, own_share)
+        numbered.join(measure(shares).join_side(), own_share)
         .select(*rows.columns, lot.alias("lot"))
         .repartition(DAY, "lot")
         .drop("lot")

@@ -111,7 +111,7 @@ class Table(Folder):
             return False
         [(entry,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
         location = json.loads(entry).get("location")
-        if location != self.path:
+        if not location or storage.absolute(self.spark, location) != self.path:
             raise ValueError(f"the catalog has {self.name} at {location}, not at {self.path}")
         return True
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmill.execution import checkpoint, measure
 from flightmill.sources.parsing import parse_lines
 
 # The stretch of a file that a line was read from.
@@ -34,19 +35,19 @@ def read_lines(spark: SparkSession, source: str | Sequence[str], **options: str)
 def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     """Like :func:`read_lines`, with each line's ``line_no`` in its delivery, from 1.
 
-    A large file stays split over many tasks: a first scan counts the lines of each split, which
-    tells the second scan where each split's numbers start.
+    A large file stays split over many tasks, and the splits' line counts tell where each one's
+    numbers start. The checkpoint pins the splits, which Spark may cut differently in each scan.
     """
     split = ["file_name", *_SPLIT]
-    lines = _scan(spark, source).withColumn("row", F.monotonically_increasing_id())
+    lines = checkpoint(_scan(spark, source).withColumn("row", F.monotonically_increasing_id()))
     in_file_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
-    offsets = (
+    offsets = checkpoint(
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select(*split, (F.sum("lines").over(in_file_order) - F.col("last_row")).alias("offset"))
     )
     line_no = (F.col("row") + F.col("offset")).alias("line_no")
-    return lines.join(offsets, split).select("file_name", line_no, "raw_line")
+    return lines.join(measure(offsets).join_side(), split).select("file_name", line_no, "raw_line")
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:

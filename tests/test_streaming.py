@@ -104,6 +104,24 @@ def test_airline_counts_survive_a_stop_in_the_middle_of_a_write(spark, run_strea
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_running_stream_updates_its_table_after_each_batch(spark, warehouse, tmp_path):
+    inbox, table = tmp_path / "inbox", warehouse.table(counts.LIVE_AIRLINE_COUNTS)
+    inbox.mkdir()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    schedule = Schedule(str(tmp_path / "checkpoint"), "100 milliseconds", state_partitions=3)
+    stream = counts.count_airlines(feeds.record_feed(spark, str(inbox)), warehouse, schedule)
+    try:
+        for arrived in (1, 2):
+            pq.write_table(arrow_table([flight()], FLIGHT_SCHEMA), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(inbox / f"{arrived}.parquet")
+            stream.processAllAvailable()
+            assert [row["count"] for row in table.read().collect()] == [arrived]
+    finally:
+        stream.stop()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_a_record_counts_once_however_far_apart_its_copies_come(run_stream):
     waves = [WAVES[0], WAVES[0], FLIGHT_RECORDS]
     found = run_stream(counts.count_distinct_routes, counts.LIVE_ROUTE_COUNTS, waves)

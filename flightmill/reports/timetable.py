@@ -56,7 +56,7 @@ def connection_counts(flights: DataFrame, min_wait: int = 45, max_wait: int = 18
         F.max("back").alias("most_back"),
         F.max_by("arrivals", "back").alias("arrivals_with_most_back"),
     )
-    # Arrivals are stranded if all departures in reach lead back, which only one origin's can be.
+    # Arrivals are stranded if all departures in reach lead back. That can hold for one origin only.
     is_stranded = F.col("most_back") == F.col("in_reach")
     stranded = F.when(is_stranded, F.col("arrivals_with_most_back")).otherwise(0)
     return (
@@ -83,7 +83,10 @@ def _departures_in_reach(keys: list[str], min_wait: int, max_wait: int) -> Colum
 
 
 def _movements(flights: DataFrame, max_wait: int) -> DataFrame:
-    """Each flight's landing and take-off. An early take-off also ends the day before's board."""
+    """Each flight's landing and take-off, at the ``airport`` and with the ``other`` end.
+
+    A take-off soon after midnight is also listed under the day before, whose arrivals can catch it.
+    """
 
     def movement(lands: bool, days_later: Column | int) -> Column:
         here, other = ("destination", "source") if lands else ("source", "destination")

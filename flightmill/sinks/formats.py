@@ -14,13 +14,17 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 ORC = FileFormat("orc")
-JSON = FileFormat("json")
+
+# These files are our own, so a damaged one must fail the read instead of being rewritten as nulls.
+_STRICT = {"mode": "FAILFAST"}
+
+JSON = FileFormat("json", _STRICT)
 
 # Splitting at line feeds alone keeps carriage returns in the copy.
 TEXT = FileFormat("text", {"lineSep": "\n"})
 
 # Headerless. Text loses its padding, and empty text comes back as null.
-CSV = FileFormat("csv", {"multiLine": "true", "lineSep": "\n"})
+CSV = FileFormat("csv", {**_STRICT, "multiLine": "true", "lineSep": "\n"})
 
 # Headerless, with null written as \N, so that null, empty and padded text stay apart.
 LOSSLESS_CSV = FileFormat(

@@ -3,6 +3,7 @@ import math
 from itertools import product
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from flightmill.plans.compaction import compact
@@ -63,6 +64,13 @@ def test_text_files_hold_no_header_date_or_null(spark, tmp_path):
     assert null_file.read_text() == "{}\n"
 
 
+@pytest.mark.parametrize("file_format", [formats.CSV, formats.JSON])
+def test_files_of_another_format_are_not_read_as_nulls(spark, tmp_path, file_format):
+    Export(spark, str(tmp_path / "flights"), formats.PARQUET).replace(frame(spark, FLIGHTS))
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        Export(spark, str(tmp_path / "flights"), file_format).read().collect()
+
+
 @pytest.fixture
 def flood(spark):
     """A thousand copies of one undated row, over many splits, beside a few ordinary rows."""

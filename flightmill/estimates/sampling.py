@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint, measure
+from flightmill.execution import checkpoint, measure, shuffle_partitions
 from flightmill.functions.rows import row_hash
 
 # Copies of one row are numbered in blocks of this size, which can go to different tasks.
 COPIES_PER_BLOCK = 100_000
 
+FEW_COPIES = 3
+
 
 def stratified_sample(
     flights: DataFrame, one_in: int = 100, seed: int = 0, margin: float = 7.0
 ) -> DataFrame:
     """From each airline's n rows, exactly ``ceil(n / one_in)``, drawn without replacement.
 
-    Every row gets a ticket that depends only on the seed, its values and which copy it is, and the
-    lowest tickets win. The sample thus does not depend on how the input is ordered or split.
+    Every row gets a ticket that depends only on the seed, its values and which of how many copies
+    it is, and the lowest tickets win. So it does not matter how the input is ordered or split.
 
     No airline is sorted. The last winning ticket is known beforehand to within ``margin`` standard
     deviations, so only the tickets in that narrow band are ranked (Meng, 2013). If the band turns
@@ -69,24 +71,44 @@ def _candidates(flights: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     The latter makes an airline show in the tally even if none of its tickets was low enough.
     """
     bands = measure(quotas).join_side().withColumnRenamed("airline_code", "airline")
-    hopeful = (F.col("copies") > 1) | (_ticket(F.lit(1)) < F.col("high"))
+    own_band = F.col("airline_code").eqNullSafe(F.col("airline"))
+    rows = flights.withColumn("fingerprint", row_hash(flights.columns, seed)).join(bands, own_band)
+
+    # The lowest of a row's tickets, and the others spread evenly above it.
+    lowest = -F.expm1(F.log1p(-_draw(1)) / F.col("copies"))
+    further = F.when(F.col("copy") > 1, (1 - lowest) * _draw(F.col("copy"))).otherwise(0)
     last = F.least(F.col("first") + (COPIES_PER_BLOCK - 1), F.col("copies"))
     return checkpoint(
-        flights.groupBy(flights.columns)
+        _hopefuls(rows)
+        .groupBy(rows.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("fingerprint", row_hash(flights.columns, seed))
-        .join(bands, F.col("airline_code").eqNullSafe(F.col("airline")))
-        .where(hopeful)
+        .where(lowest < F.col("high"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BLOCK))))
-        .repartition(flights.sparkSession.sparkContext.defaultParallelism, "fingerprint", "first")
+        .repartition(shuffle_partitions(flights.sparkSession), "fingerprint", "first")
         .withColumn("copy", F.explode(F.sequence("first", last)))
-        .withColumn("ticket", _ticket(F.col("copy")))
+        .withColumn("ticket", lowest + further)
         .where(F.col("ticket") < F.col("high"))
         .select(*flights.columns, "quota", "low", "ticket")
         .unionByName(quotas.drop("high"), allowMissingColumns=True)
     )
 
 
-def _ticket(copy: Column) -> Column:
-    """A number spread evenly from 0 to 1."""
-    return F.xxhash64("fingerprint", copy.cast("long")) / 2.0**64 + 0.5
+def _hopefuls(rows: DataFrame) -> DataFrame:
+    """All copies of every row that may hold a ticket below ``high``, and few other rows.
+
+    No ticket of a row is below its first draw divided by its copies. So the scan itself can dismiss
+    nearly every row, unless it has more than FEW_COPIES, and those are counted by fingerprint
+    alone.
+    """
+    is_hopeful = _draw(1) < FEW_COPIES * F.col("high")
+    others = rows.where(~is_hopeful)
+    counted = others.groupBy("fingerprint", "high").count()
+    lucky = counted.where(_draw(1) < F.col("count") * F.col("high"))
+    lucky = checkpoint(lucky.select("fingerprint"))
+    repeated = others.join(measure(lucky).join_side(), "fingerprint", "left_semi")
+    return rows.where(is_hopeful).unionByName(repeated)
+
+
+def _draw(copy: Column | int) -> Column:
+    """A number spread evenly from 0 to below 1."""
+    return F.shiftrightunsigned(F.xxhash64("fingerprint", F.lit(copy).cast("long")), 11) / 2.0**53

@@ -3,13 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.functions.dates import month_start
 from flightmill.functions.rows import all_present
 from flightmill.operators.frequent import SKETCH_ERROR, frequent_values
-from flightmill.operators.percentiles import histogram, histogram_percentiles
+from flightmill.operators.percentiles import exact_percentiles
 from flightmill.schema import DAY, ROUTE, flight_fields
 from flightmill.sinks.warehouse import TableSpec
 
@@ -21,8 +21,6 @@ SERVICE_SKETCHES = TableSpec(
 # 2^14 registers: at most 16 KB per sketch, with a standard error under one percent.
 SKETCH_BITS = 14
 
-QUANTILE_LOTS = 256
-
 
 def daily_service_sketches(flights: DataFrame) -> DataFrame:
     """One HyperLogLog sketch per airport and day of the airlines' flight numbers that left it."""
@@ -40,30 +38,16 @@ def monthly_services(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(
-    flights: DataFrame, levels: Sequence[int] = (50, 90, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Per airline and percent ``level``, an arrival ``delay`` whose rank is that close to it.
+def delay_quantiles(flights: DataFrame, levels: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per airline and percent ``level``, the arrival ``delay`` of that rank.
 
-    Delays are counted, dealt into lots, and thinned within each lot to about ``1 / rank_error``
-    values by moving rare ones up to a neighbour. That bounds an airline's summary whatever its
-    delays are. ``percentile_approx`` would send one task a summary from every input split.
+    Delays are whole minutes, so their histogram is a mergeable summary that has no error at all.
     """
-    airline, delay = ["airline_code"], "arrival_delay"
-    lot = Window.partitionBy(*airline, "lot")
-    below = F.sum("count").over(lot.orderBy(delay)) - F.col("count")
-    thinned = (
-        histogram(flights, airline, delay)
-        .withColumn("lot", F.pmod(F.hash(delay), F.lit(QUANTILE_LOTS)))
-        .withColumn("step", F.floor(below / (F.sum("count").over(lot) * rank_error)))
-        .groupBy(*airline, "lot", "step")
-        .agg(F.max(delay).alias(delay), F.sum("count").alias("count"))
-    )
     by_level = F.map_from_arrays(F.lit(list(levels)), F.array(*(f"p{level}" for level in levels)))
     return (
-        histogram_percentiles(thinned, airline, delay, levels)
+        exact_percentiles(flights, ["airline_code"], "arrival_delay", levels)
         .select("*", F.explode(by_level).alias("level", "delay"))
-        .select(*airline, "level", "reported", "delay")
+        .select("airline_code", "level", "reported", "delay")
     )
 
 

@@ -72,6 +72,12 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(rows, row_count, byte_count or 0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number, which is set for the size of the data, but at least one per core."""
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(chosen, spark.sparkContext.defaultParallelism)
+
+
 def on_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     """Spread scanned or checkpointed rows that fill too few cores, ahead of costly per-row work.
 

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.execution import checkpoint, measure
+from flightmill.functions.distances import is_plausible_distance
 from flightmill.schema import DAY
 
-# Half of the earth's circumference; no route is longer.
-MAX_MILES = 12_500
-
 
 def impute_airtimes(flights: DataFrame) -> DataFrame:
     """An ``estimated_airtime`` for each flight that arrived but has none.
@@ -16,7 +14,7 @@ def impute_airtimes(flights: DataFrame) -> DataFrame:
     It lies on the airline's least-squares line of airtime on distance. An airline with fewer than
     two different distances gets the line over all flights. One pass fits all the lines.
     """
-    plausible = flights.where(F.col("distance").between(1, MAX_MILES))
+    plausible = flights.where(is_plausible_distance())
     fit = F.struct(
         F.regr_intercept("airtime", "distance").alias("intercept"),
         F.regr_slope("airtime", "distance").alias("slope"),

@@ -11,6 +11,9 @@ from flightmill.functions.clock import hour_of_day, is_clock_time
 BLOCKS = 8
 BLOCK_HOURS = 24 // BLOCKS
 
+# K-means ends when no centre moves. It fails if that takes this many passes.
+MAX_PASSES = 2_000
+
 
 def departure_profiles(
     flights: DataFrame, airports: DataFrame, min_departures: int = 20
@@ -37,8 +40,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 0) -> D
     if profiles.isEmpty():
         assigned, unused = profiles.withColumn("cluster", F.lit(0)), []
     else:
-        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster")
-        assigned = learner.fit(profiles).transform(profiles)
+        learner = KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES, tol=0.0)
+        model = learner.setPredictionCol("cluster").fit(profiles)
+        if model.summary.numIter >= MAX_PASSES:
+            raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
+        assigned = model.transform(profiles)
         used = {cluster for (cluster,) in assigned.select("cluster").distinct().collect()}
         unused = sorted(set(range(clusters)) - used)
     for cluster in unused:

@@ -20,7 +20,10 @@ from flightmill.schema import DAY
 
 HASHED_FEATURES = 1 << 14
 MILES_PER_BAND = 400
-MAX_PASSES = 15
+
+# A fit ends when its loss improves by less than this share. It fails if that takes too many passes.
+TOLERANCE = 1e-5
+MAX_PASSES = 5_000
 
 # Ridge penalties against the summed loss, which matter less as the data grows. A category seen in
 # only a few dozen flights keeps about half of its apparent effect.
@@ -102,7 +105,11 @@ def _fit(
         weightCol="weight",
         regParam=penalty / flight_count,
         standardization=False,
+        tol=TOLERANCE,
         maxIter=MAX_PASSES,
     )
     with persisted(hasher.transform(examples).select("features", "label", "weight")) as hashed:
-        return PipelineModel([hasher, learner.fit(hashed)])
+        model = learner.fit(hashed)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise RuntimeError(f"the fit has not converged after {MAX_PASSES} passes")
+    return PipelineModel([hasher, model])

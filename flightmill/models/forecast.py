@@ -8,24 +8,27 @@ from flightmill.functions.rows import all_present
 from flightmill.operators.counts import airline_counts
 from flightmill.schema import DAY
 
-# The level comes from the recent days; trend and weekday pattern from the longer history.
+# The level comes from the recent days; trend and weekday pattern from the whole history.
 RECENT_DAYS = 28
-HISTORY_DAYS = 56
+HALF_LIFE_DAYS = 28.0
 
 # An airline's own weekday pattern counts as much as the common one once it has this many flights.
 PATTERN_FLIGHTS = 3000
 
 
-def forecast_volumes(flights: DataFrame, cutoff: str, horizon: int = 14) -> DataFrame:
+def forecast_volumes(
+    flights: DataFrame, cutoff: str, horizon: int = 14, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The ``forecast`` and the ``actual`` count per airline for ``horizon`` days from ``cutoff``.
 
-    Only earlier days are learned from, and only airlines that flew recently are forecast. The
-    forecast is the recent level, continued by the part of the trend that stands out from the noise,
-    times a weekday factor.
+    All earlier days are learned from, each counting half as much as one ``half_life`` days later.
+    Only airlines that flew recently are forecast. The forecast is the recent level, continued by
+    the part of the trend that stands out from the noise, times a weekday factor.
     """
     first_day = F.lit(cutoff).cast("date")
     daily = _daily_counts(flights, first_day, horizon)
-    history = checkpoint(_without_spikes(daily.where(F.col("day") < 0)))
+    history = _without_spikes(daily.where(F.col("day") < 0))
+    history = checkpoint(history.withColumn("weight", F.pow(2.0, F.col("day") / half_life)))
     is_recent = F.col("day").between(-RECENT_DAYS, -1) & (F.col("count") > 0)
     factors = _weekday_factors(history)
     trends = _trends(history.join(factors, ["airline_code", "weekday"]))
@@ -49,14 +52,20 @@ def forecast_volumes(flights: DataFrame, cutoff: str, horizon: int = 14) -> Data
 
 
 def _daily_counts(flights: DataFrame, first_day: Column, horizon: int) -> DataFrame:
-    """Each airline's ``count`` on every ``day``, numbered from the cut-off; 0 if it did not fly."""
-    in_view = F.col(DAY).between(first_day - HISTORY_DAYS, first_day + (horizon - 1))
+    """Each airline's ``count`` on every ``day``, numbered from the cut-off; 0 if it did not fly.
+
+    An old day on which nobody flew is taken as not recorded, so that a few records with a wrong
+    year do not put months of zeros into the history.
+    """
+    in_view = F.col(DAY) < first_day + horizon
     flown = checkpoint(
         airline_counts(flights.where(all_present("airline_code") & in_view)).select(
             "airline_code", F.datediff(DAY, first_day).alias("day"), "count"
         )
     )
-    days = F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(horizon - 1))).alias("day")
+    recorded = flown.agg(F.collect_set("day")).scalar()
+    recent_and_coming = F.sequence(F.lit(-RECENT_DAYS), F.lit(horizon - 1))
+    days = F.explode(F.array_union(recorded, recent_and_coming)).alias("day")
     return checkpoint(
         flown.select("airline_code")
         .distinct()
@@ -72,7 +81,7 @@ def _without_spikes(history: DataFrame) -> DataFrame:
 
     A closure, or a backlog stamped with one date, then bends neither the pattern nor the trend.
     """
-    weeks = Window.partitionBy("airline_code", "weekday").orderBy("day").rowsBetween(-2, 2)
+    weeks = Window.partitionBy("airline_code", "weekday").orderBy("day").rangeBetween(-14, 14)
     usual = F.percentile("count", 0.5).over(weeks)
     leeway = usual / 4 + 3 * F.sqrt(usual + 1)
     return history.withColumn("count", F.greatest(usual - leeway, F.least("count", usual + leeway)))
@@ -80,14 +89,20 @@ def _without_spikes(history: DataFrame) -> DataFrame:
 
 def _weekday_factors(history: DataFrame) -> DataFrame:
     """Each airline's weekday pattern, drawn towards that of all airlines if it has few flights."""
-    everything = history.agg(F.sum("count")).scalar()
-    common = history.groupBy("weekday").agg(F.sum("count").alias("common"))
+    # Every weekday gets the same weight in total, whichever of them the history starts and ends on.
+    weights = F.sum("weight")
+    fair = weights.over(Window.partitionBy("airline_code")) / 7
+    scale = fair / weights.over(Window.partitionBy("airline_code", "weekday"))
+    history = history.withColumn("weighted", F.col("count") * F.col("weight") * scale)
+    flights = F.sum("weighted")
+    everything = history.agg(flights).scalar()
+    common = history.groupBy("weekday").agg(flights.alias("common"))
     common_share = (F.col("common") + 1) / (everything + 7)
     own_total = F.sum("own").over(Window.partitionBy("airline_code"))
     share = (F.col("own") + PATTERN_FLIGHTS * common_share) / (own_total + PATTERN_FLIGHTS)
     return (
         history.groupBy("airline_code", "weekday")
-        .agg(F.sum("count").alias("own"))
+        .agg(flights.alias("own"))
         .join(common, "weekday")
         .select("airline_code", "weekday", (7 * share).alias("factor"))
     )
@@ -95,9 +110,15 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
 
 def _trends(history: DataFrame) -> DataFrame:
     """Each airline's recent daily ``level``, and its ``slope`` shrunk by t² / (t² + 4)."""
-    adjusted = F.col("count") / F.col("factor")
-    explained = F.coalesce(F.regr_r2(adjusted, "day"), F.lit(0.0))
-    evidence = explained * (HISTORY_DAYS - 2)
-    slope = F.regr_slope(adjusted, "day") * evidence / (evidence + 4 * (1 - explained))
+    day, weight, adjusted = F.col("day"), F.col("weight"), F.col("count") / F.col("factor")
+
+    def covariance(a: Column, b: Column) -> Column:
+        return F.sum(weight * a * b) - F.sum(weight * a) * F.sum(weight * b) / F.sum(weight)
+
+    fitted = covariance(day, adjusted) / covariance(day, day)
+    explained = fitted * covariance(day, adjusted)
+    noise = F.greatest(covariance(adjusted, adjusted) - explained, F.lit(1e-9))
+    evidence = explained * (F.sum(weight) ** 2 / F.sum(weight**2) - 2)
+    slope = fitted * evidence / (evidence + 4 * noise)
     level = F.avg(F.when(F.col("day") >= -RECENT_DAYS, F.col("count")))
     return history.groupBy("airline_code").agg(level.alias("level"), slope.alias("slope"))

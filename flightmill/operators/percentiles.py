@@ -15,18 +15,7 @@ def exact_percentiles(
     Rows are first collapsed to a histogram, so a group costs as much as its distinct values,
     however many rows it has.
     """
-    return histogram_percentiles(histogram(rows, keys, value), keys, value, levels)
-
-
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The ``count`` of each group's non-null values."""
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-
-
-def histogram_percentiles(
-    counts: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int]
-) -> DataFrame:
-    """:func:`exact_percentiles` of values that come with their ``count``."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
     group = Window.partitionBy(*keys)
     rows = F.sum("count")
     running = counts.withColumns(

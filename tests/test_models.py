@@ -87,6 +87,24 @@ def test_the_forecast_follows_trends_stays_positive_and_ignores_later_days(spark
     assert forecasts[0]["down", CUTOFF + timedelta(13)] == 0
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    def first_day_after(days: list[int]) -> float:
+        flights = frame(spark, [flight(flight_date=CUTOFF + timedelta(day)) for day in days])
+        return forecast_volumes(flights, str(CUTOFF), 1, half_life=1000).first().forecast
+
+    steady, busy_weekday = [*range(-200, 0)] * 20, [*range(-196, -70, 7)] * 100
+    assert first_day_after(steady + busy_weekday) > 1.5 * first_day_after(steady)
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch, medium_dir):
+    monkeypatch.setattr(delays, "MAX_PASSES", 2)
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    fits = queries.arrival_delay_model, queries.late_arrival_risk, queries.airport_profile_clusters
+    for query in fits:
+        with pytest.raises(RuntimeError, match="passes"):
+            query(spark, medium_dir)
+
+
 def test_one_flooded_day_does_not_bend_the_forecast(spark):
     days = [*range(-56, 0)] * 20 + [-10] * 2000
     flights = frame(spark, [flight(flight_date=CUTOFF + timedelta(day)) for day in days])

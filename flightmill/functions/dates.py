@@ -15,6 +15,17 @@ LANDING_SHIFT_DAYS = 723
 # How a date is written in a file name.
 FILE_DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# How a date is written in a record: year, month and day, maybe followed by a time and its zone.
+_CLOCK = r"(?:[01]?\d|2[0-4]):[0-5]\d(?::(?:[0-5]\d|60)(?:[.,]\d+)?)?(?: ?[AaPp][Mm])?"
+_ZONE = r" ?(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?)"
+_TIME = rf"(?:[T ]{_CLOCK}|T[012]\d(?:[0-5]\d){{0,2}})(?:{_ZONE})?"
+RECORD_DATE_PATTERN = rf"\A(\d{{4}}-\d\d?-\d\d?)(?:{_TIME})?\z"
+
+
+def record_date(text: Column) -> Column:
+    """The real date that a text states, without its time; null if it says anything else."""
+    return F.when(text.rlike(RECORD_DATE_PATTERN), text.try_cast("date"))
+
 
 def file_date(file_name: Column | str) -> Column:
     """The first ``YYYY-MM-DD`` in a file name; null if there is none or it is no real date."""
@@ -31,6 +42,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def flown_before(day: str) -> Column:
+    """Whether ``flight_date`` is earlier than a ``YYYY-MM-DD`` day."""
+    return F.col(DAY) < date.fromisoformat(day)
+
+
 def flown_between(first_day: str, last_day: str) -> Column:
     """Whether ``flight_date`` lies in a range of ``YYYY-MM-DD`` days, both ends included."""
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)

@@ -10,7 +10,7 @@ from flightmill.execution import persisted, run_together
 from flightmill.functions.rows import names_where
 from flightmill.schema import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from flightmill.sinks.folder import Folder
-from flightmill.sources.parsing import JSON_OPTIONS, line_objects, opens_with, with_records
+from flightmill.sources import parsing
 
 BAD_LINE_SCHEMA = (
     StructType()
@@ -41,14 +41,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     mistyped = names_where(
         {name: _values(sent[name]) > _values(records[name]) for name in _TYPED_COLUMNS}
     )
-    as_sent = line_objects(F.col("raw_line"), _AS_SENT_SCHEMA)
+    as_sent = parsing.line_objects(F.col("eased"), _AS_SENT_SCHEMA)
     reason = F.when(records.isNull(), "broken").when(F.col("bad_fields") != "", "mistyped")
     return (
-        with_records(lines)
+        parsing.with_records(lines)
         .withColumn("sent", F.when(~F.col("is_plain") & records.isNotNull(), as_sent))
         .withColumn("bad_fields", F.when(sent.isNotNull(), F.array_join(mistyped, ",")))
         .withColumns({"reason": reason, "bad_fields": F.nullif("bad_fields", F.lit(""))})
-        .drop("sent", "is_plain")
+        .drop("sent", "is_plain", "eased")
     )
 
 
@@ -79,20 +79,24 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     Read as a map of text, "12" and 12 would look alike. So an "s" is put at the start of every
     string first, and one parse then gives each value's kind by its first character.
     """
-    marked = F.regexp_replace("raw_line", _JSON_STRING, '"s$1')
+    marked = parsing.within_parser_limits(F.col("marked"))
     # No marked line has the key "end", so it comes second only if one whole object came before it.
     objects = F.from_json(
         F.concat(F.lit("["), marked, F.lit(',{"end":0}]')),
         "array<map<string,string>>",
-        {**JSON_OPTIONS, "allowSingleQuotes": "false"},
+        {**parsing.JSON_OPTIONS, "allowSingleQuotes": "false"},
     )
     fields = F.when(F.map_contains_key(F.get("objects", 1), "end"), F.get("objects", 0))
+    long_key = F.get(F.map_values(F.get("objects", 0)), F.col("pos") - 1)
+    key = F.when(F.col("key") == parsing.LONG_KEY_VALUE, long_key).otherwise(F.col("key"))
     json_key = F.substr("key", F.lit(2)).alias("json_key")
     return (
-        lines.where(opens_with(F.col("raw_line"), "{"))
+        lines.where(parsing.opens_with(F.col("raw_line"), "{"))
+        .withColumn("marked", F.regexp_replace("raw_line", _JSON_STRING, '"s$1'))
         .select("file_name", objects.alias("objects"))
-        .select("file_name", F.explode(fields))
-        .groupBy("file_name", "key", _value_kind(F.col("value")).alias("value_kind"))
+        .select("file_name", "objects", F.posexplode(fields))
+        .where(F.col("key") != parsing.LONG_KEY)
+        .groupBy("file_name", key.alias("key"), _value_kind(F.col("value")).alias("value_kind"))
         .count()
         .groupBy(json_key, "value_kind")
         .agg(F.sum("count").alias("line_count"), F.count("*").alias("file_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmill import storage
 from flightmill.execution import on_all_cores
+from flightmill.functions.dates import RECORD_DATE_PATTERN
 from flightmill.operators.queries import SHIFTED_FLIGHTS_SQL, shifted_flights
 from flightmill.quality import files, lines, reconciliation, records, repairs, rules
 from flightmill.reports.queries import clock_time_sql
@@ -238,7 +239,7 @@ def _recovered_sql(name: str) -> str:
     text = f"[e.value FOR e IN entries IF lower(e.key) = '{name}' AND e.value IS NOT NULL][1]"
     if name == DAY:
         year_first = rf"regexp_replace({text}, '^(\d\d)/(\d\d)/(\d{{4}})$', '\3-\2-\1')"
-        text = rf"regexp_extract({year_first}, '^(\d{{4}}-\d\d?-\d\d?)([T ].*)?$', 1)"
+        text = f"regexp_extract({year_first}, '{RECORD_DATE_PATTERN}', 1)"
     elif name not in CODE_COLUMNS:
         text = rf"regexp_extract({text}, '^(-?\d+)(\.0+)?$', 1)"
     return f"try_cast({text} AS {FLIGHT_SCHEMA[name].dataType.simpleString()})"
@@ -283,7 +284,7 @@ FROM (SELECT * REPLACE (
         {_meant_code_sql("destination_airport", "airport")},
         if({clock_time_sql("departure_time")}, departure_time, NULL) AS departure_time,
         if({clock_time_sql("arrival_time")}, arrival_time, NULL) AS arrival_time,
-        if(distance > 0, distance, NULL) AS distance,
+        if(distance BETWEEN 1 AND 12500, distance, NULL) AS distance,
         if(airtime > 0, airtime, NULL) AS airtime)
       FROM flight_records)
 GROUP BY ALL

@@ -6,6 +6,8 @@ from pyspark.sql.types import DateType, MapType, StringType, StructField
 
 from flightmill.execution import checkpoint, measure
 from flightmill.functions.clock import is_clock_time
+from flightmill.functions.dates import record_date
+from flightmill.functions.distances import is_plausible_distance
 from flightmill.functions.rows import all_present, names_where
 from flightmill.quality.records import unknown_codes
 from flightmill.schema import CODE_COLUMNS, FLIGHT_COLUMNS, FLIGHT_SCHEMA
@@ -20,7 +22,7 @@ def salvage_records(lines: DataFrame) -> DataFrame:
     field null are parsed again.
     """
     has_null = F.exists("records", lambda each: ~all_present(*map(each.getField, FLIGHT_COLUMNS)))
-    as_sent = line_objects(F.col("raw_line"), MapType(StringType(), StringType()))
+    as_sent = line_objects(F.col("eased"), MapType(StringType(), StringType()))
     restored = [
         F.coalesce(F.col("loaded")[field.name], _recover(field)).alias(field.name)
         for field in FLIGHT_SCHEMA
@@ -56,7 +58,7 @@ def clean_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame)
             .drop("suggested_code")
         )
     possible = {name: is_clock_time(name) for name in ("departure_time", "arrival_time")}
-    possible |= {name: F.col(name) > 0 for name in ("distance", "airtime")}
+    possible |= {"distance": is_plausible_distance(), "airtime": F.col("airtime") > 0}
     return (
         flights.withColumns({name: F.when(test, F.col(name)) for name, test in possible.items()})
         .groupBy(*FLIGHT_COLUMNS)
@@ -74,5 +76,5 @@ def _recover(field: StructField) -> Column:
         return text
     if isinstance(field.dataType, DateType):
         year_first = F.regexp_replace(text, r"^(\d\d)/(\d\d)/(\d{4})$", "$3-$2-$1")
-        return F.regexp_extract(year_first, r"^(\d{4}-\d\d?-\d\d?)([T ].*)?$", 1).try_cast("date")
+        return record_date(year_first)
     return F.regexp_extract(text, r"^(-?\d+)(\.0+)?$", 1).try_cast(field.dataType)

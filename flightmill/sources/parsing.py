@@ -11,18 +11,25 @@ field for a bad value and reads on, which lets values from broken lines through.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, MapType, StringType, StructField, StructType
 
+from flightmill.functions.dates import record_date
 from flightmill.schema import FLIGHT_SCHEMA
 
 JSON_OPTIONS = {
-    # Otherwise a date such as "20200105" is taken for a number of days since 1970.
-    "enableDateTimeParsingFallback": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_fault",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
+LONG_KEY, LONG_KEY_VALUE = "long key", "its value"
+
+# Spark's parser refuses a key of over 50,000 bytes, and to read over 1,000 levels into a text.
+_MAX_KEY_LENGTH = 10_000
+_MAX_DEPTH = 900
+
 _JSON_SPACE = r"[ \t\r\n]*"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_lines(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFrame:
@@ -36,17 +43,29 @@ def with_records(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFr
     """Add each line's ``records``, null if it is broken, and whether it ``is_plain``.
 
     A plain line is one object whose fields all fit. Nearly all are, and those are parsed only once.
+    ``eased`` is the text that the records were read from, for callers that parse it another way.
     """
     line, first_try = F.col("raw_line"), F.col("first_try")
-    with_fault = StructType([*schema, StructField("_fault", StringType())])
-    is_plain = first_try.isNotNull() & first_try["_fault"].isNull()
-    # Without any declared field, no syntax error can pass for a bad value.
-    is_whole = F.forall(line_objects(line, StructType()), F.isnotnull)
-    records = F.when(is_plain, F.array(first_try.dropFields("_fault"))).when(
-        is_whole, line_objects(line, schema)
+    # Spark would take any text that starts with a date for that date, so dates are read as text.
+    dates = [field.name for field in schema if isinstance(field.dataType, DateType)]
+    as_read = [StructField(f.name, StringType()) if f.name in dates else f for f in schema]
+
+    def typed(record: Column) -> Column:
+        fields = {name: record[name] for name in schema.names}
+        fields |= {name: record_date(record[name]) for name in dates}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    is_read = is_plain = first_try.isNotNull() & first_try["_fault"].isNull()
+    for name in dates:
+        is_plain &= first_try[name].isNull() | record_date(first_try[name]).isNotNull()
+    eased = F.col("eased")
+    records = F.when(is_read, F.array(typed(first_try))).when(
+        _is_whole(eased), F.transform(line_objects(eased, StructType(as_read)), typed)
     )
+    with_fault = StructType([*as_read, StructField("_fault", StringType())])
     return (
         lines.withColumn("first_try", F.from_json(line, with_fault, JSON_OPTIONS))
+        .withColumn("eased", F.when(is_read, line).otherwise(within_parser_limits(line)))
         .withColumns({"records": records, "is_plain": is_plain})
         .drop("first_try")
     )
@@ -62,6 +81,38 @@ def line_objects(line: Column, schema: StructType | MapType) -> Column:
     return F.from_json(as_array, ArrayType(schema), JSON_OPTIONS)
 
 
+def within_parser_limits(line: Column) -> Column:
+    """The line, just as valid or broken, without the two things that no option lets Spark parse.
+
+    A very long key becomes the value of LONG_KEY, and its own value follows under LONG_KEY_VALUE.
+    Whatever is nested hundreds of levels deep is left out. Ordinary lines are not looked at.
+    """
+    short = rf'"(?:[^"\\]|\\.){{0,{_MAX_KEY_LENGTH}}}+"'
+    up_to_long_key = rf'\G((?:[^"]++|{short}|{_STRING}(?!{_JSON_SPACE}:))*+)({_STRING})'
+    rekeyed = F.regexp_replace(line, up_to_long_key, f'$1"{LONG_KEY}":$2,"{LONG_KEY_VALUE}"')
+
+    def keep_shallow(so_far: Column, token: Column) -> Column:
+        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth = so_far["depth"] + step
+        is_kept = F.least(depth, so_far["depth"]) < _MAX_DEPTH
+        text = F.when(is_kept, F.concat(so_far["text"], token)).otherwise(so_far["text"])
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    tokens = F.regexp_extract_all(rekeyed, F.lit(rf'(?:[^"\[\]{{}}]++|{_STRING})++|.'), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    may_be_deep = F.regexp_count(line, F.lit(r"[\[{]")) > _MAX_DEPTH
+    return (
+        F.when(F.octet_length(line) <= 2 * _MAX_DEPTH, line)
+        .when(may_be_deep & _is_whole(rekeyed), F.aggregate(tokens, start, keep_shallow)["text"])
+        .otherwise(rekeyed)
+    )
+
+
 def opens_with(line: Column, bracket: str) -> Column:
     """Whether the line's first character other than white space is this bracket."""
     return line.rlike(rf"\A{_JSON_SPACE}\{bracket}")
+
+
+def _is_whole(line: Column) -> Column:
+    """Without any declared field, no syntax error can pass for a bad value."""
+    return F.forall(line_objects(line, StructType()), F.isnotnull)

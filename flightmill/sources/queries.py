@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmill.functions.dates import file_date, landing_date
+from flightmill.functions.dates import RECORD_DATE_PATTERN, file_date, landing_date
 from flightmill.sources import dataset, deliveries
 from flightmill.sources.listing import dated_files
 from flightmill.sources.parsing import parse_lines
@@ -82,11 +82,11 @@ def _integer_field(name: str, sql_type: str = "BIGINT") -> str:
     return f"if({is_integer}, try_cast(object ->> '$.{name}' AS {sql_type}), NULL) AS {name}"
 
 
-OBJECT_FIELDS_SQL = rf"""
+OBJECT_FIELDS_SQL = f"""
 {_integer_field("id")},
 {_integer_field("flight_num", "INT")},
 object ->> '$.airline_code' AS airline_code,
-try_cast(regexp_extract(object ->> '$.flight_date', '^(\d{{4}}-\d\d?-\d\d?)([T ].*)?$', 1) AS DATE)
+try_cast(regexp_extract(object ->> '$.flight_date', '{RECORD_DATE_PATTERN}', 1) AS DATE)
   AS flight_date,
 object ->> '$.source_airport' AS source_airport,
 object ->> '$.destination_airport' AS destination_airport,

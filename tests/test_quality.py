@@ -1,8 +1,11 @@
 from datetime import date
 
+import pytest
+
 from flightmill.quality import lines, repairs, rules
 from flightmill.quality.reconciliation import reconcile
 from flightmill.schema import AIRLINE_SCHEMA, AIRPORT_SCHEMA, LINE_SCHEMA
+from flightmill.sources.parsing import parse_lines
 from tests import awkward
 from tests.support import NULL_FLIGHT, bag, flight, frame
 
@@ -55,6 +58,42 @@ def test_drift_goes_by_how_a_value_was_written(spark):
     }
 
 
+# Outsized keys and values, made up for the test, with the kind of each value.
+OUTSIZED = {
+    "long key": ("k" * 60_000, "true", "boolean"),
+    "long key of wide characters": ("😀" * 30_000, '{"' + "k" * 60_000 + '": 1}', "object"),
+    "long number": ("n", "9" * 1100, "integer"),
+    "deep arrays": ("n", "[" * 1100 + "]" * 1100, "array"),
+    "deep objects": ("n", '{"]": 1, "a":' * 1100 + "0" + "}" * 1100, "object"),
+}
+
+
+@pytest.mark.parametrize("case", OUTSIZED)
+def test_no_size_of_an_unknown_field_costs_the_record(spark, case):
+    key, value, kind = OUTSIZED[case]
+    code = "[" * 70_000
+    whole = f'{{"id": 1, "airline_code": "{code}", "{key}" : {value}, "airtime": 2}}'
+    given = numbered(spark, [whole, whole[:-1], f"[{whole}]", f'{{"id": 1, "airtime": {value}}}'])
+    records = parse_lines(given).select("line_no", "id", "airline_code", "airtime")
+    expected = [(1, 1, code, 2), (2, None, None, None), (3, 1, code, 2), (4, 1, None, None)]
+    assert sorted(records.collect()) == expected
+    checked = lines.check_lines(given).orderBy("line_no").collect()
+    assert [row.reason for row in checked] == [None, "broken", None, "mistyped"]
+    drift = lines.schema_drift(given.where("line_no < 4")).drop("declared", "file_count")
+    kinds = {"id": "integer", "airline_code": "string", key: kind, "airtime": "integer"}
+    assert bag(drift) == {(*field, 1): 1 for field in kinds.items()}
+
+
+def test_only_a_time_may_follow_a_date(spark):
+    times = ["", "T10:00", " 9:05:59", "T23:59:59.123Z", " 10:00:00 +01:00", "T1030", " 1:15 PM"]
+    others = [" banana", "Tuesday", " to 2020-02-07", "T", " ", " 25:00", "T10:00 or so", r"\n"]
+    given = numbered(spark, [f'{{"flight_date": "2020-01-05{end}"}}' for end in times + others])
+    checked = lines.check_lines(given).orderBy("line_no").collect()
+    expected = [(date(2020, 1, 5), None)] * len(times) + [(None, "flight_date")] * len(others)
+    assert [(row.records[0].flight_date, row.bad_fields) for row in checked] == expected
+    assert repairs.salvage_records(given).isEmpty()
+
+
 def test_accepted_and_quarantined_flights_together_are_the_input(spark, tmp_path):
     hopeless = flight(id=None, destination_airport="AAA", arrival_time=60, distance=0, airtime=-1)
     flights = [*awkward.flights(), hopeless]
@@ -108,3 +147,10 @@ def test_cleaning_merges_what_is_equal_after_repair(spark):
     assert bag(repairs.clean_flights(frame(spark, flights), airlines, airports)) == bag(
         [flight(airtime=None, copies=2), flight(airline_code="zz", departure_time=None, copies=1)]
     )
+
+
+def test_no_distance_longer_than_any_route_survives_cleaning(spark):
+    flights = frame(spark, [flight(distance=miles) for miles in (0, 1, 12_500, 12_501, 99_999)])
+    lists = frame(spark, [], AIRLINE_SCHEMA), frame(spark, [], AIRPORT_SCHEMA)
+    cleaned = repairs.clean_flights(flights, *lists).select("distance", "copies")
+    assert dict(cleaned.collect()) == {1: 1, 12_500: 1, None: 3}

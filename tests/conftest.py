@@ -37,14 +37,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "warehouse"))
 
 
+def _dataset(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -14,13 +14,14 @@ from flightmill.operators import counts
 from flightmill.operators.shift import shift_dates
 from flightmill.plans import compaction, corrections, etl, incremental, landing, loads, republish
 from flightmill.plans.progress import RunProgress
+from flightmill.plans.retention import archive_old_days
 from flightmill.plans.staged_load import load_warehouse
+from flightmill.plans.validated import load_validated
 from flightmill.quality.lines import quarantine_bad_lines
 from flightmill.schema import CHANGE_SCHEMA, LISTING_SCHEMA
 from flightmill.session import cluster_session, local_session
 from flightmill.sinks.bigquery import BigQueryWarehouse
 from flightmill.sinks.exports import EXPORT_FORMATS, standard_exports
-from flightmill.sinks.layout import MAX_ROWS_PER_FILE
 from flightmill.sinks.warehouse import TABLE_FORMATS, Warehouse
 from flightmill.sources import deliveries
 from flightmill.streaming import feeds, ingest
@@ -30,9 +31,8 @@ from flightmill.streaming.runner import Schedule
 
 QUERY_PACKAGES = "sources operators sinks plans quality reports network estimates models".split()
 
-# Each streaming job's feed, its function, and whether it works on shifted dates.
+# Each job over a stream of Parquet files: its feed, its function, and whether it shifts the dates.
 STREAMS = {
-    "flights": (feeds.delivery_feed, ingest.ingest_flights, True),
     "corrections": (feeds.change_feed, ingest.ingest_corrections, True),
     "airline-counts": (feeds.record_feed, count_airlines, True),
     "distinct-route-counts": (feeds.record_feed, count_distinct_routes, True),
@@ -47,7 +47,7 @@ OPTIONS = {
     "--table-format": {"default": "parquet", "choices": TABLE_FORMATS},
     "--bucket": {"help": "bucket through which BigQuery tables are loaded"},
     "--exports": {"required": True, "help": "folder of the three exports"},
-    "--max-rows-per-file": {"type": int, "default": MAX_ROWS_PER_FILE},
+    "--max-rows-per-file": {"type": int, "help": "split larger days; without it a day is one file"},
     "--days": {"type": int, "default": FLIGHT_SHIFT_DAYS, "help": "days added to flight dates"},
     "--landing": {"required": True, "help": "folder of the landing area"},
     "--landing-days": {"type": int, "default": LANDING_SHIFT_DAYS, "help": "days added to names"},
@@ -56,6 +56,7 @@ OPTIONS = {
     "--listing": {"required": True, "help": "Parquet table of file_name and received_at"},
     "--first-day": {"required": True, "metavar": "YYYY-MM-DD"},
     "--last-day": {"required": True, "metavar": "YYYY-MM-DD"},
+    "--before": {"required": True, "metavar": "YYYY-MM-DD", "help": "the first day that stays"},
     "--changes": {"required": True, "help": "Parquet table of corrections"},
     "--export": {"default": "flights.parquet", "choices": EXPORT_FORMATS},
     "--quarantine": {"required": True, "help": "folder for the bad lines"},
@@ -66,7 +67,8 @@ OPTIONS = {
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "new folder for the whole result, as Parquet, instead of showing it"},
 }
-TABLE_OPTIONS = ("--warehouse", "--database", "--table-format", "--days")
+WAREHOUSE_OPTIONS = ("--warehouse", "--database", "--table-format")
+TABLE_OPTIONS = (*WAREHOUSE_OPTIONS, "--days")
 EXPORT_OPTIONS = ("--exports", "--max-rows-per-file")
 STREAM_OPTIONS = ("--checkpoint", "--interval", "--state-partitions")
 
@@ -114,15 +116,18 @@ def parser() -> argparse.ArgumentParser:
     add("land-and-load", _land_and_load, *publishing, "--landing", "--landing-days")
     add("load-warehouse", _load_warehouse, "--source", *TABLE_OPTIONS, "--bucket", "--staging")
     add("load-new", _load_new, "--source", *TABLE_OPTIONS)
+    add("publish-new", _publish_new, "--source", *TABLE_OPTIONS, *EXPORT_OPTIONS)
+    add("load-validated", _load_validated, "--source", *TABLE_OPTIONS, *EXPORT_OPTIONS, "--listing")
     add("load-latest", _load_latest, "--source", *TABLE_OPTIONS, "--listing")
     add("backfill", _backfill, *backfilling)
     add("publish-backfill", _publish_backfill, *backfilling, *EXPORT_OPTIONS)
     add("merge-corrections", _merge_corrections, "--changes", *TABLE_OPTIONS)
     add("publish-corrections", _publish_corrections, "--changes", *TABLE_OPTIONS, *EXPORT_OPTIONS)
+    add("archive", _archive, *WAREHOUSE_OPTIONS, "--exports", "--before")
     add("compact", _compact, *EXPORT_OPTIONS, "--export")
     add("check-lines", _check_lines, "--source", "--quarantine", "--accepted")
     stream = add("stream", _stream, "--source", *TABLE_OPTIONS, *STREAM_OPTIONS)
-    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("job", choices=["flights", *STREAMS])
     query = add("query", _query, "--data", "--output")
     queries = dataset_queries()
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
@@ -187,6 +192,20 @@ def _load_new(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return incremental.load_summary(warehouse).where(f"load_run = {number}")
 
 
+def _publish_new(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load only new files, into all three tables and all three exports."""
+    destination = _destination(spark, options)
+    number = incremental.publish_new_files(options.source, destination, options.days)
+    return incremental.load_summary(destination.warehouse).where(f"load_run = {number}")
+
+
+def _load_validated(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Set aside what is bad or superseded, publish the rest, and account for every file."""
+    listing = spark.read.schema(LISTING_SCHEMA).parquet(options.listing)
+    destination = _destination(spark, options)
+    return load_validated(options.source, listing, destination, options.days).read()
+
+
 def _load_latest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one record per id, from its latest delivery."""
     listing = spark.read.schema(LISTING_SCHEMA).parquet(options.listing)
@@ -215,6 +234,11 @@ def _publish_corrections(spark: SparkSession, options: argparse.Namespace) -> No
     republish.publish_corrections(_changes(spark, options), _destination(spark, options))
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old days from the flights table to the archive, and drop them from the exports."""
+    archive_old_days(options.before, etl.Destination(_warehouse(spark, options), options.exports))
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite an export's fragmented days as one file each."""
     exports = standard_exports(spark, options.exports, options.max_rows_per_file)
@@ -230,10 +254,15 @@ def _check_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from a folder in which files keep arriving."""
-    feed, job, is_shifted = STREAMS[options.job]
-    rows = shift_dates(feed(spark, options.source), options.days if is_shifted else 0)
+    warehouse = _warehouse(spark, options)
     schedule = Schedule(options.checkpoint, options.interval, options.state_partitions)
-    job(rows, _warehouse(spark, options), schedule).awaitTermination()
+    if options.job == "flights":
+        stream = ingest.ingest_flights(options.source, warehouse, schedule, options.days)
+    else:
+        feed, job, is_shifted = STREAMS[options.job]
+        rows = shift_dates(feed(spark, options.source), options.days if is_shifted else 0)
+        stream = job(rows, warehouse, schedule)
+    stream.awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:

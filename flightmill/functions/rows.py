@@ -29,6 +29,15 @@ def row_hash(columns: Iterable[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
+def portable_hash(columns: Iterable[str]) -> Column:
+    """A 32-bit hash that any reader can recompute: the start of the MD5 of the values as text.
+
+    They are joined by "|", and a null is written as "~".
+    """
+    values = (F.coalesce(F.col(column).cast("string"), F.lit("~")) for column in columns)
+    return F.conv(F.substring(F.md5(F.concat_ws("|", *values)), 1, 8), 16, 10).cast("long")
+
+
 def window_over(keys: Sequence[str]) -> WindowSpec:
     """``Window.partitionBy`` for many small groups with several keys.
 

@@ -12,14 +12,15 @@ from flightmill.sinks.folder import in_partitions, partitions_of
 def compact(export: Export) -> DataFrame:
     """Rewrite the fragmented days as one file each, and leave the other days untouched.
 
-    A day too large for one file counts as fragmented once it has twice the files that it needs.
+    If the export has a limit on rows per file, a day gets the fewest files that keep to it.
     A stop midway loses nothing; the next call finishes the work. Returns each day's
     ``files_before``, ``files_after`` and ``row_count``.
     """
     export.recover()
     before = checkpoint(export.files_per_day())
-    needed = F.ceil(F.col("row_count") / export.max_rows_per_file)
-    days = partitions_of(before.where(F.col("file_count") >= 2 * needed), DAY)
+    limit = export.max_rows_per_file or F.col("row_count")
+    is_fragmented = F.col("file_count") > F.ceil(F.col("row_count") / limit)
+    days = partitions_of(before.where(is_fragmented | (F.col("largest_file_rows") > limit)), DAY)
     if days:
         export.rewrite(export.read().where(in_partitions(DAY, days)))
 

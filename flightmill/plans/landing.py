@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightmill import storage
+from flightmill.execution import checkpoint, persisted
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, LANDING_SHIFT_DAYS, landing_date
 from flightmill.operators.shift import shift_dates
-from flightmill.plans.etl import Destination, publish
-from flightmill.schema import DAY, flight_fields
-from flightmill.sinks.folder import Folder
+from flightmill.plans.etl import Destination, publish_from_table
+from flightmill.schema import DAY
+from flightmill.sinks.folder import NULL_PARTITION, Folder
 from flightmill.sinks.formats import TEXT
+from flightmill.sinks.warehouse import FLIGHTS
 from flightmill.sources import deliveries
 from flightmill.sources.parsing import parse_lines
 
@@ -27,16 +29,16 @@ def land_files(
     """
     storage.require_outside(spark, source, landing_dir)
     area = Folder(spark, landing_dir, LANDED_LINE_SCHEMA, ["landing_date"], TEXT)
-    lines = deliveries.read_lines(spark, source, **TEXT.options)
+    lines = deliveries.read_verbatim(spark, source, **TEXT.options)
     area.replace(lines.withColumn("landing_date", landing_date("file_name", days)), arranged=True)
 
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every ``raw_line`` in the landing area, with its ``landing_date``."""
-    lines = spark.read.text(landing_dir)
-    # An empty area has no subfolder from which Spark could learn of the column.
-    landed_on = F.col("landing_date") if "landing_date" in lines.columns else F.lit(None)
-    return lines.select(landed_on.cast("string"), "value").toDF(*LANDED_LINE_SCHEMA.names)
+    folder = F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
+    landed_on = F.nullif(F.substring_index(folder, "=", -1), F.lit(NULL_PARTITION))
+    lines = deliveries.read_verbatim(spark, landing_dir)
+    return lines.select(landed_on.alias("landing_date"), "raw_line")
 
 
 def land_and_load(
@@ -54,7 +56,11 @@ def land_and_load(
     for kept in (source, landing_dir):
         storage.require_outside(spark, kept, *destination.folders)
     land_files(spark, source, landing_dir, landing_days)
-    landed = landed_lines(spark, landing_dir)
-    publish(shift_dates(parse_lines(landed.select("raw_line")), flight_days), destination)
-    dates = shift_dates(parse_lines(landed, flight_fields(DAY)), flight_days)
-    return dates.groupBy("landing_date", DAY).agg(F.count("*").alias("record_count"))
+    unmarked = F.ltrim("raw_line", F.lit(deliveries.BYTE_ORDER_MARK))
+    records = parse_lines(landed_lines(spark, landing_dir).withColumn("raw_line", unmarked))
+    with persisted(shift_dates(records, flight_days)) as flights:
+        counts = flights.groupBy("landing_date", DAY).agg(F.count("*").alias("record_count"))
+        counts = checkpoint(counts)
+        destination.tables[FLIGHTS.name].replace(flights)
+    publish_from_table(destination)
+    return counts

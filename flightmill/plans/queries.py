@@ -1,15 +1,19 @@
-"""The correction jobs run over a dataset folder, each with its DuckDB equivalent.
+"""The correction and retention jobs run over a dataset folder, each with its DuckDB equivalent.
 
 Each call builds its tables in a new warehouse in the shared working folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.operators.counts import route_counts
 from flightmill.operators.queries import SHIFTED_FLIGHTS_SQL, shifted_flights
 from flightmill.operators.shift import shift_dates
-from flightmill.plans import corrections, etl, republish
-from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS, Warehouse
+from flightmill.plans import corrections, etl, republish, retention
+from flightmill.schema import FLIGHT_COLUMNS
+from flightmill.sinks.queries import trimmed_sql
+from flightmill.sinks.warehouse import AIRLINE_COUNTS, ARCHIVE, FLIGHTS, ROUTE_COUNTS, Warehouse
 from flightmill.sources import dataset
 
 LIVE_CHANGES_SQL = """
@@ -42,7 +46,7 @@ def corrections_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = etl.Destination.scratch(spark)
     etl.publish(shifted_flights(spark, data_dir), destination)
     republish.publish_corrections(shift_dates(dataset.changes(spark, data_dir)), destination)
-    return destination.daily_summary()
+    return destination.daily_summary(checksums=True)
 
 
 def daily_outputs_sql(flights_sql: str) -> str:
@@ -59,7 +63,47 @@ FROM (SELECT flight_date, count(*) AS flights, count(DISTINCT [airline_code]) AS
 """
 
 
-CORRECTED_OUTPUTS_SQL = daily_outputs_sql(CORRECTED_FLIGHTS_SQL)
+def _output_sql(name: str, rows_sql: str, columns: Sequence[str] = FLIGHT_COLUMNS) -> str:
+    values = ", ".join(f"""coalesce("{column}"::VARCHAR, '~')""" for column in columns)
+    flights = '"count"' if "count" in columns else "1"
+    return f"""
+SELECT '{name}' AS output, flight_date, count(*) AS row_count,
+       sum({flights})::BIGINT AS flight_count,
+       sum(('0x' || md5(concat_ws('|', {values}))[:8])::BIGINT)::BIGINT AS checksum
+FROM ({rows_sql})
+GROUP BY flight_date
+"""
+
+
+def checked_outputs_sql(flights_sql: str, is_archived: str = "false") -> str:
+    """Like :func:`daily_outputs_sql`, with checksums, and with some flights in the archive."""
+    current = f"FROM everything WHERE ({is_archived}) IS NOT TRUE"
+    lossless = ("flights", "flights.parquet", "flights.json")
+    outputs = [_output_sql(name, current) for name in lossless]
+    outputs.append(_output_sql("flights.csv", trimmed_sql(current)))
+    outputs.append(_output_sql("archive", f"FROM everything WHERE {is_archived}"))
+    for spec in (AIRLINE_COUNTS, ROUTE_COUNTS):
+        keys = ", ".join(spec.schema.names[:-1])
+        counts = f'SELECT {keys}, count(*) AS "count" FROM everything GROUP BY ALL'
+        outputs.append(_output_sql(spec.name, counts, spec.schema.names))
+    return f"WITH everything AS MATERIALIZED ({flights_sql}) {'UNION ALL'.join(outputs)}"
+
+
+CORRECTED_OUTPUTS_SQL = checked_outputs_sql(CORRECTED_FLIGHTS_SQL)
+
+
+def old_day_archival(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = ("2022-01-15", "2022-02-10")
+) -> DataFrame:
+    """Publish all six outputs, archive the days before each cut-off, and sum up all seven."""
+    destination = etl.Destination.scratch(spark)
+    etl.publish(shifted_flights(spark, data_dir), destination)
+    for cutoff in cutoffs:
+        retention.archive_old_days(cutoff, destination)
+    return destination.daily_summary(checksums=True, archive=destination.warehouse.table(ARCHIVE))
+
+
+ARCHIVED_OUTPUTS_SQL = checked_outputs_sql(SHIFTED_FLIGHTS_SQL, "flight_date < '2022-02-10'")
 
 
 def route_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def export_and_reconcile(flights: DataFrame, export_root: str) -> DataFrame:
     """Replace the three exports from one shuffle, and reconcile what is read back from them."""
     spark = flights.sparkSession
     exports = standard_exports(spark, export_root).values()
-    with persisted(layout.file_per_day(flights), fill=True) as by_day:
+    with persisted(layout.by_day(flights), fill=True) as by_day:
         run_together(spark, [partial(export.replace, by_day, arranged=True) for export in exports])
     return reconcile(flights, {export.file_format.name: export.read() for export in exports})
 

@@ -13,26 +13,22 @@ EXPORT_FORMATS = {"flights.csv": CSV, "flights.parquet": PARQUET, "flights.json"
 
 
 class Export(Folder):
-    """Flights stored as one file per day; a day above ``max_rows_per_file`` gets several."""
+    """Flights stored as one file per day or, given ``max_rows_per_file``, as few as that allows."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         file_format: FileFormat = PARQUET,
-        max_rows_per_file: int = layout.MAX_ROWS_PER_FILE,
+        max_rows_per_file: int | None = None,
     ):
-        if max_rows_per_file < 1:
+        if max_rows_per_file is not None and max_rows_per_file < 1:
             raise ValueError("max_rows_per_file must be at least 1")
         super().__init__(spark, path, FLIGHT_SCHEMA, [DAY], file_format)
         self.max_rows_per_file = max_rows_per_file
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return layout.file_per_day(rows, self.max_rows_per_file)
-
-    def replace_with_full_files(self, flights: DataFrame) -> None:
-        """Like ``replace``, with an extra pass that gives large days the fewest files possible."""
-        self.replace(layout.full_files(flights, self.max_rows_per_file), arranged=True)
+        return layout.by_day(rows, self.max_rows_per_file)
 
     def read_days(self, first_day: str, last_day: str) -> DataFrame:
         """The flights of a range of days, both ends included. No other day's file is opened."""
@@ -52,12 +48,13 @@ class Export(Folder):
             )
         )
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).option("maxRecordsPerFile", self.max_rows_per_file)
+    def _writer(self, rows: DataFrame, *extra: str) -> DataFrameWriter:
+        limit = self.max_rows_per_file or 0
+        return super()._writer(rows, *extra).option("maxRecordsPerFile", limit)
 
 
 def standard_exports(
-    spark: SparkSession, root: str, max_rows_per_file: int = layout.MAX_ROWS_PER_FILE
+    spark: SparkSession, root: str, max_rows_per_file: int | None = None
 ) -> dict[str, Export]:
     """The CSV, Parquet and JSON Lines exports under ``root``, by folder name."""
     return {

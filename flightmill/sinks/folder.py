@@ -3,15 +3,19 @@
 import logging
 import posixpath
 import time
-from collections.abc import Collection, Sequence
-from functools import cached_property
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from flightmill import storage
+from flightmill.execution import run_together
 from flightmill.sinks.formats import PARQUET, FileFormat
 
 log = logging.getLogger(__name__)
@@ -34,10 +38,59 @@ def in_partitions(column: str, partitions: Partitions) -> Column:
     return listed | F.col(column).isNull() if None in partitions else listed
 
 
+@dataclass(frozen=True)
+class Change:
+    """New ``rows`` for a folder, which may be computed from what it holds now.
+
+    They replace the partitions that they fall into, or all of an unpartitioned folder, and those of
+    ``partitions`` that get no row end up empty. With ``adds`` they join the stored rows instead.
+    ``arranged`` rows are written without a shuffle, and ``extra_columns`` go into the files without
+    being part of the folder's schema. ``check`` is given the rows as read back from their new
+    files, and can call the change off by raising.
+    """
+
+    folder: "Folder"
+    rows: DataFrame | None
+    partitions: Partitions = ()
+    adds: bool = False
+    arranged: bool = False
+    extra_columns: Sequence[str] = ()
+    check: Callable[[DataFrame], None] | None = None
+
+
+def commit(changes: Sequence[Change], step: str | None = None) -> None:
+    """Make all of the changes, each to another folder, or after a stop none of them.
+
+    Every row is written once, in its final format and layout, to a staging folder. Each folder's
+    journal then notes what is to come, and creating one marker decides for all. The rest is
+    renaming, which :meth:`Folder.recover` can finish. Call that before reading the rows to be
+    changed.
+
+    ``step`` names the change, so that a job can tell later that it has been applied.
+    """
+    spark, folders = changes[0].folder.spark, [change.folder for change in changes]
+    for folder in folders:
+        if "staged" in folder._journal.last():
+            raise RuntimeError(f"{folder.path} has an unfinished change; call recover() first")
+    with ExitStack() as stack:
+        journals = (folder._journal.path for folder in folders)
+        homes = [stack.enter_context(storage.staging_folder(spark, path)) for path in journals]
+        run_together(spark, [partial(c.folder._stage, c, home) for c, home in zip(changes, homes)])
+        marker = f"{homes[0]}/decided"
+        for change, home in zip(changes, homes):
+            intent = {"staged": f"{home}/rows", "marker": marker, "next_step": step}
+            intent |= {"adds": change.adds, "emptied": list(change.partitions)}
+            change.folder._journal.append(intent)
+        storage.make_folder(spark, marker)
+        for folder in folders:
+            folder._settle()
+
+
 class Folder:
     """Data files under one path, with a subfolder per value of ``partition_by``.
 
-    A folder has one writer at a time. Readers are not isolated from a write in progress.
+    A folder has one writer at a time. Readers are not isolated from a write in progress. The files
+    that a :class:`Change` replaces are kept under ``_replaced``, beside the folder.
     """
 
     def __init__(
@@ -48,125 +101,118 @@ class Folder:
         partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ):
+        if len(partition_by) > 1:
+            raise ValueError("a folder is partitioned by at most one column")
         self.spark = spark
         self.path = storage.absolute(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.file_format = file_format
-        self._stream_log = f"{self.path}/_spark_metadata"
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in their declared order."""
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
-        return reader.schema(self.schema).load(self.path).select(*self.schema.names)
+        return self._load(self.path)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into files of a sensible size; Spark splits a partition that is large."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def create_if_absent(self) -> None:
+        """Start without rows, unless the folder is there or a stopped change brings it back."""
+        self.recover()
+        storage.make_folder(self.spark, self.path)
+
     def replace(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole content. With ``arranged`` they are written without a shuffle."""
         if self._journal.last():
-            # An unfinished rewrite of the old content must never be replayed onto the new.
+            # An unfinished change of the old content must never be replayed onto the new.
             self._journal.append({})
-        self._overwrite(rows if arranged else self.arrange(rows), "static")
+        self._overwrite(rows if arranged else self.arrange(rows))
         self.refresh()
 
-    def replace_partitions(self, rows: DataFrame, emptied: Partitions = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave the ``emptied`` without rows.
-
-        The rows must come from elsewhere, so that a stopped call can simply be repeated.
-        """
+    def append(self, rows: DataFrame, step: str | None = None) -> None:
+        """Add rows as new files: all of them, or after a stop none."""
         self.recover()
-        self._overwrite_partitions(rows, emptied)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self.recover()
-        self._writer(self.arrange(rows)).mode("append").save(self.path)
-        self.refresh()
-
-    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream through Spark's file sink; the folder must be its own."""
-        if storage.exists(self.spark, self.path) and not self._is_streamed():
-            raise ValueError(f"{self.path} exists, and a stream would hide the rows in it")
-        storage.make_folder(self.spark, self._stream_log)
-        self.refresh()
-        writer = self.arrange(stream.select(*self.schema.names)).writeStream
-        writer = writer.format(self.file_format.name).partitionBy(*self.partition_by)
-        return writer.options(path=self.path, **self.file_format.options)
+        commit([Change(self, rows, adds=True)], step)
 
     def rewrite(
         self, rows: DataFrame, partitions: Partitions = (), step: str | None = None
     ) -> None:
-        """Replace some partitions, or all of an unpartitioned folder, by rows computed from them.
-
-        An overwrite removes old files before the new ones are in place, so a stop at the wrong
-        moment would lose rows that exist nowhere else. The new rows are therefore staged and noted
-        in a journal first. Call :meth:`recover` before reading the rows to be rewritten.
-
-        Those of ``partitions`` that get no row end up empty. ``step`` names this change, so that a
-        job can tell later that it has been applied.
-        """
-        if "staged" in self._journal.last():
-            raise RuntimeError(f"{self.path} has an unfinished rewrite; call recover() first")
-        with storage.staging_folder(self.spark, self._journal.path) as staged:
-            rows.select(*self.schema.names).write.parquet(staged)
-            emptied = set(partitions)
-            if emptied:
-                emptied -= partitions_of(self._staged_rows(staged), self._partition_column)
-            change = {"step": step, "staged": staged, "emptied": list(emptied)}
-            self._journal.append(change)
-            self._apply(change)
-
-    def recover(self) -> str | None:
-        """Finish a rewrite that was stopped midway, and return the ``step`` last applied."""
-        if self._is_streamed():
-            raise ValueError(f"{self.path} belongs to a stream; readers would miss other writes")
-        change = self._journal.last()
-        if "staged" in change:
-            self._apply(change)
-            log.warning("finished a stopped rewrite; %s is no longer needed", change["staged"])
-        return change.get("step")
+        """:func:`commit` a :class:`Change` that replaces rows of this folder alone."""
+        commit([Change(self, rows, partitions)], step)
+
+    def recover(self) -> None:
+        """Finish a change that was stopped after it had been decided, and drop any other."""
+        if staged := self._journal.last().get("staged"):
+            self._settle()
+            log.warning("settled a change of %s that was stopped in %s", self.path, staged)
+
+    def last_step(self, prefix: str = "") -> str | None:
+        """The last ``step`` with this prefix that was applied since the folder was replaced."""
+        self.recover()
+        steps = (record.get("step") for record in takewhile(bool, self._journal.newest_first()))
+        return next((step for step in steps if step and step.startswith(prefix)), None)
 
     def refresh(self) -> None:
         """Tell readers that files have changed. A plain folder is listed anew on every read."""
 
     @cached_property
     def _journal(self) -> storage.Logbook:
+        return storage.Logbook(self.spark, self._beside("_journal"))
+
+    def _beside(self, kind: str) -> str:
         parent, name = posixpath.split(self.path)
-        return storage.Logbook(self.spark, posixpath.join(parent, "_journal", name))
-
-    @property
-    def _partition_column(self) -> str:
-        if len(self.partition_by) != 1:
-            raise ValueError(f"{self.path} is not partitioned by exactly one column")
-        return self.partition_by[0]
-
-    def _is_streamed(self) -> bool:
-        return storage.exists(self.spark, self._stream_log)
-
-    def _staged_rows(self, staged: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(staged)
-
-    def _apply(self, change: dict) -> None:
-        self._overwrite_partitions(self._staged_rows(change["staged"]), change["emptied"])
-        self._journal.append({"step": change["step"]})
-
-    def _overwrite_partitions(self, rows: DataFrame, emptied: Partitions) -> None:
-        self._overwrite(self.arrange(rows), "dynamic" if self.partition_by else "static")
-        for value in emptied:
-            no_rows = rows.select(*self.schema.names).drop(self._partition_column).limit(0)
-            subfolder = f"{self.path}/{self._partition_column}={value or NULL_PARTITION}"
-            no_rows.write.format(self.file_format.name).mode("overwrite").save(subfolder)
-        self.refresh()
+        return posixpath.join(parent, kind, name)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+    def _load(self, path: str) -> DataFrame:
+        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
+        return reader.schema(self.schema).load(path).select(*self.schema.names)
+
+    def _stage(self, change: Change, home: str) -> None:
+        if change.rows is None:
+            storage.make_folder(self.spark, f"{home}/rows")
+            return
+        start = time.monotonic()
+        rows = change.rows if change.arranged else self.arrange(change.rows)
+        self._writer(rows, *change.extra_columns).save(f"{home}/rows")
+        log.info("staged a change of %s in %.1f s", self.path, time.monotonic() - start)
+        if change.check:
+            change.check(self._load(f"{home}/rows"))
+
+    def _settle(self) -> None:
+        intent = self._journal.last()
+        decided = storage.exists(self.spark, intent["marker"])
+        if decided:
+            self._switch(intent)
+            self.refresh()
+        self._journal.append({"step": intent["next_step"] if decided else None})
+
+    def _switch(self, intent: dict) -> None:
+        """Move the staged files into place. Whatever has moved already is no longer found."""
+        files, staged = storage.Files(self.spark, self.path), intent["staged"]
+        if intent["adds"]:
+            new = files.names(staged, "*=*/part-*" if self.partition_by else "part-*")
+        elif self.partition_by:
+            new = files.names(staged, "*=*")
+        else:
+            new = [""] if files.exists(staged) else []
+
+        # All old files leave before any new one comes, so that a second try never confuses them.
+        cleared = f"{staged}-cleared"
+        if not intent["adds"] and not files.exists(cleared):
+            named = [f"/{self.partition_by[0]}={v or NULL_PARTITION}" for v in intent["emptied"]]
+            old = [name for name in sorted({*new, *named}) if files.exists(self.path + name)]
+            files.move_all(self.path, f"{self._beside('_replaced')}/{uuid.uuid4().hex}", old)
+            files.make_folder(cleared)
+        files.move_all(staged, self.path, new)
+        files.make_folder(self.path)
+
+    def _overwrite(self, rows: DataFrame) -> None:
         start = time.monotonic()
         # The scope is given per write, so that no session setting can leave a stale day behind.
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope).save(self.path)
+        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
         log.info("wrote %s in %.1f s", self.path, time.monotonic() - start)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame, *extra: str) -> DataFrameWriter:
+        writer = rows.select(*self.schema.names, *extra).write.partitionBy(*self.partition_by)
         return writer.format(self.file_format.name).options(**self.file_format.options)

@@ -1,43 +1,21 @@
 """Shuffles that decide how many files each day of an export gets."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint, measure
+from flightmill.execution import checkpoint, measure, shuffle_partitions
 from flightmill.schema import DAY
 
-# About a gigabyte of CSV, which is as much as one task should write.
-MAX_ROWS_PER_FILE = 20_000_000
-
-
-def file_per_day(rows: DataFrame, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Bring each day into one task, so that it is written as one file.
 
-    A day above ``max_rows`` is salted over as many tasks as it needs instead. The salt includes
-    the input split, so that even a flood of identical rows is spread.
+def by_day(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Arrange rows so that each day is written as one file, however large it is.
 
-    The days are counted first, from that column alone; cache ``rows`` if they are costly to read.
+    That takes one task per day. With ``max_rows`` a day is spread over as many tasks and files as
+    it needs instead, at the price of storing the rows once more on the way.
     """
-    spark = rows.sparkSession
-    day_number = F.unix_date(DAY)
-    # One number per day, so what is fetched and broadcast never outgrows the calendar.
-    sizes = dict(rows.groupBy(day_number).count().collect())
-    tasks = max(spark.sparkContext.defaultParallelism, 2 * sum(sizes.values()) // max_rows)
-    oversized = [(day, ceil(size / max_rows)) for day, size in sizes.items() if size > max_rows]
-    if not oversized:
-        return rows.repartition(tasks, DAY)
-
-    parts = F.broadcast(spark.createDataFrame(oversized, "oversized_day int, parts long"))
-    salt = F.pmod(F.xxhash64("split", *rows.columns), F.col("parts"))
-    return (
-        rows.withColumn("split", F.spark_partition_id())
-        .join(parts, day_number.eqNullSafe(F.col("oversized_day")), "left")
-        .select(*rows.columns, salt.alias("salt"))
-        .repartition(tasks, DAY, "salt")
-        .drop("salt")
-    )
+    if max_rows is not None:
+        return full_files(rows, max_rows)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), DAY)
 
 
 def full_files(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -53,13 +53,18 @@ def _trimmed(name: str) -> str:
     return rf"nullif(regexp_replace({name}, '^[\x00- ]+|[\x00- ]+$', '', 'g'), '') AS {name}"
 
 
-TRIMMED_FLIGHTS_SQL = f"""
+def trimmed_sql(flights_sql: str) -> str:
+    """These flights as they come back from plain CSV."""
+    return f"""
 SELECT * REPLACE ({_trimmed("airline_code")}, {_trimmed("source_airport")},
                   {_trimmed("destination_airport")})
-FROM ({SHIFTED_FLIGHTS_SQL})
+FROM ({flights_sql})
 """
 
 
+TRIMMED_FLIGHTS_SQL = trimmed_sql(SHIFTED_FLIGHTS_SQL)
+
+
 def size_limited_export(
     spark: SparkSession, data_dir: str, max_rows_per_file: int | None = None
 ) -> DataFrame:
@@ -68,7 +73,7 @@ def size_limited_export(
     if max_rows_per_file is None:
         max_rows_per_file = max(1, math.ceil(flights.count() / 200))
     export = Export(spark, _new_path(spark, formats.PARQUET), formats.PARQUET, max_rows_per_file)
-    export.replace_with_full_files(flights)
+    export.replace(flights)
     return export.files_per_day()
 
 

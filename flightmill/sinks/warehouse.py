@@ -34,6 +34,9 @@ ROUTE_COUNTS = TableSpec(
     "count_flight_travels_per_day", flight_fields(DAY, *ROUTE).add("count", "long")
 )
 
+# Where the flights of expired days are kept.
+ARCHIVE = TableSpec("archive", FLIGHT_SCHEMA, (DAY,))
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -76,10 +79,6 @@ class Table(Folder):
         self.warehouse = warehouse
         self.name = f"{_identifier(warehouse.database)}.{_identifier(spec.name)}"
 
-    def create_if_absent(self) -> None:
-        """Start an empty table, unless there is one."""
-        storage.make_folder(self.spark, self.path)
-
     def read(self) -> DataFrame:
         """The rows as they are now, also if a stream or another session has written since."""
         if self._is_registered():
@@ -101,7 +100,7 @@ class Table(Folder):
         """Bring the catalog in line with the files."""
         if not self._is_registered():
             self._register()
-        if self.partition_by and not self._is_streamed():
+        if self.partition_by:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         else:
             self.spark.catalog.refreshTable(self.name)

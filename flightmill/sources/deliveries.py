@@ -1,58 +1,60 @@
 """Delivered JSON Lines files, read as records or as raw lines.
 
-A ``source`` is a file, a folder or a glob such as ``inbox/*.json``. A delivery is known by its
-base name; files of the same name in different folders are its parts, in the order of their paths.
+A ``source`` is a file, a folder, a glob such as ``inbox/*.json``, or files that were found before.
+A delivery is known by its base name; files of the same name in different folders are its parts, in
+the order of their paths.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flightmill import storage
 from flightmill.execution import checkpoint, measure
+from flightmill.sources import files
 from flightmill.sources.parsing import parse_lines
 
+Source = str | Sequence[storage.Entry]
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # The stretch of a file that a line was read from.
 _SPLIT = ("file_path", "file_block_start")
 
 
-def read_flights(spark: SparkSession, source: str) -> DataFrame:
+def read_flights(spark: SparkSession, source: Source) -> DataFrame:
     """The records in the delivered files, with the declared schema."""
     return parse_lines(read_lines(spark, source).select("raw_line"))
 
 
-def read_flights_with_origin(spark: SparkSession, source: str) -> DataFrame:
+def read_flights_with_origin(spark: SparkSession, source: Source) -> DataFrame:
     """The records with their ``file_name`` and a ``place`` that sorts them as they were sent."""
     place = F.struct(*_SPLIT, F.monotonically_increasing_id().alias("row"))
     return parse_lines(_scan(spark, source)).withColumn("place", place).drop(*_SPLIT)
 
 
-def read_lines(spark: SparkSession, source: str | Sequence[str], **options: str) -> DataFrame:
-    """Every ``raw_line`` as it was sent, with its ``file_name``; options go to the text reader."""
-    return _scan(spark, source, **options).select("file_name", "raw_line")
-
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ``raw_line`` with its ``file_name``. A byte order mark belongs to no line."""
+    return _scan(spark, source).select("file_name", "raw_line")
 
-def read_numbered_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Like :func:`read_lines`, with each line's ``line_no`` in its delivery, from 1.
 
-    A large file stays split over many tasks, and the splits' line counts tell where each one's
-    numbers start. The checkpoint pins the splits, which Spark may cut differently in each scan.
-    """
-    split = ["file_name", *_SPLIT]
-    lines = checkpoint(_scan(spark, source).withColumn("row", F.monotonically_increasing_id()))
-    in_file_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
-    offsets = checkpoint(
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select(*split, (F.sum("lines").over(in_file_order) - F.col("last_row")).alias("offset"))
-    )
-    line_no = (F.col("row") + F.col("offset")).alias("line_no")
-    return lines.join(measure(offsets).join_side(), split).select("file_name", line_no, "raw_line")
+def read_verbatim(spark: SparkSession, source: Source, **options: str) -> DataFrame:
+    """Like :func:`read_lines`, with ``file_path`` and byte order marks, and reader ``options``."""
+    found = _found(spark, source)
+    marked = files.with_byte_order_mark(spark, found)
+    lines = _scan(spark, [file for file in found if file not in marked], **options)
+    if marked:
+        numbered = _numbered(_scan(spark, sorted(marked), **options), "file_path")
+        mark = F.when(F.col("line_no") == 1, BYTE_ORDER_MARK).otherwise("")
+        restored = numbered.withColumn("raw_line", F.concat(mark, "raw_line"))
+        lines = lines.unionByName(restored.select(lines.columns))
+    return lines.select("file_name", "file_path", "raw_line")
 
 
-def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """The ``file_name`` and ``path`` of every file that is not empty. No content is read."""
-    return spark.read.format("binaryFile").load(source).select(_file_name(), "path")
+def read_numbered_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Like :func:`read_lines`, with each line's ``line_no`` in its delivery, from 1."""
+    return _numbered(_scan(spark, source), "file_name").select("file_name", "line_no", "raw_line")
 
 
 def json_files_only(rows: DataFrame) -> DataFrame:
@@ -60,13 +62,34 @@ def json_files_only(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("file_name").endswith(".json"))
 
 
-def _scan(spark: SparkSession, source: str | Sequence[str], **options: str) -> DataFrame:
+def _found(spark: SparkSession, source: Source) -> Sequence[storage.Entry]:
+    if not isinstance(source, str):
+        return source
+    found = files.find_files(spark, source)
+    if not found and not storage.exists(spark, source):
+        raise FileNotFoundError(f"nothing matches {source}")
+    return found
+
+
+def _scan(spark: SparkSession, source: Source, **options: str) -> DataFrame:
     split = (f"_metadata.{name}" for name in _SPLIT)
-    lines = spark.read.text(source, **options)
-    return lines.select(_file_name(), *split, F.col("value").alias("raw_line"))
+    lines = spark.read.text(files.readable_paths(spark, _found(spark, source)), **options)
+    return lines.select(files.true_name().alias("file_name"), *split, lines.value.alias("raw_line"))
+
 
+def _numbered(scanned: DataFrame, within: str) -> DataFrame:
+    """Add ``line_no``, counted from 1 for each value of the column ``within``.
 
-def _file_name() -> Column:
-    # Spark gives the name URI-encoded, where "+" stands for itself and not for a space.
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    A large file stays split over many tasks, and the splits' line counts tell where each one's
+    numbers start. The checkpoint pins the splits, which Spark may cut differently in each scan.
+    """
+    split = ["file_name", *_SPLIT]
+    lines = checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
+    in_file_order = Window.partitionBy(within).orderBy(*_SPLIT)
+    offsets = checkpoint(
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .select(*split, (F.sum("lines").over(in_file_order) - F.col("last_row")).alias("offset"))
+    )
+    line_no = F.col("row") + F.col("offset")
+    return lines.join(measure(offsets).join_side(), split).withColumn("line_no", line_no)

@@ -1,15 +1,21 @@
 """Working folders and small job records on the cluster's shared file system."""
 
 import json
+import posixpath
 import re
 import tempfile
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
@@ -29,6 +35,11 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
 
 
+def glob_escaped(path: str) -> str:
+    """The glob that matches this path and no other."""
+    return GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     return file_system(spark, path).exists(hadoop_path(spark, path))
@@ -78,6 +89,90 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system(spark, staging).delete(hadoop_path(spark, staging), True)
 
 
+@dataclass(frozen=True, order=True)
+class Entry:
+    """A file or folder, under its full path."""
+
+    path: str
+    is_folder: bool
+    size: int
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
+
+
+class Files:
+    """The file system that holds ``home``, for work on many of its files, whatever their names."""
+
+    def __init__(self, spark: SparkSession, home: str):
+        self._spark = spark
+        self._system = file_system(spark, home)
+        self._path = self._class("fs.Path")
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def entry(self, path: str) -> Entry:
+        return _entry(self._system.getFileStatus(self._path(path)))
+
+    def entries(self, folder: str, pattern: str = "*") -> list[Entry]:
+        """What lies directly in a folder under a name that matches a glob."""
+        matching = self._class("fs.GlobFilter")(pattern)
+        return [*map(_entry, self._system.listStatus(self._path(folder), matching))]
+
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The paths below a folder of ours that match a glob, each from its first slash on."""
+        found = self._system.globStatus(self._path(f"{glob_escaped(folder)}/{pattern}"))
+        return [status.getPath().toString().removeprefix(folder) for status in found or ()]
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder; the target must not be there, and its parent must."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def move_all(self, source: str, target: str, names: Sequence[str]) -> None:
+        """Move ``source + name`` to ``target + name`` for each name."""
+        for parent in {posixpath.dirname(target + name) for name in names}:
+            self.make_folder(parent)
+        for name in names:
+            self.move(source + name, target + name)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file's bytes to a new one, which may be on another file system."""
+        written = file_system(self._spark, target).create(self._path(target), False)
+        read = self._raw.open(self._path(source))
+        self._class("io.IOUtils").copyBytes(read, written, 1 << 20, True)
+
+    def head(self, path: str, size: int) -> bytes:
+        """A file's first bytes, unpacked if its ending names a compression."""
+        file = self._path(path)
+        codec, stream = self._codecs.getCodec(file), self._raw.open(file)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
+
+    @cached_property
+    def _raw(self):
+        """Without the checksum files of a local disk, which cannot be named after a colon."""
+        checksummed = self._class("fs.ChecksumFileSystem")
+        has_checksums = is_instance_of(self._spark.sparkContext._gateway, self._system, checksummed)
+        return self._system.getRawFileSystem() if has_checksums else self._system
+
+    @cached_property
+    def _codecs(self):
+        return self._class("io.compress.CompressionCodecFactory")(self._system.getConf())
+
+    def _class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.{name}")
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+
+
 class Logbook:
     """An append-only list of small JSON records, by which a job remembers its progress.
 

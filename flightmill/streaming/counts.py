@@ -1,8 +1,9 @@
 """The daily counts, kept current from a stream of flights in which no row is too late.
 
-The tables are partitioned by month, so a batch rewrites only the months that it has flights in.
+A batch rewrites only the months, or for the far more numerous routes the days, of its flights.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,11 +22,11 @@ LIVE_AIRLINE_COUNTS = TableSpec(
     ("month",),
 )
 LIVE_ROUTE_COUNTS = TableSpec(
-    "live_distinct_route_counts",
-    flight_fields(*ROUTE_DAY).add("count", "long").add("month", "date"),
-    ("month",),
+    "live_distinct_route_counts", flight_fields(*ROUTE_DAY).add("count", "long"), (DAY,)
 )
 
+LOTS = 256
+
 
 def count_airlines(flights: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Keep the ``count`` of flights per day and airline."""
@@ -38,28 +39,25 @@ def count_distinct_routes(
     flights: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
     """Keep the ``count`` of flights per day and route; a record sent again counts only once."""
-    updates = first_sightings(flights).select(
-        *ROUTE_DAY, F.lit(1).alias("count"), month_start(DAY).alias("month")
-    )
+    updates = first_sightings(flights, ROUTE_DAY).withColumn("count", F.lit(1))
 
     def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        routes = stored.unionByName(batch).groupBy(*ROUTE_DAY, "month")
-        return routes.agg(F.sum("count").alias("count"))
+        return stored.unionByName(batch).groupBy(*ROUTE_DAY).agg(F.sum("count").alias("count"))
 
     return maintain(updates, warehouse.table(LIVE_ROUTE_COUNTS), add, schedule)
 
 
-def first_sightings(flights: DataFrame) -> DataFrame:
-    """Each distinct record of a stream, once, in the batch that first brings it.
+def first_sightings(flights: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of each distinct record of a stream, once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a record to the one task that holds its state. An
-    aggregation merges copies before the shuffle instead. Its state keeps the earliest and latest
-    batch time, which Spark fixes per batch, also on a replay; they are equal only the first time.
+    The state knows a record by its SHA-256 digest. Copies are dropped within lots of input splits
+    first, so that a flood of one record does not all go to the one task that holds its state.
     """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*FLIGHT_COLUMNS)), 256))
     return (
-        flights.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*FLIGHT_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        flights.select(*columns, digest.alias("digest"))
+        .withColumn("lot", F.spark_partition_id() % LOTS)
+        .dropDuplicates(["digest", "lot"])
+        .dropDuplicates(["digest"])
+        .select(*columns)
     )

@@ -4,18 +4,49 @@ Every column must be in the files themselves, not in a folder's name. ``max_file
 so that a backlog is worked off in steps; no file is skipped.
 """
 
+import posixpath
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from flightmill import storage
 from flightmill.schema import CHANGE_SCHEMA, FLIGHT_SCHEMA
+from flightmill.sources import files
 from flightmill.sources.parsing import parse_lines
 
 FILES_PER_BATCH = 1000
 
 
-def delivery_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """Flight records from arriving JSON Lines files, parsed as the batch job parses them."""
-    return parse_lines(_reader(spark, max_files).text(source).toDF("raw_line"))
+def delivery_feed(
+    spark: SparkSession, source: str, copies_dir: str, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Flight records from arriving JSON Lines files, parsed as the batch job parses them.
+
+    A file whose name Spark would skip or refuse comes through ``copies_dir``: at once if it is
+    there now, and otherwise after the next :func:`copy_awkward_files`. A last pattern with an
+    ending, such as ``*.json``, names files only; any other may name folders too.
+    """
+    copy_awkward_files(spark, source, copies_dir)
+    path = storage.absolute(spark, source)
+    folder, pattern = posixpath.split(path)
+    if storage.GLOB_CHARACTER.search(pattern) and "." in pattern:
+        # As part of the path, the pattern would fail on any name with a colon in that folder.
+        lines = _reader(spark, max_files).option("pathGlobFilter", pattern).text(folder)
+        depth = F.regexp_count("_metadata.file_path", F.lit("/+"))
+        lines = lines.where(depth == len([part for part in path.split("/") if part]) - 1)
+    else:
+        lines = _reader(spark, max_files).text(path)
+    lines = lines.where(~F.col("_metadata.file_name").contains(":")).select("value")
+    return parse_lines(lines.union(_reader(spark, max_files).text(copies_dir)).toDF("raw_line"))
+
+
+def copy_awkward_files(spark: SparkSession, source: str, copies_dir: str) -> None:
+    """Give each file that Spark cannot read under its own name one copy that it can."""
+    storage.make_folder(spark, copies_dir)
+    for file in filter(files.needs_copy, files.find_files(spark, source)):
+        files.copy_safely(spark, file, f"{copies_dir}/{sha256(file.path.encode()).hexdigest()}")
 
 
 def record_feed(spark: SparkSession, source: str, max_files: int = FILES_PER_BATCH) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmill.functions.dates import FLIGHT_SHIFT_DAYS
+from flightmill.operators.shift import shift_dates
 from flightmill.operators.versions import CHANGE_ORDER
 from flightmill.schema import FLIGHT_COLUMNS, flight_fields
 from flightmill.sinks.warehouse import FLIGHTS, TableSpec, Warehouse
-from flightmill.streaming.runner import Schedule, maintain, upsert
+from flightmill.streaming import feeds
+from flightmill.streaming.runner import Schedule, apply_once, maintain, upsert
 
 CORRECTED_FLIGHTS = TableSpec(
     "corrected_flights",
@@ -21,18 +24,31 @@ CORRECTED_FLIGHTS = TableSpec(
 # A correction can change a flight's day but not its id, so that table is partitioned by ranges of
 # ids. Recent flights have neighbouring ids, which keeps a batch to few ranges; the range numbers
 # wrap around, which bounds the folders however sparse the ids are.
-ID_RANGE_BITS = 24
-ID_RANGES = 4096
+ID_RANGE_BITS = 14
+ID_RANGES = 16_384
 
 
-def ingest_flights(flights: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
-    """Append a stream of flights to the flights table, each exactly once.
+def ingest_flights(
+    source: str,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    days: int = FLIGHT_SHIFT_DAYS,
+    max_files: int = feeds.FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Append the records of arriving JSON Lines files to the flights table, each exactly once.
 
-    Spark's file sink lists the files of each finished batch, and Spark's readers go by that list.
-    The table therefore belongs to this stream alone.
+    A file whose name starts with "_" or "." or holds a colon is looked for at the start and after
+    every batch, so it may wait for the next ordinary file, but it is never lost.
     """
-    table = warehouse.table(FLIGHTS)
-    return schedule.start(warehouse.spark, table.stream_writer(flights))
+    spark, table = warehouse.spark, warehouse.table(FLIGHTS)
+    copies_dir = f"{schedule.checkpoint_dir}/copies"
+
+    def append(batch: DataFrame, step: str) -> None:
+        table.append(batch, step)
+        feeds.copy_awkward_files(spark, source, copies_dir)
+
+    flights = shift_dates(feeds.delivery_feed(spark, source, copies_dir, max_files), days)
+    return apply_once(flights, table, append, schedule)
 
 
 def ingest_corrections(
@@ -41,7 +57,8 @@ def ingest_corrections(
     """Keep a table of each corrected flight's latest state, whatever order the changes come in.
 
     The stream's state holds each id's winning change, deletes included, so an older change that
-    arrives later neither overwrites a newer one nor brings a deleted flight back.
+    arrives later neither overwrites a newer one nor brings a deleted flight back. Such a change, or
+    a repeated one, rewrites nothing; any other rewrites the one range of ids that it falls into.
     """
     winner = F.max(F.struct(*CHANGE_ORDER, "is_delete", *FLIGHT_COLUMNS))
     winners = (
@@ -55,4 +72,9 @@ def ingest_corrections(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return upsert(stored, batch, ["id"]).where(~F.col("is_delete").eqNullSafe(True))
 
-    return maintain(winners, warehouse.table(CORRECTED_FLIGHTS), merge, schedule)
+    def news(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        held = stored.select("id", F.col("change_id").alias("held"))
+        wanted = F.when(~F.col("is_delete"), F.col("change_id"))
+        return batch.join(held, "id", "left").where(~wanted.eqNullSafe(F.col("held")))
+
+    return maintain(winners, warehouse.table(CORRECTED_FLIGHTS), merge, schedule, news=news)

@@ -54,33 +54,57 @@ class Schedule:
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint_dir)
 
 
+def apply_once(
+    updates: DataFrame, table: Table, apply: Callable[[DataFrame, str], None], schedule: Schedule
+) -> StreamingQuery:
+    """Call ``apply(batch, step)`` for each batch, which must commit to ``table`` under that step.
+
+    The table remembers its steps, so a batch that Spark replays after a stop is not applied twice.
+    """
+    table.create_if_absent()
+    stream = f"{storage.absolute(table.spark, schedule.checkpoint_dir)} batch "
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if table.last_step(stream) != f"{stream}{batch_id}":
+            apply(batch, f"{stream}{batch_id}")
+        else:
+            # Even a replayed batch is computed in full, since that commits the stream's state.
+            batch.write.format("noop").mode("overwrite").save()
+
+    return schedule.start(table.spark, updates.writeStream.outputMode("update").foreachBatch(each))
+
+
 def maintain(
-    updates: DataFrame, table: Table, merge: Merge, schedule: Schedule, reach: Reach | None = None
+    updates: DataFrame,
+    table: Table,
+    merge: Merge,
+    schedule: Schedule,
+    reach: Reach | None = None,
+    news: Merge | None = None,
 ) -> StreamingQuery:
     """After each batch of ``updates``, rewrite the partitions of ``table`` that it falls into.
 
     ``merge(stored, batch)`` gives their new content. ``reach(stored, partitions)`` may name further
-    partitions that the batch can affect. The table remembers the last batch that it took, so one
-    that Spark replays after a stop is not applied twice.
+    partitions that the batch can affect. ``news(stored, batch)`` may pick the rows of the batch
+    that change anything, so that a partition without any is left alone.
     """
     [column] = table.partition_by
-    table.create_if_absent()
-    stream = storage.absolute(table.spark, schedule.checkpoint_dir)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        step = f"batch {batch_id} of {stream}"
-        # Even a replayed batch is computed in full, since that is what commits the stream's state.
+    def apply(batch: DataFrame, step: str) -> None:
         with persisted(batch):
-            partitions = partitions_of(batch, column)
-            if table.recover() == step or not partitions:
+            stored, partitions = table.read(), partitions_of(batch, column)
+            if news and partitions:
+                nearby = stored.where(in_partitions(column, partitions))
+                partitions = partitions_of(news(nearby, batch), column)
+            if not partitions:
                 return
-            stored = table.read()
             if reach:
                 partitions |= set(reach(stored, partitions))
-            affected = stored.where(in_partitions(column, partitions))
-            table.rewrite(merge(affected, batch), partitions, step)
+            is_affected = in_partitions(column, partitions)
+            merged = merge(stored.where(is_affected), batch.where(is_affected))
+            table.rewrite(merged, partitions, step)
 
-    return schedule.start(table.spark, updates.writeStream.outputMode("update").foreachBatch(apply))
+    return apply_once(updates, table, apply, schedule)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -90,20 +91,36 @@ class Stopped(Exception):
 
 
 def stop_in_overwrite(of: str = "", losing: str = ""):
-    """Make overwrites of folders whose path ends in ``of`` stop at the worst moment.
+    """Make overwrites and changes of folders whose path ends in ``of`` stop at the worst moment.
 
     The old files of the subfolder ``losing`` are gone by then, and no new one is in place.
     """
-    overwrite = Folder._overwrite
 
-    def stop(folder: Folder, rows: DataFrame, scope: str) -> None:
-        if not folder.path.endswith(of):
-            return overwrite(folder, rows, scope)
-        for path in Path(folder.path.removeprefix("file:"), losing).glob("part-*"):
-            path.unlink()
-        raise Stopped
+    def stopping(proceed):
+        def stop(folder: Folder, argument) -> None:
+            if not folder.path.endswith(of):
+                return proceed(folder, argument)
+            if losing:
+                for path in Path(folder.path.removeprefix("file:"), losing).glob("part-*"):
+                    path.unlink()
+            raise Stopped
 
-    return patch.object(Folder, "_overwrite", stop)
+        return stop
+
+    methods = {name: stopping(getattr(Folder, name)) for name in ("_overwrite", "_switch")}
+    return patch.multiple(Folder, **methods)
+
+
+def stop_at_call(owner: type, method: str, number: int):
+    """Let a method work ``number`` times, and stop the job at the next call."""
+    proceed, calls = getattr(owner, method), count()
+
+    def stop(*arguments):
+        if next(calls) >= number:
+            raise Stopped
+        return proceed(*arguments)
+
+    return patch.object(owner, method, stop)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

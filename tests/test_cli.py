@@ -61,9 +61,18 @@ def test_the_other_loads(spark, run, ids, tmp_path):
     frame(spark, listing, LISTING_SCHEMA).write.parquet(str(tmp_path / "listing"))
     run("load-latest {source} {tables} --listing {home}/listing")
     run("load-new {source} {tables}")
+    assert ids("flights") == [0, 1, 1, 2]
     run("load-warehouse {source} {tables} --table-format orc --staging {home}/staging")
     assert ids("latest_flights") == [0, 1]
-    assert ids("loaded_flights") == ids("flights") == [0, 1, 1, 2]
+    assert ids("flights") == [0, 1, 1, 2]
+    run("load-validated {source} {tables} {exports} --listing {home}/listing")
+    assert ids("flights") == [1]
+
+
+def test_publishing_new_files_and_archiving(run, ids):
+    run("publish-new {source} {tables} {exports}")
+    run("archive {tables} {exports} --before 2022-01-24")
+    assert (ids("flights"), ids("archive")) == ([0, 2], [1, 1])
 
 
 def test_looking_at_deliveries(run, capsys):

@@ -3,7 +3,10 @@ import gzip
 import json
 from datetime import date
 
+import pytest
+
 from flightmill.sources import deliveries
+from flightmill.sources.files import find_files
 from tests.support import NULL_FLIGHT, bag, deliver, flight
 
 # Spoiled lines made up for the test, and the non-null fields of the records that each gives.
@@ -61,10 +64,23 @@ def test_compressed_files_and_other_line_endings_are_read(spark, tmp_path):
 
 def test_file_names_come_back_exactly(spark, tmp_path):
     names = {"a b.json", "a+b.json", "a%20b.json", "é[1].json"}
+    names |= {"_a+%41 .json", ".b.json", "c:*.json"}
     for name in names:
         deliver(tmp_path / name, ["x"])
     assert {row.file_name for row in deliveries.read_lines(spark, str(tmp_path)).collect()} == names
-    assert {row.file_name for row in deliveries.list_files(spark, str(tmp_path)).collect()} == names
+    assert {file.name for file in find_files(spark, f"{tmp_path}/*.json")} == names
+
+
+def test_the_working_files_of_a_writer_are_no_deliveries(spark, tmp_path):
+    for name in ("day=1/a.json", "_SUCCESS", ".DS_Store", "_temporary/b.json", ".a.json.swp"):
+        deliver(tmp_path / name, ["x"])
+    assert [file.name for file in find_files(spark, str(tmp_path))] == ["a.json"]
+
+
+def test_a_pattern_that_matches_nothing_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
+    assert deliveries.read_flights(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        deliveries.read_flights(spark, f"{tmp_path}/*.json")
 
 
 def test_lines_are_numbered_across_splits_and_parts(spark, settings, tmp_path):

@@ -78,9 +78,17 @@ def flood(spark):
     return copies.union(frame(spark, FLIGHTS[:8]))
 
 
+def test_without_a_limit_no_day_is_counted_or_split(spark, settings, flood, tmp_path):
+    export = Export(spark, str(tmp_path / "flights"))
+    export.arrange(flood.withColumn("flight_date", F.raise_error("read too soon").cast("date")))
+    with settings({"spark.sql.files.maxRecordsPerFile": "10"}):
+        export.replace(flood)
+    assert set(file_counts(export.path).values()) == {1}
+
+
 def test_an_oversized_day_is_spread_over_tasks(spark, settings, flood, tmp_path):
     with settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
-        by_task = layout.file_per_day(flood, 100).groupBy(F.spark_partition_id()).count()
+        by_task = layout.by_day(flood, 100).groupBy(F.spark_partition_id()).count()
         assert max(row["count"] for row in by_task.collect()) < 500
     export = Export(spark, str(tmp_path / "flights"), max_rows_per_file=100)
     export.replace(flood)
@@ -93,7 +101,7 @@ def test_an_oversized_day_is_spread_over_tasks(spark, settings, flood, tmp_path)
 def test_full_files_are_as_few_as_the_limit_allows(spark, settings, flood, tmp_path, limit):
     export = Export(spark, str(tmp_path / "flights"), max_rows_per_file=limit)
     with settings({"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}):
-        export.replace_with_full_files(flood)
+        export.replace(flood)
     assert file_counts(export.path) == {FOLDERS[0]: 1, FOLDERS[2]: math.ceil(1000 / limit)}
     assert max(day.largest_file_rows for day in export.files_per_day().collect()) == limit
     assert bag(export.read()) == bag(flood)
@@ -126,6 +134,11 @@ def test_compaction_rewrites_only_the_fragmented_days(fragmented):
     assert bag(fragmented.read()) == rows
 
 
+def test_compaction_reaches_the_fewest_files_that_a_limit_allows(spark, fragmented):
+    report = compact(Export(spark, fragmented.path, max_rows_per_file=15)).drop("flight_date")
+    assert sorted(map(tuple, report.collect())) == [(1, 1, 8), (2, 2, 16), (3, 2, 24)]
+
+
 def test_compaction_loses_nothing_if_it_stops_with_the_old_files_gone(spark, fragmented):
     rows = bag(fragmented.read())
     with pytest.raises(Stopped), stop_in_overwrite(losing=FOLDERS[1]):

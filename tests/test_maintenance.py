@@ -31,7 +31,9 @@ def on_day(day: int, **fields) -> dict:
 
 
 def loaded(warehouse) -> list[tuple]:
-    rows = warehouse.table(incremental.LOADED_FLIGHTS).read().select("load_run", "file_name", "id")
+    table = warehouse.table(FLIGHTS)
+    rows = warehouse.spark.read.parquet(table.path).select("load_run", "file_name", "id")
+    assert bag(rows.select("id")) == bag(table.read().select("id"))
     return sorted(map(tuple, rows.collect()))
 
 
@@ -53,18 +55,18 @@ def test_each_file_is_loaded_once_and_late_records_join_their_day(warehouse, tmp
 
 
 @pytest.mark.parametrize(
-    "stop",
-    [stop_in_overwrite, lambda: patch.object(Logbook, "append", side_effect=Stopped)],
-    ids=["before the rows are written", "after the rows are written"],
+    ("stop", "next_run"),
+    [(stop_in_overwrite, 2), (lambda: patch.object(Logbook, "append", side_effect=Stopped), 1)],
+    ids=["after the run is decided", "before the run is decided"],
 )
-def test_a_stopped_load_is_repeated_without_doubling(warehouse, tmp_path, stop):
+def test_a_stopped_load_is_repeated_without_doubling(warehouse, tmp_path, stop, next_run):
     source = str(tmp_path / "inbox")
     deliver(tmp_path / "inbox" / "a.json", [on_day(1, id=1)])
     with pytest.raises(Stopped), stop():
         incremental.load_new_files(source, warehouse)
     deliver(tmp_path / "inbox" / "b.json", [on_day(1, id=2)])
     incremental.load_new_files(source, warehouse)
-    assert loaded(warehouse) == [(1, "a.json", 1), (1, "b.json", 2)]
+    assert loaded(warehouse) == [(1, "a.json", 1), (next_run, "b.json", 2)]
 
 
 def test_a_backfill_replaces_its_days_and_no_others(spark, warehouse, tmp_path):

@@ -19,6 +19,7 @@ from tests.support import (
     arrow_table,
     bag,
     change,
+    data_files,
     deliver,
     flight,
     frame,
@@ -51,7 +52,7 @@ def run_stream(spark, warehouse, tmp_path):
             catch_up()
         forget_last_commit(checkpoint)
         catch_up()
-        return warehouse.table(table).read().drop(*table.partition_by)
+        return warehouse.table(table).read().drop("month", "id_range")
 
     return run
 
@@ -65,9 +66,8 @@ def departures(flights):
 
 def test_every_delivered_record_is_ingested_once(spark, warehouse, tmp_path):
     def catch_up():
-        flights = feeds.delivery_feed(spark, f"{tmp_path}/inbox/*.json", max_files=2)
-        schedule = Schedule(str(tmp_path / "checkpoint"))
-        ingest.ingest_flights(flights, warehouse, schedule).awaitTermination()
+        source, schedule = f"{tmp_path}/inbox/*.json", Schedule(str(tmp_path / "checkpoint"))
+        ingest.ingest_flights(source, warehouse, schedule, days=0, max_files=2).awaitTermination()
 
     table = warehouse.table(FLIGHTS)
     deliver(tmp_path / "inbox" / "a.json", [flight(id=1), flight(id=1), BROKEN])
@@ -81,15 +81,17 @@ def test_every_delivered_record_is_ingested_once(spark, warehouse, tmp_path):
     catch_up()
     expected = [*(flight(id=n) for n in (1, 1, 3)), flight(id=2, flight_date="2020-01-02")]
     assert bag(table.read()) == bag([*expected, NULL_FLIGHT])
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        table.append(frame(spark, expected))
 
 
-def test_a_stream_does_not_take_over_a_loaded_table(spark, warehouse, tmp_path):
-    warehouse.table(FLIGHTS).replace(frame(spark, [flight()]))
-    flights = feeds.delivery_feed(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="hide"):
-        ingest.ingest_flights(flights, warehouse, Schedule(str(tmp_path / "checkpoint")))
+def test_a_stream_adds_files_of_any_name_to_a_loaded_table(spark, warehouse, tmp_path):
+    table, schedule = warehouse.table(FLIGHTS), Schedule(str(tmp_path / "checkpoint"))
+    table.replace(frame(spark, [flight(id=0)]))
+    deliver(tmp_path / "inbox" / "elsewhere" / "e.json", [flight(id=9)])
+    for names in ({"_a.json": 1}, {".b.json": 2, "c:d.json": 3, "e.json": 4}):
+        for name, number in names.items():
+            deliver(tmp_path / "inbox" / name, [flight(id=number)])
+        ingest.ingest_flights(f"{tmp_path}/inbox/*.json", warehouse, schedule, 0).awaitTermination()
+    assert bag(table.read()) == bag(flight(id=number) for number in range(5))
 
 
 def test_airline_counts_survive_a_stop_in_the_middle_of_a_write(spark, run_stream):
@@ -142,6 +144,30 @@ def test_the_latest_correction_wins_whenever_it_arrives(run_stream):
     assert sorted(map(tuple, found.select("id", "change_id").collect())) == [(1, 1), (far, 8)]
 
 
+def test_a_correction_rewrites_only_its_range_and_a_repeat_nothing(run_stream, warehouse):
+    def files_after(*changes: dict) -> dict:
+        job = ingest.ingest_corrections, ingest.CORRECTED_FLIGHTS
+        run_stream(*job, [changes], feeds.change_feed, CHANGE_SCHEMA)
+        return data_files(warehouse.table(ingest.CORRECTED_FLIGHTS).path)
+
+    first, never_stored = change(1, "2020-02-01", id=1), change(3, "2020-02-01", True, id=2)
+    before = files_after(first, change(2, "2020-02-01", id=20_000))
+    assert files_after(first, never_stored) == before
+    after = files_after(change(4, "2020-02-02", id=1))
+    assert [folder for folder in before if after[folder] != before[folder]] == ["id_range=0"]
+
+
+def test_a_new_record_rewrites_only_the_route_counts_of_its_day(run_stream, warehouse):
+    def files_after(*flights: dict) -> dict:
+        run_stream(counts.count_distinct_routes, counts.LIVE_ROUTE_COUNTS, [flights])
+        return data_files(warehouse.table(counts.LIVE_ROUTE_COUNTS).path)
+
+    before = files_after(flight(), flight(flight_date="2020-01-02"))
+    after = files_after(flight(), flight(id=2, flight_date="2020-01-02"))
+    rewritten = [folder for folder in before if after[folder] != before[folder]]
+    assert rewritten == ["flight_date=2020-01-02"]
+
+
 def test_every_departure_lies_in_two_windows(settings, run_stream):
     windows = defaultdict(list)
     for airport, moment, delay in departures(FLIGHT_RECORDS):

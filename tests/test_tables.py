@@ -5,9 +5,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from flightmill.operators.counts import airline_counts
+from flightmill.schema import DAY, FLIGHT_SCHEMA
 from flightmill.sinks.bigquery import BigQueryWarehouse
+from flightmill.sinks.folder import Change, Folder, commit
 from flightmill.sinks.warehouse import AIRLINE_COUNTS, FLIGHTS, TABLE_FORMATS
-from tests.support import NULL_FLIGHT, Stopped, bag, flight, frame, stop_in_overwrite
+from flightmill.storage import Files, Logbook
+from tests.support import NULL_FLIGHT, Stopped, bag, flight, frame, stop_at_call, stop_in_overwrite
 
 OLD = [flight(id=1), flight(id=2, flight_date="2020-01-02"), NULL_FLIGHT]
 NEW = [flight(id=3, airline_code=" a\n"), flight(id=3, airline_code="")]
@@ -55,7 +58,7 @@ def test_a_location_may_hold_quotes_and_spaces(spark, warehouse, tmp_path):
 def test_a_rewrite_empties_the_partitions_that_get_no_row(spark, table, tmp_path):
     table.rewrite(frame(spark, NEW), ["2020-01-01", None], step="first")
     assert bag(table.read()) == bag([OLD[1], *NEW])
-    assert table.recover() == "first"
+    assert table.last_step() == "first"
     assert not list(tmp_path.rglob("staged-*"))
 
 
@@ -64,7 +67,7 @@ def test_an_unfinished_rewrite_must_be_finished_before_the_next(spark, table):
         table.rewrite(table.read().union(frame(spark, NEW)), step="first")
     with pytest.raises(RuntimeError, match="unfinished"):
         table.rewrite(frame(spark, NEW))
-    assert table.recover() == "first"
+    assert table.last_step() == "first"
     assert bag(table.read()) == bag(OLD + NEW)
 
 
@@ -72,10 +75,40 @@ def test_an_unfinished_rewrite_is_not_replayed_onto_a_replaced_table(spark, tabl
     with pytest.raises(Stopped), stop_in_overwrite():
         table.rewrite(table.read(), step="first")
     table.replace(frame(spark, NEW))
-    assert table.recover() is None
+    assert table.last_step() is None
     assert bag(table.read()) == bag(NEW)
 
 
+def test_a_rewrite_writes_its_rows_once_and_keeps_the_old_files(spark, table, tmp_path):
+    watch = patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save)
+    with watch as save:
+        table.rewrite(frame(spark, NEW))
+    assert save.call_count == 1
+    [replaced] = tmp_path.glob("warehouse/_replaced/flights/*")
+    assert bag(Folder(spark, str(replaced), FLIGHT_SCHEMA, [DAY]).read()) == bag(OLD[:1])
+
+
+@pytest.mark.parametrize(
+    ("owner", "method", "number"),
+    [*((Logbook, "append", n) for n in (0, 2, 3, 5)), *((Files, "move", n) for n in range(6))],
+)
+def test_several_folders_change_all_or_not_at_all(spark, tmp_path, owner, method, number):
+    layouts = {"by_day": [DAY], "whole": [], "growing": [DAY]}
+    folders = [Folder(spark, f"{tmp_path}/{at}", FLIGHT_SCHEMA, by) for at, by in layouts.items()]
+    for folder in folders:
+        folder.replace(frame(spark, OLD))
+    new = frame(spark, NEW)
+    by_day, whole, growing = folders
+    changes = [Change(by_day, new, [None]), Change(whole, new), Change(growing, new, adds=True)]
+    with pytest.raises(Stopped), stop_at_call(owner, method, number):
+        commit(changes, "next")
+
+    decided = method == "move" or number >= len(folders)
+    assert [folder.last_step() for folder in folders] == ["next" if decided else None] * 3
+    expected = [[OLD[1], *NEW], NEW, OLD + NEW] if decided else [OLD] * 3
+    assert [bag(folder.read()) for folder in folders] == list(map(bag, expected))
+
+
 def test_bigquery_tables_are_replaced_through_the_staging_bucket(spark):
     # The project, dataset and bucket are made up for the test; no connector is called.
     warehouse = BigQueryWarehouse(spark, "project.dataset", "bucket")

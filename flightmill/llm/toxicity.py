@@ -18,7 +18,14 @@ from flightmill.llm.arrays import Ragged, changes, mix_pair, offsets_of, owners,
 from flightmill.llm.crf import ChainField
 from flightmill.llm.learning import fit_logistic, sample_by_label
 from flightmill.llm.tasks import Columns, from_batches, scratch, with_batches
-from flightmill.llm.text import LOW_BYTES, NUMBER, Words, character_kinds, eight_bytes, is_continuation
+from flightmill.llm.text import (
+    LOW_BYTES,
+    NUMBER,
+    Words,
+    character_kinds,
+    eight_bytes,
+    is_continuation,
+)
 
 # Documents from this score on, and tokens from this marginal on, are toxic.
 TOXIC_SCORE = 0.5
@@ -34,11 +41,12 @@ SPANS = "spans array<struct<start: long, end: long>>"
 
 _FEATURE_BITS = 22
 _RIDGE = 0.1
+_SCORE_RIDGE = np.array([0.01, 1, 1, 1])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A tagger, and the logistic ``coefficients`` that turn its marginals into a document's score."""
+    """A tagger, and the logistic ``coefficients`` that turn its marginals into a score."""
 
     tagger: ChainField
     coefficients: np.ndarray
@@ -107,7 +115,7 @@ def fit_toxicity(
         evidence = tag_spans(examples, tagger).select("label", "weight", *_evidence()).toArrow()
     table = np.array([column.to_numpy() for column in evidence.columns], float).round(9)
     toxic, weights, *inputs = table[:, np.lexsort(table)]
-    return ToxicityModel(tagger, fit_logistic(np.transpose(inputs), toxic, weights, _RIDGE))
+    return ToxicityModel(tagger, fit_logistic(np.transpose(inputs), toxic, weights, _SCORE_RIDGE))
 
 
 def fit_tagger(examples: DataFrame, passages_per_label: int = PASSAGES_PER_LABEL) -> ChainField:
@@ -158,7 +166,8 @@ class _Tokens:
 
     def covered(self, spans: pa.Array) -> np.ndarray:
         """Whether each token overlaps a span of its text."""
-        bases, starts, ends = self._characters(self.texts.offsets, self.words.starts, self.words.ends)
+        words = self.words
+        bases, starts, ends = self._characters(self.texts.offsets, words.starts, words.ends)
         begin, end = (Ragged.from_lists(spans, field) for field in ("start", "end"))
         text = owners(begin.lengths)
         first = ends.searchsorted(bases[text] + begin.values.clip(0), side="right")
@@ -173,55 +182,68 @@ class _Tokens:
 
 
 def _evidence() -> list[Column]:
-    """What a document's score is made of: a constant, its worst token, and how many and how dense."""
+    """What a score is made of: a constant, the surest toxic token, their number and density."""
     mass = F.col("toxic_mass")
+    certainty = -F.log10(1.001 - F.col("peak_marginal"))
     density = 10 * F.sqrt(mass / (F.col("tagged_tokens") + 100))
-    return [F.lit(1.0), F.col("peak_marginal"), F.log1p(mass), density]
+    return [F.lit(1.0), certainty, F.log1p(mass), density]
 
 
 def _telling_cues(examples: DataFrame) -> np.ndarray:
-    """The cues that lean towards toxic documents far more than chance would have any of them do.
+    """The cues that lean towards toxic documents more than chance would have any of them do.
 
     Their number is bounded by the vocabulary of the examples.
     """
-    counted = from_batches(
-        examples.select("text", "label", "weight"),
-        _count_cues,
-        "cue long, toxic_docs long, toxic long, clean long, lead double",
-    )
-    size = F.log1p(F.octet_length("text")) * F.sqrt(F.octet_length("text"))
-    [(toxic_size, all_size, all_bytes)] = examples.agg(
-        F.sum(F.when(F.col("label"), size)), F.sum(size), F.sum(F.octet_length("text"))
-    ).collect()
-    if not toxic_size or toxic_size == all_size:
+    # The number of different words in a text grows about as this power of its length.
+    size = F.octet_length("text") ** 0.7
+    toxic_part = F.when(F.col("label"), size)
+    [(toxic_size, all_size)] = examples.agg(F.sum(toxic_part), F.sum(size)).collect()
+    if not toxic_size or math.isclose(toxic_size, all_size):
         return np.zeros(0, np.uint64)
 
-    totals = counted.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
-    toxic, clean, usual = F.col("toxic"), F.col("clean"), toxic_size / all_size
-    share = toxic / (toxic + clean)
+    outputs = "cue long, contexts long, toxic_docs long, toxic long, clean long, lead double"
+    counted = from_batches(examples.select("text", "label", "weight"), _count_cues, outputs)
+    sums = (F.sum(name).alias(name) for name in counted.columns[2:])
+    totals = counted.groupBy("cue").agg(F.bit_count(F.bit_or("contexts")).alias("bits"), *sums)
+
+    # Near copies repeat a cue between the same neighbours, which is no new evidence.
+    different_contexts = -64 * F.ln(1 - F.col("bits") / 64)
+    toxic, clean = F.least("toxic", different_contexts), F.col("clean")
+    share, usual = toxic / (toxic + clean), toxic_size / all_size
     surprise = toxic * F.ln(share / usual) + clean * F.ln((1 - share) / (1 - usual) + 1e-12)
-    leaning = totals.where((F.col("toxic_docs") >= 3) & (F.col("lead") > 0) & (share > usual))
-    telling = leaning.where(surprise > math.log(all_bytes)).select("cue").toArrow()
+    leaning = totals.where((F.col("toxic_docs") > 1) & (F.col("lead") > 0) & (share > usual))
+    telling = leaning.where(surprise > math.log(all_size)).select("cue").toArrow()
     return telling["cue"].to_numpy().view(np.uint64)
 
 
 def _count_cues(texts: pa.Array, labels: pa.Array, weights: pa.Array) -> Columns:
-    """A batch's hits per cue. A document gives one for each different word with it, up to three."""
+    """A batch's hits per cue. A document gives one for each different word with it, up to three.
+
+    Each toxic hit also sets one of 64 bits by a hash of its neighbours, from which the number of
+    different contexts can be estimated.
+    """
     tokens = _Tokens(texts)
-    cues = tokens.cues()
+    cues, is_toxic = tokens.cues(), labels.to_numpy(zero_copy_only=False)
     _, different = np.unique(mix_pair(tokens.text_of, cues[0]), return_index=True)
-    cues = cues[:, different]
-    keys, cue = np.unique(cues[cues != 0], return_inverse=True)
-    text = np.broadcast_to(tokens.text_of[different], cues.shape)[cues != 0]
+    kinds, which = np.nonzero(cues[:, different])
+    token = different[which]
+    keys, cue = np.unique(cues[kinds, token], return_inverse=True)
+
+    contexts, text = np.zeros(len(keys), np.uint64), tokens.text_of[token]
+    before, after = np.roll(cues[0], 1) * ~tokens.opens, np.roll(cues[0] * ~tokens.opens, -1)
+    neighbours = mix_pair(before, after)[token]
+    np.bitwise_or.at(contexts, cue, is_toxic[text].astype(np.uint64) << (neighbours >> 58))
+
     pairs, hits = np.unique(cue * len(texts) + text, return_counts=True)
     (cue, text), hits = np.divmod(pairs, len(texts)), hits.clip(max=3)
-    toxic = labels.to_numpy(zero_copy_only=False)[text]
+    toxic = is_toxic[text]
 
     def per_cue(values: np.ndarray) -> np.ndarray:
         return np.bincount(cue, values, len(keys))
 
     return {
         "cue": keys.view(np.int64),
+        "contexts": contexts.view(np.int64),
         "toxic_docs": per_cue(toxic).astype(np.int64),
         "toxic": per_cue(hits * toxic).astype(np.int64),
         "clean": per_cue(hits * ~toxic).astype(np.int64),

@@ -1,4 +1,4 @@
-"""The random field against all taggings, and the model on insults that are made up for the tests."""
+"""The random field against all taggings, and the model on insults made up for the tests."""
 
 import random
 from itertools import pairwise, product
@@ -63,7 +63,7 @@ def test_offsets_are_characters_of_the_original_text(spark, model):
 
 def test_odd_rows_long_texts_and_clashing_columns(spark, model):
     long = prose(1, 100_000)
-    texts = [None, "", "?!", long, f"{long} {abusive(500)} {abusive(502)}", abusive(501), abusive(501)]
+    texts = [None, "", "?!", long, f"{long} {abusive(500)} {abusive(502)}", *[abusive(501)] * 2]
     docs = documents(spark, texts, [0, 1, None, 3, 4, 5, 5]).withColumn("spans", F.lit("x"))
     rows = score_toxicity(docs.withColumn("toxic", F.lit(1)), model).collect()
     assert len(rows) == 7 and all(0 <= row.score <= 1 for row in rows)
@@ -83,3 +83,11 @@ def test_held_out_accuracy(spark, medium_dir):
     assert all(row.predicted == (row.score >= 0.5) for row in found.values())
     held_out = [row for row in table_rows(medium_dir, "labels") if found[row["doc_id"]].held_out]
     assert np.mean([found[row["doc_id"]].predicted == row["toxic"] for row in held_out]) > 0.93
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    copies = [f"quiet harbour lights {abusive(0)} {n}" for n in range(40)]
+    texts = [*copies, *map(abusive, range(40)), *(prose(n, 60) for n in range(40, 300))]
+    model = fit_toxicity(documents(spark, texts), labelled(spark, [n < 80 for n in range(340)]))
+    [row] = score_toxicity(documents(spark, ["harbour zorp lights"]), model).collect()
+    assert row.spans == [(8, 12)]

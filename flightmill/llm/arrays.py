@@ -40,7 +40,7 @@ class Ragged:
         return np.diff(self.offsets)
 
     def edges(self) -> np.ndarray:
-        """For each place before, between and after the values, whether a row starts or ends there."""
+        """For each place before, between and after the values, whether it is the edge of a row."""
         edges = np.zeros(len(self.values) + 1, bool)
         edges[self.offsets] = True
         return edges

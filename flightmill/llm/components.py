@@ -30,13 +30,15 @@ def connected_components(
     while remaining or not passes:
         lots = max(math.ceil(remaining / links_per_task), 1 if passes else _FIRST_LOTS)
         dealt = links.groupBy(F.pmod(F.xxhash64("a", "b"), lots))
-        offers = from_groups(dealt, partial(_leaders, len(passes)), "node long, leader long, rank long")
+        outputs = "node long, leader long, rank long"
+        offers = from_groups(dealt, partial(_leaders, len(passes)), outputs)
         passes.append(store(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))))
         if lots == 1:
             break
         a, b = (passes[-1].toDF(end, f"leader_{end}") for end in "ab")
         between = links.join(a, "a").join(b, "b").where("leader_a != leader_b")
-        ends = F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b")
+        both = "leader_a", "leader_b"
+        ends = F.least(*both).alias("a"), F.greatest(*both).alias("b")
         links = store(between.select(*ends).distinct())
         remaining = links.count()
 

@@ -21,15 +21,15 @@ PUNCTUATION = ".,;:!?。，、；：！？،؟।"
 
 # Elements that give running text its structure. All others are boxes of the page's layout.
 FLOW_TAGS = HEADINGS | set(
-    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table "
-    "tbody td tfoot th thead tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary "
+    "table tbody td tfoot th thead tr ul".split()
 )
 
 # The share of a score that passes the edge of a layout box, outside an article and inside one.
 _ACROSS_PAGE_BOX = 0.3
 _ACROSS_ARTICLE_BOX = 0.8
 
-# What a path gains by lying in an element that calls itself the article, and keeps far from a title.
+# What a path gains inside an element that calls itself the article, and keeps far from a title.
 _ARTICLE_WEIGHT = 100.0
 _UNTITLED_WEIGHT = 0.02
 
@@ -40,8 +40,8 @@ def extract_main_text(
     """Add ``text``: each page's article, one block per line, read from the whole page.
 
     A path is kept if its smoothed score reaches ``threshold`` times the page's best. A page that is
-    null, empty or nothing but furniture and links gives the empty text. Every row stays, repeated or
-    not, and as each page is judged by itself, nothing is shuffled however large a site is.
+    null, empty or nothing but furniture and links gives the empty text. Every row stays, repeated
+    or not, and as each page is judged by itself, nothing is shuffled however large a site is.
     """
 
     def extract(sources: pa.Array) -> Columns:
@@ -130,7 +130,8 @@ def _tag_paths(page: Page) -> dict[Element, TagPath]:
             continue
         # Nothing but their place tells nameless boxes apart, such as a page's columns.
         is_column = not element.name and element.block_count > 1 and _is_box(element)
-        key = element if is_column and element.tag != "section" else (parent, element.tag, element.name)
+        is_column = is_column and element.tag != "section"
+        key = element if is_column else (parent, element.tag, element.name)
         if key not in known:
             known[key] = TagPath(element.tag, parent, parent.in_article or element.is_article)
         path_of[element] = known[key]
@@ -139,7 +140,7 @@ def _tag_paths(page: Page) -> dict[Element, TagPath]:
 
 
 def _is_left_out(element: Element, parent: TagPath, root: Element) -> bool:
-    """Furniture goes, unless it wraps most of the page. An article's header keeps only its title."""
+    """Furniture goes, unless it wraps most of the page. An article's header keeps its title."""
     if element.parent.is_furniture and not _wraps_page(element.parent, root):
         return not element.holds_title and element.tag not in INLINE
     if not element.is_furniture or _wraps_page(element, root):

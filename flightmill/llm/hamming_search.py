@@ -1,9 +1,9 @@
 """Exact nearest binary codes by incremental multi-index hashing.
 
 Each shard cuts its codes into m segments and hashes the rows by every one. Two codes that differ in
-fewer than ``m * (r + 1)`` bits differ in at most r within some segment. So a query looks up ever more
-distant buckets, one segment after the other, and measures the whole distance to what it finds. Every
-step covers one more bit of distance, and the query stops once its k-th distance is covered.
+fewer than ``m * (r + 1)`` bits differ in at most r within some segment. So a query looks up ever
+more distant buckets, one segment after the other, and measures the whole distance to what it finds.
+Every step covers one more bit of distance, and the query stops once its k-th distance is covered.
 """
 
 import math
@@ -46,16 +46,16 @@ def with_sign_codes(rows: DataFrame, vector: str = "embedding") -> DataFrame:
 def nearest_codes(
     queries: DataFrame, rows: DataFrame, k: int = NEIGHBOURS, layout: Layout = Layout()
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and Hamming ``distance`` of each query's ``k`` nearest.
+    """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
 
-    Both inputs have ``vec_id`` and a binary ``code`` of any length. A query's candidates are the rows
-    with another id and a code as long as its own; it gets all of them if there are fewer than ``k``.
-    Ties go to the smaller id. Rows with a null id, or a null or empty code, take no part, and rows
-    with one id count once.
+    Both inputs have ``vec_id`` and a binary ``code`` of any length. A query's candidates are the
+    rows with another id and a code as long as its own; it gets all of them if there are fewer than
+    ``k``. Ties go to the smaller id. Rows with a null id, or a null or empty code, take no part,
+    and rows with one id count once.
     """
 
     def usable(points: DataFrame) -> DataFrame:
-        named = points.select(F.col("vec_id").cast("long").alias("id"), F.col("code").alias("value"))
+        named = points.select(F.col("vec_id").cast("long"), "code").toDF("id", "value")
         return named.where(F.col("id").isNotNull() & (F.octet_length("value") > 0))
 
     found = search_in_blocks(usable(queries), usable(rows), F.octet_length, _search, k, layout)
@@ -74,7 +74,8 @@ class _SegmentTable:
         self._weights = np.bitwise_count(np.arange(1 << len(bits)))
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
-        return (codes[:, self._bits >> 3] >> (self._bits & 7) & 1) @ (1 << np.arange(len(self._bits)))
+        bits = codes[:, self._bits >> 3] >> (self._bits & 7) & 1
+        return bits @ (1 << np.arange(len(self._bits)))
 
     def at_radius(self, keys: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each key and of each row whose segment is exactly that far from it."""
@@ -98,7 +99,8 @@ def _search(queries: Points, rows: Points, nearest: Nearest) -> None:
             radius, segment = divmod(covered, len(tables))
             which, found = tables[segment].at_radius(keys[segment][open_queries], radius)
             askers = open_queries[which]
-            nearest.offer(askers, found, np.bitwise_count(asked[askers] ^ stored[found]).sum(axis=1))
+            distances = np.bitwise_count(asked[askers] ^ stored[found]).sum(axis=1)
+            nearest.offer(askers, found, distances)
             open_queries = open_queries[nearest.bound[open_queries] > covered]
             if not len(open_queries) or covered == bits:
                 break

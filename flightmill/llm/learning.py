@@ -22,7 +22,7 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def sample_by_label(rows: DataFrame, per_label: int) -> DataFrame:
-    """A repeatable sample with about ``per_label`` rows of each boolean ``label``, or all there are.
+    """A repeatable sample with about ``per_label`` rows of each boolean ``label``, or all of them.
 
     It never has more than twice that many rows. Rows are drawn by a hash of their values, and the
     added ``weight`` is the number of rows that each one stands for.
@@ -42,7 +42,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 def fit_logistic(
     inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: np.ndarray | float
 ) -> np.ndarray:
-    """The coefficients with the least weighted logistic loss plus ``ridge`` times half their squares."""
+    """The coefficients with the least weighted logistic loss plus ``ridge`` penalty."""
 
     def loss(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
         margins = inputs @ coefficients

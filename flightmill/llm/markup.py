@@ -10,8 +10,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Elements that format part of a line. Every other element starts and ends a block.
 INLINE = set(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr q "
-    "rp rt ruby s samp select small span strike strong sub sup svg time tt u var".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr "
+    "q rp rt ruby s samp select small span strike strong sub sup svg time tt u var".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -24,12 +24,17 @@ FURNITURE_TAGS = set(
     "select svg template video".split()
 )
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus foot footer gdpr header login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
+
+# Words by which a class, such as "has-sidebar", says what is near an element and not what it is.
+NEIGHBOUR_WORDS = {"and", "category", "free", "has", "no", "tag", "with", "without"}
+
 ARTICLE_MARKS = {"article", "articlebody", "main"}
 
 # The open elements that a start tag ends, if one of them is the nearest block.
@@ -52,7 +57,7 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[^\W_]*\d[a-zA-Z][^\W_]*")
+_GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -176,11 +181,16 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
     # The id of a heading usually repeats its words.
     named_by = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     labels = " ".join(values.get(key, "") for key in named_by).split()
-    readable = " ".join(_GENERATED_NAME.sub("", label) for label in labels if len(label) < 100)
-    words = {word.lower() for word in _NAME_WORD.findall(readable)}
     return (
         re.sub(r"[-_]\d+\b", "", values.get("class", "")),
-        tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS),
+        tag in FURNITURE_TAGS or any(map(_names_furniture, labels)),
         not marks.isdisjoint(ARTICLE_MARKS),
         "hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
     )
+
+
+def _names_furniture(label: str) -> bool:
+    """Generated parts of a class or id, such as "x7ad", say nothing."""
+    parts = (part for part in re.split(r"[\W_]", label) if not _GENERATED_NAME.search(part))
+    words = {word.lower() for part in parts for word in _NAME_WORD.findall(part)}
+    return not words.isdisjoint(FURNITURE_WORDS) and words.isdisjoint(NEIGHBOUR_WORDS)

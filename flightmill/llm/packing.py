@@ -2,7 +2,8 @@
 
 A document is cut only where it is longer than a sequence. A plan for the histogram of the pieces'
 lengths says which lengths go together, and each piece finds its slot by its rank among its length.
-Tokens travel as little-endian unsigned 32-bit ids in a binary column, ready to be mapped into memory.
+Tokens travel as little-endian unsigned 32-bit ids in a binary column, ready to be mapped into
+memory.
 """
 
 from collections import Counter
@@ -29,8 +30,8 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Encode each whole ``text``, add ``end_id``, and cut the ids after every ``size`` of them.
 
-    A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids, and
-    its ``tokens``. A null or empty text gives one piece that holds only ``end_id``.
+    A piece has ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids,
+    and its ``tokens``. A null or empty text gives one piece that holds only ``end_id``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -56,9 +57,9 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to rows that have a ``length``.
 
-    Every row gets a place of its own, repeated or not, and the same rows get the same places however
-    they are partitioned. Other columns are carried along, so leave out those that are not needed.
-    Raises ValueError for a length that is null or not between 1 and ``size``.
+    Every row gets a place of its own, repeated or not, and the same rows get the same places
+    however they are partitioned. Other columns are carried along, so leave out those that are not
+    needed. Raises ValueError for a length that is null or not between 1 and ``size``.
 
     The pieces of one length, often half of all, are ranked in lots and never meet in one task.
     """
@@ -73,7 +74,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
     lots = max(int(histogram.max()) // _PIECES_PER_LOT, _MIN_LOTS)
     dealt = pieces.select("length", F.struct("*").alias("piece"))
-    dealt = dealt.withColumn("ticket", F.xxhash64("piece")).withColumn("lot", F.pmod("ticket", lots))
+    dealt = dealt.withColumn("ticket", F.xxhash64("piece"))
+    dealt = dealt.withColumn("lot", F.pmod("ticket", lots))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     bases = dealt.groupBy("length", "lot").count().select("length", "lot", before.alias("base"))
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("ticket")) - 1

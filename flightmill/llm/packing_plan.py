@@ -94,7 +94,7 @@ def pack_greedily(left: list[int]) -> list[Pattern]:
 
 
 def _take(left: list[int], lengths: tuple[int, ...], wanted: int) -> Pattern:
-    """Fill as many of the ``wanted`` sequences as the pieces in ``left`` allow, and deduct those."""
+    """Fill as many of the ``wanted`` sequences as ``left`` allows, and deduct their pieces."""
     repeats = min(wanted, *(left[length] // lengths.count(length) for length in set(lengths)))
     for length in lengths:
         left[length] -= repeats

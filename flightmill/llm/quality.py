@@ -1,8 +1,8 @@
 """Document quality by Bradley-Terry ranking.
 
 A document's strength is linear in measures of its text, and one document is preferred to another
-with the logistic of their difference in strength. Preferences fix only the order of documents, so the
-line between kept and rejected is drawn at a quantile of the whole corpus.
+with the logistic of their difference in strength. Preferences fix only the order of documents, so
+the line between kept and rejected is drawn at a quantile of the whole corpus.
 """
 
 from dataclasses import dataclass
@@ -41,7 +41,7 @@ MEASURES = (
 
 # The corpus's strengths are counted in steps of this size, which bounds the number of counts.
 _STRENGTH_STEP = 1e-3
-_RIDGE = 0.05
+_RIDGE = 0.5
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     """``doc_id``, ``strength``, a ``score`` from 0 to 1 and ``keep``, for every row of ``docs``.
 
     The weakest ``reject_share`` of all documents is rejected. By default that is the share of these
-    documents that the ranker takes to be bad, so a clean corpus loses nothing. Documents that tie at
-    the quantile are all kept.
+    documents that the ranker takes to be bad, so a clean corpus loses nothing. Documents that tie
+    at the quantile are all kept.
 
     A null text is the empty text, whose measures are all 0, and repeated rows each get a row. Each
     text is read once, and only counts of strengths are shuffled.
@@ -108,14 +108,16 @@ def fit_quality(
 ) -> Ranker:
     """Learn from ``labels``, which has ``doc_id`` and a boolean ``label``, true for good.
 
-    At most twice ``examples_per_label`` labelled documents are drawn, and each good one is preferred
-    to some bad ones. Without examples of both labels nothing is preferred, and nothing is rejected.
+    At most twice ``examples_per_label`` labelled documents are drawn, and each good one is
+    preferred to some bad ones. Without examples of both labels nothing is preferred, and nothing is
+    rejected.
     """
     drawn = sample_by_label(labels.select("doc_id", "label").dropna(), examples_per_label)
     ids, measures = _measures_of(docs, drawn)
     labelled, good, weights = (column.to_numpy() for column in drawn.toArrow().columns)
     found = np.isin(labelled, ids)
-    measures, good, weights = measures[ids.searchsorted(labelled[found])], good[found], weights[found]
+    measures = measures[ids.searchsorted(labelled[found])]
+    good, weights = good[found], weights[found]
 
     winners, losers = _preference_pairs(good)
     ranker = Ranker.fit(measures[winners], measures[losers])
@@ -159,7 +161,7 @@ def _measure(doc_ids: pa.Array, column: pa.Array) -> Columns:
         of_bytes(kinds == NUMBER),
         of_bytes(sign & ~stop),
         of_bytes(stop),
-        of_words(text_of[capital[words.starts] & capital[(words.starts + last) // 2] & (lengths > 2)]),
+        of_words(text_of[capital[words.starts] & capital[last - lengths // 2] & (lengths > 2)]),
         of_words(text_of[(kinds[words.starts] != LETTER) & (kinds[last] != LETTER)]),
         of_words(text_of[sign[last] & sign[next_to_last]]),
         row_totals(lengths * (lengths > 40), words.offsets) / np.maximum(texts.lengths, 1),

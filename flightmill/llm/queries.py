@@ -21,11 +21,12 @@ TOKEN_LIMIT = 512
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     extracted = extract_main_text(corpus.pages(spark, data_dir))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's bytes and tokens, and whether it is too long for a context of TOKEN_LIMIT."""
+    """Every document's bytes and tokens, and whether it has more than TOKEN_LIMIT."""
     counted = count_tokens(corpus.documents(spark, data_dir), corpus.vocabulary())
     over_limit = F.col("n_tokens") > TOKEN_LIMIT
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
@@ -44,7 +45,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, with its offending character ranges as ``start-end`` in one text."""
+    """Every document's toxicity, and its offending characters as a list of ``start-end``."""
     docs = corpus.documents(spark, data_dir)
     model = fit_toxicity(docs, training_labels(corpus.labels(spark, data_dir), "toxic"))
     spans = F.transform("spans", lambda span: F.concat_ws("-", span["start"], span["end"]))
@@ -120,7 +121,8 @@ WITH docs AS (
     FROM placed LEFT JOIN repeats USING (doc_id, place)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+         AS kept_sha256
 FROM docs LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -4,9 +4,9 @@ Each round replaces every run of one symbol by a new symbol, then splits the alp
 right symbols and replaces every left-right pair. A symbol's name is a hash of what it replaces, and
 its side is a bit of that name, so all tasks name and pair alike without sharing a dictionary.
 
-Near the ends of a passage the symbols depend on what surrounds it. Each symbol therefore carries its
-context, the stretch of words that decided its making. The symbols whose context lies within a window
-are the same in every copy of that window, and the best of them is the window's anchor.
+Near the ends of a passage the symbols depend on what surrounds it. Each symbol therefore carries
+its context, the stretch of words that decided its making. The symbols whose context lies within a
+window are the same in every copy of that window, and the best of them is the window's anchor.
 """
 
 from collections.abc import Iterator
@@ -24,7 +24,7 @@ _TELLING_WORDS = 10
 
 @dataclass(frozen=True)
 class Symbols:
-    """Symbol ``i`` covers words ``starts[i]:ends[i]``, and words ``lows[i]:highs[i]`` decided that."""
+    """Symbol ``i`` covers words ``starts[i]:ends[i]``; its context is ``lows[i]:highs[i]``."""
 
     names: np.ndarray
     starts: np.ndarray

@@ -134,7 +134,7 @@ def _points(table: pa.Table) -> Points:
 
 
 def _without_surplus_copies(rows: Points, k: int) -> Points:
-    """Of equal rows only the first ``k + 1`` can be among any query's best, even if one is its own."""
+    """Of equal rows only the first ``k``, and one for the query's own, can be among its best."""
     whole_rows = rows.values.view(f"V{rows.values.itemsize * rows.values.shape[1]}").ravel()
     _, kind, counts = np.unique(whole_rows, return_inverse=True, return_counts=True)
     return rows.take(np.sort(np.argsort(kind, kind="stable")[ranges(0, counts) <= k]))

@@ -21,11 +21,11 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     codes_per_task: int = CODES_PER_TASK,
 ) -> DataFrame:
-    """The rows of ``fingerprints`` with ``component_id``, the smallest ``doc_id`` that each can reach.
+    """The ``fingerprints`` with ``component_id``, the smallest ``doc_id`` that each can reach.
 
-    Fingerprints are linked if they differ in at most ``max_distance`` bits, and every link is found.
-    Documents with one fingerprint enter the search as one, so a group of copies of any size costs a
-    partial aggregate and a join with one row, which Spark splits when it is skewed.
+    Fingerprints are linked if they differ in at most ``max_distance`` bits, and every link is
+    found. Documents with one fingerprint enter the search as one, so a group of copies of any size
+    costs a partial aggregate and a join with one row, which Spark splits when it is skewed.
     """
     with scratch(docs.sparkSession, "simhash") as store:
         prints = store(fingerprints(docs, shingle_words))
@@ -52,7 +52,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     vote together, so a repeated row changes nothing.
     """
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words"))
+    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    split = docs.select("doc_id", words.alias("words"))
     count = F.array_size("words")
     places = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - shingle_words, F.lit(0))))
     shingles = split.select("doc_id", "words", F.explode_outer(places).alias("place"))
@@ -61,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     # One sum counts two bits, in its lower and its upper half.
     sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(1 | 1 << 32)) for bit in range(32)]
-    votes = [total.bitwiseAND(0xFFFFFFFF) for total in sums] + [F.shiftright(total, 32) for total in sums]
+    votes = [F.shiftright(total, half).bitwiseAND(2**32 - 1) for half in (0, 32) for total in sums]
     bits = [F.shiftleft((2 * won > F.count("*")).cast("long"), at) for at, won in enumerate(votes)]
     by_document = shingles.select("doc_id", hashed.alias("hash")).groupBy("doc_id")
     return by_document.agg(reduce(_either, bits).alias("fingerprint"))

@@ -2,7 +2,8 @@
 
 Each takes ``(spark, docs, data_dir)`` and works on all of ``docs``. All but the last return the
 columns that they were given, whatever their names, and no documents give no rows. The filters learn
-from the labelled documents of the dataset folder, so what an earlier step removed still teaches them.
+from the labelled documents of the dataset folder, so what an earlier step removed still teaches
+them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """
     groups = near_duplicate_groups(docs)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(docs["*"])
-    return kept.dropDuplicates(["doc_id"])
+    once = docs.dropDuplicates(["doc_id"])
+    return once.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(once["*"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A document that loses all its words goes. Null and blank texts lose none, and stay.
     """
-    others = _wrapped(docs).select("row.doc_id", "row.text", F.col("row").dropFields("text").alias("row"))
+    rest = F.col("row").dropFields("text").alias("row")
+    others = _wrapped(docs).select("row.doc_id", "row.text", rest)
     removed = F.col("n_removed")
     left = remove_repeats(others).where((removed == 0) | (removed < F.col("n_words")))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}

@@ -67,7 +67,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         is_copy = is_later & (digest == F.col("original"))
         candidates = segments.join(store(anchors.where("shared")).hint("shuffle_hash"), "anchor")
         candidates = candidates.where(is_copy | F.col("varies"))
-        candidates = store(candidates.select("anchor", doc_id, "start", "end", is_copy.alias("copy")))
+        place = ["doc_id", "start", "end"]
+        candidates = store(candidates.select("anchor", *place, is_copy.alias("copy")))
 
         unsure = candidates.where(~F.col("copy")).groupBy(doc_id)
         unsure = unsure.agg(F.collect_list(F.struct("anchor", "start", "end")))
@@ -77,7 +78,6 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         origins = store(origins.where("shared")).hint("shuffle_hash")
         verified = windows.join(origins, ["anchor", "digest"]).where(is_later)
 
-        place = ["doc_id", "start", "end"]
         repeats = candidates.where("copy").select(place).union(verified.select(place))
         return stored(_merge_overlaps(repeats), "repeats")
 
@@ -100,7 +100,8 @@ def _segments(window: int, doc_ids: pa.Array, texts: pa.Array) -> Columns:
     anchors = window_anchors(words.names(), window)[ranges(words.offsets[:-1], counts)]
     opens = changes(anchors) | (places == 0)
     first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
-    return _stretches(doc_ids, words, anchors[first], text[first], places[first], places[last] + window)
+    starts, ends = places[first], places[last] + window
+    return _stretches(doc_ids, words, anchors[first], text[first], starts, ends)
 
 
 def _windows(window: int, doc_ids: pa.Array, texts: pa.Array, segments: pa.Array) -> Columns:
@@ -109,7 +110,8 @@ def _windows(window: int, doc_ids: pa.Array, texts: pa.Array, segments: pa.Array
     text, starts, ends = _within_texts(segments, words)
     counts = (ends - starts - window + 1).clip(0)
     anchors, starts = Ragged.from_lists(segments, "anchor").values, ranges(starts, counts)
-    return _stretches(doc_ids, words, anchors.repeat(counts), text.repeat(counts), starts, starts + window)
+    anchors, text = anchors.repeat(counts), text.repeat(counts)
+    return _stretches(doc_ids, words, anchors, text, starts, starts + window)
 
 
 def _stretches(
@@ -153,7 +155,7 @@ def _cut(column: pa.Array, spans: pa.Array) -> Columns:
 
 
 def _within_texts(stretches: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each stretch's text, start and end. It is cut short if another row with that id was longer."""
+    """Each stretch's text, start and end, cut short if another row with that id was longer."""
     starts, ends = (Ragged.from_lists(stretches, field) for field in ("start", "end"))
     text = owners(starts.lengths)
     return text, *(np.minimum(bound.values, words.counts[text]) for bound in (starts, ends))

@@ -31,7 +31,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def prepare(spark: SparkSession) -> None:
-    """Let the executors import this package, and keep batches small unless the session says else."""
+    """Let the executors import this package, and set a small batch size unless one is set."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     if spark.sparkContext not in _supplied:
@@ -73,7 +73,9 @@ def from_batches(rows: DataFrame, compute: Callable[..., Columns], outputs: str)
     return rows.mapInArrow(each, schema)
 
 
-def from_groups(groups: GroupedData, compute: Callable[[pa.Table], Columns], outputs: str) -> DataFrame:
+def from_groups(
+    groups: GroupedData, compute: Callable[[pa.Table], Columns], outputs: str
+) -> DataFrame:
     """The rows that ``compute`` makes from each group, whose size the caller has bounded."""
     prepare(groups.session)
 
@@ -99,7 +101,8 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function like ``stored``, whose tables are removed once the block has succeeded."""
-    with storage.staging_folder(spark, f"{storage.shared_root(spark)}/flightmill/{label}") as folder:
+    parent = f"{storage.shared_root(spark)}/flightmill/{label}"
+    with storage.staging_folder(spark, parent) as folder:
         yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 

@@ -1,9 +1,9 @@
 """Exact token counts from a finite-state transducer, without making the tokens.
 
-The transducer reads bytes, each marked with whether it ends a word. Its state is the bytes since the
-last token boundary that no later input can move, and a transition carries the number of tokens that
-it settles. Texts are cut into chunks that all run side by side. A chunk cannot know the state in
-which it is entered, so it maps every possible one to an exit state and a count, and a scan by
+The transducer reads bytes, each marked with whether it ends a word. Its state is the bytes since
+the last token boundary that no later input can move, and a transition carries the number of tokens
+that it settles. Texts are cut into chunks that all run side by side. A chunk cannot know the state
+in which it is entered, so it maps every possible one to an exit state and a count, and a scan by
 doubling composes the maps of each text.
 """
 
@@ -64,20 +64,21 @@ class Transducer:
     def run(
         self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Read stretches from the start state; for each, the tokens settled and the bytes pending."""
+        """Read stretches from the start state; for each, the tokens settled and bytes pending."""
         order = np.argsort(starts - stops, kind="stable")
         lengths = (stops - starts)[order]
         cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _STEPS_AT_ONCE, prepend=-1))
         settled, pending = np.zeros((2, len(order)), np.int64)
         for first, end in pairwise([*cuts, len(order)]):
             lanes = order[first:end]
-            settled[lanes], pending[lanes] = self._lockstep(symbols, starts[lanes], lengths[first:end])
+            results = self._lockstep(symbols, starts[lanes], lengths[first:end])
+            settled[lanes], pending[lanes] = results
         return settled, pending
 
     def _lockstep(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, list[int]]:
-        """The stretches come longest first, so those that are still being read are always in front."""
+        """The stretches come longest first, so those still being read are always in front."""
         if not 0 < len(self._pending) <= _KEPT_STATES:
             self._pending, self._states = [b""], {b"": 0}
             self._keys, self._targets, self._counts = np.zeros((3, 1 << _SLOT_BITS), np.uint32)

@@ -1,11 +1,12 @@
-"""A self-join of 64-bit codes by Hamming distance, as a walk over pairs of nodes of their binary trie.
+"""A self-join of 64-bit codes by Hamming distance, as a walk over node pairs of their binary trie.
 
 Two nodes descend together, count the bits in which their paths differ, and are given up once that
-exceeds the budget. Spark walks the top of the trie, where a row is a code in a node pair, and goes on
-down wherever a pair holds too many codes for one task. Tasks walk the subtrees that remain.
+exceeds the budget. Spark walks the top of the trie, where a row is a code in a node pair, and goes
+on down wherever a pair holds too many codes for one task. Tasks walk the subtrees that remain.
 
-Two close codes have at most half their differences in one of their halves. So the trie is walked once
-from either half, with half the budget for the first 32 bits, where it is densest. No link is lost.
+Two close codes have at most half their differences in one of their halves. So the trie is walked
+once from either half, with half the budget for the first 32 bits, where it is densest. No link is
+lost.
 """
 
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ _NODE_PAIR = ["turned", "depth", "node", "difference"]
 def spanning_links(
     codes: DataFrame, max_distance: int, store: Store, codes_per_task: int = CODES_PER_TASK
 ) -> DataFrame:
-    """Links ``a``, ``b`` that connect the stored, distinct values of ``code`` as their close pairs do.
+    """Links ``a``, ``b`` that connect the stored, distinct ``code`` values as their close pairs do.
 
     A task returns one link for each code that it connects, not all the pairs that it finds.
     """
@@ -59,7 +60,8 @@ def close_pairs(codes: np.ndarray, depth: int, max_distance: int) -> Iterator[np
     """Close pairs of positions among the sorted, distinct codes of one node, or between two nodes.
 
     A node is a range of the codes, and a column of ``pairs`` is the bounds of two nodes and their
-    differences so far. The walk goes depth first through blocks of columns, which bounds its memory.
+    differences so far. The walk goes depth first through blocks of columns, which bounds its
+    memory.
     """
     paths = codes >> (64 - depth)
     split, errors = np.count_nonzero(paths == paths[0]), np.bitwise_count(paths[0] ^ paths[-1])
@@ -68,7 +70,8 @@ def close_pairs(codes: np.ndarray, depth: int, max_distance: int) -> Iterator[np
         depth, pairs = waiting.pop()
         leaves = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
         a, b = pairs[0, leaves], pairs[2, leaves]
-        yield np.stack([a, b])[:, (a != b) & (np.bitwise_count(codes[a] ^ codes[b]) <= max_distance)]
+        are_close = np.bitwise_count(codes[a] ^ codes[b]) <= max_distance
+        yield np.stack([a, b])[:, are_close & (a != b)]
         if leaves.all():
             continue
 
@@ -95,7 +98,7 @@ def _budget(depth: int, max_distance: int) -> int:
 
 
 def _descend(frontier: DataFrame, depth: int, budget: int) -> DataFrame:
-    """Put each code into every pair of its node at ``depth`` with a node that is within the budget."""
+    """Put each code into every pair of its node at ``depth`` with a node within the budget."""
     flips = [flip for flip in range(1 << _STRIDE) if flip.bit_count() <= budget]
     difference = F.shiftleft("difference", _STRIDE).bitwiseOR(F.col("flip"))
     path = F.shiftrightunsigned("code", 64 - depth)

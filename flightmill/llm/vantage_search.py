@@ -1,9 +1,9 @@
 """Approximate search for the largest inner products, with a vantage-point tree per shard.
 
 One more coordinate lifts a shard's vectors onto a sphere, where a larger inner product with a query
-is exactly a smaller distance from it. A node splits its rows at their median distance from a vantage
-point, and the triangle inequality tells how near the far side can come to a query. That side is
-skipped if this distance, times the relaxation factor, is beyond the query's k-th best.
+is exactly a smaller distance from it. A node splits its rows at their median distance from a
+vantage point, and the triangle inequality tells how near the far side can come to a query. That
+side is skipped if this distance, times the relaxation factor, is beyond the query's k-th best.
 """
 
 from dataclasses import dataclass
@@ -34,7 +34,7 @@ def nearest_vectors(
     layout: Layout = Layout(),
     leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and inner product ``score`` of each query's best ``k``.
+    """Each query's ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. Every row is indexed. With a ``relaxation`` of 1
     the search is exact; larger ones visit fewer rows and may miss some. Scores are always exact, in
@@ -53,7 +53,7 @@ def nearest_vectors(
 
 @dataclass(frozen=True)
 class _Node:
-    """Rows within ``radius`` of the vantage point are in the first child; a leaf is their positions."""
+    """Rows within ``radius`` of the vantage point are in the first child. A leaf lists rows."""
 
     vantage: np.ndarray
     radius: float
@@ -61,7 +61,7 @@ class _Node:
 
 
 def _usable(points: DataFrame) -> DataFrame:
-    named = points.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("value"))
+    named = points.select(F.col("vec_id").cast("long"), "embedding").toDF("id", "value")
     # Spark ranks NaN above infinity.
     largest = F.greatest(F.array_max("value"), -F.array_min("value"))
     complete = F.array_size(F.array_compact("value")) == F.array_size("value")

@@ -137,7 +137,7 @@ def _word_breaks(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def _byte_alphabet() -> list[str]:
-    """The character that stands for each byte in a file: itself if visible, else one from 256 on."""
+    """The character for each byte in a file: itself if it is visible, else one from 256 on."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(256, 512))
     return [chr(byte if byte in visible else next(spare)) for byte in range(256)]

@@ -34,12 +34,14 @@ LAYOUTS = [
     '<div class="cookieNotice"><p>{blurb}</div><div id="content">{title}<div class="entry">'
     '{paragraphs}</div><form><p>{blurb}<input></form></div><div class="sidebar">{replies}</div>',
     "<div>{links}</div><div><p>{blurb}</div><div>{title}{paragraphs}</div><div>{replies}</div>",
-    '<div class="q">{links}</div><div class="r">{title}{divisions}<div class="u">{blurb}</div></div>',
+    '<div class="q">{links}</div><div class="r">{title}{divisions}<div class="u">{blurb}</div>'
+    "</div>",
     "<div>{blurb}</div><div>{title}{wrapped}{links}</div><div>{replies}</div><p>{blurb}",
     "<table><tr><td>{links}<td>{title}{broken_lines}<td>{blurb}<tr><td>{blurb}</table>",
-    '<form><div class="has-sidebar">{links}<div>{title}{paragraphs}</div></div></form>',
+    '<form><div class="sidebar-left">{links}<div>{title}{paragraphs}</div></div></form>',
     "<div><p>{blurb}</div><article>{title}{halves}</article><div>{replies}</div>",
-    "<main><div>{title}{paragraphs}</div><div>{replies}</div><div><h3>More</h3><p>{blurb}</div></main>",
+    "<main><div>{title}{paragraphs}</div><div>{replies}</div><div><h3>More</h3><p>{blurb}</div>"
+    "</main>",
 ]
 
 
@@ -52,10 +54,11 @@ def test_the_article_and_nothing_else(layout):
     ("source", "text"),
     [
         ("<p> a \n\t b&nbsp;c &amp;lt; &#233;&#xe9; &copy </p>", "a b c &lt; éé ©"),
-        ("<p>un<i>bro</i>ken, <a href='>'>with</a> 1 < 2 > 0<p>next", "unbroken, with 1 < 2 > 0\nnext"),
+        ("<p>un<i>bro</i>ken, <a href='>'>as</a> 1 < 2 > 0<p>so", "unbroken, as 1 < 2 > 0\nso"),
         ('<p>a<script>"</p><p>"</script><!-- <p>no --><style>p{}</style>b', "ab"),
         ('<p>a <span hidden>x</span><button>y</button><i style="display: none">z</i>b', "a b"),
         ("<title>Only a title</title><nav>and a menu</nav>", ""),
+        ('<div class="with-sidebar css-1ad9"><p>a</div><div id="ad2"><p>b, c.</div>', "a"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>same</p><p>same</p>", "same\nsame"),

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from flightmill.llm import queries
 from flightmill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
-from flightmill.llm.packing_plan import exact_combinations, fit_repeats, pack_greedily, plan_sequences
+from flightmill.llm.packing_plan import (
+    exact_combinations,
+    fit_repeats,
+    pack_greedily,
+    plan_sequences,
+)
 from tests.llm.support import documents, prose, table_rows
 from tests.support import bag
 
@@ -40,7 +45,8 @@ def test_the_repeats_are_the_least_squares_solution_and_the_plan_holds_every_pie
 
     plan = plan_sequences(histogram)
     assert all(sum(lengths) <= 60 for lengths, _ in plan)
-    assert sum(n * np.bincount(lengths, minlength=61) for lengths, n in plan).tolist() == histogram.tolist()
+    packed = sum(times * np.bincount(lengths, minlength=61) for lengths, times in plan)
+    assert packed.tolist() == histogram.tolist()
 
 
 def test_least_squares_finds_what_greedy_packing_misses():
@@ -52,15 +58,17 @@ def test_least_squares_finds_what_greedy_packing_misses():
 def test_odd_documents_come_back_from_their_sequences(spark, vocabulary, tokenizer):
     texts = [None, "", "twice", "twice", " a" * 15, " a" * 16, "no id", prose(1, 3000)]
     ids = [0, 1, 2, 2, 4, 5, None, 7]
-    pieces = cut_into_pieces(documents(spark, texts, ids).withColumn("length", F.lit("x")), vocabulary, 0, 16)
-    placed = pack_pieces(pieces.withColumns(dict.fromkeys(["offset", "rank", "piece"], F.lit(1))), 16)
+    clashing = dict.fromkeys(["offset", "rank", "piece"], F.lit(1))
+    docs = documents(spark, texts, ids).withColumn("length", F.lit("x"))
+    placed = pack_pieces(cut_into_pieces(docs, vocabulary, 0, 16).withColumns(clashing), 16)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed, 7, 16).collect()}
     rows, restored = placed.collect(), Counter()
     for row in rows:
         tokens = np.frombuffer(sequences[row.sequence_id].tokens, "<u4")[row.offset :][: row.length]
-        restored.update((row.doc_id, at, token) for at, token in enumerate(tokens.tolist(), row.start))
+        restored.update((row.doc_id, *pair) for pair in enumerate(tokens.tolist(), row.start))
     expected = [tokenizer.encode(text or "").ids + [0] for text in texts]
-    assert restored == Counter((d, *pair) for d, tokens in zip(ids, expected) for pair in enumerate(tokens))
+    numbered = zip(ids, map(enumerate, expected))
+    assert restored == Counter((doc_id, *pair) for doc_id, pairs in numbered for pair in pairs)
     for at, filled in enumerate(filled_lengths(rows, 16)):
         assert np.frombuffer(sequences[at].tokens, "<u4")[filled:].tolist() == [7] * (16 - filled)
 
@@ -77,7 +85,8 @@ def test_impossible_lengths_are_refused(spark, length):
 
 
 def test_the_query_places_every_id_once_with_little_padding(spark, small_dir, tokenizer):
-    rows, pieces = queries.packed_pieces(spark, small_dir).orderBy("start").collect(), defaultdict(list)
+    rows = queries.packed_pieces(spark, small_dir).orderBy("start").collect()
+    pieces = defaultdict(list)
     assert np.mean(filled_lengths(rows, 1024)) > 0.97 * 1024
     for row in rows:
         pieces[row.doc_id].append(row)

@@ -45,12 +45,13 @@ def test_strengths_are_recovered_from_noisy_preferences():
 @pytest.mark.parametrize("bad", [0, 5, 30])
 def test_unseen_junk_goes_and_clean_text_stays_whatever_their_shares(spark, ranker, bad):
     docs = documents(spark, [junk(200 + n) if n < bad else prose(200 + n, 50) for n in range(30)])
-    assert {row.doc_id for row in score_quality(docs, ranker).where("NOT keep").collect()} == set(range(bad))
+    assert set(by_id(score_quality(docs, ranker).where("NOT keep"))) == set(range(bad))
 
 
 def test_a_given_share_is_rejected_after_learning_from_pairs(spark, examples):
     pairs = [(n, n % 12) for n in range(12, 100)] + [(None, 1), (5000, 1)]
-    ranker = fit_preferences(examples, spark.createDataFrame(pairs, "winner_id long, loser_id long"))
+    preferences = spark.createDataFrame(pairs, "winner_id long, loser_id long")
+    ranker = fit_preferences(examples, preferences)
     for share, rejected in ((0, 0), (0.12, 12), (1, 100)):
         found = score_quality(examples, ranker, share).where("NOT keep")
         assert {row.doc_id for row in found.collect()} == set(range(rejected))
@@ -77,7 +78,7 @@ def test_without_both_labels_nothing_is_rejected(spark, examples, labels):
 
 
 def test_held_out_and_unmarked_labels_are_never_learned(spark):
-    labels = spark.createDataFrame([(n, [0, 1, None][n % 3]) for n in range(90)], "doc_id long, q int")
+    labels = spark.createDataFrame(enumerate([0, 1, None] * 30), "doc_id long, q int")
     usable = [n for n in range(90) if n % 3 < 2 and zlib.crc32(str(n).encode()) % 5]
     assert bag(training_labels(labels, "q")) == {(n, n % 3 == 1): 1 for n in usable}
 

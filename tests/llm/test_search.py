@@ -21,7 +21,8 @@ def best(rows: dict, every: int, k: int, nearness, sign: int) -> dict:
     expected = {}
     for query in (vec_id for vec_id in rows if vec_id % every == 0):
         costs = sorted((sign * nearness(rows[query], rows[at]), at) for at in rows if at != query)
-        expected |= {(query, rank, at, sign * cost): 1 for rank, (cost, at) in enumerate(costs[:k], 1)}
+        for rank, (cost, at) in enumerate(costs[:k], 1):
+            expected[query, rank, at, sign * cost] = 1
     return expected
 
 
@@ -55,7 +56,7 @@ def test_without_relaxation_vectors_are_found_exactly(spark, dimensions):
 
 def test_more_relaxation_prunes_more_and_still_fills_every_rank(spark, small_dir):
     rows = corpus.embeddings(spark, small_dir)
-    exact, mild, harsh = (nearest_vectors(rows, rows, 5, factor, leaf_rows=4) for factor in (1, 4, 40))
+    exact, mild, harsh = (nearest_vectors(rows, rows, 5, by, leaf_rows=4) for by in (1, 4, 40))
     assert recall(harsh, exact) < 0.9 <= recall(mild, exact) < 1
     assert harsh.count() == exact.count() == 5 * rows.count()
 
@@ -63,7 +64,8 @@ def test_more_relaxation_prunes_more_and_still_fills_every_rank(spark, small_dir
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [2.0, -1.0]), (3, [1.0] * 9)]
     unusable = enumerate([None, [], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]], 5)
-    rows = spark.createDataFrame([*usable, (4, [0.0, -0.0]), *unusable, (None, [1.0, 1.0])], VECTORS)
+    given = [*usable, (4, [0.0, -0.0]), *unusable, (None, [1.0, 1.0])]
+    rows = spark.createDataFrame(given, VECTORS)
     rows = rows.withColumns(dict.fromkeys(["id", "rank", "score", "code", "shard"], F.lit("x")))
     assert sorted(bag(nearest_vectors(rows, rows)).elements()) == [
         *[(0, 1, 1, 2.0), (0, 2, 2, 2.0)],

@@ -53,7 +53,8 @@ def test_anchors_are_far_fewer_than_windows():
 @pytest.mark.parametrize(("alphabet", "window"), [(3, 50), (500, 50), (4, 7)])
 def test_removal_matches_brute_force(spark, alphabet, window):
     draw = random.Random(window)
-    words = [f"w{word}{draw.choice([' ', ' ', '  ', chr(10)])}" for word in patchwork(draw, alphabet, 30_000)]
+    blanks = [" ", " ", "  ", "\n"]
+    words = [f"w{word}{draw.choice(blanks)}" for word in patchwork(draw, alphabet, 30_000)]
     cuts = sorted(draw.sample(range(len(words)), 150))
     texts = ["".join(words[start:end]) for start, end in zip(cuts, cuts[1:])]
     texts += texts[:10] + texts[3:4] * 80
@@ -61,13 +62,14 @@ def test_removal_matches_brute_force(spark, alphabet, window):
     found = by_id(remove_repeats(documents(spark, texts, given), window))
     for doc_id, kept in kept_words(given, window).items():
         row, count = found[doc_id], len(given[doc_id].split())
-        assert (row.text.encode().split(), row.n_words, row.n_removed) == (kept, count, count - len(kept))
+        assert row.text.encode().split() == kept
+        assert (row.n_words, row.n_removed) == (count, count - len(kept))
 
 
 def test_fifty_words_are_a_repeat_and_forty_nine_are_not(spark):
     words = prose(1, 50).split()
-    texts = [" ".join(part) for part in (words * 2, ["x", *words[:49], "y"], ["x", *words, "y"])]
-    assert bag(repeated_spans(documents(spark, [texts[0], "z " + texts[1][2:], texts[2]]))) == {(2, 1, 51): 1}
+    texts = [" ".join(part) for part in (words * 2, ["z", *words[:49], "y"], ["x", *words, "y"])]
+    assert bag(repeated_spans(documents(spark, texts))) == {(2, 1, 51): 1}
 
 
 def test_odd_rows_and_clashing_columns(spark):

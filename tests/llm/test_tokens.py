@@ -89,14 +89,16 @@ def test_an_empty_table(spark, vocabulary):
 def test_decoding_any_ids(spark, vocabulary, tokenizer):
     draw = random.Random(2)
     lists = [[draw.randrange(400) for _ in range(6)] for _ in range(300)] + [[64, 99_999, 50256]]
-    given = spark.createDataFrame(enumerate([*lists, None, [None, -1, 64]]), "doc_id long, ids array<long>")
-    decoded = [row.decoded for row in decode_tokens(given, vocabulary, "ids").orderBy("doc_id").collect()]
+    rows = enumerate([*lists, None, [None, -1, 64]])
+    given = spark.createDataFrame(rows, "doc_id long, ids array<long>")
+    decoded = [row.decoded for row in sorted(decode_tokens(given, vocabulary, "ids").collect())]
     assert decoded == [*tokenizer.decode_batch(lists, skip_special_tokens=False), "", "a"]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer, tmp_path):
     path = tmp_path / "lower.json"
-    path.write_text(json.dumps(json.loads(tokenizer.to_str()) | {"normalizer": {"type": "Lowercase"}}))
+    spec = json.loads(tokenizer.to_str())
+    path.write_text(json.dumps(spec | {"normalizer": {"type": "Lowercase"}}))
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(path)
 

@@ -32,7 +32,7 @@ class Points:
     ids: np.ndarray
     values: np.ndarray
 
-    def take(self, which: np.ndarray | slice) -> "Points":
+    def take(self, which: np.ndarray) -> "Points":
         return Points(self.ids[which], self.values[which])
 
 
@@ -40,7 +40,7 @@ class Nearest:
     """For each query, the ``k`` rows of lowest cost offered so far; ties go to the smaller id."""
 
     def __init__(self, queries: Points, rows: Points, k: int):
-        self._query_ids, self._row_ids = queries.ids, rows.ids
+        self.k, self._query_ids, self._row_ids = k, queries.ids, rows.ids
         self._costs = np.full((len(queries.ids), k), np.inf)
         self._rows = np.full((len(queries.ids), k), -1)
 
@@ -52,7 +52,7 @@ class Nearest:
     def offer(self, queries: np.ndarray, rows: np.ndarray, costs: np.ndarray) -> None:
         """Consider pairs of positions. A pair may come again, and a query's own row is ignored."""
         useful = (costs <= self.bound[queries]) & (self._query_ids[queries] != self._row_ids[rows])
-        touched, k = np.unique(queries[useful]), self._costs.shape[1]
+        touched, k = np.unique(queries[useful]), self.k
         queries = np.concatenate([touched.repeat(k), queries[useful]])
         rows = np.concatenate([self._rows[touched].ravel(), rows[useful]])
         costs = np.concatenate([self._costs[touched].ravel(), costs[useful]])

@@ -1,9 +1,9 @@
 """Approximate search for the largest inner products, with a vantage-point tree per shard.
 
-One more coordinate lifts a shard's vectors onto a sphere, where a larger inner product with a query
-is exactly a smaller distance from it. A node splits its rows at their median distance from a
-vantage point, and the triangle inequality tells how near the far side can come to a query. That
-side is skipped if this distance, times the relaxation factor, is beyond the query's k-th best.
+The tree holds the vectors' directions. A node splits its rows at their median distance from a
+vantage point, and the triangle inequality tells how near the far side can come to a query's
+direction. With the lengths of that side's vectors, this bounds its inner products. The side is
+skipped if, with the distance multiplied by the relaxation factor, it cannot reach the k-th best.
 """
 
 from dataclasses import dataclass
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from flightmill.llm.search import Layout, Nearest, Points, search_in_blocks
 
 NEIGHBOURS = 20
-RELAXATION = 4.0
+RELAXATION = 6.0
+MIN_RECALL = 0.96
 LEAF_ROWS = 256
 
+# How many of its queries a task tries a relaxation on.
+TRIAL_QUERIES = 50
+
 # Room for rounding on the unit sphere, so that a tie is never pruned.
 _COSINE_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-6
@@ -31,33 +35,121 @@ def nearest_vectors(
     rows: DataFrame,
     k: int = NEIGHBOURS,
     relaxation: float = RELAXATION,
+    min_recall: float = MIN_RECALL,
     layout: Layout = Layout(),
     leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` best: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. Every row is indexed. With a ``relaxation`` of 1
-    the search is exact; larger ones visit fewer rows and may miss some. Scores are always exact, in
-    double precision, and ties go to the smaller id.
+    Both inputs have ``vec_id`` and ``embedding``. Every row is indexed. Scores are exact inner
+    products in double precision, and ties go to the smaller id.
+
+    With a ``relaxation`` of 1 the search is exact; larger ones visit fewer rows and may miss some.
+    How many depends on the data, so each task first compares TRIAL_QUERIES of its queries with
+    exact search, and lowers the factor until they reach ``min_recall``. Pass 0 to fix the factor.
 
     A query's candidates are the rows with another id and as many components; it gets all of them if
     there are fewer than ``k``. A row takes no part if its id or vector is null, or if the vector is
     zero or has a null or non-finite component. Rows with one id count once.
     """
-    if relaxation < 1:
-        raise ValueError("the relaxation is at least 1")
-    search = partial(_search, k, relaxation, leaf_rows)
+    if relaxation < 1 or leaf_rows < 1:
+        raise ValueError("the relaxation and the rows of a leaf are at least 1")
+    search = partial(_search, k, relaxation, min_recall, leaf_rows)
     found = search_in_blocks(_usable(queries), _usable(rows), F.array_size, search, k, layout)
     return found.select("query_id", "rank", "vec_id", (0.0 - F.col("cost")).alias("score"))
 
 
 @dataclass(frozen=True)
 class _Node:
-    """Rows within ``radius`` of the vantage point are in the first child. A leaf lists rows."""
+    """Some rows and the range of their lengths; the first child's lie within ``radius``."""
+
+    rows: np.ndarray
+    shortest: float
+    longest: float
+    vantage: np.ndarray | None = None
+    radius: float = 0.0
+    children: tuple["_Node", ...] = ()
+
+
+class _Tree:
+    """The vantage-point tree of one shard."""
+
+    def __init__(self, rows: Points, leaf_rows: int):
+        self._vectors = rows.values.astype(float)
+        self._lengths = np.linalg.norm(self._vectors, axis=1)
+        self._leaf_rows, self._random = leaf_rows, np.random.default_rng(0)
+        self._root = self._build(np.arange(len(rows.ids)))
+
+    def search(self, queries: Points, relaxation: float, nearest: Nearest) -> Nearest:
+        """Offer ``nearest`` the rows of every leaf that a query cannot rule out."""
+        asked = queries.values.astype(float)
+        lengths = np.linalg.norm(asked, axis=1)
+
+        def scan(leaf: _Node, who: np.ndarray) -> None:
+            rough, floors = asked[who] @ self._vectors[leaf.rows].T, -nearest.bound[who]
+            if len(leaf.rows) > nearest.k and (unset := np.isinf(floors)).any():
+                floors[unset] = np.partition(rough[unset], -nearest.k - 1)[:, -nearest.k - 1]
+            floors -= _COSINE_SLACK * lengths[who] * leaf.longest
+            askers, found = np.nonzero(rough >= floors[:, None])
+            askers, found = who[askers], leaf.rows[found]
+            # Summed in component order, so that equal vectors get equal scores in every task.
+            products = (a[askers] * b[found] for a, b in zip(asked.T, self._vectors.T))
+            nearest.offer(askers, found, -sum(products))
+
+        def visit(node: _Node, who: np.ndarray, gaps: np.ndarray, at_home: bool) -> None:
+            """Scan the leaf that each query falls in, where its gap is negative, or the others."""
+            if not node.children:
+                return scan(node, who if at_home else who[gaps >= 0])
+            beyond = _distances(asked[who] @ node.vantage / lengths[who]) - node.radius
+            for child, is_far in zip(node.children, (beyond >= 0, beyond < 0)):
+                further = np.where(is_far, np.maximum(gaps, np.abs(beyond)), gaps)
+                relaxed = relaxation * np.maximum(further - _DISTANCE_SLACK, 0)
+                cosines = 1 - relaxed**2 / 2 + _COSINE_SLACK
+                best = np.maximum(cosines * child.shortest, cosines * child.longest) * lengths[who]
+                goes = ~is_far if at_home else best >= -nearest.bound[who]
+                if goes.any():
+                    visit(child, who[goes], further[goes], at_home)
+
+        for start in range(0, len(asked), _QUERIES_AT_ONCE):
+            who = np.arange(start, min(start + _QUERIES_AT_ONCE, len(asked)))
+            for at_home in (True, False):
+                visit(self._root, who, np.full(len(who), -1.0), at_home)
+        return nearest
+
+    def _build(self, rows: np.ndarray) -> _Node:
+        lengths, half = self._lengths[rows], len(rows) // 2
+        if len(rows) <= self._leaf_rows:
+            return _Node(rows, lengths.min(), lengths.max())
+        chosen = self._random.choice(rows)
+        vantage = self._vectors[chosen] / self._lengths[chosen]
+        distances = _distances(self._vectors[rows] @ vantage / lengths)
+        order = np.argpartition(distances, half)
+        children = self._build(rows[order[:half]]), self._build(rows[order[half:]])
+        return _Node(rows, lengths.min(), lengths.max(), vantage, distances[order[half]], children)
+
+
+def _search(
+    k: int,
+    relaxation: float,
+    min_recall: float,
+    leaf_rows: int,
+    queries: Points,
+    rows: Points,
+    nearest: Nearest,
+) -> None:
+    tree = _Tree(rows, leaf_rows)
+    if relaxation > 1 and min_recall > 0:
+        drawn = np.random.default_rng(0).permutation(len(queries.ids))[:TRIAL_QUERIES]
+        trial = queries.take(np.sort(drawn))
+
+        def found_with(factor: float) -> set[tuple[int, int]]:
+            table = tree.search(trial, factor, Nearest(trial, rows, k)).table()
+            return set(zip(table["query_id"].to_pylist(), table["vec_id"].to_pylist()))
 
-    vantage: np.ndarray
-    radius: float
-    children: tuple["_Node | np.ndarray", "_Node | np.ndarray"]
+        exact = found_with(1)
+        while relaxation > 1 and len(exact & found_with(relaxation)) < min_recall * len(exact):
+            relaxation = max(0.8 * relaxation, 1)
+    tree.search(queries, relaxation, nearest)
 
 
 def _usable(points: DataFrame) -> DataFrame:
@@ -68,59 +160,6 @@ def _usable(points: DataFrame) -> DataFrame:
     return named.where(F.col("id").isNotNull() & (largest > 0) & (largest < np.inf) & complete)
 
 
-def _distances(points: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Between vectors of length 1."""
-    return np.sqrt(np.maximum(2 - 2 * (points @ other), 0))
-
-
-def _build(
-    sphere: np.ndarray, rows: np.ndarray, leaf_rows: int, random: np.random.Generator
-) -> _Node | np.ndarray:
-    if len(rows) <= leaf_rows:
-        return rows
-    vantage = sphere[random.choice(rows)]
-    distances = _distances(sphere[rows], vantage)
-    order = np.argpartition(distances, len(rows) // 2)
-    halves = np.split(rows[order], [len(rows) // 2])
-    children = tuple(_build(sphere, half, leaf_rows, random) for half in halves)
-    return _Node(vantage, distances[order[len(rows) // 2]], children)
-
-
-def _search(
-    k: int, relaxation: float, leaf_rows: int, queries: Points, rows: Points, nearest: Nearest
-) -> None:
-    asked, stored = queries.values.astype(float), rows.values.astype(float)
-    lengths, query_lengths = np.linalg.norm(stored, axis=1), np.linalg.norm(asked, axis=1)
-    lift = np.sqrt(1 - (lengths / lengths.max()) ** 2)
-    sphere = np.column_stack([stored / lengths.max(), lift])
-    probes = np.column_stack([asked / query_lengths[:, None], np.zeros(len(asked))])
-    scales = query_lengths * lengths.max()
-
-    def scan(leaf: np.ndarray, who: np.ndarray) -> None:
-        cosines = probes[who] @ sphere[leaf].T
-        floors = -nearest.bound[who] / scales[who]
-        if len(leaf) > k and (unset := np.isinf(floors)).any():
-            floors[unset] = np.partition(cosines[unset], -k - 1, axis=1)[:, -k - 1]
-        askers, found = np.nonzero(cosines >= floors[:, None] - _COSINE_SLACK)
-        askers, found = who[askers], leaf[found]
-        # Summed in component order, so that equal vectors get equal scores in every task.
-        scores = sum(asked[askers, at] * stored[found, at] for at in range(asked.shape[1]))
-        nearest.offer(askers, found, -scores)
-
-    def visit(node: _Node | np.ndarray, who: np.ndarray, gaps: np.ndarray, at_home: bool) -> None:
-        """Scan the leaf that each query falls in, or else all others that it cannot rule out."""
-        if not isinstance(node, _Node):
-            return scan(node, who if at_home else who[gaps >= 0])
-        beyond = _distances(probes[who], node.vantage) - node.radius
-        for child, is_far in zip(node.children, (beyond >= 0, beyond < 0)):
-            further = np.where(is_far, np.maximum(gaps, np.abs(beyond)), gaps)
-            reach = np.sqrt(np.maximum(2 + 2 * nearest.bound[who] / scales[who], 0))
-            goes = ~is_far if at_home else relaxation * (further - _DISTANCE_SLACK) <= reach
-            if goes.any():
-                visit(child, who[goes], further[goes], at_home)
-
-    tree = _build(sphere, np.arange(len(stored)), max(leaf_rows, 1), np.random.default_rng(0))
-    for start in range(0, len(asked), _QUERIES_AT_ONCE):
-        who = np.arange(start, min(start + _QUERIES_AT_ONCE, len(asked)))
-        for at_home in (True, False):
-            visit(tree, who, np.full(len(who), -1.0), at_home)
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    """Between directions."""
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -50,17 +50,27 @@ def test_without_relaxation_vectors_are_found_exactly(spark, dimensions):
     values[::3] = values[np.linalg.norm(values, axis=1).argmax()]
     vectors = dict(enumerate(values.tolist()))
     rows = spark.createDataFrame(vectors.items(), VECTORS)
-    found = nearest_vectors(rows.where("vec_id % 20 = 0"), rows, 7, 1, SMALL_TASKS, leaf_rows=4)
+    found = nearest_vectors(rows.where("vec_id % 20 = 0"), rows, 7, 1, 0, SMALL_TASKS, leaf_rows=4)
     assert bag(found) == best(vectors, 20, 7, inner_product, -1)
 
 
 def test_more_relaxation_prunes_more_and_still_fills_every_rank(spark, small_dir):
     rows = corpus.embeddings(spark, small_dir)
-    exact, mild, harsh = (nearest_vectors(rows, rows, 5, by, leaf_rows=4) for by in (1, 4, 40))
+    exact, mild, harsh = (nearest_vectors(rows, rows, 5, by, 0, leaf_rows=4) for by in (1, 4, 40))
     assert recall(harsh, exact) < 0.9 <= recall(mild, exact) < 1
     assert harsh.count() == exact.count() == 5 * rows.count()
 
 
+@pytest.mark.parametrize(("dimensions", "spread", "shift"), [(8, 0, 0), (64, 0.4, 0), (16, 0, 3)])
+def test_the_default_keeps_its_recall_on_other_shapes_of_data(spark, dimensions, spread, shift):
+    draw = np.random.default_rng(dimensions)
+    values = draw.normal(size=(6000, dimensions)) * draw.lognormal(0, spread, size=(6000, 1))
+    asked = spark.createDataFrame(enumerate(values[:200].tolist()), VECTORS)
+    rows = spark.createDataFrame(enumerate((values + shift).tolist()), VECTORS)
+    found = nearest_vectors(asked, rows, leaf_rows=32)
+    assert recall(found, nearest_vectors(asked, rows, relaxation=1)) > 0.93
+
+
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [2.0, -1.0]), (3, [1.0] * 9)]
     unusable = enumerate([None, [], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]], 5)

@@ -73,8 +73,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
 
     lots = max(int(histogram.max()) // _PIECES_PER_LOT, _MIN_LOTS)
-    dealt = pieces.select("length", F.struct("*").alias("piece"))
-    dealt = dealt.withColumn("ticket", F.xxhash64("piece"))
+    ticket = F.xxhash64(pieces.drop("tokens")["*"]).alias("ticket")
+    dealt = pieces.select("length", F.struct("*").alias("piece"), ticket)
     dealt = dealt.withColumn("lot", F.pmod("ticket", lots))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     bases = dealt.groupBy("length", "lot").count().select("length", "lot", before.alias("base"))

@@ -8,6 +8,7 @@ from flightmill.llm.bpe import decode_tokens, encode_texts
 from flightmill.llm.extraction import extract_main_text
 from flightmill.llm.hamming_search import nearest_codes, with_sign_codes
 from flightmill.llm.learning import is_held_out, training_labels
+from flightmill.llm.packing import pack_pieces
 from flightmill.llm.quality import fit_quality, score_quality
 from flightmill.llm.simhash import near_duplicate_groups
 from flightmill.llm.substrings import remove_repeats
@@ -41,7 +42,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies among the training sequences."""
-    return stages.pack(spark, corpus.documents(spark, data_dir), data_dir)
+    return pack_pieces(stages.checked_pieces(corpus.documents(spark, data_dir)).drop("tokens"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,10 +63,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among the sequences, with a checksum of its ids."""
+    """Each piece of each document, with its tokens and its place among the sequences."""
+    return pack_pieces(checked_pieces(docs))
+
+
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces that fit a sequence, with ``ids_crc32`` of each one's tokens."""
     pieces = cut_into_pieces(docs, corpus.vocabulary(), END_OF_DOCUMENT)
     checksum = F.crc32("tokens").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "tokens")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

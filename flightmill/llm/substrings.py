@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         candidates = store(candidates.select("anchor", *place, is_copy.alias("copy")))
 
         unsure = candidates.where(~F.col("copy")).groupBy(doc_id)
-        unsure = unsure.agg(F.collect_list(F.struct("anchor", "start", "end")))
+        unsure = unsure.agg(F.collect_list(F.struct("anchor", "start", "end")).alias("segments"))
         reopened = texts.join(unsure.hint("shuffle_hash"), "doc_id")
         windows = store(from_batches(reopened, partial(_windows, window), _STRETCHES))
         origins = windows.groupBy("anchor", digest).agg(earliest, is_shared.alias("shared"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 import flightmill
 from flightmill import storage
@@ -40,7 +40,7 @@ def prepare(spark: SparkSession) -> None:
 
 
 def with_batches(
-    rows: DataFrame, compute: Callable[..., Columns], inputs: Sequence[Column | str], outputs: str
+    rows: DataFrame, compute: Callable[..., Columns], inputs: Sequence[str], outputs: str
 ) -> DataFrame:
     """Add the ``outputs`` that ``compute`` makes from each batch of ``inputs``, row for row.
 
@@ -57,7 +57,7 @@ def with_batches(
     call = F.arrow_udf(as_struct, schema).asNondeterministic()
     result = spare_name()
     fields = {name: F.col(result)[name] for name in schema.names}
-    return rows.withColumn(result, call(*inputs)).withColumns(fields).drop(result)
+    return rows.withColumn(result, call(*_readable(rows, inputs))).withColumns(fields).drop(result)
 
 
 def from_batches(rows: DataFrame, compute: Callable[..., Columns], outputs: str) -> DataFrame:
@@ -70,7 +70,7 @@ def from_batches(rows: DataFrame, compute: Callable[..., Columns], outputs: str)
         for batch in batches:
             yield pa.record_batch(compute(*batch.columns), schema=arrow_schema)
 
-    return rows.mapInArrow(each, schema)
+    return rows.select(_readable(rows, rows.columns)).mapInArrow(each, schema)
 
 
 def from_groups(
@@ -106,6 +106,12 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Store]:
         yield lambda rows: _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def _readable(rows: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Spark lets a text hold bytes that are not UTF-8; Python gets U+FFFD in their place."""
+    are_texts = (isinstance(field.dataType, StringType) for field in rows.select(*names).schema)
+    return [(F.make_valid_utf8 if text else F.col)(name) for name, text in zip(names, are_texts)]
+
+
 def _write_table(rows: DataFrame, path: str) -> DataFrame:
     """Nothing reads the write's shuffle files again, so their disk is given back at once."""
     with overridden(rows.sparkSession, _DROP_SHUFFLES):

@@ -81,6 +81,14 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary, tokenizer):
         assert (row.decoded, row.n_bytes) == (row.text or "", len((row.text or "").encode()))
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, vocabulary, tokenizer):
+    # A cut-off character, made up for the test.
+    docs = spark.range(1).select(F.lit(b"caf\xc3 au lait").cast("string").alias("text"))
+    row = encode_texts(count_tokens(docs, vocabulary), vocabulary).first()
+    ids = tokenizer.encode("caf\N{REPLACEMENT CHARACTER} au lait").ids
+    assert (row.token_ids, row.n_tokens) == (ids, len(ids))
+
+
 def test_an_empty_table(spark, vocabulary):
     encoded = encode_texts(count_tokens(documents(spark, []), vocabulary), vocabulary)
     assert decode_tokens(encoded, vocabulary).collect() == []

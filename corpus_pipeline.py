@@ -4,10 +4,14 @@ Poor and toxic documents go first, so that they never stand for a group of near
 the one kept copy of a passage. What is left is deduplicated, encoded and packed.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmill.llm import corpus, stages
+from flightmill.llm.packing import assemble_sequences
 from flightmill.llm.tasks import scratch, stored
+from flightmill.session import cluster_session, local_session
 
 STAGES = [
     ("quality", stages.drop_poor_quality),
@@ -30,3 +34,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last_stage(spark, docs, sf_dir), last_name)
+
+
+def write_sequences(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Run the pipeline, and write its padded sequences to a new Parquet folder."""
+    assemble_sequences(run(spark, data_dir), stages.END_OF_DOCUMENT).write.parquet(output_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    with local_session(options.local) if options.local else cluster_session() as spark:
+        write_sequences(spark, options.data, options.output)
+
+
+if __name__ == "__main__":
+    main()

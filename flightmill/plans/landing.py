@@ -1,5 +1,7 @@
 """The landing area: delivered lines, unchanged, under the shifted date of their file's name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from flightmill.execution import checkpoint, persisted
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, LANDING_SHIFT_DAYS, landing_date
 from flightmill.operators.shift import shift_dates
 from flightmill.plans.etl import Destination, publish_from_table
+from flightmill.plans.ledger import note_full_load
 from flightmill.schema import DAY
 from flightmill.sinks.folder import NULL_PARTITION, Folder
 from flightmill.sinks.formats import TEXT
@@ -21,16 +24,18 @@ LANDED_LINE_SCHEMA = StructType().add("landing_date", "string").add("raw_line",
 
 def land_files(
     spark: SparkSession, source: str, landing_dir: str, days: int = LANDING_SHIFT_DAYS
-) -> None:
+) -> Sequence[storage.Entry]:
     """Replace the landing area by the lines of ``source``, in one folder per landing date.
 
     Files that share a date are all kept, and undated ones get a folder of their own. Nothing is
-    parsed or shuffled: each task copies the split that it reads.
+    parsed or shuffled: each task copies the split that it reads. Returns the files that landed.
     """
     storage.require_outside(spark, source, landing_dir)
     area = Folder(spark, landing_dir, LANDED_LINE_SCHEMA, ["landing_date"], TEXT)
-    lines = deliveries.read_verbatim(spark, source, **TEXT.options)
+    files = deliveries.resolve(spark, source)
+    lines = deliveries.read_verbatim(spark, files, **TEXT.options)
     area.replace(lines.withColumn("landing_date", landing_date("file_name", days)), arranged=True)
+    return files
 
 
 def landed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -55,12 +60,13 @@ def land_and_load(
     """
     for kept in (source, landing_dir):
         storage.require_outside(spark, kept, *destination.folders)
-    land_files(spark, source, landing_dir, landing_days)
+    files = land_files(spark, source, landing_dir, landing_days)
     unmarked = F.ltrim("raw_line", F.lit(deliveries.BYTE_ORDER_MARK))
     records = parse_lines(landed_lines(spark, landing_dir).withColumn("raw_line", unmarked))
     with persisted(shift_dates(records, flight_days)) as flights:
         counts = flights.groupBy("landing_date", DAY).agg(F.count("*").alias("record_count"))
         counts = checkpoint(counts)
         destination.tables[FLIGHTS.name].replace(flights)
+    note_full_load(destination.tables[FLIGHTS.name], files)
     publish_from_table(destination)
     return counts

@@ -6,6 +6,7 @@ from flightmill import storage
 from flightmill.functions.dates import FLIGHT_SHIFT_DAYS, flown_between
 from flightmill.operators.shift import shift_dates
 from flightmill.operators.versions import latest_deliveries
+from flightmill.plans.ledger import note_full_load
 from flightmill.schema import DAY, FLIGHT_COLUMNS, flight_fields
 from flightmill.sinks.folder import partitions_of
 from flightmill.sinks.warehouse import FLIGHTS, Table, TableSpec, Warehouse
@@ -22,7 +23,9 @@ def load_flights(source: str, warehouse: Warehouse, days: int = FLIGHT_SHIFT_DAY
     """Create or replace the flights table, and no other output, from the files in ``source``."""
     table = warehouse.table(FLIGHTS)
     storage.require_outside(warehouse.spark, source, table.path)
-    table.replace(shift_dates(deliveries.read_flights(warehouse.spark, source), days))
+    files = deliveries.resolve(warehouse.spark, source)
+    table.replace(shift_dates(deliveries.read_flights(warehouse.spark, files), days))
+    note_full_load(table, files)
     return table
 
 

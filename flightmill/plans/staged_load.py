@@ -11,10 +11,11 @@ from flightmill.functions.dates import FLIGHT_SHIFT_DAYS
 from flightmill.functions.rows import row_hash
 from flightmill.operators.shift import shift_dates
 from flightmill.plans.etl import PUBLISHED_TABLES, SUMMARIES
+from flightmill.plans.ledger import note_full_load
 from flightmill.sinks.bigquery import BigQueryWarehouse
 from flightmill.sinks.folder import Folder
 from flightmill.sinks.warehouse import FLIGHTS, Warehouse
-from flightmill.sources.deliveries import read_flights
+from flightmill.sources.deliveries import read_flights, resolve
 
 
 def load_warehouse(
@@ -40,13 +41,15 @@ def load_warehouse(
         storage.require_outside(spark, source, folder.path, *table_folders)
         storage.require_outside(spark, folder.path, *table_folders)
 
-    staged[FLIGHTS.name].replace(shift_dates(read_flights(spark, source), days))
+    files = resolve(spark, source)
+    staged[FLIGHTS.name].replace(shift_dates(read_flights(spark, files), days))
     flights = staged[FLIGHTS.name].read()
     counting = [partial(staged[name].replace, count(flights)) for name, count in SUMMARIES.items()]
     run_together(spark, counting)
 
     loading = [partial(table.replace, staged[name].read()) for name, table in tables.items()]
     run_together(spark, loading)
+    note_full_load(tables[FLIGHTS.name], files)
 
     audits = (audit_load(name, staged[name].read(), table.read()) for name, table in tables.items())
     return reduce(DataFrame.unionByName, audits)

@@ -51,7 +51,8 @@ def load_validated(
     storage.require_outside(spark, source, *destination.folders, *(table.path for table in tables))
 
     listed = measure(checkpoint(listing)).join_side()
-    lines = deliveries.read_numbered_lines(spark, source).join(listed, "file_name", "left_semi")
+    files = deliveries.resolve(spark, source)
+    lines = deliveries.read_numbered_lines(spark, files).join(listed, "file_name", "left_semi")
     is_line, is_valid = F.col("raw_line").isNotNull(), F.col("reason").isNull()
     with persisted(_items(lines), fill=True) as items:
         winners = checkpoint(latest_deliveries(items.where(is_valid), listed))
@@ -71,7 +72,7 @@ def load_validated(
         }
         replacing = (partial(out.replace, rows.hint("rebalance")) for out, rows in writes.items())
         run_together(spark, replacing)
-    publish(shift_dates(winners, days), destination)
+    publish(shift_dates(winners, days), destination, files=files)
     _require_agreement(account, destination)
     return account
 

@@ -23,6 +23,16 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SPLIT = ("file_path", "file_block_start")
 
 
+def resolve(spark: SparkSession, source: Source) -> Sequence[storage.Entry]:
+    """The files that a source names now. Only an empty folder may name none."""
+    if not isinstance(source, str):
+        return source
+    found = files.find_files(spark, source)
+    if not found and not storage.exists(spark, source):
+        raise FileNotFoundError(f"nothing matches {source}")
+    return found
+
+
 def read_flights(spark: SparkSession, source: Source) -> DataFrame:
     """The records in the delivered files, with the declared schema."""
     return parse_lines(read_lines(spark, source).select("raw_line"))
@@ -41,7 +51,7 @@ def read_lines(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_verbatim(spark: SparkSession, source: Source, **options: str) -> DataFrame:
     """Like :func:`read_lines`, with ``file_path`` and byte order marks, and reader ``options``."""
-    found = _found(spark, source)
+    found = resolve(spark, source)
     marked = files.with_byte_order_mark(spark, found)
     lines = _scan(spark, [file for file in found if file not in marked], **options)
     if marked:
@@ -62,18 +72,9 @@ def json_files_only(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("file_name").endswith(".json"))
 
 
-def _found(spark: SparkSession, source: Source) -> Sequence[storage.Entry]:
-    if not isinstance(source, str):
-        return source
-    found = files.find_files(spark, source)
-    if not found and not storage.exists(spark, source):
-        raise FileNotFoundError(f"nothing matches {source}")
-    return found
-
-
 def _scan(spark: SparkSession, source: Source, **options: str) -> DataFrame:
     split = (f"_metadata.{name}" for name in _SPLIT)
-    lines = spark.read.text(files.readable_paths(spark, _found(spark, source)), **options)
+    lines = spark.read.text(files.readable_paths(spark, resolve(spark, source)), **options)
     return lines.select(files.true_name().alias("file_name"), *split, lines.value.alias("raw_line"))
 
 

@@ -31,7 +31,7 @@ _ACROSS_ARTICLE_BOX = 0.8
 
 # What a path gains inside an element that calls itself the article, and keeps far from a title.
 _ARTICLE_WEIGHT = 100.0
-_UNTITLED_WEIGHT = 0.02
+_UNTITLED_WEIGHT = 0.15
 
 
 def extract_main_text(
@@ -68,10 +68,13 @@ class TagPath:
         """Text and punctuation, in total and per block, as one number.
 
         An article's paragraphs share one holder, while comments and teasers each have their own.
+        And a holder with many links is more likely a menu or a footer.
         """
         text, marks = self.length - self.link_length, self.punctuation
         in_total, per_block = text * (1 + marks), text / self.blocks * (1 + marks / self.blocks)
-        return in_total**0.75 * per_block**0.25 / len(set(map(_holder, self.elements)))
+        holders = set(map(_holder, self.elements))
+        links = sum(each.link_length for each in holders) / sum(each.length for each in holders)
+        return in_total**0.75 * per_block**0.25 * (1 - links) ** 3 / len(holders) ** 1.25
 
     def passage(self) -> tuple[float, float]:
         """The shares of a score that pass from this path to its parent, and back."""
@@ -104,7 +107,7 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
     near_title = _smooth({path: float(path.tag == "h1") for path in paths}, passages)
     scores = dict.fromkeys(paths, 0.0)
     for path in leaves:
-        prior = (_UNTITLED_WEIGHT + min(near_title[path], 1)) ** 2
+        prior = _UNTITLED_WEIGHT + min(near_title[path_of[_holder(path.elements[0])]], 1)
         prior *= _ARTICLE_WEIGHT if path.in_article else 1
         # Squared, so that many middling paths do not add up to an article.
         scores[path] = (prior * path.fused_ratios()) ** 2
@@ -128,10 +131,9 @@ def _tag_paths(page: Page) -> dict[Element, TagPath]:
         if element.tag in INLINE:
             path_of[element] = parent
             continue
-        # Nothing but their place tells nameless boxes apart, such as a page's columns.
-        is_column = not element.name and element.block_count > 1 and _is_box(element)
-        is_column = is_column and element.tag != "section"
-        key = element if is_column else (parent, element.tag, element.name)
+        # Only their place tells a table's columns apart, and only their start other nameless boxes.
+        is_column = element.tag == "td" and _is_box(element)
+        key = element if is_column else (parent, element.tag, element.name or element.opens_with)
         if key not in known:
             known[key] = TagPath(element.tag, parent, parent.in_article or element.is_article)
         path_of[element] = known[key]
@@ -152,10 +154,10 @@ def _wraps_page(element: Element, root: Element) -> bool:
     return element.holds_title and element.tag != "header" and 2 * element.length > root.length
 
 
-def _holder(element: Element) -> Element | None:
-    """The nearest element around this one that holds some other block too."""
-    holder = element.parent
-    while holder and holder.block_count == element.block_count:
+def _holder(element: Element) -> Element:
+    """The smallest element from this one up that holds several blocks, or else the root."""
+    holder = element
+    while holder.parent and holder.block_count == 1:
         holder = holder.parent
     return holder
 

@@ -74,8 +74,10 @@ class Element:
     muted: bool = False
     in_link: bool = False
     block: "Element | None" = None
+    opens_with: str = ""
     holds_title: bool = False
     length: int = 0
+    link_length: int = 0
     block_count: int = 0
 
 
@@ -124,6 +126,7 @@ class Page:
         self._end_block()
         for element in self.elements[:0:-1]:
             element.parent.length += element.length
+            element.parent.link_length += element.link_length
             element.parent.block_count += element.block_count
             element.parent.holds_title |= element.holds_title
 
@@ -143,6 +146,7 @@ class Page:
         self.elements.append(self._top)
         if tag not in INLINE:
             self._top.block, self._top.holds_title = self._top, tag in ("h1", "main")
+            top.block.opens_with = top.block.opens_with or tag
 
     def _close(self, tag: str) -> None:
         if tag in HEADINGS and self._top.block.tag in HEADINGS:
@@ -166,10 +170,12 @@ class Page:
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                element = self._top.block
+                element, link_length = self._top.block, min(self._link_length, len(text))
                 element.length += len(text)
+                element.link_length += link_length
                 element.block_count += 1
-                self.blocks.append(Block(element, text, min(self._link_length, len(text))))
+                element.opens_with = element.opens_with or "text"
+                self.blocks.append(Block(element, text, link_length))
             self._parts, self._link_length = [], 0
 
 

@@ -22,6 +22,7 @@ PARTS = {
     "broken_lines": "<br><br>".join(LINES),
     "mixed": "<p>{}</p><h2>{}</h2><blockquote><p>{}</blockquote><ul><li>{}</ul>".format(*LINES),
     "halves": "<section><p>{}<p>{}</section><section><p>{}<p>{}</section>".format(*LINES),
+    "boxed_halves": "<div><p>{}<p>{}</div><div>Advert</div><div><p>{}<p>{}</div>".format(*LINES),
     "links": "<ul>" + '<li><a href="/a">Home, sweet home.</a>' * 9 + "</ul>",
     "blurb": prose(4, 25),
     "replies": "".join(f"<div><b>Name {n}</b><p>{prose(n, 70)}</p></div>" for n in range(5, 11)),
@@ -42,6 +43,8 @@ LAYOUTS = [
     "<div><p>{blurb}</div><article>{title}{halves}</article><div>{replies}</div>",
     "<main><div>{title}{paragraphs}</div><div>{replies}</div><div><h3>More</h3><p>{blurb}</div>"
     "</main>",
+    "<div><h1>Site</h1><p>{blurb}</p>{links}</div><div><div>{title}{paragraphs}</div></div>",
+    "<div>{title}{boxed_halves}</div><div><h3>About</h3><p>{blurb}</p>{links}</div>",
 ]
 
 

@@ -65,40 +65,58 @@ class Transducer:
         self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Read stretches from the start state; for each, the tokens settled and bytes pending."""
-        order = np.argsort(starts - stops, kind="stable")
-        lengths = (stops - starts)[order]
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _STEPS_AT_ONCE, prepend=-1))
-        settled, pending = np.zeros((2, len(order)), np.int64)
-        for first, end in pairwise([*cuts, len(order)]):
-            lanes = order[first:end]
-            results = self._lockstep(symbols, starts[lanes], lengths[first:end])
-            settled[lanes], pending[lanes] = results
+        cuts = np.flatnonzero(np.diff(np.cumsum(stops - starts) // _STEPS_AT_ONCE, prepend=-1))
+        places, settled, pending = starts.copy(), *np.zeros((2, len(starts)), np.int64)
+        states = np.zeros(len(starts), np.uint32)
+        for first, end in pairwise([*cuts, len(starts)]):
+            self._make_room()
+            lanes = np.arange(first, end)
+            # A lane waits at an unknown transition, so that many are compiled at once.
+            while len(lanes := self._advance(symbols, lanes, places, stops, states, settled)):
+                keys = states[lanes] * _SYMBOLS + symbols[places[lanes]]
+                states[lanes], counts = self._learn(keys)
+                settled[lanes] += counts
+                places[lanes] += 1
+            pending[first:end] = [len(self._pending[state]) for state in states[first:end].tolist()]
         return settled, pending
 
-    def _lockstep(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> tuple[np.ndarray, list[int]]:
-        """The stretches come longest first, so those still being read are always in front."""
+    def _make_room(self) -> None:
         if not 0 < len(self._pending) <= _KEPT_STATES:
             self._pending, self._states = [b""], {b"": 0}
             self._keys, self._targets, self._counts = np.zeros((3, 1 << _SLOT_BITS), np.uint32)
             self._keys -= 1
-        states, settled = np.zeros((2, len(starts)), np.uint32)
-        for step, live in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            keys = states[:live] * _SYMBOLS + symbols[step:][starts[:live]]
-            slots = ((keys * 0x9E3779B1) >> (32 - _SLOT_BITS)).astype(np.intp)
-            targets, counts = self._targets[slots], self._counts[slots]
-            missing = np.flatnonzero(self._keys[slots] != keys)
-            if len(missing):
-                new, which = np.unique(keys[missing], return_inverse=True)
-                targets[missing], counts[missing] = self._compile(new)[:, which]
-                taken, first = np.unique(slots[missing], return_index=True)
-                kept = missing[first]
-                self._keys[taken] = keys[kept]
-                self._targets[taken], self._counts[taken] = targets[kept], counts[kept]
-            states[:live] = targets
-            settled[:live] += counts
-        return settled, [len(self._pending[state]) for state in states.tolist()]
+
+    def _advance(
+        self,
+        symbols: np.ndarray,
+        lanes: np.ndarray,
+        places: np.ndarray,
+        stops: np.ndarray,
+        states: np.ndarray,
+        settled: np.ndarray,
+    ) -> np.ndarray:
+        """Move the lanes in step along known transitions, and return those that have to wait."""
+        live = lanes[places[lanes] < stops[lanes]]
+        at, stop, state, total = places[live], stops[live], states[live], settled[live]
+        while len(live):
+            keys = state * _SYMBOLS + symbols.take(at, mode="clip")
+            slots = _slots(keys)
+            moves = (self._keys[slots] == keys) & (at < stop)
+            state = np.where(moves, self._targets[slots], state)
+            total += self._counts[slots] * moves
+            at += moves
+            if np.count_nonzero(moves) < 0.8 * len(live):
+                places[live], states[live], settled[live] = at, state, total
+                live, at, stop, state, total = (a[moves] for a in (live, at, stop, state, total))
+        return lanes[places[lanes] < stops[lanes]]
+
+    def _learn(self, keys: np.ndarray) -> np.ndarray:
+        """Compile transitions, and keep each in its slot in place of whatever was there."""
+        new, which = np.unique(keys, return_inverse=True)
+        compiled = self._compile(new)
+        slots, kept = np.unique(_slots(new), return_index=True)
+        self._keys[slots], self._targets[slots], self._counts[slots] = new[kept], *compiled[:, kept]
+        return compiled[:, which]
 
     def _compile(self, keys: np.ndarray) -> np.ndarray:
         """The target states and the token counts of new transitions, as two rows.
@@ -162,6 +180,10 @@ def count_batch(transducer: Transducer, texts: pa.Array, chunk_bytes: int) -> np
     return np.where(np.diff(text_offsets) > 0, totals, 0)
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return ((keys * 0x9E3779B1) >> (32 - _SLOT_BITS)).astype(np.intp)
+
+
 def _input_symbols(
     vocabulary: Vocabulary, texts: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -111,7 +111,8 @@ def fit_toxicity(
             in_toxic[in_toxic] = np.isin(tokens.cues()[:, in_toxic], cues).any(axis=0)
             return {"spans": tokens.spans(in_toxic)}
 
-        tagger = fit_tagger(with_batches(examples, mark, ["text", "label"], SPANS))
+        # Two Python steps in one task would leave every executor with twice as many workers.
+        tagger = fit_tagger(store(with_batches(examples, mark, ["text", "label"], SPANS)))
         evidence = tag_spans(examples, tagger).select("label", "weight", *_evidence()).toArrow()
     table = np.array([column.to_numpy() for column in evidence.columns], float).round(9)
     toxic, weights, *inputs = table[:, np.lexsort(table)]

@@ -21,8 +21,9 @@ from flightmill.llm.vocabulary import Vocabulary
 
 SEQUENCE_TOKENS = 1024
 
-_PIECES_PER_LOT = 200_000
-_MIN_LOTS = 64
+# A lot has at most this many pieces, and fewer if that is what it takes to get this many lots.
+_PIECES_PER_LOT = 2_000
+_MIN_LOTS = 2_000
 
 
 def cut_into_pieces(
@@ -72,10 +73,11 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
         raise ValueError(f"{histogram[0]} pieces have no length between 1 and {size}")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(histogram)))
 
-    lots = max(int(histogram.max()) // _PIECES_PER_LOT, _MIN_LOTS)
+    lot_size = np.clip(histogram.sum() // _MIN_LOTS, 1, _PIECES_PER_LOT)
+    lots = F.from_json(F.lit(str((histogram // lot_size + 1).tolist())), "array<long>")
     ticket = F.xxhash64(pieces.drop("tokens")["*"]).alias("ticket")
     dealt = pieces.select("length", F.struct("*").alias("piece"), ticket)
-    dealt = dealt.withColumn("lot", F.pmod("ticket", lots))
+    dealt = dealt.withColumn("lot", F.pmod("ticket", lots[F.col("length")]))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     bases = dealt.groupBy("length", "lot").count().select("length", "lot", before.alias("base"))
     in_lot = F.row_number().over(Window.partitionBy("length", "lot").orderBy("ticket")) - 1

@@ -37,7 +37,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality; the held-out ones show how well the ranking generalises."""
     docs = corpus.documents(spark, data_dir)
     ranker = fit_quality(docs, training_labels(corpus.labels(spark, data_dir), "quality"))
-    return score_quality(docs, ranker).select(*_verdict("keep"), "strength")
+    return score_quality(docs, ranker).select(*_decision_columns("keep"), "strength")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_toxicity(docs, training_labels(corpus.labels(spark, data_dir), "toxic"))
     spans = F.transform("spans", lambda span: F.concat_ws("-", span["start"], span["end"]))
     offsets = F.array_join(spans, ",").alias("offending_offsets")
-    return score_toxicity(docs, model).select(*_verdict("toxic"), offsets)
+    return score_toxicity(docs, model).select(*_decision_columns("toxic"), offsets)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def _verdict(decision: str) -> list[Column | str]:
+def _decision_columns(decision: str) -> list[Column | str]:
     predicted = F.col(decision).cast("int").alias("predicted")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted]
 

@@ -9,6 +9,10 @@ the loads see. ``spark.read.json`` is not used because it takes a syntax error i
 field for a bad value and reads on, which lets values from broken lines through.
 """
 
+from collections.abc import Callable
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, MapType, StringType, StructField, StructType
@@ -45,30 +49,9 @@ def with_records(lines: DataFrame, schema: StructType = FLIGHT_SCHEMA) -> DataFr
     A plain line is one object whose fields all fit. Nearly all are, and those are parsed only once.
     ``eased`` is the text that the records were read from, for callers that parse it another way.
     """
-    line, first_try = F.col("raw_line"), F.col("first_try")
-    # Spark would take any text that starts with a date for that date, so dates are read as text.
-    dates = [field.name for field in schema if isinstance(field.dataType, DateType)]
-    as_read = [StructField(f.name, StringType()) if f.name in dates else f for f in schema]
-
-    def typed(record: Column) -> Column:
-        fields = {name: record[name] for name in schema.names}
-        fields |= {name: record_date(record[name]) for name in dates}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    is_read = is_plain = first_try.isNotNull() & first_try["_fault"].isNull()
-    for name in dates:
-        is_plain &= first_try[name].isNull() | record_date(first_try[name]).isNotNull()
-    eased = F.col("eased")
-    records = F.when(is_read, F.array(typed(first_try))).when(
-        _is_whole(eased), F.transform(line_objects(eased, StructType(as_read)), typed)
-    )
-    with_fault = StructType([*as_read, StructField("_fault", StringType())])
-    return (
-        lines.withColumn("first_try", F.from_json(line, with_fault, JSON_OPTIONS))
-        .withColumn("eased", F.when(is_read, line).otherwise(within_parser_limits(line)))
-        .withColumns({"records": records, "is_plain": is_plain})
-        .drop("first_try")
-    )
+    for step in _parsing_steps(lines.sparkSession.sparkContext, tuple(schema)):
+        lines = lines.withColumns(step)
+    return lines.drop("first_try")
 
 
 def line_objects(line: Column, schema: StructType | MapType) -> Column:
@@ -91,19 +74,16 @@ def within_parser_limits(line: Column) -> Column:
     up_to_long_key = rf'\G((?:[^"]++|{short}|{_STRING}(?!{_JSON_SPACE}:))*+)({_STRING})'
     rekeyed = F.regexp_replace(line, up_to_long_key, f'$1"{LONG_KEY}":$2,"{LONG_KEY_VALUE}"')
 
-    def keep_shallow(so_far: Column, token: Column) -> Column:
-        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        depth = so_far["depth"] + step
-        is_kept = F.least(depth, so_far["depth"]) < _MAX_DEPTH
-        text = F.when(is_kept, F.concat(so_far["text"], token)).otherwise(so_far["text"])
-        return F.struct(depth.alias("depth"), text.alias("text"))
-
     tokens = F.regexp_extract_all(rekeyed, F.lit(rf'(?:[^"\[\]{{}}]++|{_STRING})++|.'), 0)
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    may_be_deep = F.regexp_count(line, F.lit(r"[\[{]")) > _MAX_DEPTH
+    deepest = _fold_with_depth(tokens, 0, lambda most, _, depth: F.greatest(most, depth))
+
+    def keep_shallow(text: Column, token: Column, depth: Column) -> Column:
+        return F.when(depth < _MAX_DEPTH, F.concat(text, token)).otherwise(text)
+
+    shallow = _fold_with_depth(tokens, "", keep_shallow)
     return (
         F.when(F.octet_length(line) <= 2 * _MAX_DEPTH, line)
-        .when(may_be_deep & _is_whole(rekeyed), F.aggregate(tokens, start, keep_shallow)["text"])
+        .when((deepest >= _MAX_DEPTH) & _is_whole(rekeyed), shallow)
         .otherwise(rekeyed)
     )
 
@@ -113,6 +93,48 @@ def opens_with(line: Column, bracket: str) -> Column:
     return line.rlike(rf"\A{_JSON_SPACE}\{bracket}")
 
 
+@lru_cache(maxsize=8)
+def _parsing_steps(_: SparkContext, fields: tuple[StructField, ...]) -> list[dict[str, Column]]:
+    """The columns of :func:`with_records`, kept per Spark context since building them is slow."""
+    line, first_try = F.col("raw_line"), F.col("first_try")
+    # Spark would take any text that starts with a date for that date, so dates are read as text.
+    dates = [field.name for field in fields if isinstance(field.dataType, DateType)]
+    as_read = [StructField(f.name, StringType()) if f.name in dates else f for f in fields]
+
+    def typed(record: Column) -> Column:
+        values = {field.name: record[field.name] for field in fields}
+        values |= {name: record_date(record[name]) for name in dates}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    is_read = is_plain = first_try.isNotNull() & first_try["_fault"].isNull()
+    for name in dates:
+        is_plain &= first_try[name].isNull() | record_date(first_try[name]).isNotNull()
+    eased = F.col("eased")
+    records = F.when(is_read, F.array(typed(first_try))).when(
+        _is_whole(eased), F.transform(line_objects(eased, StructType(as_read)), typed)
+    )
+    with_fault = StructType([*as_read, StructField("_fault", StringType())])
+    return [
+        {"first_try": F.from_json(line, with_fault, JSON_OPTIONS)},
+        {"eased": F.when(is_read, line).otherwise(within_parser_limits(line))},
+        {"records": records, "is_plain": is_plain},
+    ]
+
+
 def _is_whole(line: Column) -> Column:
     """Without any declared field, no syntax error can pass for a bad value."""
     return F.forall(line_objects(line, StructType()), F.isnotnull)
+
+
+def _fold_with_depth(
+    tokens: Column, start: int | str, combine: Callable[[Column, Column, Column], Column]
+) -> Column:
+    """Reduce a line's tokens by ``combine(result, token, number of brackets around it)``."""
+
+    def step(so_far: Column, token: Column) -> Column:
+        around = so_far["depth"] - token.isin("]", "}").cast("int")
+        depth = around + token.isin("[", "{").cast("int")
+        return F.struct(depth.alias("depth"), combine(so_far.result, token, around).alias("result"))
+
+    first = F.struct(F.lit(0).alias("depth"), F.lit(start).alias("result"))
+    return F.aggregate(tokens, first, step).result

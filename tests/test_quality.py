@@ -84,6 +84,11 @@ def test_no_size_of_an_unknown_field_costs_the_record(spark, case):
     assert bag(drift) == {(*field, 1): 1 for field in kinds.items()}
 
 
+def test_a_line_may_hold_very_many_records(spark):
+    line = "[" + ",".join(f'{{"id": {number}}}' for number in range(200_000)) + "]"
+    assert parse_lines(numbered(spark, [line])).where("id IS NOT NULL").count() == 200_000
+
+
 def test_only_a_time_may_follow_a_date(spark):
     times = ["", "T10:00", " 9:05:59", "T23:59:59.123Z", " 10:00:00 +01:00", "T1030", " 1:15 PM"]
     others = [" banana", "Tuesday", " to 2020-02-07", "T", " ", " 25:00", "T10:00 or so", r"\n"]

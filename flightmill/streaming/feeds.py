@@ -1,7 +1,8 @@
 """Folders in which files keep arriving, read as streams with the declared schemas.
 
 Every column must be in the files themselves, not in a folder's name. ``max_files`` bounds a batch,
-so that a backlog is worked off in steps; no file is skipped.
+so that a backlog is worked off in steps. Among Parquet files, which come from writers like Spark,
+a name that starts with "_" or "." marks a working file and is not read.
 """
 
 import posixpath

@@ -6,12 +6,13 @@ paths lends that score to the headings, lists and quotes beside the paragraphs,
 relative to the page's best path selects the blocks.
 """
 
+import re
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flightmill.llm.markup import HEADINGS, INLINE, Element, Page
+from flightmill.llm.markup import HEADINGS, Element, Page
 from flightmill.llm.tasks import Columns, with_batches
 
 THRESHOLD = 0.4
@@ -25,12 +26,24 @@ FLOW_TAGS = HEADINGS | set(
     "table tbody td tfoot th thead tr ul".split()
 )
 
+# Parts of an article that are often put in a box of their own, to be scrolled or styled.
+_EMBEDDED_TAGS = {"blockquote", "figure", "pre", "table"}
+
+# Furniture marks that some site builders put around everything.
+_FRAME_MARKS = {"form", "widget"}
+
+# Furniture marks, and classes, of the box in which an article's title stands.
+_TITLE_BOX_MARKS = {"banner", "header", "masthead", "widget"}
+_ARTICLE_HEADER = re.compile(r"(article|entry|post|story)[-_]*header", re.IGNORECASE)
+
 # The share of a score that passes the edge of a layout box, outside an article and inside one.
 _ACROSS_PAGE_BOX = 0.3
 _ACROSS_ARTICLE_BOX = 0.8
 
-# What a path gains inside an element that calls itself the article, and keeps far from a title.
+# What a path gains inside an element that calls itself the article, and if that has both title and
+# text; and what a path keeps far from a title.
 _ARTICLE_WEIGHT = 100.0
+_TITLED_ARTICLE_WEIGHT = 1e6
 _UNTITLED_WEIGHT = 0.15
 
 
@@ -57,13 +70,27 @@ class TagPath:
 
     tag: str
     parent: "TagPath | None"
-    in_article: bool
+    weight: float = 1.0
+    in_header: bool = False
     elements: list[Element] = field(default_factory=list)
     blocks: int = 0
     length: int = 0
     link_length: int = 0
     punctuation: int = 0
 
+    @property
+    def in_article(self) -> bool:
+        return self.weight > 1
+
+    def extended(self, element: Element, is_header: bool) -> "TagPath":
+        """The path that leads on from this one to ``element``."""
+        weight = self.weight
+        if element.is_article:
+            is_titled = element.holds_title and element.block_count > 1
+            weight = max(weight, _TITLED_ARTICLE_WEIGHT if is_titled else _ARTICLE_WEIGHT)
+        in_header = (is_header or self.in_header) and element.tag not in HEADINGS
+        return TagPath(element.tag, self, weight, in_header)
+
     def fused_ratios(self) -> float:
         """Text and punctuation, in total and per block, as one number.
 
@@ -78,9 +105,11 @@ class TagPath:
 
     def passage(self) -> tuple[float, float]:
         """The shares of a score that pass from this path to its parent, and back."""
-        if not _is_box(self.elements[0]):
+        if not _is_box(self.elements[0]) or self._fills_parent():
             return 1.0, 1.0
         across = _ACROSS_ARTICLE_BOX if self.parent.in_article else _ACROSS_PAGE_BOX
+        if self.in_header or all(map(_is_embedded, self.elements)):
+            return across, 1.0
         if len(self.elements) == 1 or self.tag == "section":
             # A box with both the title and running text is an article's outer edge.
             is_whole = self.elements[0].holds_title and self.elements[0].block_count > 2
@@ -89,6 +118,13 @@ class TagPath:
         are_paragraphs = all(element.block_count == 1 for element in self.elements)
         return 1.0 if are_paragraphs else across, _ACROSS_PAGE_BOX
 
+    def _fills_parent(self) -> bool:
+        """Boxes nested with nothing between them have one edge, however many they are."""
+        inner, outer = self.elements, self.parent.elements
+        if len(inner) != len(outer) or not _is_box(outer[0]):
+            return False
+        return all(a.length == b.length for a, b in zip(inner, outer))
+
 
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
@@ -108,9 +144,8 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
     scores = dict.fromkeys(paths, 0.0)
     for path in leaves:
         prior = _UNTITLED_WEIGHT + min(near_title[path_of[_holder(path.elements[0])]], 1)
-        prior *= _ARTICLE_WEIGHT if path.in_article else 1
         # Squared, so that many middling paths do not add up to an article.
-        scores[path] = (prior * path.fused_ratios()) ** 2
+        scores[path] = (path.weight * prior * path.fused_ratios()) ** 2
 
     smoothed = _smooth(scores, passages)
     for path in leaves:
@@ -123,35 +158,45 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
 def _tag_paths(page: Page) -> dict[Element, TagPath]:
     """The path of every element that holds text and is not furniture, parents first."""
     root = page.elements[0]
-    path_of, known = {root: TagPath(root.tag, None, False, [root])}, {}
+    path_of, known = {root: TagPath(root.tag, None, elements=[root])}, {}
     for element in page.elements[1:]:
         parent = path_of.get(element.parent)
         if parent is None or not element.length or _is_left_out(element, parent, root):
             continue
-        if element.tag in INLINE:
+        if element.is_inline:
             path_of[element] = parent
             continue
         # Only their place tells a table's columns apart, and only their start other nameless boxes.
         is_column = element.tag == "td" and _is_box(element)
-        key = element if is_column else (parent, element.tag, element.name or element.opens_with)
+        is_header = bool(element.furniture) and not _wraps_page(element, root)
+        step = element.tag, element.name or element.opens_with, is_header
+        key = element if is_column else (parent, step)
         if key not in known:
-            known[key] = TagPath(element.tag, parent, parent.in_article or element.is_article)
+            known[key] = parent.extended(element, is_header)
         path_of[element] = known[key]
         known[key].elements.append(element)
     return path_of
 
 
 def _is_left_out(element: Element, parent: TagPath, root: Element) -> bool:
-    """Furniture goes, unless it wraps most of the page. An article's header keeps its title."""
-    if element.parent.is_furniture and not _wraps_page(element.parent, root):
-        return not element.holds_title and element.tag not in INLINE
-    if not element.is_furniture or _wraps_page(element, root):
-        return False
-    return not (element.holds_title and parent.in_article)
+    """Furniture goes, unless it wraps most of the page. An article's header keeps its headings."""
+    if element.furniture and not _wraps_page(element, root):
+        of_article = parent.in_article or _ARTICLE_HEADER.search(element.name)
+        titled = element.holds_heading if element.furniture == {"header"} else element.holds_title
+        return not (of_article and titled and element.furniture <= _TITLE_BOX_MARKS)
+    return parent.in_header and not element.holds_heading and not element.is_inline
 
 
 def _wraps_page(element: Element, root: Element) -> bool:
-    return element.holds_title and element.tag != "header" and 2 * element.length > root.length
+    if element.holds_title:
+        return element.tag != "header" and 2 * element.length > root.length
+    has_paragraphs = element.block_count > 2 and element.length > 100 * element.block_count
+    is_frame = element.furniture <= _FRAME_MARKS and 4 * element.length > 3 * root.length
+    return is_frame and has_paragraphs
+
+
+def _is_embedded(box: Element) -> bool:
+    return box.opens_with in _EMBEDDED_TAGS and not box.holds_heading
 
 
 def _holder(element: Element) -> Element:

@@ -5,13 +5,15 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Elements that format part of a line. Every other element starts and ends a block.
 INLINE = set(
-    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr "
-    "q rp rt ruby s samp select small span strike strong sub sup svg time tt u var".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark math "
+    "meter nobr output picture progress q rp rt ruby s samp select small span strike strong sub "
+    "sup svg time tt u var".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -24,19 +26,30 @@ FURNITURE_TAGS = set(
     "select svg template video".split()
 )
 FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright dialog discussion disqus foot footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond responses search share sharing side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
+)
+
+# Headings that mark the box which they open as furniture, in English, French, German and Spanish.
+FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |recent )?comments?|commentaires?|kommentare?|comentarios?|replies"
+    r"|leave a (?:comment|reply)|(?:related|recommended) (?:articles|posts|stories)"
+    r"|advertisement|publicité|anzeige|publicidad|newsletter|subscribe|share(?: this)?)[\W\d]*",
+    re.IGNORECASE,
 )
 
 # Words by which a class, such as "has-sidebar", says what is near an element and not what it is.
-NEIGHBOUR_WORDS = {"and", "category", "free", "has", "no", "tag", "with", "without"}
+NEIGHBOUR_WORDS = set("and category closed enabled free has no open tag with without".split())
 
 ARTICLE_MARKS = {"article", "articlebody", "main"}
 
+# In these a class such as "comment" or "header" describes code or a table, and not the page.
+LITERAL = {"code", "pre", "th", "thead"}
+
 # The open elements that a start tag ends, if one of them is the nearest block.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -64,22 +77,33 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with totals of everything below it."""
+    """An element, with totals of everything below it.
+
+    ``furniture`` holds the tags and words that mark it as such, and is empty for content.
+    """
 
     tag: str
     parent: "Element | None" = None
     name: str = ""
-    is_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
+    slug: str = ""
     is_article: bool = False
     muted: bool = False
+    literal: bool = False
     in_link: bool = False
     block: "Element | None" = None
+    blocks_before: int = 0
     opens_with: str = ""
     holds_title: bool = False
+    holds_heading: bool = False
     length: int = 0
     link_length: int = 0
     block_count: int = 0
 
+    @property
+    def is_inline(self) -> bool:
+        return self.block is not self
+
 
 @dataclass(slots=True)
 class Block:
@@ -129,25 +153,39 @@ class Page:
             element.parent.link_length += element.link_length
             element.parent.block_count += element.block_count
             element.parent.holds_title |= element.holds_title
+            element.parent.holds_heading |= element.holds_heading
 
     def _start(self, tag: str, attributes: str) -> None:
+        is_inline = self._is_inline(tag)
         if tag == "a":
             self._close("a")
-        elif tag not in INLINE and not self._top.muted:
+        elif not is_inline and not self._top.muted:
             self._end_block()
             while (around := self._top.block.tag) == "p" or around in _IMPLIED_ENDS.get(tag, ()):
                 self._close(around)
-        top = self._top
-        name, is_furniture, is_article, hidden = _describe(tag, attributes)
-        muted = top.muted or hidden or (is_furniture and tag in INLINE)
-        in_link = top.in_link or (tag == "a" and "href" in attributes.lower())
-        self._top = Element(tag, top, name, is_furniture, is_article, muted, in_link, top.block)
+        top, traits = self._top, _describe(tag, attributes)
+        new = self._top = Element(tag, top, traits.name, traits.furniture, traits.slug)
+        new.is_article, new.literal = traits.is_article, top.literal or tag in LITERAL
+        if new.literal and tag not in FURNITURE_TAGS:
+            new.furniture = frozenset()
+        new.muted = top.muted or traits.hidden or (is_inline and bool(new.furniture))
+        # A heading may link to itself, so that readers can copy its address.
+        is_bookmark = traits.target.startswith("#") and top.block.tag in HEADINGS
+        new.in_link = top.in_link or (traits.is_link and not is_bookmark)
+        new.block = top.block if is_inline else new
         self._open[tag] += 1
-        self.elements.append(self._top)
-        if tag not in INLINE:
-            self._top.block, self._top.holds_title = self._top, tag in ("h1", "main")
+        self.elements.append(new)
+        if not is_inline:
+            new.holds_title, new.holds_heading = tag in ("h1", "main"), tag in HEADINGS
+            new.blocks_before = len(self.blocks)
             top.block.opens_with = top.block.opens_with or tag
 
+    def _is_inline(self, tag: str) -> bool:
+        """Also the parts of a formula, and a site's own elements within a paragraph."""
+        if tag in INLINE or ("-" in tag and self._top.block.tag == "p"):
+            return True
+        return self._open["math"] > 0 and tag.startswith(("m", "semantics", "annotation"))
+
     def _close(self, tag: str) -> None:
         if tag in HEADINGS and self._top.block.tag in HEADINGS:
             tag = self._top.block.tag
@@ -175,28 +213,70 @@ class Page:
                 element.link_length += link_length
                 element.block_count += 1
                 element.opens_with = element.opens_with or "text"
+                if element.tag in HEADINGS and not element.holds_title:
+                    self._name_by_heading(element.parent.block, text)
                 self.blocks.append(Block(element, text, link_length))
             self._parts, self._link_length = [], 0
 
+    def _name_by_heading(self, box: Element, heading: str) -> None:
+        """An opening "3 comments" makes a box furniture; an id that spells its topic does not."""
+        if box.blocks_before < len(self.blocks) or box.is_article or not box.parent:
+            return
+        if FURNITURE_HEADING.fullmatch(heading):
+            box.furniture |= {heading}
+        elif box.slug == _slug(heading) != "" and (self._open["article"] or self._open["main"]):
+            box.furniture = frozenset()
+
+
+class _Traits(NamedTuple):
+    """What a start tag says. ``name`` is its class without numbers, and ``target`` its address.
+
+    ``slug`` is the id of a section that nothing else marks as furniture.
+    """
+
+    name: str
+    furniture: frozenset[str]
+    slug: str
+    is_article: bool
+    hidden: bool
+    is_link: bool
+    target: str
+
 
 @lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's class without its numbers, and whether it is furniture, an article or hidden."""
+def _describe(tag: str, attributes: str) -> _Traits:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    marks = {tag, values.get("role", "").lower(), values.get("itemprop", "").lower()}
-    # The id of a heading usually repeats its words.
-    named_by = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    labels = " ".join(values.get(key, "") for key in named_by).split()
-    return (
-        re.sub(r"[-_]\d+\b", "", values.get("class", "")),
-        tag in FURNITURE_TAGS or any(map(_names_furniture, labels)),
-        not marks.isdisjoint(ARTICLE_MARKS),
-        "hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
+    classes, role, own_id = values.get("class", ""), values.get("role", ""), values.get("id", "")
+    furniture = _furniture_words(f"{classes} {role}") | (FURNITURE_TAGS & {tag})
+    slug = _slug(own_id) if tag == "section" and not furniture else ""
+    # The id of a heading usually repeats its words, and a subheading is often called a header.
+    if tag not in HEADINGS:
+        furniture |= _furniture_words(own_id)
+    elif tag != "h1":
+        furniture -= {"header"}
+    marks = {tag, role.lower(), values.get("itemprop", "").lower()}
+    invisible = tag == "annotation" or _INVISIBLE.search(values.get("style", ""))
+    return _Traits(
+        name=re.sub(r"[-_]\d+\b", "", classes),
+        furniture=frozenset(furniture),
+        slug=slug,
+        is_article=not marks.isdisjoint(ARTICLE_MARKS),
+        hidden="hidden" in values or bool(invisible),
+        is_link=tag == "a" and "href" in values,
+        target=values.get("href", ""),
     )
 
 
-def _names_furniture(label: str) -> bool:
+def _furniture_words(labels: str) -> set[str]:
     """Generated parts of a class or id, such as "x7ad", say nothing."""
-    parts = (part for part in re.split(r"[\W_]", label) if not _GENERATED_NAME.search(part))
-    words = {word.lower() for part in parts for word in _NAME_WORD.findall(part)}
-    return not words.isdisjoint(FURNITURE_WORDS) and words.isdisjoint(NEIGHBOUR_WORDS)
+    found = set()
+    for label in labels.split():
+        parts = (part for part in re.split(r"[\W_]", label) if not _GENERATED_NAME.search(part))
+        words = {word.lower() for part in parts for word in _NAME_WORD.findall(part)}
+        if words.isdisjoint(NEIGHBOUR_WORDS):
+            found |= words & FURNITURE_WORDS
+    return found
+
+
+def _slug(text: str) -> str:
+    return re.sub(r"[\W_]+", "", text.lower())

@@ -15,6 +15,7 @@ TITLE = "A title without a stop"
 LINES = [prose(1, 60), "Yes.", prose(2, 35), prose(3, 8)]
 PARTS = {
     "title": f"<h1>{TITLE}</h1>",
+    "subtitle": f"<h2>{TITLE}</h2>",
     "paragraphs": "".join(f"<p>{line}</p>" for line in LINES),
     "unclosed": "".join(f"<P><b>{line}<br>" for line in LINES),
     "divisions": "".join(f'<div class="t">{line}</div>' for line in LINES),
@@ -26,6 +27,7 @@ PARTS = {
     "links": "<ul>" + '<li><a href="/a">Home, sweet home.</a>' * 9 + "</ul>",
     "blurb": prose(4, 25),
     "replies": "".join(f"<div><b>Name {n}</b><p>{prose(n, 70)}</p></div>" for n in range(5, 11)),
+    "listed_replies": "".join(f"<li>{prose(n, 70)}" for n in range(5, 11)),
 }
 LAYOUTS = [
     "<header><h1>Site</h1><p>{blurb}</header><nav>{links}</nav><article>{title}{unclosed}</article>"
@@ -45,6 +47,17 @@ LAYOUTS = [
     "</main>",
     "<div><h1>Site</h1><p>{blurb}</p>{links}</div><div><div>{title}{paragraphs}</div></div>",
     "<div>{title}{boxed_halves}</div><div><h3>About</h3><p>{blurb}</p>{links}</div>",
+    "<header><h1>Site</h1></header><article><header>{subtitle}<p>By me.</header>{mixed}</article>",
+    '<div><div class="post-header"><div>{title}<p>By me.</div></div><div>{paragraphs}</div></div>',
+    '<article class="post comments-open">{subtitle}{paragraphs}</article>',
+    "<form><div>{subtitle}{paragraphs}</div></form>",
+    '<main><div class="x-widget">{title}</div><div class="x-widget">{paragraphs}</div></main>',
+    "<div>{title}<div><div><div>{paragraphs}</div></div></div></div><div>{blurb}</div>",
+    "<div>{title}{paragraphs}</div><div><h3>Comments (6)</h3><ul>{listed_replies}</ul></div>",
+    "<article>{title}{mixed}<section><h2>6 Kommentare</h2><ol>{listed_replies}</section></article>",
+    "<article>{title}{paragraphs}<aside><h1>See also</h1><p>{blurb}</aside></article>",
+    '<main><div role="alertdialog">{blurb}</div>{title}{mixed}<ul class="discussion">'
+    "{listed_replies}</ul></main>",
 ]
 
 
@@ -73,6 +86,30 @@ def test_markup(source, text):
     assert main_text(source) == text
 
 
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ('<pre><code>x = 1 <span class="hl-comment"># one</span></code></pre>', ["x = 1 # one"]),
+        ('<div class="scroll"><div><pre>x = 1</pre></div></div>', ["x = 1"]),
+        ('<section id="social-life"><h2>Social life</h2><p>So.</section>', ["Social life", "So."]),
+        ('<section id="newsletter"><h2>Newsletter</h2><p>Sign up.</section>', []),
+        ('<table><thead><tr class="header"><th>Year</thead><tr><td>1999</table>', ["Year", "1999"]),
+        ("<section><header><h2>Part two</h2></header><p>More.</section>", ["Part two", "More."]),
+        ('<h2><a href="#two">Part two</a></h2>', ["Part two"]),
+        ("<p>a <picture><img></picture> <math><mi>x</mi></math> <x-y>b</x-y>.</p>", ["a x b."]),
+    ],
+    ids=lambda value: str(value)[:20],
+)
+def test_parts_of_an_article_that_look_like_furniture(part, lines):
+    source = "<nav>{links}</nav><article>{title}{paragraphs}".format(**PARTS) + part
+    assert main_text(source).split("\n") == [TITLE, *LINES, *lines]
+
+
+def test_a_short_article_beats_long_text_beside_it():
+    source = "<article>{title}<p>Yes</article><div>{paragraphs}</div>".format(**PARTS)
+    assert main_text(source) == f"{TITLE}\nYes"
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text("<p>One more.</p>" * 50_000) == "\n".join(["One more."] * 50_000)
     assert main_text("<div><b>" * 20_000 + "Deep down." + "</i>" * 20_000) == "Deep down."

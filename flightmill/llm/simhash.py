@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.llm.components import connected_components
+from flightmill.llm.crowds import KEY_ROWS, join_summaries, key_rows
 from flightmill.llm.tasks import scratch, stored
 from flightmill.llm.text import WORD_PATTERN
 from flightmill.llm.trie_join import CODES_PER_TASK, spanning_links
@@ -25,22 +26,24 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and every link is
     found. Documents with one fingerprint enter the search as one, so a group of copies of any size
-    costs a partial aggregate and a join with one row, which Spark splits when it is skewed.
+    costs a partial aggregate, and a large one learns its component without being shuffled.
     """
     with scratch(docs.sparkSession, "simhash") as store:
         prints = store(fingerprints(docs, shingle_words))
         distinct = prints.groupBy(F.col("fingerprint").alias("code"))
-        distinct = store(distinct.agg(F.min("doc_id").alias("earliest")))
+        distinct = store(distinct.agg(F.min("doc_id").alias("earliest"), key_rows()))
         links = spanning_links(distinct.select("code"), max_distance, store, codes_per_task)
         linked = connected_components(store(links), store).toDF("code", "component")
 
         members = distinct.join(linked, "code", "left")
         members = store(members.withColumn("component", F.coalesce("component", "code")))
-        names = store(members.groupBy("component").agg(F.min("earliest").alias("component_id")))
-        named = members.join(names, "component")
-        named = store(named.select(F.col("code").alias("fingerprint"), "component_id"))
-        groups = prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
-        return stored(groups, "near-duplicates")
+        first = F.min("earliest").alias("component_id")
+        names = store(members.groupBy("component").agg(first, key_rows()))
+        named = join_summaries(members.withColumnRenamed(KEY_ROWS, "copies"), names, "component")
+        named = named.select("code", "component_id", F.col("copies").alias(KEY_ROWS))
+        named = store(named.withColumnRenamed("code", "fingerprint"))
+        groups = join_summaries(prints, named, "fingerprint")
+        return stored(groups.select("doc_id", "fingerprint", "component_id"), "near-duplicates")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

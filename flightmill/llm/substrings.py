@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from flightmill.llm.arrays import Ragged, changes, owners, ranges, row_totals
+from flightmill.llm.crowds import join_summaries, key_rows
 from flightmill.llm.recompression import window_anchors
 from flightmill.llm.tasks import Columns, from_batches, scratch, spare_name, stored, with_batches
 from flightmill.llm.text import Words
@@ -48,8 +49,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     no windows, and a row with a null ``doc_id`` takes no part.
 
     No repeat can be missed. A false one needs two different passages with the same anchor and the
-    same 64-bit digest. However often a passage occurs, its copies only meet in partial aggregates
-    and in joins with one row, which Spark splits when they are skewed.
+    same 64-bit digest. However often a passage occurs, no task gathers its copies: they are
+    counted by partial aggregates, and those of a very common one are judged where they lie.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -63,9 +64,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             is_shared.alias("shared"),
             F.min_by(digest, doc_id).alias("original"),
             (F.min(digest) < F.max(digest)).alias("varies"),
+            key_rows(),
         )
         is_copy = is_later & (digest == F.col("original"))
-        candidates = segments.join(store(anchors.where("shared")).hint("shuffle_hash"), "anchor")
+        candidates = join_summaries(segments, store(anchors.where("shared")), "anchor")
         candidates = candidates.where(is_copy | F.col("varies"))
         place = ["doc_id", "start", "end"]
         candidates = store(candidates.select("anchor", *place, is_copy.alias("copy")))
@@ -74,9 +76,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         unsure = unsure.agg(F.collect_list(F.struct("anchor", "start", "end")).alias("segments"))
         reopened = texts.join(unsure.hint("shuffle_hash"), "doc_id")
         windows = store(from_batches(reopened, partial(_windows, window), _STRETCHES))
-        origins = windows.groupBy("anchor", digest).agg(earliest, is_shared.alias("shared"))
-        origins = store(origins.where("shared")).hint("shuffle_hash")
-        verified = windows.join(origins, ["anchor", "digest"]).where(is_later)
+        alike = windows.groupBy("anchor", digest)
+        origins = store(alike.agg(earliest, is_shared.alias("shared"), key_rows()).where("shared"))
+        verified = join_summaries(windows, origins, "anchor", "digest").where(is_later)
 
         repeats = candidates.where("copy").select(place).union(verified.select(place))
         return stored(_merge_overlaps(repeats), "repeats")

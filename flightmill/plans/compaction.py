@@ -12,16 +12,20 @@ from flightmill.sinks.folder import in_partitions, partitions_of
 def compact(export: Export) -> DataFrame:
     """Rewrite the fragmented days as one file each, and leave the other days untouched.
 
-    If the export has a limit on rows per file, a day gets the fewest files that keep to it.
+    The listing tells which days those are. If the export has a limit on rows per file, its rows are
+    counted instead, and a day gets the fewest files that keep to the limit.
+
     A stop midway loses nothing; the next call finishes the work. Returns each day's
     ``files_before``, ``files_after`` and ``row_count``.
     """
     export.recover()
-    before = checkpoint(export.files_per_day())
-    limit = export.max_rows_per_file or F.col("row_count")
-    is_fragmented = F.col("file_count") > F.ceil(F.col("row_count") / limit)
-    days = partitions_of(before.where(is_fragmented | (F.col("largest_file_rows") > limit)), DAY)
-    if days:
+    if limit := export.max_rows_per_file:
+        before = checkpoint(export.files_per_day())
+        has_too_many = F.col("file_count") > F.ceil(F.col("row_count") / limit)
+        is_fragmented = has_too_many | (F.col("largest_file_rows") > limit)
+    else:
+        before, is_fragmented = checkpoint(export.file_counts()), F.col("file_count") > 1
+    if days := partitions_of(before.where(is_fragmented), DAY):
         export.rewrite(export.read().where(in_partitions(DAY, days)))
 
     before = before.select(F.col(DAY).alias("day"), F.col("file_count").alias("files_before"))

@@ -11,6 +11,9 @@ from flightmill.sinks.formats import CSV, JSON, PARQUET, FileFormat
 
 EXPORT_FORMATS = {"flights.csv": CSV, "flights.parquet": PARQUET, "flights.json": JSON}
 
+# The columns of Spark's binary file source, and the day from the folder's name.
+_LISTING = f"path string, modificationTime timestamp, length long, content binary, {DAY} date"
+
 
 class Export(Folder):
     """Flights stored as one file per day or, given ``max_rows_per_file``, as few as that allows."""
@@ -34,6 +37,11 @@ class Export(Folder):
         """The flights of a range of days, both ends included. No other day's file is opened."""
         return self.read().where(flown_between(first_day, last_day))
 
+    def file_counts(self) -> DataFrame:
+        """Each stored day's ``file_count``, from the listing alone; no file is opened."""
+        listed = self.spark.read.format("binaryFile").schema(_LISTING)
+        return listed.load(self.path).groupBy(DAY).agg(F.count("*").alias("file_count"))
+
     def files_per_day(self) -> DataFrame:
         """Each stored day's ``row_count``, ``file_count`` and ``largest_file_rows``."""
         return (

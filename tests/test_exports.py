@@ -134,6 +134,14 @@ def test_compaction_rewrites_only_the_fragmented_days(fragmented):
     assert bag(fragmented.read()) == rows
 
 
+def test_compaction_opens_no_file_of_a_day_that_is_whole(fragmented, tmp_path):
+    [whole] = tmp_path.glob(f"flights/{FOLDERS[0]}/part-*")
+    # Content made up for the test, so that opening the file would fail.
+    whole.write_text("not Parquet")
+    compact(fragmented)
+    assert file_counts(fragmented.path) == dict.fromkeys(FOLDERS, 1)
+
+
 def test_compaction_reaches_the_fewest_files_that_a_limit_allows(spark, fragmented):
     report = compact(Export(spark, fragmented.path, max_rows_per_file=15)).drop("flight_date")
     assert sorted(map(tuple, report.collect())) == [(1, 1, 8), (2, 2, 16), (3, 2, 24)]

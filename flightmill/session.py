@@ -1,6 +1,6 @@
 """Spark sessions for the command line and for work on one machine.
 
-Library functions take whatever session the caller has; none of them depends on these settings.
+Library functions take whatever session the caller has; no result depends on these settings.
 """
 
 from collections.abc import Iterator, Mapping
@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs checkpoint every pass; let Spark drop the passes that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which hides a skewed join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
 }
 
 

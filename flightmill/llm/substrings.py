@@ -18,12 +18,21 @@ from xxhash import xxh3_64_intdigest
 from flightmill.llm.arrays import Ragged, changes, owners, ranges, row_totals
 from flightmill.llm.crowds import join_summaries, key_rows
 from flightmill.llm.recompression import window_anchors
-from flightmill.llm.tasks import Columns, from_batches, scratch, spare_name, stored, with_batches
+from flightmill.llm.tasks import (
+    Columns,
+    from_batches,
+    scratch,
+    spare_name,
+    stored,
+    text_hash,
+    with_batches,
+)
 from flightmill.llm.text import Words
 
 WINDOW_WORDS = 50
 
-_STRETCHES = "anchor long, digest long, doc_id long, start int, end int"
+_DOCUMENT = ["doc_id", "text_hash"]
+_STRETCHES = "anchor long, digest long, doc_id long, text_hash long, start int, end int"
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -32,21 +41,23 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     A removed word takes the white space after it along, and everything else stays as it was, so a
     text without repeats is unchanged and a null text stays null. All rows and other columns stay.
     """
-    spans = spare_name()
-    found = repeated_spans(docs, window).groupBy("doc_id")
-    found = found.agg(F.collect_list(F.struct("start", "end")).alias(spans))
-    joined = docs.join(found.hint("shuffle_hash"), "doc_id", "left").select(docs["*"], spans)
+    hashed, spans = spare_name(), spare_name()
+    found = repeated_spans(docs, window).groupBy("doc_id", F.col("text_hash").alias(hashed))
+    found = found.agg(F.collect_list(F.struct("start", "end")).alias(spans)).hint("shuffle_hash")
+    keyed = docs.withColumn(hashed, text_hash())
+    joined = keyed.join(found, ["doc_id", hashed], "left").select(docs["*"], spans)
     outputs = "text string, n_words long, n_removed long"
     return with_batches(joined, _cut, ["text", spans], outputs).drop(spans)
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` (excluded) of each longest stretch of repeated words.
+    """``doc_id``, ``text_hash``, ``start`` and ``end`` (excluded) of each run of repeated words.
 
     A word is repeated if it lies in ``window`` consecutive words that also stand in a document with
     a smaller ``doc_id``. Words are separated by ASCII white space and compared exactly. Repeats
-    within one document, or between rows with one ``doc_id``, do not count. A null or short text has
-    no windows, and a row with a null ``doc_id`` takes no part.
+    within one document, or between rows with one ``doc_id``, do not count. Different texts with one
+    ``doc_id`` each get their own spans, and a repeated row gets its spans once. A null or short
+    text has no windows, and a row with a null ``doc_id`` takes no part.
 
     No repeat can be missed. A false one needs two different passages with the same anchor and the
     same 64-bit digest. However often a passage occurs, no task gathers its copies: they are
@@ -54,7 +65,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    texts = docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
+    texts = texts.dropna(subset=["doc_id", "text"])
     doc_id, digest, is_later = F.col("doc_id"), F.col("digest"), F.col("doc_id") > F.col("earliest")
     earliest, is_shared = F.min(doc_id).alias("earliest"), F.min(doc_id) < F.max(doc_id)
     with scratch(docs.sparkSession, "substrings") as store:
@@ -69,32 +81,32 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         is_copy = is_later & (digest == F.col("original"))
         candidates = join_summaries(segments, store(anchors.where("shared")), "anchor")
         candidates = candidates.where(is_copy | F.col("varies"))
-        place = ["doc_id", "start", "end"]
+        place = [*_DOCUMENT, "start", "end"]
         candidates = store(candidates.select("anchor", *place, is_copy.alias("copy")))
 
-        unsure = candidates.where(~F.col("copy")).groupBy(doc_id)
-        unsure = unsure.agg(F.collect_list(F.struct("anchor", "start", "end")).alias("segments"))
-        reopened = texts.join(unsure.hint("shuffle_hash"), "doc_id")
+        unsure = candidates.where(~F.col("copy")).groupBy(_DOCUMENT)
+        unsure = unsure.agg(F.collect_set(F.struct("anchor", "start", "end")).alias("segments"))
+        reopened = texts.join(unsure.hint("shuffle_hash"), _DOCUMENT)
         windows = store(from_batches(reopened, partial(_windows, window), _STRETCHES))
         alike = windows.groupBy("anchor", digest)
         origins = store(alike.agg(earliest, is_shared.alias("shared"), key_rows()).where("shared"))
         verified = join_summaries(windows, origins, "anchor", "digest").where(is_later)
 
         repeats = candidates.where("copy").select(place).union(verified.select(place))
-        return stored(_merge_overlaps(repeats), "repeats")
+        return stored(_merge_overlaps(repeats.distinct()), "repeats")
 
 
 def _merge_overlaps(stretches: DataFrame) -> DataFrame:
-    """A group here is one document's stretches, which are fewer than its words."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    """A group here is one text's distinct stretches, at most two for each of its words."""
+    in_order = Window.partitionBy(_DOCUMENT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = stretches.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
-    spans = numbered.groupBy("doc_id", "span")
+    spans = numbered.groupBy(*_DOCUMENT, "span")
     return spans.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("span")
 
 
-def _segments(window: int, doc_ids: pa.Array, texts: pa.Array) -> Columns:
+def _segments(window: int, doc_ids: pa.Array, hashes: pa.Array, texts: pa.Array) -> Columns:
     """Each text's longest stretches in which all windows have one anchor."""
     words = Words.of(Ragged.from_strings(texts))
     counts = (words.counts - window + 1).clip(0)
@@ -103,21 +115,24 @@ def _segments(window: int, doc_ids: pa.Array, texts: pa.Array) -> Columns:
     opens = changes(anchors) | (places == 0)
     first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
     starts, ends = places[first], places[last] + window
-    return _stretches(doc_ids, words, anchors[first], text[first], starts, ends)
+    return _stretches(doc_ids, hashes, words, anchors[first], text[first], starts, ends)
 
 
-def _windows(window: int, doc_ids: pa.Array, texts: pa.Array, segments: pa.Array) -> Columns:
+def _windows(
+    window: int, doc_ids: pa.Array, hashes: pa.Array, texts: pa.Array, segments: pa.Array
+) -> Columns:
     """Every window in the given segments of each text."""
     words = Words.of(Ragged.from_strings(texts))
     text, starts, ends = _within_texts(segments, words)
     counts = (ends - starts - window + 1).clip(0)
     anchors, starts = Ragged.from_lists(segments, "anchor").values, ranges(starts, counts)
     anchors, text = anchors.repeat(counts), text.repeat(counts)
-    return _stretches(doc_ids, words, anchors, text, starts, starts + window)
+    return _stretches(doc_ids, hashes, words, anchors, text, starts, starts + window)
 
 
 def _stretches(
     doc_ids: pa.Array,
+    hashes: pa.Array,
     words: Words,
     anchors: np.ndarray,
     text: np.ndarray,
@@ -133,6 +148,7 @@ def _stretches(
         "anchor": anchors.view(np.int64),
         "digest": digests.view(np.int64),
         "doc_id": doc_ids.take(text),
+        "text_hash": hashes.take(text),
         "start": starts.astype(np.int32),
         "end": ends.astype(np.int32),
     }

@@ -90,6 +90,11 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def text_hash() -> Column:
+    """With ``doc_id`` it identifies a document, also where ids are null or used more than once."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them from there, which survives lost executors.
 

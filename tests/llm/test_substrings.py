@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightmill.llm import queries
+from flightmill.llm import queries, tasks
 from flightmill.llm.arrays import mix
 from flightmill.llm.recompression import window_anchors
 from flightmill.llm.substrings import remove_repeats, repeated_spans
@@ -69,7 +69,7 @@ def test_removal_matches_brute_force(spark, alphabet, window):
 def test_fifty_words_are_a_repeat_and_forty_nine_are_not(spark):
     words = prose(1, 50).split()
     texts = [" ".join(part) for part in (words * 2, ["z", *words[:49], "y"], ["x", *words, "y"])]
-    assert bag(repeated_spans(documents(spark, texts))) == {(2, 1, 51): 1}
+    assert bag(repeated_spans(documents(spark, texts)).drop("text_hash")) == {(2, 1, 51): 1}
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -92,3 +92,27 @@ def test_the_query_matches_its_sql(spark, small_dir):
     expected = run_corpus_sql(queries.REPEATED_PASSAGES_SQL, small_dir)
     assert any(expected["n_removed"].to_pylist())
     assert_same_table(queries.repeated_passages(spark, small_dir).toArrow(), expected)
+
+
+def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
+    passage, own = prose(1, 60), prose(2, 80)
+    docs = documents(spark, [passage, passage, own, f"{own} {passage}"], [1, 2, 2, 2])
+    found = remove_repeats(docs).where("doc_id = 2").select("text", "n_removed")
+    assert bag(found) == {("", 60): 1, (own, 0): 1, (f"{own} ", 60): 1}
+
+
+def test_the_work_for_a_repeated_row_grows_no_faster_than_its_copies(spark, monkeypatch):
+    sizes, write_table = [], tasks._write_table
+
+    def counted(rows, path):
+        table = write_table(rows, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(tasks, "_write_table", counted)
+    passage, copies = prose(1, 60), 200
+    first, second = (f"{prose(n, 30)} {passage} {prose(n + 1, 30)}" for n in (2, 4))
+    docs = documents(spark, [first] * copies + [second], [1] * copies + [2])
+    found = remove_repeats(docs).select("doc_id", "n_removed")
+    assert bag(found) == {(1, 0): copies, (2, 60): 1}
+    assert max(sizes) < 120 * copies

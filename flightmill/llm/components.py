@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmill.llm.arrays import mix
+from flightmill.llm.crowds import KEY_ROWS, join_summaries, key_rows
 from flightmill.llm.tasks import Columns, Store, from_groups
 
 LINKS_PER_TASK = 1_000_000
@@ -24,28 +25,31 @@ def connected_components(
     In each pass the links are dealt into lots by their hash, so no hub can crowd a task. A node
     follows the leader, in a fresh random order, of all that it is connected to in any lot, and the
     links between different leaders are the next pass's graph. That shrinks by a constant factor
-    whatever its shape, so even one long chain takes only a logarithmic number of passes.
+    whatever its shape, so even one long chain takes only a logarithmic number of passes. The links
+    of a hub and the followers of a great leader learn their new names without being shuffled.
     """
     passes, remaining = [], links.count()
     while remaining or not passes:
         lots = max(math.ceil(remaining / links_per_task), 1 if passes else _FIRST_LOTS)
         dealt = links.groupBy(F.pmod(F.xxhash64("a", "b"), lots))
-        outputs = "node long, leader long, rank long"
+        outputs = "node long, leader long, rank long, degree long"
         offers = from_groups(dealt, partial(_leaders, len(passes)), outputs)
-        passes.append(store(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))))
+        leader = F.min_by("leader", "rank").alias("leader")
+        passes.append(store(offers.groupBy("node").agg(leader, F.sum("degree").alias(KEY_ROWS))))
         if lots == 1:
             break
-        a, b = (passes[-1].toDF(end, f"leader_{end}") for end in "ab")
-        between = links.join(a, "a").join(b, "b").where("leader_a != leader_b")
-        both = "leader_a", "leader_b"
-        ends = F.least(*both).alias("a"), F.greatest(*both).alias("b")
+        half_moved = store(_move_to_leaders(links, "a", passes[-1]))
+        between = _move_to_leaders(half_moved, "b", passes[-1]).where("a != b")
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         links = store(between.select(*ends).distinct())
         remaining = links.count()
 
-    final = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
-        onward = leaders.join(final.toDF("leader", "component"), "leader", "left")
-        final = store(onward.select("node", F.coalesce("component", "leader").alias("component")))
+    final = passes.pop().select("node", F.col("leader").alias("component"))
+    for followers in reversed(passes):
+        leaders = followers.groupBy("leader").agg(key_rows())
+        leaders = leaders.join(final.toDF("leader", "component"), "leader", "left")
+        leaders = store(leaders.withColumn("component", F.coalesce("component", "leader")))
+        final = store(join_summaries(followers.drop(KEY_ROWS), leaders, "leader").drop("leader"))
     return final
 
 
@@ -59,9 +63,15 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
+def _move_to_leaders(links: DataFrame, end: str, followers: DataFrame) -> DataFrame:
+    joined = join_summaries(links, followers.withColumnRenamed("node", end), end)
+    return joined.drop(end).withColumnRenamed("leader", end)
+
+
 def _leaders(salt: int, links: pa.Table) -> Columns:
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     ranks = mix(mix(ends) + salt).view(np.int64)
     ranks, first, numbered = np.unique(ranks, return_index=True, return_inverse=True)
     roots = unite(np.arange(len(ranks)), *numbered.reshape(2, -1))
-    return {"node": ends[first], "leader": ends[first][roots], "rank": ranks[roots]}
+    nodes, degrees = ends[first], np.bincount(numbered)
+    return {"node": nodes, "leader": nodes[roots], "rank": ranks[roots], "degree": degrees}

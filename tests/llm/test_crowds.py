@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from flightmill.llm import crowds
+from flightmill.llm.components import connected_components
 from flightmill.llm.simhash import near_duplicate_groups
 from flightmill.llm.substrings import repeated_spans
 from flightmill.llm.tasks import stored
@@ -23,6 +24,28 @@ def test_no_task_gets_a_whole_crowd_even_without_adaptive_execution(spark, setti
     assert sorted(row[:3] for row in found) == sorted(expected)
 
 
+def test_no_task_gets_all_the_links_of_a_hub(spark, settings):
+    largest = []
+
+    def store(rows):
+        table = stored(rows, "links")
+        largest.append(table.select(F.max("_metadata.row_index")).first()[0] or 0)
+        return table
+
+    spokes = spark.range(2, 60_002, numPartitions=8)
+    links = store(spokes.selectExpr("if(id % 2 = 0, 0, id) AS a", "if(id % 2 = 0, id, 1) AS b"))
+    unaided = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(unaided):
+        found = connected_components(links, store)
+        sizes = found.groupBy("component").agg(F.count("*"), F.min("node")).drop("component")
+        assert bag(sizes) == {(30_001, 0): 1, (30_001, 1): 1}
+    assert max(largest) < 25_000
+
+
 def test_deduplication_is_the_same_whichever_keys_count_as_crowds(spark, monkeypatch):
     common = prose(0, 600)
     texts = [*[common] * 30, *(f"{common} {n}" for n in range(30)), *[prose(1, 70)] * 2, None]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmill.llm.components import connected_components
 from flightmill.llm.crowds import KEY_ROWS, join_summaries, key_rows
-from flightmill.llm.tasks import scratch, stored
+from flightmill.llm.tasks import scratch, stored, text_hash
 from flightmill.llm.text import WORD_PATTERN
 from flightmill.llm.trie_join import CODES_PER_TASK, spanning_links
 
@@ -27,39 +27,46 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and every link is
     found. Documents with one fingerprint enter the search as one, so a group of copies of any size
     costs a partial aggregate, and a large one learns its component without being shuffled.
+
+    ``is_first`` marks the one document that stands for each group. A null ``doc_id`` comes last, so
+    it names only a group that has no other; between texts with one id, ``text_hash`` decides.
     """
+    place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
     with scratch(docs.sparkSession, "simhash") as store:
         prints = store(fingerprints(docs, shingle_words))
         distinct = prints.groupBy(F.col("fingerprint").alias("code"))
-        distinct = store(distinct.agg(F.min("doc_id").alias("earliest"), key_rows()))
+        distinct = store(distinct.agg(F.min(place).alias("earliest"), key_rows()))
         links = spanning_links(distinct.select("code"), max_distance, store, codes_per_task)
         linked = connected_components(store(links), store).toDF("code", "component")
 
         members = distinct.join(linked, "code", "left")
         members = store(members.withColumn("component", F.coalesce("component", "code")))
-        first = F.min("earliest").alias("component_id")
-        names = store(members.groupBy("component").agg(first, key_rows()))
+        names = store(members.groupBy("component").agg(F.min("earliest").alias("head"), key_rows()))
         named = join_summaries(members.withColumnRenamed(KEY_ROWS, "copies"), names, "component")
-        named = named.select("code", "component_id", F.col("copies").alias(KEY_ROWS))
+        named = named.select("code", "head", F.col("copies").alias(KEY_ROWS))
         named = store(named.withColumnRenamed("code", "fingerprint"))
-        groups = join_summaries(prints, named, "fingerprint")
-        return stored(groups.select("doc_id", "fingerprint", "component_id"), "near-duplicates")
+        groups = join_summaries(prints, named, "fingerprint").select(
+            *prints.columns,
+            F.col("head.doc_id").alias("component_id"),
+            (F.col("head") == place).alias("is_first"),
+        )
+        return stored(groups, "near-duplicates")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` of its whole ``text``, one row per ``doc_id``.
+    """``doc_id``, ``text_hash`` and the 64-bit ``fingerprint`` of each whole ``text``.
 
     A bit is set if more than half of the shingles have it in their XXH64 hash (seed 42). Shingles
     are consecutive words, with A-Z in lower case, joined by a space; repeats count. A text with too
-    few words is one shingle, and one that is null or has no words gets 0. Rows with one ``doc_id``
-    vote together, so a repeated row changes nothing.
+    few words is one shingle, and one that is null or has no words gets 0. A repeated row gets one
+    row, while different texts with one ``doc_id``, or with none, each get their own.
     """
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
-    split = docs.select("doc_id", words.alias("words"))
+    split = docs.select("doc_id", text_hash(), words.alias("words"))
     count = F.array_size("words")
     places = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count - shingle_words, F.lit(0))))
-    shingles = split.select("doc_id", "words", F.explode_outer(places).alias("place"))
+    shingles = split.select("*", F.explode_outer(places).alias("place"))
     shingle = F.concat_ws(" ", *(F.get("words", F.col("place") + i) for i in range(shingle_words)))
     hashed = F.when(F.col("place").isNotNull(), F.xxhash64(shingle)).otherwise(0)
 
@@ -67,7 +74,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     sums = [F.sum(F.shiftright("hash", bit).bitwiseAND(1 | 1 << 32)) for bit in range(32)]
     votes = [F.shiftright(total, half).bitwiseAND(2**32 - 1) for half in (0, 32) for total in sums]
     bits = [F.shiftleft((2 * won > F.count("*")).cast("long"), at) for at, won in enumerate(votes)]
-    by_document = shingles.select("doc_id", hashed.alias("hash")).groupBy("doc_id")
+    by_document = shingles.withColumn("hash", hashed).groupBy("doc_id", "text_hash")
     return by_document.agg(reduce(_either, bits).alias("fingerprint"))
 
 

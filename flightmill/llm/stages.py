@@ -15,6 +15,7 @@ from flightmill.llm.packing import cut_into_pieces, pack_pieces
 from flightmill.llm.quality import fit_quality, score_quality
 from flightmill.llm.simhash import near_duplicate_groups
 from flightmill.llm.substrings import remove_repeats
+from flightmill.llm.tasks import text_hash
 from flightmill.llm.toxicity import fit_toxicity, score_toxicity
 
 END_OF_DOCUMENT = 0
@@ -38,12 +39,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest ``doc_id``.
 
-    Null and blank texts form one group, and a row with a null ``doc_id`` never stands for a group.
+    Null and blank texts form one group, and a null ``doc_id`` counts as the largest. A text that
+    is like no other stays, even if its ``doc_id`` is null or is another text's too.
     """
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    once = docs.dropDuplicates(["doc_id"])
-    return once.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(once["*"])
+    # One key that is never null lets the removal of repeated rows and the join share a shuffle.
+    key = F.concat_ws(" ", "doc_id", "text_hash").alias("key")
+    first = near_duplicate_groups(docs).where("is_first").select(key).hint("shuffle_hash")
+    keyed = docs.select("doc_id", text_hash(), F.struct("*").alias("row")).select(key, "row")
+    return keyed.dropDuplicates(["key"]).join(first, "key").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from flightmill.llm import queries, stages
 from tests.llm.support import documents, prose
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 CLASHING = ["row", "score", "keep", "toxic", "spans", "fingerprint", "n_words", "n_removed", "a.b"]
 
@@ -37,6 +37,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     assert {row.doc_id for row in stages.pack(spark, docs, medium_dir).collect()} == {0, 2, 4, 5}
 
 
+def test_each_group_keeps_one_row_whatever_its_ids_are(spark, small_dir):
+    a, b, c = (prose(n, 40) for n in range(3))
+    docs = documents(spark, [a, a, f"{a} ", b, c, c, f" {c}"], [1, 1, 1, 1, None, None, None])
+    docs = docs.withColumns(dict.fromkeys(["key", "text_hash", "is_first"], F.lit("x")))
+    kept = stages.drop_near_duplicates(spark, docs.checkpoint(), small_dir)
+    assert bag(kept.withColumn("text", F.trim("text"))) == {
+        (doc_id, text, *"xxx"): 1 for doc_id, text in [(1, a), (1, b), (None, c)]
+    }
+    # The texts are shuffled once, and so are the keys of those that stay.
+    assert executed_plan(kept).count("Exchange") == 2
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, small_dir, name, stage):
     assert stage(spark, documents(spark, []), small_dir).collect() == [], name

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightmill.llm.arrays import Ragged, changes, mix_pair, owners, row_totals
 from flightmill.llm.learning import fit_logistic, sample_by_label, sigmoid
-from flightmill.llm.tasks import Columns, from_batches, stored
+from flightmill.llm.tasks import Columns, from_batches, stored, with_batches
 from flightmill.llm.text import LETTER, NUMBER, OTHER, Words, character_kinds
 
 # The score of a document that lies exactly on the quantile; those at or above it are kept.
@@ -39,6 +39,8 @@ MEASURES = (
     "repeated_word_triples",
 )
 
+_MEASURE_COLUMNS = ", ".join(f"{name} float" for name in MEASURES)
+
 # The corpus's strengths are counted in steps of this size, which bounds the number of counts.
 _STRENGTH_STEP = 1e-3
 _RIDGE = 0.5
@@ -80,14 +82,19 @@ def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None =
     """
     ranked = measure_texts(docs).select("doc_id", ranker.strength().alias("strength"))
     ranked = stored(ranked, "quality")
-    levels, counts = _histogram(ranked)
-    if reject_share is None:
-        rejected = counts @ (sigmoid(np.polyval(ranker.odds_line, levels)) < PASS_SCORE)
-    else:
-        rejected = reject_share * counts.sum()
-    odds = PASS_SCORE / (1 - PASS_SCORE)
-    score = 1 / (1 + F.exp(_quantile(levels, counts, rejected) - F.col("strength")) / odds)
-    return ranked.withColumn("score", score).withColumn("keep", F.col("score") >= PASS_SCORE)
+    return _with_scores(ranked, ranker, reject_share)
+
+
+def filter_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
+    """The rows that ``score_quality`` keeps, with all their columns.
+
+    Each row is judged by its own text, whatever its ``doc_id``. The texts are read twice, first for
+    the quantile and then to be judged, and are never shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"))
+    measured = with_batches(rows, _measure, ["row.text"], _MEASURE_COLUMNS)
+    ranked = measured.select("row", ranker.strength().alias("strength"))
+    return _with_scores(ranked, ranker, reject_share).where("keep").select("row.*")
 
 
 def fit_preferences(docs: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
@@ -129,11 +136,15 @@ def fit_quality(
 
 def measure_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the MEASURES of each whole ``text``."""
-    outputs = ", ".join(["doc_id long", *(f"{name} float" for name in MEASURES)])
-    return from_batches(docs.select(F.col("doc_id").cast("long"), "text"), _measure, outputs)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return from_batches(texts, _measure_with_ids, f"doc_id long, {_MEASURE_COLUMNS}")
 
 
-def _measure(doc_ids: pa.Array, column: pa.Array) -> Columns:
+def _measure_with_ids(doc_ids: pa.Array, texts: pa.Array) -> Columns:
+    return {"doc_id": doc_ids, **_measure(texts)}
+
+
+def _measure(column: pa.Array) -> Columns:
     texts = Ragged.from_strings(column)
     data, kinds, words = texts.values, character_kinds(texts.values), Words.of(texts)
     capital = (data >= ord("A")) & (data <= ord("Z"))
@@ -169,7 +180,7 @@ def _measure(doc_ids: pa.Array, column: pa.Array) -> Columns:
         of_words(text_of[2:][names[2:] == names[:-2]]),
         of_words(repeats),
     ]
-    return {"doc_id": doc_ids} | dict(zip(MEASURES, np.array(shares, np.float32), strict=True))
+    return dict(zip(MEASURES, np.array(shares, np.float32), strict=True))
 
 
 def _measures_of(docs: DataFrame, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +202,18 @@ def _preference_pairs(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(random.permutation(np.resize(side, pairs)) for side in sides)
 
 
+def _with_scores(ranked: DataFrame, ranker: Ranker, reject_share: float | None) -> DataFrame:
+    """Add ``score`` and ``keep``, by where each ``strength`` lies among those of all rows."""
+    levels, counts = _histogram(ranked)
+    if reject_share is None:
+        rejected = counts @ (sigmoid(np.polyval(ranker.odds_line, levels)) < PASS_SCORE)
+    else:
+        rejected = reject_share * counts.sum()
+    odds = PASS_SCORE / (1 - PASS_SCORE)
+    score = 1 / (1 + F.exp(_quantile(levels, counts, rejected) - F.col("strength")) / odds)
+    return ranked.withColumn("score", score).withColumn("keep", F.col("score") >= PASS_SCORE)
+
+
 def _histogram(ranked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The strengths that occur, rounded and in order, and how many documents have each."""
     level = F.round(F.col("strength") / _STRENGTH_STEP).alias("level")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightmill.llm import corpus
 from flightmill.llm.learning import training_labels
 from flightmill.llm.packing import cut_into_pieces, pack_pieces
-from flightmill.llm.quality import fit_quality, score_quality
+from flightmill.llm.quality import filter_quality, fit_quality
 from flightmill.llm.simhash import near_duplicate_groups
 from flightmill.llm.substrings import remove_repeats
 from flightmill.llm.tasks import text_hash
@@ -22,11 +22,9 @@ END_OF_DOCUMENT = 0
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the quality ranking does not reject. One with a null ``doc_id`` stays."""
+    """The documents that the quality ranking does not reject, each judged by its own text."""
     labels = training_labels(corpus.labels(spark, data_dir), "quality")
-    scored = score_quality(docs, fit_quality(corpus.documents(spark, data_dir), labels))
-    rejected = scored.where(~F.col("keep")).select("doc_id").distinct()
-    return docs.join(rejected.hint("shuffle_hash"), "doc_id", "left_anti").select(docs["*"])
+    return filter_quality(docs, fit_quality(corpus.documents(spark, data_dir), labels))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

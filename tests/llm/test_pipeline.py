@@ -37,6 +37,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir):
     assert {row.doc_id for row in stages.pack(spark, docs, medium_dir).collect()} == {0, 2, 4, 5}
 
 
+def test_quality_is_judged_row_by_row_without_a_shuffle(spark, medium_dir):
+    # Spam made up for the test.
+    good, spam = prose(1, 200), "BUY!! NOW!! " * 50
+    docs = documents(spark, [good, spam] * 2, [1, 1, None, None]).checkpoint()
+    kept = stages.drop_poor_quality(spark, docs, medium_dir)
+    assert bag(kept) == {(1, good): 1, (None, good): 1}
+    assert "Exchange" not in executed_plan(kept)
+
+
 def test_each_group_keeps_one_row_whatever_its_ids_are(spark, small_dir):
     a, b, c = (prose(n, 40) for n in range(3))
     docs = documents(spark, [a, a, f"{a} ", b, c, c, f" {c}"], [1, 1, 1, 1, None, None, None])

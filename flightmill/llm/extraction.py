@@ -30,7 +30,10 @@ FLOW_TAGS = HEADINGS | set(
 _EMBEDDED_TAGS = {"blockquote", "figure", "pre", "table"}
 
 # Furniture marks that some site builders put around everything.
-_FRAME_MARKS = {"form", "widget"}
+_FRAME_MARKS = {"aria-hidden", "form", "widget"}
+
+# Marks that may name a layout, as in "sidebar-left", if no title or article stands outside them.
+_LAYOUT_MARKS = {"side", "sidebar"}
 
 # Furniture marks, and classes, of the box in which an article's title stands.
 _TITLE_BOX_MARKS = {"banner", "header", "masthead", "widget"}
@@ -129,7 +132,9 @@ class TagPath:
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     page = Page(source)
-    path_of = _tag_paths(page)
+    path_of = _tag_paths(page, _FRAME_MARKS)
+    if not any(path.in_article or path.tag == "h1" for path in path_of.values()):
+        path_of = _tag_paths(page, _FRAME_MARKS | _LAYOUT_MARKS)
     blocks = [(block, path_of[block.element]) for block in page.blocks if block.element in path_of]
     for block, path in blocks:
         path.blocks += 1
@@ -155,43 +160,46 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
     return "\n".join(block.text for block, path in blocks if smoothed[path] > bar)
 
 
-def _tag_paths(page: Page) -> dict[Element, TagPath]:
+def _tag_paths(page: Page, frame_marks: set[str]) -> dict[Element, TagPath]:
     """The path of every element that holds text and is not furniture, parents first."""
     root = page.elements[0]
     path_of, known = {root: TagPath(root.tag, None, elements=[root])}, {}
     for element in page.elements[1:]:
         parent = path_of.get(element.parent)
-        if parent is None or not element.length or _is_left_out(element, parent, root):
+        if parent is None or not element.length:
+            continue
+        is_furniture = bool(element.furniture) and not _wraps_page(element, root, frame_marks)
+        if _is_left_out(element, parent, is_furniture):
             continue
         if element.is_inline:
             path_of[element] = parent
             continue
         # Only their place tells a table's columns apart, and only their start other nameless boxes.
         is_column = element.tag == "td" and _is_box(element)
-        is_header = bool(element.furniture) and not _wraps_page(element, root)
-        step = element.tag, element.name or element.opens_with, is_header
+        step = element.tag, element.name or element.opens_with, is_furniture
         key = element if is_column else (parent, step)
         if key not in known:
-            known[key] = parent.extended(element, is_header)
+            known[key] = parent.extended(element, is_header=is_furniture)
         path_of[element] = known[key]
         known[key].elements.append(element)
     return path_of
 
 
-def _is_left_out(element: Element, parent: TagPath, root: Element) -> bool:
-    """Furniture goes, unless it wraps most of the page. An article's header keeps its headings."""
-    if element.furniture and not _wraps_page(element, root):
+def _is_left_out(element: Element, parent: TagPath, is_furniture: bool) -> bool:
+    """Furniture goes, except that an article's header keeps its headings."""
+    if is_furniture:
         of_article = parent.in_article or _ARTICLE_HEADER.search(element.name)
         titled = element.holds_heading if element.furniture == {"header"} else element.holds_title
         return not (of_article and titled and element.furniture <= _TITLE_BOX_MARKS)
     return parent.in_header and not element.holds_heading and not element.is_inline
 
 
-def _wraps_page(element: Element, root: Element) -> bool:
+def _wraps_page(element: Element, root: Element, frame_marks: set[str]) -> bool:
+    """Whether an element holds so much of the page that it is no furniture, despite its marks."""
     if element.holds_title:
         return element.tag != "header" and 2 * element.length > root.length
     has_paragraphs = element.block_count > 2 and element.length > 100 * element.block_count
-    is_frame = element.furniture <= _FRAME_MARKS and 4 * element.length > 3 * root.length
+    is_frame = element.furniture <= frame_marks and 4 * element.length > 3 * root.length
     return is_frame and has_paragraphs
 
 

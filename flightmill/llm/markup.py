@@ -248,6 +248,9 @@ def _describe(tag: str, attributes: str) -> _Traits:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     classes, role, own_id = values.get("class", ""), values.get("role", ""), values.get("id", "")
     furniture = _furniture_words(f"{classes} {role}") | (FURNITURE_TAGS & {tag})
+    # Icons and doubled text are hidden from screen readers, but so is a page behind a dialog.
+    if values.get("aria-hidden", "").lower() == "true":
+        furniture.add("aria-hidden")
     slug = _slug(own_id) if tag == "section" and not furniture else ""
     # The id of a heading usually repeats its words, and a subheading is often called a header.
     if tag not in HEADINGS:

@@ -58,6 +58,9 @@ LAYOUTS = [
     "<article>{title}{paragraphs}<aside><h1>See also</h1><p>{blurb}</aside></article>",
     '<main><div role="alertdialog">{blurb}</div>{title}{mixed}<ul class="discussion">'
     "{listed_replies}</ul></main>",
+    '<header><h1>Site</h1></header><div class="sidebar-left">{subtitle}{paragraphs}</div>',
+    '<div aria-hidden="true">{title}{paragraphs}</div><div role="dialog"><p>{blurb}</div>',
+    '<article>{title}{paragraphs}<blockquote aria-hidden="true">{blurb}</blockquote></article>',
 ]
 
 
@@ -73,6 +76,7 @@ def test_the_article_and_nothing_else(layout):
         ("<p>un<i>bro</i>ken, <a href='>'>as</a> 1 < 2 > 0<p>so", "unbroken, as 1 < 2 > 0\nso"),
         ('<p>a<script>"</p><p>"</script><!-- <p>no --><style>p{}</style>b', "ab"),
         ('<p>a <span hidden>x</span><button>y</button><i style="display: none">z</i>b', "a b"),
+        ('<p>a <i aria-hidden="true">icon</i> <b aria-hidden="false">b</b>', "a b"),
         ("<title>Only a title</title><nav>and a menu</nav>", ""),
         ('<div class="with-sidebar css-1ad9"><p>a</div><div id="ad2"><p>b, c.</div>', "a"),
         ("no markup at all", "no markup at all"),
@@ -110,6 +114,11 @@ def test_a_short_article_beats_long_text_beside_it():
     assert main_text(source) == f"{TITLE}\nYes"
 
 
+def test_a_sidebar_that_fills_the_page_goes_if_the_title_is_outside_it():
+    source = '<div>{title}<p>Yes</div><div class="sidebar">{paragraphs}</div>'.format(**PARTS)
+    assert main_text(source) == f"{TITLE}\nYes"
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text("<p>One more.</p>" * 50_000) == "\n".join(["One more."] * 50_000)
     assert main_text("<div><b>" * 20_000 + "Deep down." + "</i>" * 20_000) == "Deep down."

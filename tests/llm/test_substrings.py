@@ -116,3 +116,27 @@ def test_the_work_for_a_repeated_row_grows_no_faster_than_its_copies(spark, monk
     found = remove_repeats(docs).select("doc_id", "n_removed")
     assert bag(found) == {(1, 0): copies, (2, 60): 1}
     assert max(sizes) < 120 * copies
+
+
+def test_copies_of_an_edited_text_are_not_compared_window_by_window(spark, monkeypatch):
+    sizes, write_table = [], tasks._write_table
+
+    def counted(rows, path):
+        table = write_table(rows, path)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(tasks, "_write_table", counted)
+    words, copies = prose(1, 600).split(), 100
+    edited = " ".join("edit" if at % 60 == 0 else word for at, word in enumerate(words))
+    texts = [" ".join(words), *[edited] * copies, "la " * 20_000, "la " * 20_001]
+    found = remove_repeats(documents(spark, texts)).select("n_removed")
+    assert bag(found) == {(0,): 2, (590,): 1, (600,): copies - 1, (20_001,): 1}
+    assert max(sizes) < 80 * copies
+
+
+def test_spans_are_whole_wherever_a_batch_ends(spark, settings):
+    first, second = prose(1, 300), prose(2, 200)
+    docs = documents(spark, [first, second, f"{first} own {second}"])
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert bag(repeated_spans(docs).drop("text_hash")) == {(2, 0, 300): 1, (2, 301, 501): 1}

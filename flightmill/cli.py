@@ -48,6 +48,7 @@ OPTIONS = {
     "--bucket": {"help": "bucket through which BigQuery tables are loaded"},
     "--exports": {"required": True, "help": "folder of the three exports"},
     "--max-rows-per-file": {"type": int, "help": "split larger days; without it a day is one file"},
+    "--plain-exports": {"action": "store_true", "help": "write CSV and JSON Lines without gzip"},
     "--days": {"type": int, "default": FLIGHT_SHIFT_DAYS, "help": "days added to flight dates"},
     "--landing": {"required": True, "help": "folder of the landing area"},
     "--landing-days": {"type": int, "default": LANDING_SHIFT_DAYS, "help": "days added to names"},
@@ -69,7 +70,7 @@ OPTIONS = {
 }
 WAREHOUSE_OPTIONS = ("--warehouse", "--database", "--table-format")
 TABLE_OPTIONS = (*WAREHOUSE_OPTIONS, "--days")
-EXPORT_OPTIONS = ("--exports", "--max-rows-per-file")
+EXPORT_OPTIONS = ("--exports", "--max-rows-per-file", "--plain-exports")
 STREAM_OPTIONS = ("--checkpoint", "--interval", "--state-partitions")
 
 
@@ -241,7 +242,8 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rewrite an export's fragmented days as one file each."""
-    exports = standard_exports(spark, options.exports, options.max_rows_per_file)
+    compress = not options.plain_exports
+    exports = standard_exports(spark, options.exports, options.max_rows_per_file, compress)
     return compaction.compact(exports[options.export])
 
 
@@ -288,7 +290,8 @@ def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _destination(spark: SparkSession, options: argparse.Namespace) -> etl.Destination:
-    return etl.Destination(_warehouse(spark, options), options.exports, options.max_rows_per_file)
+    warehouse, compress = _warehouse(spark, options), not options.plain_exports
+    return etl.Destination(warehouse, options.exports, options.max_rows_per_file, compress)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse | BigQueryWarehouse:

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import math
 from itertools import product
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightmill.plans.compaction import compact
 from flightmill.sinks import formats, layout
-from flightmill.sinks.exports import Export
+from flightmill.sinks.exports import Export, standard_exports
 from tests.support import NULL_FLIGHT, Stopped, bag, data_files, flight, frame, stop_in_overwrite
 
 DAYS = ["2020-01-01", "2020-01-02", None]
@@ -155,3 +156,16 @@ def test_compaction_loses_nothing_if_it_stops_with_the_old_files_gone(spark, fra
     compact(Export(spark, fragmented.path))
     assert file_counts(fragmented.path) == dict.fromkeys(FOLDERS, 1)
     assert bag(fragmented.read()) == rows
+
+
+@pytest.mark.parametrize("name", ["flights.csv", "flights.json"])
+def test_published_text_is_gzipped_and_can_lie_beside_plain_days(spark, tmp_path, name):
+    flights = [flight(id=number, flight_date=day) for day in DAYS[:2] for number in range(500)]
+    standard_exports(spark, str(tmp_path), compress=False)[name].replace(frame(spark, flights))
+    export = standard_exports(spark, str(tmp_path))[name]
+    export.rewrite(frame(spark, flights[500:]))
+    [plain], [packed] = (tmp_path.glob(f"{name}/{folder}/part-*") for folder in FOLDERS[:2])
+    unpacked = gzip.decompress(packed.read_bytes())
+    assert sorted(unpacked.splitlines()) == sorted(plain.read_bytes().splitlines())
+    assert packed.stat().st_size < plain.stat().st_size / 5
+    assert bag(export.read()) == bag(flights)

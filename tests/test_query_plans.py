@@ -13,9 +13,10 @@ from flightmill.plans.corrections import corrected_days
 from flightmill.quality import queries as quality
 from flightmill.quality import records
 from flightmill.reports import queries as reports
+from flightmill.schema import CHANGE_SCHEMA
 from flightmill.sources import dataset
 from flightmill.sources import queries as sources
-from tests.support import executed_plan
+from tests.support import bag, change, executed_plan, flight, frame
 
 # With these, a few thousand rows are planned as terabytes would be.
 AS_IF_LARGE = {
@@ -87,3 +88,17 @@ def test_the_search_for_repeats_splits_a_crowded_id(settings, crowded_flights):
         records.repeated_ids(crowded_flights)
         [joined] = checkpoint.call_args.args
         assert "skew=true" in executed_plan(joined)
+
+
+def test_many_corrections_shuffle_only_the_flights_that_they_may_concern(spark, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 6_000)
+    ids = [None, *range(20_000)]
+    stored = frame(spark, [flight(id=number) for number in ids])
+    deletes = [change(n, "2020-02-01", is_delete=True, id=n) for n in range(0, 20_000, 20)]
+    corrected, _ = corrected_days(stored, frame(spark, deletes, CHANGE_SCHEMA))
+    assert bag(corrected) == bag(flight(id=n) for n in ids if n is None or n % 20)
+    leaves = corrected._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    stages = (leaves.apply(at) for at in range(leaves.size()))
+    shuffles = [stage for stage in stages if stage.nodeName() == "ShuffleQueryStage"]
+    shuffled = sum(int(str(stage.getRuntimeStatistics().rowCount().get())) for stage in shuffles)
+    assert 2_000 <= shuffled < 3_000

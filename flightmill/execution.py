@@ -1,5 +1,6 @@
 """How jobs reuse intermediate results, choose broadcasts and overlap their writes."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -78,6 +79,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(chosen, spark.sparkContext.defaultParallelism)
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, task_rows: int, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into so many tasks that on average none gets more than ``task_rows``.
+
+    Adaptive execution never adds tasks, and merges them by their compressed size, which says little
+    about the memory that grouping or sorting their rows takes.
+    """
+    if row_count <= task_rows:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / task_rows), cores), *keys)
+
+
 def on_all_cores(stored: DataFrame, *keys: str) -> DataFrame:
     """Spread scanned or checkpointed rows that fill too few cores, ahead of costly per-row work.
 

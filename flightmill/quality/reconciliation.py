@@ -1,54 +1,105 @@
 """Comparing what was exported with its source, row for row."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmill.execution import persisted, run_together
+from flightmill.execution import checkpoint, in_bounded_tasks, run_together
+from flightmill.functions.rows import row_hash
 from flightmill.schema import DAY, FLIGHT_COLUMNS
+from flightmill.session import overridden
 from flightmill.sinks import layout
 from flightmill.sinks.exports import standard_exports
+from flightmill.sinks.folder import in_partitions
+
+# Counting the copies of this many distinct rows takes a task about half a gigabyte.
+TASK_ROWS = 2_500_000
 
 
 def export_and_reconcile(flights: DataFrame, export_root: str) -> DataFrame:
     """Replace the three exports from one shuffle, and reconcile what is read back from them."""
     spark = flights.sparkSession
-    exports = standard_exports(spark, export_root).values()
-    with persisted(layout.by_day(flights), fill=True) as by_day:
-        run_together(spark, [partial(export.replace, by_day, arranged=True) for export in exports])
-    return reconcile(flights, {export.file_format.name: export.read() for export in exports})
+    exports = {out.file_format.name: out for out in standard_exports(spark, export_root).values()}
+    with overridden(spark, layout.STREAMED_WRITES):
+        exports["parquet"].replace(flights)
+    with overridden(spark, layout.FILE_BY_FILE):
+        by_day, texts = exports["parquet"].read(), (exports["csv"], exports["json"])
+        run_together(spark, [partial(export.replace, by_day, arranged=True) for export in texts])
+    return reconcile(flights, {name: export.read() for name, export in exports.items()})
 
 
 def reconcile(source: DataFrame, exports: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``export_format`` and day: the rows on both sides, and those without a partner.
 
-    Rows pair one to one when all twelve columns are equal, null equalling null. One aggregation
-    counts each distinct row on every side, so the source is shuffled once for all exports.
+    Rows pair one to one when all twelve columns are equal, null equalling null. Every row is hashed
+    where it lies, and a day whose count and sums of 128-bit row hashes agree with the source's is
+    fully paired. Only the other days are shuffled and paired by value, the source's once for all
+    exports. One row for each such day and export is fetched.
     """
     sides = [source, *exports.values()]
-    tagged = (rows.withColumn("side", F.lit(at)) for at, rows in enumerate(sides))
-    copies = F.array(*(F.count_if(F.col("side") == at) for at in range(len(sides))))
+    sides = [rows.select(*FLIGHT_COLUMNS, F.lit(at).alias("side")) for at, rows in enumerate(sides)]
+    days = checkpoint(_compare_days(sides))
+    differing = days.where(~F.col("agrees")).withColumn(DAY, F.col(DAY).cast("string")).collect()
+    paired = F.col("source_rows")
+    if differing:
+        sizes = [{} for _ in sides]
+        for day in differing:
+            sizes[0][day[DAY]], sizes[day.side][day[DAY]] = day.source_rows, day.export_rows
+        days = days.join(_pair_rows(sides, sizes), F.col(DAY).eqNullSafe(F.col("day")), "left")
+        paired = F.when(F.col("agrees"), paired).otherwise(F.col("pairs")[F.col("side")])
+    return days.select(
+        F.lit(list(exports))[F.col("side") - 1].alias("export_format"),
+        DAY,
+        "source_rows",
+        "export_rows",
+        (F.col("source_rows") - paired).alias("missing_rows"),
+        (F.col("export_rows") - paired).alias("extra_rows"),
+    )
+
 
-    def comparison(side: int, export_format: str) -> Column:
-        in_source, in_export = F.col("copies")[0], F.col("copies")[side]
-        paired = F.least(in_source, in_export)
+def _compare_days(sides: Sequence[DataFrame]) -> DataFrame:
+    """Per day and ``side`` but the first: both row counts, and whether the content ``agrees``."""
+    hashes = {f"hash_{seed}": row_hash(FLIGHT_COLUMNS, seed) for seed in (1, 2)}
+    highs = [F.shiftright(name, 32) for name in hashes]
+    lows = [F.shiftright(F.shiftleft(name, 32), 32) for name in hashes]
+    # A sum that overflows is null, and so agrees with nothing.
+    sums = {f"sum_{at}": F.try_sum(half) for at, half in enumerate(highs + lows)}
+    totals = {"rows": F.count("*"), **sums}
+
+    def comparison(side: int) -> Column:
+        ours, theirs = (F.try_element_at("totals", F.lit(at)) for at in (0, side))
+        agrees = reduce(operator.and_, (ours[name] == theirs[name] for name in totals))
         return F.struct(
-            F.lit(export_format).alias("export_format"),
-            F.col(DAY),
-            F.sum(in_source).alias("source_rows"),
-            F.sum(in_export).alias("export_rows"),
-            F.sum(in_source - paired).alias("missing_rows"),
-            F.sum(in_export - paired).alias("extra_rows"),
+            F.lit(side).alias("side"),
+            F.coalesce(ours["rows"], F.lit(0)).alias("source_rows"),
+            F.coalesce(theirs["rows"], F.lit(0)).alias("export_rows"),
+            F.coalesce(agrees, F.lit(False)).alias("agrees"),
         )
 
     return (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy(*FLIGHT_COLUMNS)
-        .agg(copies.alias("copies"))
+        reduce(DataFrame.unionByName, sides)
+        .withColumns(hashes)
+        .groupBy(DAY, "side")
+        .agg(F.struct(*(total.alias(name) for name, total in totals.items())).alias("totals"))
         .groupBy(DAY)
-        .agg(F.array(*(comparison(*each) for each in enumerate(exports, 1))).alias("formats"))
-        .select(F.inline("formats"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("side", "totals"))).alias("totals"))
+        .select(DAY, F.inline(F.array(*map(comparison, range(1, len(sides))))))
         .where(F.col("source_rows") + F.col("export_rows") > 0)
     )
+
+
+def _pair_rows(sides: Sequence[DataFrame], sizes: Sequence[Mapping[str | None, int]]) -> DataFrame:
+    """Per ``day``, the ``pairs`` that each side forms with the first, for the days in ``sizes``."""
+    chosen = (rows.where(in_partitions(DAY, days)) for rows, days in zip(sides, sizes) if days)
+    rows, row_count = reduce(DataFrame.unionByName, chosen), sum(sum(n.values()) for n in sizes)
+    copies = [f"copies_{at}" for at in range(len(sides))]
+    return (
+        in_bounded_tasks(rows, row_count, TASK_ROWS, *FLIGHT_COLUMNS)
+        .groupBy(*FLIGHT_COLUMNS)
+        .agg(*(F.count_if(F.col("side") == at).alias(name) for at, name in enumerate(copies)))
+        .groupBy(F.col(DAY).alias("day"))
+        .agg(F.array(*(F.sum(F.least(copies[0], name)) for name in copies)).alias("pairs"))
+    )

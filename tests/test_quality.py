@@ -123,6 +123,23 @@ def test_reconciliation_pairs_repeated_rows_one_to_one(spark):
     }
 
 
+def test_reconciliation_pairs_by_value_only_the_exports_that_differ(spark, tmp_path):
+    source = [flight(id=1, airtime=5), flight(id=2, airtime=6), NULL_FLIGHT]
+    swapped = [flight(id=1, airtime=6), flight(id=2, airtime=5), NULL_FLIGHT]
+    exports = {}
+    for name, flights in {"whole": source, "swapped": swapped}.items():
+        frame(spark, flights).write.parquet(str(tmp_path / name))
+        exports[name] = spark.read.parquet(str(tmp_path / name))
+    report = reconcile(frame(spark, source), exports)
+    assert not set(report.inputFiles()) & set(exports["whole"].inputFiles())
+    assert bag(report) == {
+        ("whole", date(2020, 1, 1), 2, 2, 0, 0): 1,
+        ("whole", None, 1, 1, 0, 0): 1,
+        ("swapped", date(2020, 1, 1), 2, 2, 2, 2): 1,
+        ("swapped", None, 1, 1, 0, 0): 1,
+    }
+
+
 def test_only_values_beyond_doubt_are_salvaged(spark):
     # Spoiled lines made up for the test.
     texts = [

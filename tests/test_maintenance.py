@@ -6,7 +6,7 @@ import pytest
 
 from flightmill.operators.counts import route_counts
 from flightmill.operators.versions import version_history
-from flightmill.plans import corrections, incremental, loads
+from flightmill.plans import corrections, etl, incremental, loads, retention
 from flightmill.schema import CHANGE_SCHEMA, LISTING_SCHEMA
 from flightmill.sinks.folder import NULL_PARTITION
 from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS
@@ -156,3 +156,13 @@ def test_a_version_ends_at_the_next_change_even_if_that_is_a_delete(spark):
         (7, 1, first, first),
         (8, 2, first, second),
     ]
+
+
+def test_archived_days_and_their_replaced_exports_take_little_room(spark, warehouse, tmp_path):
+    flights = [on_day(day, id=number) for day in (1, 2) for number in range(5000)]
+    destination = etl.Destination(warehouse, str(tmp_path / "exports"))
+    etl.publish(frame(spark, flights), destination)
+    assert bag(retention.archive_old_days("2020-01-02", destination).read()) == bag(flights[:5000])
+    for export in destination.exports.values():
+        assert bag(export.read()) == bag(flights[5000:])
+    assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 50 * len(flights)

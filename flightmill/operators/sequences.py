@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmill.execution import checkpoint
+from flightmill.execution import checkpoint, in_bounded_tasks
 from flightmill.functions.rows import window_over
 from flightmill.operators.frequent import MIN_HOT_ROWS, hot_key_test
 
+# A task holds its rows twice: to find the repeated ones, and to sort the others.
+TASK_ROWS = 500_000
+
 
 def in_sequence(
     rows: DataFrame,
@@ -23,13 +26,15 @@ def in_sequence(
     and ``ordinal``, the number of ``counted`` rows up to and including this one. The keys must not
     be null, and ``order`` must tell a group's distinct rows apart.
 
-    Ordinary groups take one shuffle and a window. Crowded ones are cut into sorted slices, which
-    many tasks work on and which exchange only their first row and their size.
+    Ordinary groups take one shuffle and a window, in more tasks the more rows there are. Crowded
+    ones are cut into sorted slices, which many tasks work on and which exchange only their first
+    row and their size.
     """
     counted = F.lit(True) if counted is None else counted
     is_hot = hot_key_test(rows, keys, min_hot_rows)
     ordinary = rows if is_hot is None else rows.where(~is_hot)
-    result = _within(ordinary.repartition(*keys).distinct(), keys, order, counted)
+    ordinary = in_bounded_tasks(ordinary, ordinary.count(), TASK_ROWS, *keys)
+    result = _within(ordinary.distinct(), keys, order, counted)
     if is_hot is None:
         return result
     return result.unionByName(_across_slices(rows.where(is_hot).distinct(), keys, order, counted))

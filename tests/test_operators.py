@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from flightmill.operators import counts
+from flightmill.operators import counts, sequences
 from flightmill.operators.frequent import SKETCH_ERROR, frequent_values, hot_key_test
 from flightmill.operators.ordering import number_rows
 from flightmill.operators.percentiles import exact_percentiles
@@ -91,6 +91,15 @@ def test_sequences_match_a_plain_sort(spark, settings, min_hot_rows):
         assert bag(found) == Counter(expected)
 
 
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_more_rows_make_more_sequence_tasks_and_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(sequences, "TASK_ROWS", 1000)
+    rows = spark.range(size).selectExpr("id DIV 2 AS key", "id")
+    tasks = in_sequence(rows, ["key"], ["id"]).select(F.spark_partition_id(), "next").collect()
+    assert len(tasks) == size
+    assert max(Counter(task for task, _ in tasks).values()) < 1300
+
+
 def test_only_crowded_keys_are_hot(spark):
     rows = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     assert rows.where(hot_key_test(rows, ["key"], 5_000)).distinct().collect() == [(None,)]

@@ -3,18 +3,22 @@
 A batch rewrites only the months, or for the far more numerous routes the days, of its flights.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flightmill.execution import persisted, shuffle_partitions
 from flightmill.functions.dates import month_start
 from flightmill.operators.counts import AIRLINE_DAY, ROUTE_DAY, airline_counts
-from flightmill.schema import DAY, FLIGHT_COLUMNS, flight_fields
+from flightmill.operators.membership import sift
+from flightmill.schema import DAY, FLIGHT_COLUMNS, FLIGHT_SCHEMA, flight_fields
+from flightmill.session import overridden
+from flightmill.sinks import layout
+from flightmill.sinks.folder import Change, Folder, commit, in_partitions, partitions_of
 from flightmill.sinks.warehouse import TableSpec, Warehouse
-from flightmill.streaming.runner import Schedule, maintain, upsert
+from flightmill.streaming.runner import Schedule, apply_once, maintain, upsert
 
 LIVE_AIRLINE_COUNTS = TableSpec(
     "live_airline_counts",
@@ -25,7 +29,8 @@ LIVE_ROUTE_COUNTS = TableSpec(
     "live_distinct_route_counts", flight_fields(*ROUTE_DAY).add("count", "long"), (DAY,)
 )
 
-LOTS = 256
+# How many records a task compares at once.
+TASK_ROWS = 500_000
 
 
 def count_airlines(flights: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
@@ -38,26 +43,49 @@ def count_airlines(flights: DataFrame, warehouse: Warehouse, schedule: Schedule)
 def count_distinct_routes(
     flights: DataFrame, warehouse: Warehouse, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep the ``count`` of flights per day and route; a record sent again counts only once."""
-    updates = first_sightings(flights, ROUTE_DAY).withColumn("count", F.lit(1))
+    """Keep the ``count`` of flights per day and route; a record sent again counts only once.
 
-    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).groupBy(*ROUTE_DAY).agg(F.sum("count").alias("count"))
+    The records counted so far lie in the schedule's folder, as Parquet files by day. A batch scans
+    those of its own days, and commits its new ones together with their counts.
+    """
+    table = warehouse.table(LIVE_ROUTE_COUNTS)
+    seen = Folder(table.spark, f"{schedule.checkpoint_dir}/seen/records", FLIGHT_SCHEMA, [DAY])
+    seen.create_if_absent()
+
+    def add(new: Folder, step: str) -> None:
+        if days := partitions_of(new.read(), DAY):
+            added = new.read().select(*ROUTE_DAY, F.lit(1).alias("count"))
+            both = table.read().where(in_partitions(DAY, days)).unionByName(added)
+            merged = both.groupBy(*ROUTE_DAY).agg(F.sum("count").alias("count"))
+            commit([Change(table, merged, days), Change(seen, None, adds=True, draft=new)], step)
+
+    def apply(batch: DataFrame, step: str) -> None:
+        with persisted(batch):
+            per_day = batch.groupBy(DAY).count().withColumn(DAY, F.col(DAY).cast("string"))
+            if not (sizes := dict(per_day.collect())):
+                return
+            known, size = seen.read().where(in_partitions(DAY, sizes)), sum(sizes.values())
+            tasks = max((size + known.count()) // TASK_ROWS, shuffle_partitions(batch.sparkSession))
+            settings = {**layout.STREAMED_WRITES, "spark.sql.shuffle.partitions": str(tasks)}
+            fresh = seen.arrange(first_sightings(batch, size, known))
+            with overridden(fresh.sparkSession, settings), seen.drafted(fresh) as new:
+                add(new, step)
 
-    return maintain(updates, warehouse.table(LIVE_ROUTE_COUNTS), add, schedule)
+    return apply_once(flights.select(*FLIGHT_COLUMNS).to(FLIGHT_SCHEMA), table, apply, schedule)
 
 
-def first_sightings(flights: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """These columns of each distinct record of a stream, once, in the batch that first brings it.
+def first_sightings(batch: DataFrame, size: int, known: DataFrame) -> DataFrame:
+    """The distinct records among the ``size`` rows of a batch that are not ``known``.
 
-    The state knows a record by its SHA-256 digest. Copies are dropped within lots of input splits
-    first, so that a flood of one record does not all go to the one task that holds its state.
+    All columns are compared. Of the known records only those that the batch may repeat are
+    shuffled, and each task drops its own copies first, so a flood of one record crowds no task.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*FLIGHT_COLUMNS)), 256))
+    likely, _ = sift(known, batch, size)
     return (
-        flights.select(*columns, digest.alias("digest"))
-        .withColumn("lot", F.spark_partition_id() % LOTS)
-        .dropDuplicates(["digest", "lot"])
-        .dropDuplicates(["digest"])
-        .select(*columns)
+        batch.withColumn("is_new", F.lit(True))
+        .unionByName(likely.withColumn("is_new", F.lit(False)))
+        .groupBy(*FLIGHT_COLUMNS)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )

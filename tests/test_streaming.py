@@ -131,6 +131,16 @@ def test_a_record_counts_once_however_far_apart_its_copies_come(run_stream):
     assert bag(found) == Counter((*group, count) for group, count in groups.items())
 
 
+def test_counted_records_are_kept_compactly_and_survive_a_stop(run_stream, tmp_path):
+    job = counts.count_distinct_routes, counts.LIVE_ROUTE_COUNTS
+    flights = [flight(id=number) for number in range(10_000)]
+    with pytest.raises(StreamingQueryException), stop_in_overwrite("seen/records"):
+        run_stream(*job, [flights[:6000]])
+    assert [row["count"] for row in run_stream(*job, [flights]).collect()] == [len(flights)]
+    kept = [path for path in (tmp_path / "checkpoint").rglob("*") if path.is_file()]
+    assert sum(path.stat().st_size for path in kept) < 16 * len(flights)
+
+
 def test_the_latest_correction_wins_whenever_it_arrives(run_stream):
     far = 2**40
     waves = [

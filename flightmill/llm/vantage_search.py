@@ -84,6 +84,8 @@ class _Tree:
         """Offer ``nearest`` the rows of every leaf that a query cannot rule out."""
         asked = queries.values.astype(float)
         lengths = np.linalg.norm(asked, axis=1)
+        # Noted and not worked out twice, since rounding can put a query on either side of a split.
+        homes = np.full(len(asked), -1)
 
         def scan(leaf: _Node, who: np.ndarray) -> None:
             rough, floors = asked[who] @ self._vectors[leaf.rows].T, -nearest.bound[who]
@@ -97,9 +99,11 @@ class _Tree:
             nearest.offer(askers, found, -sum(products))
 
         def visit(node: _Node, who: np.ndarray, gaps: np.ndarray, at_home: bool) -> None:
-            """Scan the leaf that each query falls in, where its gap is negative, or the others."""
+            """Scan the leaf that each query falls in, known by its first row, or the others."""
             if not node.children:
-                return scan(node, who if at_home else who[gaps >= 0])
+                if at_home:
+                    homes[who] = node.rows[0]
+                return scan(node, who if at_home else who[homes[who] != node.rows[0]])
             beyond = _distances(asked[who] @ node.vantage / lengths[who]) - node.radius
             for child, is_far in zip(node.children, (beyond >= 0, beyond < 0)):
                 further = np.where(is_far, np.maximum(gaps, np.abs(beyond)), gaps)

@@ -39,8 +39,11 @@ class Export(Folder):
 
     def file_counts(self) -> DataFrame:
         """Each stored day's ``file_count``, from the listing alone; no file is opened."""
-        listed = self.spark.read.format("binaryFile").schema(_LISTING)
-        return listed.load(self.path).groupBy(DAY).agg(F.count("*").alias("file_count"))
+        listed = self.spark.read.format("binaryFile").schema(_LISTING).load(self.path)
+        if not listed.inputFiles():
+            # Without a day's folder, the file source would take the day for a column of its own.
+            listed = self.read()
+        return listed.groupBy(DAY).agg(F.count("*").alias("file_count"))
 
     def files_per_day(self) -> DataFrame:
         """Each stored day's ``row_count``, ``file_count`` and ``largest_file_rows``."""

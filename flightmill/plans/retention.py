@@ -9,6 +9,8 @@ from flightmill.functions.dates import flown_before
 from flightmill.plans.etl import Destination
 from flightmill.plans.staged_load import audit_load
 from flightmill.schema import DAY
+from flightmill.session import overridden
+from flightmill.sinks import layout
 from flightmill.sinks.folder import Change, commit, partitions_of
 from flightmill.sinks.warehouse import ARCHIVE, FLIGHTS, Table
 
@@ -19,6 +21,7 @@ def archive_old_days(cutoff: str, destination: Destination) -> Table:
     The archive keeps what it holds, also of a day that expires again because of late records. Its
     new files are read back and compared with the table before any day leaves, and all five outputs
     change in one commit. Undated flights never expire, and no file of a day that stays is touched.
+    Days of one file each are streamed into the archive, split by split, without a shuffle.
     """
     destination.recover()
     table, archive = destination.tables[FLIGHTS.name], destination.warehouse.table(ARCHIVE)
@@ -27,7 +30,8 @@ def archive_old_days(cutoff: str, destination: Destination) -> Table:
     if days := partitions_of(expired, DAY):
         arriving = Change(archive, expired, adds=True, check=partial(_require_equal, expired))
         leaving = [Change(output, None, days) for output in (table, *destination.exports.values())]
-        commit([arriving, *leaving])
+        with overridden(archive.spark, layout.STREAMED_WRITES):
+            commit([arriving, *leaving])
     return archive
 
 

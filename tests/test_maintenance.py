@@ -9,7 +9,7 @@ from flightmill.operators.versions import version_history
 from flightmill.plans import corrections, etl, incremental, loads, retention
 from flightmill.schema import CHANGE_SCHEMA, LISTING_SCHEMA
 from flightmill.sinks.folder import NULL_PARTITION
-from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS
+from flightmill.sinks.warehouse import FLIGHTS, ROUTE_COUNTS, Table
 from flightmill.storage import Logbook
 from tests import awkward
 from tests.support import (
@@ -166,3 +166,31 @@ def test_archived_days_and_their_replaced_exports_take_little_room(spark, wareho
     for export in destination.exports.values():
         assert bag(export.read()) == bag(flights[5000:])
     assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < 50 * len(flights)
+
+
+def test_whole_days_reach_the_archive_without_a_shuffle(spark, warehouse, tmp_path):
+    flights = [on_day(day, id=number // 2) for day in range(1, 22) for number in range(10)]
+    destination = etl.Destination(warehouse, str(tmp_path / "exports"))
+    etl.publish(frame(spark, [*flights, NULL_FLIGHT]), destination)
+    writer, plans = Table._writer, []
+
+    def watched(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(table, rows)
+
+    with patch.object(Table, "_writer", watched):
+        archive = retention.archive_old_days("2020-01-21", destination)
+    [plan] = plans
+    assert "Exchange" not in plan
+    assert bag(archive.read()) == bag(flights[:200])
+    assert bag(warehouse.table(FLIGHTS).read()) == bag([*flights[200:], NULL_FLIGHT])
+
+
+def test_a_day_in_several_small_files_is_archived_as_one(spark, warehouse, tmp_path):
+    flights = [on_day(1, id=number) for number in range(3)]
+    destination = etl.Destination(warehouse, str(tmp_path / "exports"))
+    etl.publish(frame(spark, flights), destination)
+    warehouse.table(FLIGHTS).append(frame(spark, flights))
+    archived = retention.archive_old_days("2020-01-02", destination).read()
+    assert bag(archived) == bag(flights * 2)
+    assert len(archived.inputFiles()) == 1
